@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 # Half the width of a 95% normal interval, in standard deviations.
 Z_95 = 1.959964
+# The normal quantile that leaves 80% below it.
+Z_80 = 0.841621
 
 _SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
+# From here on, the beta function's argument is too close to 1 for a double. The normalising transformation of
+# Hill (1970), whose error falls with the square of the degrees of freedom, is then the more precise.
+_LARGE_DF = 1e6
 
 
 def _special(owner: str, method: str, *arguments: Column) -> Column:
@@ -30,7 +35,8 @@ def normal_tail(z: Column) -> Column:
 
 def t_two_tails(t: Column, df: Column) -> Column:
     """The chance that Student's t with `df` degrees of freedom lies further from 0 than `t`."""
-    return _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
+    exact = _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
+    return F.when(df < _LARGE_DF, exact).otherwise(2 * normal_tail(F.sqrt((df - 0.5) * F.log1p(t * t / df))))
 
 
 def t_below(t: Column, df: Column) -> Column:

@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedscope.functions.clock import DAY_SECONDS, bucket_start, clock_label, shifted
+from feedscope.execution import spread
+from feedscope.functions.clock import clock_label, utc_date
 from feedscope.functions.numeric import change_pct, figure, ratio
-from feedscope.periods import DAY
-from feedscope.sources.outbox import chart_points, notifications
+from feedscope.operators.daily import with_lookback
+from feedscope.sources.outbox import chart_line, collect_line, notifications
 from feedscope.sources.settings import AlertRule
 
 # A value has jumped if it lies more than this share from its mean with the value JUMP_LAG rows back.
@@ -32,18 +33,19 @@ def history_needed(rules: Sequence[AlertRule], jump_lag: int = JUMP_LAG) -> int:
 
 
 def with_bands(
-    series: DataFrame, rules: Sequence[AlertRule], by: Sequence[str] = (), *, centred: bool = False
+    series: DataFrame, rules: Sequence[AlertRule], by: Sequence[str] = (), *, centred: bool = False, jump_lag: int = JUMP_LAG
 ) -> DataFrame:
-    """One row per series row and rule of its metric, with `n`, `a`, `q25`, `q75`, `down` and `up`.
+    """One row per series row and rule of its metric, with `n`, `a`, `q25`, `q75`, `down`, `up` and `jump`.
 
     The quartiles are those of the previous n rows, and null unless all of them have a value. The band
     reaches `a` interquartile ranges beyond them and is averaged over this and n // 2 earlier rows.
     `centred` also averages over later rows, which suits a chart but cannot be known when an alert is due.
     """
-    order = _series_order(by)
+    order, value = _series_order(by), F.col("value")
     lengths = sorted({rule.n for rule in rules}) or [2]
     # NaN holds the place of a missing value, which `collect_list` would skip. It sorts last.
-    earlier = _previous_rows(F.coalesce("value", F.lit(float("nan"))), order, lengths[-1])
+    earlier = _previous_rows(F.coalesce(value, F.lit(float("nan"))), order, lengths[-1])
+    jump = F.abs(ratio(value, (value + F.lag(value, jump_lag).over(order)) / 2) - 1)
 
     def smoothed(name: str) -> Column:
         frames = {n: order.rowsBetween(-(n // 2), (n - 1) // 2 if centred else 0) for n in lengths}
@@ -51,8 +53,8 @@ def with_bands(
 
     reach = F.col("a") * (F.col("high") - F.col("low"))
     return (
-        _with_rules(series, rules)
-        .withColumn("ordered", F.sort_array(earlier))
+        spread(_with_rules(series, rules), *by, "metric", "n")
+        .withColumns({"ordered": F.sort_array(earlier), "jump": jump})
         .withColumns({"q25": _quantile("ordered", 0.25), "q75": _quantile("ordered", 0.75)})
         .withColumns({"low": smoothed("q25"), "high": smoothed("q75")})
         .withColumn("a", F.explode("widths"))
@@ -69,16 +71,14 @@ def with_verdicts(
     jump_limit: float = JUMP_LIMIT,
     jump_lag: int = JUMP_LAG,
 ) -> DataFrame:
-    """`with_bands`, plus `deviation_pct`, `jump` and whether the row is `outside_band`, `jumped` or `fired`.
+    """`with_bands`, plus `deviation_pct` and whether the row is `outside_band`, has `jumped` and so `fired`.
 
     Each row gets the verdict that it had when it was the newest: later rows never change it.
     """
     value = F.col("value")
-    before = F.lag("value", jump_lag).over(Window.partitionBy(*by, "metric").orderBy("ts"))
-    jumps = series.withColumn("jump", F.abs(ratio(value, (value + before) / 2) - 1))
     outside_band = _exceeds(F.col("down"), value) | _exceeds(value, F.col("up"))
     jumped = _exceeds(F.col("jump"), F.lit(jump_limit))
-    return with_bands(jumps, rules, by).withColumns(
+    return with_bands(series, rules, by, jump_lag=jump_lag).withColumns(
         {
             "deviation_pct": change_pct(value, (F.col("down") + F.col("up")) / 2),
             "outside_band": outside_band,
@@ -102,23 +102,23 @@ def alert_message() -> Column:
     return F.when(F.col("fired"), text).alias("message")
 
 
-def alert_notifications(verdicts: DataFrame, since: Column) -> DataFrame:
-    """An outbox row for each row from `since` on that fired. Its chart goes back to the start of the day before."""
+def alert_notifications(verdicts: DataFrame, due: Column) -> DataFrame:
+    """An outbox row for each `due` row that fired. Its chart is the series from the start of the day before.
 
-    def chart_start(time: Column) -> Column:
-        return shifted(bucket_start(time, DAY), -DAY)
-
-    def points(row: Column) -> Column:
-        return chart_points(row["ts"], {line: row[line] for line in ("value", "down", "up")})
-
-    two_days = Window.partitionBy("metric", "n").orderBy(F.unix_seconds("ts")).rangeBetween(-2 * DAY_SECONDS, 0)
-    shown = F.filter("recent", lambda row: row["ts"] >= chart_start(F.col("ts")))
+    `verdicts` is read twice, and must have one rule per metric.
+    """
+    dated = verdicts.withColumn("event_date", utc_date("ts"))
+    two_days = (
+        with_lookback(dated, [0, 1])
+        .groupBy("metric", "event_date")
+        .agg(collect_line("value", F.col("ts"), F.col("value")).alias("line"))
+    )
+    shown = F.array_position("line.x", F.col("ts")).cast("int")
+    line = chart_line(F.col("metric"), F.slice("line.x", 1, shown), F.slice("line.y", 1, shown))
     alerts = (
-        verdicts.withColumn("since", since)
-        .where(F.col("ts") >= chart_start(F.col("since")))
-        .withColumn("recent", F.collect_list(F.struct("ts", "value", "down", "up")).over(two_days))
-        .where(F.col("fired") & (F.col("ts") >= F.col("since")))
-        .select("*", alert_message(), F.sort_array(F.flatten(F.transform(shown, points))).alias("chart"))
+        dated.where(F.col("fired") & due)
+        .join(two_days, ["metric", "event_date"])
+        .select("metric", "ts", alert_message(), F.array(line).alias("chart"))
     )
     return notifications(alerts, "alert", F.col("ts"), F.col("metric"))
 

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.sources.storage import materialize
+from feedscope.execution import write_through
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,18 +18,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` holds every link once, as `a` and `b`. A component is named by its least node.
 
-    In each pass, every node joins the neighbour that a fresh hash ranks first, and the graph shrinks to
-    the links between these groups. It loses a constant share of its nodes in expectation, so even a long
-    chain takes a logarithmic number of passes; chance affects that number only, never the result.
+    Each pass gathers nearby nodes into groups and shrinks the graph to the links between these. It loses a
+    constant share of its nodes in expectation, so even a long chain takes a logarithmic number of passes.
+    Chance affects that number only, never the result.
 
     Neighbours are never listed. A hub or a giant component meets only partial aggregates, and joins whose
-    sides are both read from checkpoints, which is the form that adaptive execution can split when skewed.
+    sides are both read from tables, which is the form that adaptive execution splits when it is skewed.
     """
-    edges = materialize(edges.select("a", "b"))
+    edges = write_through(edges.select("a", "b"))
     passes = []
-    for number in count():
-        passes.append(materialize(_groups(edges, number)))
-        edges = materialize(_contracted(edges, passes[-1]))
+    for seed in count():
+        passes.append(write_through(_groups(edges, seed)))
+        edges = write_through(_contracted(edges, passes[-1]))
         if edges.isEmpty():
             break
 
@@ -38,21 +38,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while passes:
         later = nodes.select(F.col("node").alias("group"), F.col("group").alias("final_group"))
         joined = passes.pop().join(later, "group", "left")
-        nodes = materialize(joined.select("node", "degree", F.coalesce("final_group", "group").alias("group")))
+        nodes = joined.select("node", "degree", F.coalesce("final_group", "group").alias("group"))
 
+    nodes = write_through(nodes)
     names = nodes.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return nodes.join(materialize(names), "group").drop("group")
+    return nodes.join(write_through(names), "group").drop("group")
 
 
 def _groups(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `group`: the one of itself and its neighbours with the least hash."""
-    a_first = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("offer")
-    )
-    return offers.groupBy("node").agg(
-        F.count("*").alias("degree"), F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("group")
+    """Rank the nodes by a hash. Each follows its first neighbour, and then that one's if it ranks earlier still.
+
+    The second step makes all the nodes around a hub end up in the same `group`, wherever the hub ranks.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    ends = [F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node, other in ("ab", "ba")]
+    choices = write_through(
+        edges.select(F.inline(F.array(*ends)))
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.min_by("other", rank("other")).alias("first"))
     )
+    onward = choices.select(F.col("node").alias("first"), F.col("first").alias("second"))
+    group = F.when(rank("second") < rank("first"), F.col("second")).otherwise(F.col("first"))
+    return choices.join(onward, "first").select("node", "degree", group.alias("group"))
 
 
 def _contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.execution import spread
 from feedscope.functions.clock import DAY_SECONDS, utc_date
 from feedscope.functions.numeric import ratio
 from feedscope.periods import BUCKET
@@ -31,12 +32,12 @@ def seasonal_forecast(series: DataFrame, first_day: date, level: float = 0.95) -
     share = ratio("known", F.col("week_level") * F.col("weekday_factor"))
     scale = F.col("recent_level") * F.col("weekday_factor")
     bounds = {name: F.zeroifnull(scale * F.col("shares")[i]) for i, name in enumerate(["down", "expected", "up"])}
+    # A series is a few thousand rows. With each in one partition, the windows need no further shuffle.
     return (
-        series.withColumn("day", F.date_diff(utc_date("ts"), F.lit(first_day)))
+        spread(series, "metric")
+        .withColumn("day", F.date_diff(utc_date("ts"), F.lit(first_day)))
         .withColumn("second", F.pmod(F.unix_seconds("ts"), F.lit(DAY_SECONDS)))
         .withColumn("known", F.when(day < 0, F.col("value")))
-        # A series is a few thousand rows. With each in one partition, the windows below need no shuffle.
-        .repartition("metric")
         .withColumn("day_total", F.sum("known").over(Window.partitionBy("metric", "day")))
         .withColumn("week_level", median(F.col("day_total"), F.floor(day / 7)))
         .withColumn("weekday_factor", median(ratio("day_total", "week_level"), F.pmod(day, F.lit(7))))

@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize
 from feedscope.functions.clock import utc_date
 from feedscope.operators.audience import LAPSE_DAYS
-from feedscope.sources.storage import materialize
 
 # Users count as recently active for this many days, and their habits are measured over HABIT_DAYS.
 RECENT_DAYS = 14

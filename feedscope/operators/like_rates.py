@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedscope.execution import materialize, spread
 from feedscope.functions.distributions import log_gamma
-from feedscope.sources.storage import materialize
 
 ALPHA_RANGE = (0.1, 10_000.0)
 # Each search for alpha tries this many steps to either side of the best value so far.
@@ -113,7 +113,7 @@ def fit_mixture(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     high = F.ln(1 - F.col("low_share")) + _log_binomial(F.col("high_ctr"))
     either = F.greatest(low, high) + F.log1p(F.exp(-F.abs(low - high)))
     return (
-        cells.join(grid.groupBy(*keys).applyInPandas(fit_group, schema), keys)
+        cells.join(spread(grid, *keys).groupBy(*keys).applyInPandas(fit_group, schema), keys)
         .groupBy(*keys, "low_share", "low_ctr", "high_ctr")
         .agg(
             F.sum(units).alias("units"),

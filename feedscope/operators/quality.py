@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.actions import ACTIONS
 from feedscope.functions.clock import SECOND_MICROS, bucket_start, event_date, shifted
-from feedscope.periods import BUCKET, DAY, EPOCH
+from feedscope.periods import BUCKET, DAY, EPOCH, Period, as_utc
+from feedscope.sources.schemas import LOG_NAMES
 
 OK = "ok"
 
@@ -47,6 +48,29 @@ def delivery_audit(log: DataFrame, daily_run_at: timedelta) -> DataFrame:
     )
 
 
+def silences(log: DataFrame, period: Period, shortest: timedelta) -> DataFrame:
+    """The runs of empty 15-minute buckets in a closed period that last `shortest` or longer.
+
+    `log` needs only `log_name` and `time`. A run goes from `silent_from` up to, but excluding, `silent_until`.
+    """
+    start, end = as_utc(period.start), as_utc(period.end)
+    next_busy = F.coalesce(F.lead("ts").over(Window.partitionBy("log_name").orderBy("ts")), F.lit(end))
+    length = F.unix_seconds("silent_until") - F.unix_seconds("silent_from")
+    # A pretended bucket just before the period opens a run for a log that is silent from the start.
+    openers = log.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(LOG_NAMES.values()))).alias("log_name"), F.lit(start - BUCKET).alias("ts")
+    )
+    return (
+        log.where(period.holds("time"))
+        .select("log_name", bucket_start("time").alias("ts"))
+        .unionByName(openers)
+        .distinct()
+        .select("log_name", shifted("ts", BUCKET).alias("silent_from"), next_busy.alias("silent_until"))
+        .where((length > 0) & (length >= shortest.total_seconds()))
+        .withColumn("minutes", (length / 60).cast("long"))
+    )
+
+
 def _status(own_faults: dict[str, Column]) -> Column:
     status = F.when(F.col("user_id").isNull(), "no_user")
     for name, applies in own_faults.items():

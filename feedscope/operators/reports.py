@@ -17,12 +17,13 @@ from feedscope.operators.audience import WEEK_DAYS, audience_as_reported
 from feedscope.operators.daily import in_reports, looking_back, with_empty_days
 from feedscope.operators.traffic import daily_traffic, engagement_rates, most_viewed_posts, with_messages
 from feedscope.periods import DAY, Period, last_complete_day
-from feedscope.sources.outbox import chart, chart_points
+from feedscope.sources.outbox import collect_line
 
 SHORT_REPORT_DAYS = 7
 FULL_REPORT_DAYS = 14
 # The weekly change compares with the first eight of the fourteen days, so flat traffic reads -12.5%.
 BASELINE_DAYS = 8
+CURRENT_WEEK, PREVIOUS_WEEK = "current week", "previous week"
 
 
 def kpis() -> dict[str, Column]:
@@ -48,7 +49,7 @@ def short_reports(feed: DataFrame, first_run: datetime, last_run: datetime) -> D
         .groupBy("report_date", date_label("report_date").alias("date_label"))
         .agg(
             *[two_decimals(_on_day(0, value)).alias(name) for name, value in kpis().items()],
-            chart(chart_points(day_start("event_date"), kpis())),
+            F.array(*[collect_line(name, day_start("event_date"), y) for name, y in kpis().items()]).alias("chart"),
         )
         .withColumn("message", message)
     )
@@ -59,7 +60,7 @@ def two_weeks(feed: DataFrame, first_run: datetime, last_run: datetime) -> DataF
     current = F.col("days_ago") < WEEK_DAYS
     return _with_days_ago(audience_as_reported(feed, first_run, last_run, FULL_REPORT_DAYS)).withColumns(
         {
-            "week_label": F.when(current, "current week").otherwise("previous week"),
+            "week_label": F.when(current, CURRENT_WEEK).otherwise(PREVIOUS_WEEK),
             "chart_date": F.date_add("event_date", F.when(current, 0).otherwise(WEEK_DAYS)),
             "ctr_pct": percent("likes", "views"),
         }
@@ -92,7 +93,11 @@ def full_reports(
     dau = F.col("dau")
     wau = looking_back(dau, 0, WEEK_DAYS - 1)
     baseline = looking_back(dau, FULL_REPORT_DAYS - baseline_days, FULL_REPORT_DAYS - 1)
-    lines = {name: F.col(name) for name in ("dau", "new_users", "left_users", "ctr_pct")}
+    lines = [
+        collect_line(f"{name}, {week}", F.when(F.col("week_label") == week, day_start("chart_date")), F.col(name))
+        for name in ("dau", "new_users", "left_users", "ctr_pct")
+        for week in (CURRENT_WEEK, PREVIOUS_WEEK)
+    ]
     recent_messages = messages.where(Period.days(first - DAY, last).holds("time"))
     figures = (
         with_messages(two_weeks(feed, first_run, last_run), recent_messages)
@@ -104,7 +109,7 @@ def full_reports(
             *with_change("new_users", F.col("new_users")),
             *with_change("left_users", F.col("left_users")),
             *[column for name, rate in engagement_rates().items() for column in with_change(name, rate, is_ratio=True)],
-            chart(chart_points(day_start("chart_date"), lines, F.col("week_label"))),
+            F.array(*lines).alias("chart"),
         )
     )
     top_post = most_viewed_posts(feed.where(Period.days(first, last).holds("time")), 1).select(

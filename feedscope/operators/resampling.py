@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedscope.execution import spread
 from feedscope.functions.numeric import ratio, totals
 from feedscope.operators.ranks import running_totals
 from feedscope.operators.ttest import on_side
@@ -53,7 +54,7 @@ def subsample(
             for chunk in np.array_split(numbers, min(len(numbers), len(numbers) * size // 100_000 + 1)):
                 drawn = [
                     random.choice(count, size, replace=False, shuffle=False) * len(arms) + index
-                    for random in (np.random.default_rng([seed, replicate]) for replicate in chunk)
+                    for random in (np.random.default_rng([seed % 2**64, replicate]) for replicate in chunk)
                     for index, (_, count) in enumerate(arms)
                 ]
                 samples = pa.ListArray.from_arrays(np.arange(len(drawn) + 1) * size, np.concatenate(drawn))
@@ -66,7 +67,7 @@ def subsample(
         .select("replicate", F.posexplode("tickets").alias("position", "ticket"))
     )
     few_units = sum(arm_sizes.values()) <= BROADCAST_UNITS
-    drawn_units = draws.join(F.broadcast(tickets) if few_units else tickets.hint("merge"), "ticket")
+    drawn_units = draws.join(F.broadcast(tickets) if few_units else tickets, "ticket")
     return drawn_units.select("replicate", (F.col("position") + 1).alias("draw"), *units.columns)
 
 
@@ -97,9 +98,7 @@ def poisson_bootstrap(
     schema = StructType(tallied.select(*keys).schema.fields)
     schema = schema.add("replicate", "integer").add("weighted_likes", "long").add("weighted_views", "long")
     return (
-        tallied.select(*keys, "likes", "views", "units", stream)
-        # A tally is few bytes but many draws, so it is spread by the number of cores, not by its size.
-        .repartition(tallied.sparkSession.sparkContext.defaultParallelism, "stream")
+        spread(tallied.select(*keys, "likes", "views", "units", stream), "stream")
         .sortWithinPartitions(*keys)
         .mapInPandas(reweight, schema)
         .groupBy(*keys, "replicate")

@@ -49,7 +49,11 @@ def top_posts(posts: DataFrame, by: Sequence[str], counter: str, count: int) ->
     return posts.withColumn("post_rank", F.row_number().over(order)).where(F.col("post_rank") <= count)
 
 
+def daily_posts(feed: DataFrame) -> DataFrame:
+    """The `likes` and `views` that each post got from known users on each day."""
+    return post_traffic(feed.where(F.col("user_id").isNotNull()), [event_date()])
+
+
 def most_viewed_posts(feed: DataFrame, count: int) -> DataFrame:
     """Each day's `count` posts that known users viewed most."""
-    posts = post_traffic(feed.where(F.col("user_id").isNotNull()), [event_date()])
-    return top_posts(posts, ["event_date"], "views", count)
+    return top_posts(daily_posts(feed), ["event_date"], "views", count)

@@ -64,6 +64,24 @@ def adjusted_moments(sample: DataFrame, by: Sequence[str], value: str, covariate
     return sample.groupBy(*by).agg(*columns)
 
 
+def ratio_moments(sample: DataFrame, by: Sequence[str], numerator: str, denominator: str) -> DataFrame:
+    """`moments` whose mean is each side's ratio of sums, with the variance that the delta method gives it.
+
+    See Deng, Knoblich and Lu, "Applying the delta method in metric analytics" (2018).
+    """
+    columns = []
+    for side in SIDES:
+        y, x = on_side(side, numerator), on_side(side, denominator)
+        overall = ratio(F.sum(y), F.sum(x))
+        residual = residual_variance(F.var_samp(y), F.covar_samp(y, x), F.var_samp(x), overall)
+        columns += [
+            F.count(y).alias(f"n_{side}"),
+            overall.alias(f"mean_{side}"),
+            ratio(residual, F.avg(x) ** 2).alias(f"var_{side}"),
+        ]
+    return sample.groupBy(*by).agg(*columns)
+
+
 def residual_variance(var_y: Column, covariance: Column, var_x: Column, slope: Column) -> Column:
     """The variance of y - slope * x; 0 if what remains is rounding error."""
     scale = var_y + slope * slope * var_x
@@ -72,7 +90,7 @@ def residual_variance(var_y: Column, covariance: Column, var_x: Column, slope: C
 
 
 def welch(rows: DataFrame) -> DataFrame:
-    """Add `t`, `df` and `p_value` of the unequal-variance test to rows of `moments`."""
+    """Add `std_error`, `t`, `df` and `p_value` of the unequal-variance test to rows of `moments`."""
     (n1, v1), (n2, v2) = _sizes_and_variances()
     share1, share2 = v1 / n1, v2 / n2
     df = (share1 + share2) ** 2 / (share1**2 / (n1 - 1) + share2**2 / (n2 - 1))
@@ -80,7 +98,7 @@ def welch(rows: DataFrame) -> DataFrame:
 
 
 def student(rows: DataFrame) -> DataFrame:
-    """Add `t`, `df` and `p_value` of the pooled-variance test to rows of `moments`."""
+    """Add `std_error`, `t`, `df` and `p_value` of the pooled-variance test to rows of `moments`."""
     (n1, v1), (n2, v2) = _sizes_and_variances()
     df = (n1 + n2 - 2).cast("double")
     return _tested(rows, ((n1 - 1) * v1 + (n2 - 1) * v2) / df * (1 / n1 + 1 / n2), df)
@@ -94,6 +112,6 @@ def _tested(rows: DataFrame, squared_error: Column, df: Column) -> DataFrame:
     """t is control minus test and p two-sided. All are null if a side has under two values or none varies."""
     (n1, v1), (n2, v2) = _sizes_and_variances()
     testable = (n1 >= 2) & (n2 >= 2) & (v1 + v2 > 0)
-    t = (F.col("mean_control") - F.col("mean_test")) / F.sqrt(squared_error)
-    tested = rows.withColumns({"t": F.when(testable, t), "df": F.when(testable, df)})
-    return tested.withColumn("p_value", t_two_tails(F.col("t"), F.col("df")))
+    t = ratio(F.col("mean_control") - F.col("mean_test"), "std_error")
+    errors = rows.withColumns({"std_error": F.when(testable, F.sqrt(squared_error)), "df": F.when(testable, df)})
+    return errors.withColumns({"t": t, "p_value": t_two_tails(t, F.col("df"))})

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize
 from feedscope.functions.numeric import totals
 from feedscope.operators.anomalies import biggest_movers, incidents, with_bands, with_verdicts
 from feedscope.operators.forecast import seasonal_forecast
@@ -27,7 +27,8 @@ from feedscope.operators.slices import DIMENSIONS, by_dimension, profile_totals
 from feedscope.periods import DAY, Period
 from feedscope.plans.defaults import FORECAST_FROM, MONITORED_FROM, MONITORED_TO
 from feedscope.sources.logs import read_feed, read_messages
-from feedscope.sources.settings import MONITORED_METRICS, AlertRule, read_alert_rules
+from feedscope.sources.schemas import ALERT_RULES
+from feedscope.sources.settings import MONITORED_METRICS, AlertRule, local_table, read_alert_rules
 
 FEED_METRICS = ("active_users_feed", "likes", "views", "ctr")
 SWEEP_LENGTHS = (5, 7, 11, 16)
@@ -79,7 +80,7 @@ def alert_slice_drilldown(spark: SparkSession, data_dir: str, *, rules: Sequence
     """For each alert on likes or views, the os, the age and the gender whose count moved most."""
     counters = ["likes", "views"]
     rules = [rule for rule in read_alert_rules(spark, data_dir, rules) if rule.metric in counters]
-    profiles = profile_totals(feed_events(read_feed(spark, data_dir), DIMENSIONS), ["ts"], counters)
+    profiles = materialize(profile_totals(feed_events(read_feed(spark, data_dir), DIMENSIONS), ["ts"], counters))
     series = as_series(profiles.groupBy("ts").agg(*totals(*counters)), metrics=counters)
     slices = by_dimension(profiles.unpivot(["ts", *DIMENSIONS], counters, "metric", "count").where(F.col("count") > 0))
     return biggest_movers(with_verdicts(series, rules), slices, rules)
@@ -94,12 +95,9 @@ def alert_rule_sweep(
 ) -> DataFrame:
     """How often each metric would have fired under every window length and band width, for choosing rules."""
     rules = [AlertRule(metric, n, float(a)) for metric, n, a in product(MONITORED_METRICS, {*lengths}, {*widths})]
-    every_rule = spark.createDataFrame(
-        pa.Table.from_pylist([rule._asdict() for rule in rules]), "metric string, n int, a double"
-    )
     return (
         with_verdicts(_series(spark, data_dir), rules)
-        .unionByName(every_rule, allowMissingColumns=True)
+        .unionByName(local_table(spark, ALERT_RULES, rules), allowMissingColumns=True)
         .groupBy("metric", "n", "a")
         .agg(
             F.count(F.col("value") + F.col("up")).alias("judged"),

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize
 from feedscope.functions.clock import clock_label, utc_date
 from feedscope.operators.anomalies import (
     JUMP_LAG,
@@ -19,11 +20,11 @@ from feedscope.operators.anomalies import (
 )
 from feedscope.operators.intraday import as_series, buckets_as_polled, intraday_buckets, poll_period
 from feedscope.periods import BUCKET, DAY, Period, as_utc
-from feedscope.plans.defaults import MONITORED_TO, POLL_TIME, POLLS_FROM
+from feedscope.plans.defaults import MONITORED_TO, POLLS_FROM, POLL_TIME
 from feedscope.sources.logs import read_feed, read_messages
 from feedscope.sources.outbox import queue
 from feedscope.sources.settings import AlertRule, read_alert_rules
-from feedscope.sources.storage import materialize, output_folder
+from feedscope.sources.storage import output_folder
 
 
 def intraday_metrics(spark: SparkSession, data_dir: str, *, length: timedelta = BUCKET) -> DataFrame:
@@ -51,9 +52,10 @@ def alert_report(
     series = as_series(intraday_buckets(read_feed(spark, data_dir, period), read_messages(spark, data_dir, period)))
     rules = read_alert_rules(spark, data_dir, rules)
     verdicts = with_verdicts(series, rules, jump_limit=jump_limit, jump_lag=jump_lag)
-    verdicts = materialize(verdicts.withColumn("newest", F.max("ts").over(Window.partitionBy("metric"))))
+    in_order = Window.partitionBy("metric", "n").orderBy("ts")
+    verdicts = materialize(verdicts.withColumn("newest", F.lead("ts").over(in_order).isNull()))
     queue(alert_notifications(verdicts, F.col("newest")), output_folder(spark, outbox, "outbox"))
-    return verdicts.where(F.col("ts") == F.col("newest")).select(
+    return verdicts.where("newest").select(
         "metric",
         "ts",
         clock_label("ts").alias("hm"),

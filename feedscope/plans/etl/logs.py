@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import together
 from feedscope.functions.clock import event_date
-from feedscope.operators.quality import OK, delivery_audit, feed_status, message_status
+from feedscope.operators.quality import OK, delivery_audit, feed_status, message_status, silences
 from feedscope.operators.sketches import heavy_hitters
 from feedscope.periods import Period
-from feedscope.plans.defaults import LOAD_AT
+from feedscope.plans.defaults import LOAD_AT, MONITORED_FROM, MONITORED_TO
 from feedscope.sources.logs import read_feed, read_log, read_messages
 from feedscope.sources.schemas import FEED, LOG_NAMES, MESSAGES, table_path
-from feedscope.sources.storage import output_folder, together
-from feedscope.sources.tables import read_stored, replace_partitions
+from feedscope.sources.storage import output_folder
+from feedscope.sources.tables import as_it_comes, balanced, read_stored, replace_partitions
 
 QUARANTINE = "quarantine"
+SHORTEST_SILENCE = timedelta(hours=1)
 
 
 def event_log_load(
@@ -49,7 +51,8 @@ def event_log_load(
 
     def load(table: str) -> DataFrame:
         path = table_path(target, table)
-        replace_partitions(tables[table], path, "event_date", compact=compact or table == QUARANTINE)
+        layout = balanced if compact or table == QUARANTINE else as_it_comes
+        replace_partitions(tables[table], path, "event_date", layout=layout)
         stored = read_stored(spark, path, tables[table].schema).where(days.touches("event_date"))
         if table != QUARANTINE:
             stored = stored.withColumns({"log_name": F.lit(LOG_NAMES[table]), "status": F.lit(OK)})
@@ -71,6 +74,23 @@ def log_delivery_audit(
     return feed.unionByName(messages)
 
 
+def log_silences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = MONITORED_FROM,
+    last_day: date = MONITORED_TO,
+    shortest: timedelta = SHORTEST_SILENCE,
+) -> DataFrame:
+    """The stretches in which a log has no rows at all. Polls skip empty buckets, so no alert tells of these."""
+    days = Period.days(first_day, last_day)
+    feed, messages = (
+        read_log(spark, data_dir, table, days).select(F.lit(name).alias("log_name"), "time")
+        for table, name in LOG_NAMES.items()
+    )
+    return silences(feed.unionByName(messages), days, shortest)
+
+
 def approx_heavy_accounts(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
     """The accounts that read, send or receive enough to distort the metrics, found without counting every user."""
     readers = read_feed(spark, data_dir).select(F.lit("reader").alias("account_role"), "user_id")

@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize
 from feedscope.operators.resampling import SEED, subsample
 from feedscope.operators.ttest import moments, student
 from feedscope.plans.defaults import AA_FROM, AA_TO
 from feedscope.plans.experiments.inputs import read_units
 from feedscope.sources.settings import Experiment
-from feedscope.sources.storage import materialize
 
 ARMS = (2, 3)
 SAMPLE_SIZE = 500

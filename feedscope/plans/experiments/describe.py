@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize
 from feedscope.functions.numeric import ratio, total
 from feedscope.operators.daily import metrics_long
 from feedscope.operators.histogram import BINS, histogram
@@ -14,7 +15,6 @@ from feedscope.operators.like_rates import fit_mixture, fit_smoothing, trials
 from feedscope.operators.ranks import box_plot, quantiles, value_counts
 from feedscope.operators.units import ARM, BUCKETS, arms, bucket_totals, linearize, tally
 from feedscope.plans.experiments.inputs import Experiments, padded, read_units
-from feedscope.sources.storage import materialize
 
 GROUP = ("experiment", "exp_group")
 UNIT_METRICS = ("ctr", "linearized_likes")

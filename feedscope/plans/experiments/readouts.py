@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize, together
 from feedscope.functions.hashing import hash_bucket
 from feedscope.functions.numeric import ratio
 from feedscope.operators.histogram import histogram
@@ -26,7 +27,7 @@ from feedscope.plans.defaults import AB_FROM, AB_TO
 from feedscope.plans.experiments.describe import UNIT_METRICS, unit_metric_values
 from feedscope.plans.experiments.inputs import each_experiment, padded, read_units, welch_tests
 from feedscope.sources.settings import Experiment
-from feedscope.sources.storage import materialize, output_folder, together
+from feedscope.sources.storage import output_folder
 from feedscope.sources.tables import replace_partitions
 
 # The (control, test) pairs of arms that are compared by default.

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize
 from feedscope.functions.actions import ACTIONS
 from feedscope.functions.clock import event_date
+from feedscope.functions.distributions import Z_80, Z_95
 from feedscope.functions.numeric import ratio
 from feedscope.operators.ranks import mann_whitney
 from feedscope.operators.resampling import (
@@ -16,11 +18,10 @@ from feedscope.operators.resampling import (
     poisson_bootstrap,
     replicate_differences,
 )
-from feedscope.operators.ttest import TEST_COLUMNS, adjusted_moments, moments, on_side, student, welch
+from feedscope.operators.ttest import TEST_COLUMNS, adjusted_moments, moments, on_side, ratio_moments, student, welch
 from feedscope.operators.units import ARM, BUCKETS, EXPERIMENT, SMOOTHING_VIEWS, bucket_totals, smooth, tally
 from feedscope.plans.experiments.inputs import Experiments, each_experiment, for_each, padded, read_units, welch_tests
 from feedscope.sources.logs import read_feed
-from feedscope.sources.storage import materialize
 
 
 def ctr_ttests(spark: SparkSession, data_dir: str, *, experiments: Experiments = None) -> DataFrame:
@@ -86,6 +87,26 @@ def pre_period_adjusted_test(
     return welch(adjusted).select("experiment", *TEST_COLUMNS[:2], "slope", *TEST_COLUMNS[2:])
 
 
+def ctr_delta_interval(spark: SparkSession, data_dir: str, *, experiments: Experiments = None) -> DataFrame:
+    """The difference in overall CTR with a 95% interval by the delta method, and the least that could be detected.
+
+    It answers the bootstrap's question in one pass, provided that no single account dominates an arm. A true
+    difference of `detectable_difference` is found four times in five, which tells "no effect" from "too few users".
+    """
+    settings, units = read_units(spark, data_dir, experiments)
+    difference, error = F.col("mean_test") - F.col("mean_control"), F.col("std_error")
+    return welch(ratio_moments(padded(units, each_experiment(settings)), EXPERIMENT, "likes", "views")).select(
+        "experiment",
+        F.col("mean_control").alias("ctr_control"),
+        F.col("mean_test").alias("ctr_test"),
+        difference.alias("difference"),
+        "std_error",
+        (difference - Z_95 * error).alias("diff_low"),
+        (difference + Z_95 * error).alias("diff_high"),
+        ((Z_95 + Z_80) * error).alias("detectable_difference"),
+    )
+
+
 def poisson_bootstrap_replicates(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize
 from feedscope.functions.clock import event_date
 from feedscope.functions.numeric import change_pct, figure
 from feedscope.operators.daily import calendar
@@ -25,7 +26,7 @@ from feedscope.periods import DAY, Period
 from feedscope.plans.defaults import MONITORED_FROM, MONITORED_TO
 from feedscope.sources.logs import read_feed
 from feedscope.sources.settings import Campaign, read_campaigns
-from feedscope.sources.storage import materialize, output_folder
+from feedscope.sources.storage import output_folder
 from feedscope.sources.tables import replace_partitions
 
 METRICS = ("dau", "likes", "views")

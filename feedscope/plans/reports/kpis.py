@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize
 from feedscope.functions.clock import day_label
 from feedscope.functions.numeric import ratio
 from feedscope.operators.audience import daily_audience
@@ -20,13 +21,13 @@ from feedscope.operators.reports import (
     short_reports,
     two_weeks,
 )
-from feedscope.operators.traffic import daily_traffic, engagement_rates, most_viewed_posts, with_messages
+from feedscope.operators.traffic import daily_posts, daily_traffic, engagement_rates, most_viewed_posts, with_messages
 from feedscope.periods import Period
 from feedscope.plans.defaults import REPORT_TIME
 from feedscope.plans.reports.notifications import FULL_REPORT, SHORT_REPORT, report_notifications
 from feedscope.sources.logs import read_feed, read_messages
 from feedscope.sources.outbox import queue
-from feedscope.sources.storage import materialize, output_folder
+from feedscope.sources.storage import output_folder
 
 
 def daily_feed_metrics(
@@ -67,6 +68,14 @@ def day_over_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_over_day(metrics_long(daily.withColumns(rates), ["event_date"], metrics))
 
 
+def daily_post_stats(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Likes, views and CTR of every post on every day: the table from which the top posts are picked."""
+    posts = daily_posts(read_feed(spark, data_dir, Period.days(first_day, last_day)))
+    return posts.withColumn("ctr", ratio("likes", "views"))
+
+
 def daily_top_posts(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The most viewed posts of every day, with their likes. Ties go to the lowest id."""
     posts = most_viewed_posts(read_feed(spark, data_dir), count)

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial, reduce
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize, together
 from feedscope.functions.clock import day_start, shifted
 from feedscope.operators.anomalies import alert_notifications, with_verdicts
-from feedscope.operators.intraday import as_series, intraday_buckets
+from feedscope.operators.intraday import as_series, intraday_buckets, poll_period
 from feedscope.operators.reports import full_reports, short_reports
 from feedscope.periods import BUCKET, DAY, TICK, Period, as_utc, floor_to
-from feedscope.plans.defaults import MONITORED_TO, POLLS_FROM, REPORT_AT, REPORTS_FROM
+from feedscope.plans.defaults import MONITORED_TO, POLLS_FROM, REPORTS_FROM, REPORT_AT
 from feedscope.sources.logs import read_feed, read_messages
 from feedscope.sources.outbox import notifications, queue, read_outbox
 from feedscope.sources.settings import read_alert_rules
@@ -57,26 +61,38 @@ def notification_outbox(
     outbox = output_folder(spark, outbox, "outbox")
     known = Period(end=floor_to(until, BUCKET))
     feed, messages = read_feed(spark, data_dir, known), read_messages(spark, data_dir, known)
-    verdicts = with_verdicts(as_series(intraday_buckets(feed, messages)), read_alert_rules(spark, data_dir))
-    pending = alert_notifications(verdicts, F.lit(as_utc(alerts_from)))
-
+    rules = read_alert_rules(spark, data_dir)
     first_run, last_run = _last_report_before(reports_from) + DAY, _last_report_before(until)
-    if first_run <= last_run:
-        short = report_notifications(short_reports(feed, first_run, last_run), SHORT_REPORT)
-        full = report_notifications(full_reports(feed, messages, first_run, last_run), FULL_REPORT)
-        pending = pending.unionByName(short).unionByName(full)
 
-    for retries_left in range(retries, -1, -1):
-        try:
-            queue(pending, outbox)
-            break
-        except (Py4JJavaError, PySparkException) as error:
-            if not retries_left or isinstance(error, AnalysisException):
-                raise
-            log.warning("could not fill the outbox; trying again in %s", retry_delay, exc_info=True)
-            time.sleep(retry_delay.total_seconds())
+    def alerts() -> DataFrame:
+        verdicts = with_verdicts(as_series(intraday_buckets(feed, messages)), rules)
+        charted = materialize(verdicts.where(F.col("ts") >= poll_period(alerts_from).start))
+        return alert_notifications(charted, F.col("ts") >= as_utc(alerts_from))
+
+    def short() -> DataFrame:
+        return report_notifications(materialize(short_reports(feed, first_run, last_run)), SHORT_REPORT)
+
+    def full() -> DataFrame:
+        return report_notifications(materialize(full_reports(feed, messages, first_run, last_run)), FULL_REPORT)
+
+    kinds = [alerts, full, short] if first_run <= last_run else [alerts]
+    pending = together(spark, *[partial(_retried, kind, retries, retry_delay) for kind in kinds])
+    _retried(partial(queue, reduce(DataFrame.unionByName, pending), outbox), retries, retry_delay)
     return read_outbox(spark, outbox).drop("chart")
 
 
+def _retried(step: Callable[[], Any], retries: int, delay: timedelta) -> Any:
+    """Run a step, again if it fails in Spark. A faulty plan is not retried, as it would fail alike."""
+    for _ in range(retries):
+        try:
+            return step()
+        except AnalysisException:
+            raise
+        except (Py4JJavaError, PySparkException):
+            log.warning("a step failed; trying again in %s", delay, exc_info=True)
+            time.sleep(delay.total_seconds())
+    return step()
+
+
 def _last_report_before(moment: datetime) -> datetime:
     return floor_to(as_utc(moment) - REPORT_AT - TICK, DAY) + REPORT_AT

@@ -1,12 +1,5 @@
 SELECT event_date,
        (row_number() OVER (PARTITION BY event_date ORDER BY views DESC, post_id))::INT AS post_rank,
        post_id, views, likes
-FROM (
-    SELECT time::DATE AS event_date, post_id,
-           count(*) FILTER (action = 'view') AS views,
-           count(*) FILTER (action = 'like') AS likes
-    FROM feed_actions
-    WHERE user_id IS NOT NULL AND post_id IS NOT NULL
-    GROUP BY ALL
-)
+FROM (${daily_post_stats})
 QUALIFY post_rank <= 10

@@ -1,13 +1,11 @@
 """The outbox: a table of notifications from which a chat bot or mailer takes its work.
 
-A notification is keyed by (kind, ts, metric). It holds its text and, beside it, the points of the chart
+A notification is keyed by (kind, ts, metric). It holds its text and, beside it, the lines of the chart
 that goes with it, so the two are queued together or not at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,23 +14,19 @@ from feedscope.sources.tables import append_new
 KEY = ("kind", "ts", "metric")
 SCHEMA = (
     "kind string, ts timestamp, metric string, message string, "
-    "chart array<struct<line: string, style: string, x: timestamp, y: double>>"
+    "chart array<struct<name: string, x: array<timestamp>, y: array<double>>>"
 )
 
 
-def chart_points(x: Column, lines: Mapping[str, Column], style: Column | None = None) -> Column:
-    """What one row adds to a chart: a point of (line, style, x, y) on each of the named lines."""
-    style = F.lit(None).cast("string") if style is None else style
-    points = [
-        F.struct(F.lit(line).alias("line"), style.alias("style"), x.alias("x"), y.cast("double").alias("y"))
-        for line, y in lines.items()
-    ]
-    return F.array(*points)
+def chart_line(name: Column, x: Column, y: Column) -> Column:
+    """One line of a chart, from equally long arrays of timestamps and doubles."""
+    return F.struct(name.alias("name"), x.alias("x"), y.alias("y"))
 
 
-def chart(points: Column) -> Column:
-    """Aggregate: the `chart_points` of the days or buckets that one chart shows, in drawing order."""
-    return F.sort_array(F.flatten(F.collect_list(points))).alias("chart")
+def collect_line(name: str, x: Column, y: Column) -> Column:
+    """Aggregate: the `chart_line` through the few rows that one chart shows. Rows without an `x` are not on it."""
+    points = F.sort_array(F.collect_list(F.when(x.isNotNull(), F.struct(x.alias("x"), y.cast("double").alias("y")))))
+    return chart_line(F.lit(name), points["x"], points["y"])
 
 
 def notifications(rows: DataFrame, kind: str, ts: Column, metric: Column | None = None) -> DataFrame:

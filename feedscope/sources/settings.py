@@ -8,7 +8,7 @@ from datetime import date
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.periods import DAY, Period, covering
@@ -60,7 +60,7 @@ class Settings:
     """
 
     table: DataFrame
-    rows: Sequence[Row | Experiment | Campaign] | None
+    rows: Sequence[Experiment | Campaign] | None
 
     def small(self, frame: DataFrame) -> DataFrame:
         """Mark for broadcast, if the settings are few, a frame with a fixed number of rows for each."""
@@ -91,7 +91,7 @@ class Settings:
 
 def read_experiments(spark: SparkSession, data_dir: str, given: Sequence[Experiment] | None = None) -> Settings:
     """The given experiments, or else those of the data folder."""
-    experiments = _settings(spark, data_dir, EXPERIMENTS, given)
+    experiments = _settings(spark, data_dir, EXPERIMENTS, Experiment, given)
     for row in experiments.rows or ():
         if row.control_group == row.test_group or row.start_date > row.end_date:
             raise ValueError(f"an experiment needs two different groups and at least one day: {row}")
@@ -100,7 +100,7 @@ def read_experiments(spark: SparkSession, data_dir: str, given: Sequence[Experim
 
 def read_campaigns(spark: SparkSession, data_dir: str, given: Sequence[Campaign] | None = None) -> Settings:
     """The given campaigns, or else those of the data folder."""
-    campaigns = _settings(spark, data_dir, CAMPAIGNS, given)
+    campaigns = _settings(spark, data_dir, CAMPAIGNS, Campaign, given)
     for row in campaigns.rows or ():
         if not row.pre_start + 3 * DAY <= row.post_start <= row.post_end <= row.followup_end:
             raise ValueError(f"a campaign needs a baseline of three days or more and its dates in order: {row}")
@@ -121,15 +121,19 @@ def read_alert_rules(spark: SparkSession, data_dir: str, given: Sequence[AlertRu
     return rules
 
 
-def _settings(spark: SparkSession, data_dir: str, table: str, given: Sequence[NamedTuple] | None) -> Settings:
+def local_table(spark: SparkSession, table: str, rows: Sequence[Experiment | Campaign | AlertRule]) -> DataFrame:
+    """Settings as a frame. Passing them through Arrow puts the rows in the plan itself, with their size known."""
+    columns = pa.table({name: [getattr(row, name) for row in rows] for name in SCHEMAS[table]})
+    return spark.createDataFrame(columns, ddl(table))
+
+
+def _settings(spark: SparkSession, data_dir: str, table: str, kind: type, given: Sequence[tuple] | None) -> Settings:
     if given is None:
         stored = read_table(spark, data_dir, table).select(*SCHEMAS[table])
-        rows = stored.take(SMALL_TABLE_ROWS + 1)
-        if len(rows) > SMALL_TABLE_ROWS:
+        given = stored.take(SMALL_TABLE_ROWS + 1)
+        if len(given) > SMALL_TABLE_ROWS:
             return Settings(stored, None)
-    else:
-        rows = list(given)
+    rows = [kind(*row) for row in given]
     if len({row[0] for row in rows}) < len(rows):
         raise ValueError(f"two rows of {table} have the same name")
-    columns = pa.table({name: [getattr(row, name) for row in rows] for name in SCHEMAS[table]})
-    return Settings(spark.createDataFrame(columns, ddl(table)), rows if len(rows) <= SMALL_TABLE_ROWS else None)
+    return Settings(local_table(spark, table, rows), rows if len(rows) <= SMALL_TABLE_ROWS else None)

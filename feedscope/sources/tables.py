@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,8 +10,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedscope.execution import spread
 from feedscope.sources.storage import children, exists
 
+Layout = Callable[..., DataFrame]
+
+_SNAPSHOT_NAME = re.compile(r"v(?P<version>-?\d+)_[0-9a-f]+")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def balanced(frame: DataFrame, *keys: str) -> DataFrame:
+    """A layout that shuffles rows into few files, and splits a large partition over several tasks."""
+    return frame.hint("rebalance", *keys)
+
+
+def as_it_comes(frame: DataFrame, *keys: str) -> DataFrame:
+    """A layout without a shuffle, for rows that already lie roughly in the order of their partitions."""
+    return frame
+
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The named columns of a table that a job has written; empty if nothing was written there yet."""
@@ -20,14 +37,14 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def replace_partitions(frame: DataFrame, path: str, *keys: str, compact: bool = True) -> None:
+def replace_partitions(frame: DataFrame, path: str, *keys: str, layout: Layout = spread) -> None:
     """Replace the partitions for which the frame has rows, and keep all others.
 
-    `compact` shuffles the rows into few files, splitting large partitions over several tasks. Turn it
-    off for a large input that already comes roughly in the order of `keys`.
+    The default `layout` writes each partition as one file, which suits reports. Rows per user or per event
+    need `balanced` or `as_it_comes`.
     """
-    rows = frame.hint("rebalance", *keys) if compact else frame
-    rows.write.partitionBy(*keys).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    writer = layout(frame, *keys).write.partitionBy(*keys)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
 def append_new(frame: DataFrame, path: str, keys: Sequence[str], *partitions: str) -> None:
@@ -36,7 +53,7 @@ def append_new(frame: DataFrame, path: str, keys: Sequence[str], *partitions: st
     Run one writer at a time for a given key.
     """
     fresh = frame.join(read_stored(frame.sparkSession, path, frame.select(*keys).schema), list(keys), "left_anti")
-    fresh.hint("rebalance", *partitions).write.partitionBy(*partitions).mode("append").parquet(path)
+    balanced(fresh, *partitions).write.partitionBy(*partitions).mode("append").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -54,36 +71,31 @@ class SnapshotTable:
     def version(self) -> int | None:
         """The number of the last batch that was merged."""
         latest = self._latest()
-        return None if latest is None else _version_of(latest)
+        return None if latest is None else int(latest["version"])
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The current rows; none before the first merge."""
         latest = self._latest()
         if latest is None:
             return _empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{latest}")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{latest.string}")
 
     def write(self, version: int, snapshot: DataFrame) -> None:
         """Store the table's rows as of a batch, unless that batch or a later one is already stored."""
         latest = self.version()
         if latest is None or version > latest:
-            snapshot.write.parquet(f"{self.path}/v{version}_{uuid.uuid4().hex[:8]}")
+            snapshot.write.options(**_MARK_SUCCESS).parquet(f"{self.path}/v{version}_{uuid.uuid4().hex[:8]}")
 
     def merge(self, version: int, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store `combine` of the batch's rows and the current ones, which are read with the batch's columns."""
         self.write(version, combine(batch.unionByName(self.read(batch.schema))))
 
-    def _latest(self) -> str | None:
-        for name in sorted(children(self.spark, self.path), key=_version_of, reverse=True):
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                return name
-        return None
+    def _latest(self) -> re.Match | None:
+        names = filter(None, map(_SNAPSHOT_NAME.fullmatch, children(self.spark, self.path)))
+        newest_first = sorted(names, key=lambda name: -int(name["version"]))
+        return next((name for name in newest_first if exists(self.spark, f"{self.path}/{name.string}/_SUCCESS")), None)
 
 
 def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     # The limit lets the optimizer see that there are no rows, and drop joins and unions with them.
     return spark.createDataFrame([], schema).limit(0)
-
-
-def _version_of(folder_name: str) -> int:
-    return int(folder_name.removeprefix("v").partition("_")[0])

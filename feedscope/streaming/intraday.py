@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import bucket_start, shifted
@@ -28,12 +28,16 @@ from feedscope.sources.schemas import FEED, LOG_NAMES, MESSAGES
 from feedscope.sources.settings import AlertRule, read_alert_rules
 from feedscope.sources.storage import output_folder
 from feedscope.sources.tables import SnapshotTable, append_new, read_stored
-from feedscope.streaming.runner import into_snapshots, run
+from feedscope.streaming.runner import cached, into_snapshots, run
 
 # A bucket waits this long after its end for rows that are still on their way.
 ALLOWED_DELAY = timedelta(minutes=5)
 NO_LAG = timedelta(0)
 
+_RECENT = (
+    "ts timestamp, active_users_feed bigint, likes bigint, views bigint, ctr_pct double, "
+    "active_users_messages bigint, messages bigint, is_new boolean"
+)
 _ALERT = "metric string, ts timestamp, value double, down double, up double, jump double"
 
 
@@ -110,27 +114,21 @@ def stream_alerts(
     recent = SnapshotTable(spark, f"{target}/recent_buckets")
     closing = closing_visits(*(stream_log(spark, data_dir, log) for log in (FEED, MESSAGES)), allowed_delay, file_lag)
 
-    def closed_buckets(batch: DataFrame) -> DataFrame:
-        return bucket_metrics(bucket_counters(batch)).withColumn("is_new", F.lit(True))
-
-    def verdicts() -> DataFrame:
-        return with_verdicts(as_series(recent.read(closed_buckets(closing).schema), ["is_new"]), rules)
-
-    def new_alerts(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("fired") & F.col("is_new")).select("metric", "ts", "value", "down", "up", "jump")
-
     def remember(batch: DataFrame, batch_id: int) -> None:
-        closed = closed_buckets(batch)
-        earlier = recent.read(closed.schema).orderBy(F.desc("ts")).limit(2 * DAY // BUCKET + history_needed(rules))
+        closed = bucket_metrics(bucket_counters(batch)).withColumn("is_new", F.lit(True))
+        earlier = recent.read(_RECENT).orderBy(F.desc("ts")).limit(max(2 * DAY // BUCKET, history_needed(rules)))
         recent.write(batch_id, closed.unionByName(earlier.withColumn("is_new", F.lit(False))))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         into_snapshots(recent, remember)(batch, batch_id)
-        rows = verdicts()
-        if not recent.read("is_new boolean").where("is_new").isEmpty():
-            first_new = F.min(F.when(F.col("is_new"), F.col("ts"))).over(Window.partitionBy("metric"))
-            append_new(new_alerts(rows), f"{target}/alerts", ["metric", "ts"], "metric")
-            queue(alert_notifications(rows, first_new), outbox)
+        buckets = recent.read(_RECENT)
+        if buckets.where("is_new").isEmpty():
+            return
+        with cached(with_verdicts(as_series(buckets, ["is_new"]), rules)) as verdicts:
+            alerts = verdicts.where("fired AND is_new").select("metric", "ts", "value", "down", "up", "jump")
+            if not alerts.isEmpty():
+                append_new(alerts, f"{target}/alerts", ["metric", "ts"])
+                queue(alert_notifications(verdicts, F.col("is_new")), outbox)
 
     run(spark, {"alerts": closing.writeStream.foreachBatch(sink)}, target, every)
     return read_stored(spark, f"{target}/alerts", _ALERT)

@@ -34,7 +34,7 @@ def run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], target: st
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     queries: list[StreamingQuery] = []
     try:
-        with _defaults(spark, STATE_SETTINGS):
+        with _defaults(spark, _state_settings(spark)):
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{target}/progress/{name}"))
         running = queries
@@ -61,6 +61,25 @@ def into_snapshots(table: SnapshotTable, revise: Callable[[DataFrame, int], None
     return sink
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the length of one batch. Unlike a checkpoint, this leaves no files behind."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State keeps the partitions of its first batch, so they are fitted to the cores rather than left at 200.
+
+    A cluster may still be gaining executors when the query starts, so it never gets fewer than that.
+    """
+    context = spark.sparkContext
+    partitions = max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset. A query copies its settings when it starts."""

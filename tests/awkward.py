@@ -29,7 +29,7 @@ _DELAYS = [0, 1, 2, 5, 20] * 4 + [-1500, -1, 299, 300, 900, 1200, 9 * 3600, 33 *
 _BUSY_USER = 4_300_000_001
 
 
-def awkward_logs(seed: int, rows: int) -> tuple[list[dict], list[dict]]:
+def awkward_logs(seed: int = 1, rows: int = 4_000) -> tuple[list[dict], list[dict]]:
     """A feed and a message log with nulls, repeats, ties, gaps, a dominant account and times on boundaries."""
     rng = random.Random(seed)
 

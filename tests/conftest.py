@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "2000",
             # A zone with a half-hour offset and daylight saving shows any result that depends on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -47,7 +48,7 @@ def large_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    feed, messages = awkward_logs(seed=1, rows=4_000)
+    feed, messages = awkward_logs()
     return data_folder(tmp_path_factory.mktemp("awkward"), feed, messages, experiments=EXPERIMENTS, campaigns=CAMPAIGNS)
 
 

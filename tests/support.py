@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.definitions import definition
 from feedscope.sources.schemas import ALERT_RULES, CAMPAIGNS, EXPERIMENTS, FEED, MESSAGES, SCHEMAS
@@ -80,6 +82,46 @@ def data_folder(
     return str(folder)
 
 
+def experiment_folder(folder: Path, control: list[tuple[int, int]], test: list[tuple[int, int]]) -> str:
+    """A data folder with one experiment on arms 1 and 2, whose users have the given (likes, views)."""
+    feed = [
+        action(1_000_000 * group + user, "2023-08-01 12:00", kind, exp_group=group)
+        for group, users in ((1, control), (2, test))
+        for user, (likes, views) in enumerate(users)
+        for kind in ["like"] * likes + ["view"] * views
+    ]
+    return data_folder(folder, feed, experiments=[Experiment("only", 1, 2, day("2023-07-30"), day("2023-08-05"))])
+
+
+def brute_force_differences(units: pd.DataFrame, control: int, test: int) -> np.ndarray:
+    """Many bootstrap differences in overall CTR, with a Poisson weight drawn for every single user."""
+    rng, ratios = np.random.default_rng(0), []
+    for group in (control, test):
+        counts = units.loc[units.exp_group == group, ["likes", "views"]].to_numpy()
+        likes, views = (rng.poisson(1, (20_000, len(counts))) @ counts).T
+        ratios.append(likes / np.where(views > 0, views, np.nan))
+    differences = ratios[1] - ratios[0]
+    return differences[~np.isnan(differences)]
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run the frame, and return the physical plan that adaptive execution ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement in DuckDB, over the tables of a data folder."""
     connection = duckdb.connect()
