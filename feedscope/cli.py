@@ -58,8 +58,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     group = command.add_argument_group("job options")
     for name, default in (job.__kwdefaults__ or {}).items():
         described = "" if default is None or "\n" in str(default) else f"default: {default}"
-        how = {"action": argparse.BooleanOptionalAction} if kinds[name] is bool else {"type": partial(_parse, kinds[name])}
-        group.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=described, **how)
+        add = partial(group.add_argument, f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=described)
+        if kinds[name] is bool:
+            add(action=argparse.BooleanOptionalAction)
+        else:
+            add(type=partial(_parse, kinds[name]))
 
 
 def _parse(kind: Any, text: str) -> Any:

@@ -33,7 +33,12 @@ def history_needed(rules: Sequence[AlertRule], jump_lag: int = JUMP_LAG) -> int:
 
 
 def with_bands(
-    series: DataFrame, rules: Sequence[AlertRule], by: Sequence[str] = (), *, centred: bool = False, jump_lag: int = JUMP_LAG
+    series: DataFrame,
+    rules: Sequence[AlertRule],
+    by: Sequence[str] = (),
+    *,
+    centred: bool = False,
+    jump_lag: int = JUMP_LAG,
 ) -> DataFrame:
     """One row per series row and rule of its metric, with `n`, `a`, `q25`, `q75`, `down`, `up` and `jump`.
 
@@ -47,19 +52,21 @@ def with_bands(
     earlier = _previous_rows(F.coalesce(value, F.lit(float("nan"))), order, lengths[-1])
     jump = F.abs(ratio(value, (value + F.lag(value, jump_lag).over(order)) / 2) - 1)
 
-    def smoothed(name: str) -> Column:
+    def over_smoothing_rows(aggregate: Column) -> Column:
         frames = {n: order.rowsBetween(-(n // 2), (n - 1) // 2 if centred else 0) for n in lengths}
-        return F.coalesce(*[F.when(F.col("n") == n, F.avg(name).over(frame)) for n, frame in frames.items()])
+        return F.coalesce(*[F.when(F.col("n") == n, aggregate.over(frame)) for n, frame in frames.items()])
 
-    reach = F.col("a") * (F.col("high") - F.col("low"))
+    # The band is linear in the quartiles, so their sums serve every width. For counts these sums are exact.
+    sums = {"lows": F.sum("q25"), "highs": F.sum("q75"), "terms": F.count("q25")}
+    reach = F.col("a") * (F.col("highs") - F.col("lows"))
     return (
         spread(_with_rules(series, rules), *by, "metric", "n")
         .withColumns({"ordered": F.sort_array(earlier), "jump": jump})
         .withColumns({"q25": _quantile("ordered", 0.25), "q75": _quantile("ordered", 0.75)})
-        .withColumns({"low": smoothed("q25"), "high": smoothed("q75")})
+        .withColumns({name: over_smoothing_rows(aggregate) for name, aggregate in sums.items()})
         .withColumn("a", F.explode("widths"))
-        .withColumns({"down": F.col("low") - reach, "up": F.col("high") + reach})
-        .drop("ordered", "widths", "low", "high")
+        .withColumns({"down": ratio(F.col("lows") - reach, "terms"), "up": ratio(F.col("highs") + reach, "terms")})
+        .drop("ordered", "widths", *sums)
     )
 
 
@@ -152,7 +159,8 @@ def biggest_movers(verdicts: DataFrame, slices: DataFrame, rules: Sequence[Alert
     compared = (
         verdicts.withColumn("earlier", _previous_rows(F.col("ts"), _series_order(()), longest))
         .where(F.col("fired") & F.col("up").isNotNull())
-        .select("metric", "n", F.col("ts").alias("alert_ts"), F.explode(F.array_append("earlier", F.col("ts"))).alias("ts"))
+        .withColumnRenamed("ts", "alert_ts")
+        .select("metric", "n", "alert_ts", F.explode(F.array_append("earlier", F.col("alert_ts"))).alias("ts"))
     )
     weight = F.when(F.col("ts") == F.col("alert_ts"), F.col("n")).otherwise(-1)
     change = F.col("scaled_change")

@@ -17,6 +17,8 @@ HLL_BITS = 14
 TRACKED_ITEMS = 6_000
 # The sketches of all tasks are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 256
+# Spark sorts a task's rows once it holds 128 sketches. A few thousand fit in memory and are several times faster.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def daily_user_sketches(feed: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def weekly_slice_reach(feed: DataFrame) -> DataFrame:
     return (
         by_dimension(profiles)
         .groupBy("week_start", *SLICE_KEY)
-        .agg(F.sum("row_count").alias("row_count"), _estimate("users").alias("users"), _estimate("posts").alias("posts"))
+        .agg(F.sum("row_count").alias("row_count"), *[_estimate(name).alias(name) for name in ("users", "posts")])
     )
 
 

@@ -58,8 +58,8 @@ def user_lifecycle_upsert(
     feed = read_feed(spark, data_dir)
 
     def not_merged(until: datetime | None = None) -> DataFrame:
-        version = table.version()
-        return feed.where(Period(None if version is None else EPOCH + version * TICK, until).holds("loaded_at"))
+        last_cut = None if table.version is None else EPOCH + table.version * TICK
+        return feed.where(Period(last_cut, until).holds("loaded_at"))
 
     for cut in _even_cuts(not_merged(), batches) if cuts is None else sorted(map(as_utc, cuts)):
         table.merge((cut - EPOCH) // TICK, lifecycle_rows(not_merged(cut)), merge_lifecycles)

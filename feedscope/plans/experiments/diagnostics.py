@@ -70,7 +70,8 @@ def experiment_segment_effects(spark: SparkSession, data_dir: str, *, experiment
     """
     _, rows = read_exposures(spark, data_dir, experiments)
     units = unit_attributes(rows).where(F.col("ctr").isNotNull())
-    segments = by_dimension(units.withColumn("age_decade", F.floor(F.col("age") / 10) * 10), ["os", "gender", "age_decade"])
+    by_decade = units.withColumn("age_decade", F.floor(F.col("age") / 10) * 10)
+    segments = by_dimension(by_decade, ["os", "gender", "age_decade"])
     keys = ["experiment", *SLICE_KEY]
     return welch(moments(segments, keys, "ctr")).select(*keys, *TEST_COLUMNS)
 

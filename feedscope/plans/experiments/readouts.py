@@ -66,12 +66,12 @@ def ab_test_readout(
     differences = replicate_differences(resampled, EXPERIMENT)
     _store_ctr_charts(boxes, user_ctr, resampled, differences, output_folder(spark, charts, "charts"))
 
-    medians = boxes.groupBy("experiment").agg(*[F.max(on_side(side, "median")).alias(f"median_{side}") for side in SIDES])
+    medians = [F.max(on_side(side, "median")).alias(f"median_{side}") for side in SIDES]
     readout = moments(padded(by_bucket, each_experiment(settings)), EXPERIMENT, "ctr", "units").select(
         "experiment", "n_control", "n_test", "mean_control", "mean_test"
     )
     for part in (
-        medians,
+        boxes.groupBy("experiment").agg(*medians),
         user_test.select("experiment", F.col("p_value").alias("mw_p"), "control_wins_pct"),
         bucket_test.select("experiment", F.col("p_value").alias("bucket_p")),
         percentile_interval(differences, EXPERIMENT).drop("share_positive"),

@@ -135,6 +135,7 @@ def bootstrap_ctr_difference(
         ratio(*[F.sum(on_side(side, F.col(name) * F.col("units"))) for name in ("likes", "views")])
         for side in ("test", "control")
     )
-    observed = padded(tallied, each_experiment(settings)).groupBy("experiment").agg((test - control).alias("difference"))
+    difference = (test - control).alias("difference")
+    observed = padded(tallied, each_experiment(settings)).groupBy("experiment").agg(difference)
     differences = replicate_differences(poisson_bootstrap(tallied, ARM, replicates, seed), EXPERIMENT)
     return observed.join(percentile_interval(differences, EXPERIMENT), "experiment", "left")

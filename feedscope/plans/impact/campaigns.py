@@ -215,5 +215,5 @@ def _whole_effect(fitted: DataFrame) -> DataFrame:
 
 
 def _by_day(fitted: DataFrame) -> DataFrame:
-    effects = daily_effects(fitted, [*_SERIES, "post_start"])
-    return effects.withColumn("day", F.date_add("post_start", "day")).withColumnRenamed("day", "event_date").drop("post_start")
+    effects = daily_effects(fitted, [*_SERIES, "post_start"]).withColumn("day", F.date_add("post_start", "day"))
+    return effects.withColumnRenamed("day", "event_date").drop("post_start")

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import materialize, session_defaults
 from feedscope.operators.audience import (
     LAPSE_DAYS,
     audience_as_reported,
@@ -17,7 +18,7 @@ from feedscope.operators.audience import (
 )
 from feedscope.operators.lapse import predict_lapses
 from feedscope.operators.reports import FULL_REPORT_DAYS
-from feedscope.operators.sketches import daily_user_sketches, rolling_estimates, weekly_slice_reach
+from feedscope.operators.sketches import SKETCH_SETTINGS, daily_user_sketches, rolling_estimates, weekly_slice_reach
 from feedscope.periods import DAY, Period
 from feedscope.plans.defaults import LAPSE_CUTOFF, REPORT_TIME
 from feedscope.sources.logs import read_feed, read_messages
@@ -75,13 +76,15 @@ def approx_active_users(
     """
     target = output_folder(spark, target, "user-sketches")
     sketches = daily_user_sketches(read_feed(spark, data_dir, Period.days(first_day, last_day)))
-    replace_partitions(sketches, target, "event_date")
+    with session_defaults(spark, SKETCH_SETTINGS):
+        replace_partitions(sketches, target, "event_date")
     return rolling_estimates(read_stored(spark, target, sketches.schema), ACTIVE_USER_RANGES)
 
 
 def approx_slice_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and posts per week by os, age and gender, which daily counters don't add up to."""
-    return weekly_slice_reach(read_feed(spark, data_dir))
+    with session_defaults(spark, SKETCH_SETTINGS):
+        return materialize(weekly_slice_reach(read_feed(spark, data_dir)))
 
 
 def lapse_prediction(spark: SparkSession, data_dir: str, *, cutoff: date = LAPSE_CUTOFF) -> DataFrame:

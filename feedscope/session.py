@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Legacy INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Sketches are grouped by a few thousand keys, which fit in memory and need no sort.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every Column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

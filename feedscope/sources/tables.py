@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,45 +55,44 @@ def append_new(frame: DataFrame, path: str, keys: Sequence[str], *partitions: st
     balanced(fresh, *partitions).write.partitionBy(*partitions).mode("append").parquet(path)
 
 
-@dataclass(frozen=True)
 class SnapshotTable:
-    """A table that is revised by numbered batches, each of which leaves a complete new snapshot.
+    """A table that one writer revises by numbered batches, each of which leaves a complete new snapshot.
 
-    A snapshot counts once Spark has marked its folder as written. So readers never see half a merge,
-    a merge that was stopped is simply done again, and a batch that was merged is not merged twice.
-    Nothing is overwritten or removed; let the storage's retention rules expire older snapshots.
+    A snapshot counts once Spark has marked its folder as written. So readers never see half a merge, a merge
+    that was stopped is simply done again, and a batch that was merged is not merged twice. Nothing is ever
+    overwritten or removed here; all snapshots but the newest may be deleted.
+
+    `version` is the number of the last batch, as found when the table was opened or as written since.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        names = filter(None, map(_SNAPSHOT_NAME.fullmatch, children(spark, path)))
+        newest_first = sorted(((int(name["version"]), f"{path}/{name.string}") for name in names), reverse=True)
+        finished = (snapshot for snapshot in newest_first if exists(spark, f"{snapshot[1]}/_SUCCESS"))
+        self.version, self._folder = next(finished, (None, None))
 
-    def version(self) -> int | None:
-        """The number of the last batch that was merged."""
-        latest = self._latest()
-        return None if latest is None else int(latest["version"])
+    def holds(self, version: int) -> bool:
+        """Whether that batch has been merged."""
+        return self.version is not None and version <= self.version
 
     def read(self, schema: StructType | str) -> DataFrame:
-        """The current rows; none before the first merge."""
-        latest = self._latest()
-        if latest is None:
+        """The named columns of the current rows; there are none before the first batch."""
+        if self._folder is None:
             return _empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{latest.string}")
+        return self.spark.read.schema(schema).parquet(self._folder)
 
     def write(self, version: int, snapshot: DataFrame) -> None:
-        """Store the table's rows as of a batch, unless that batch or a later one is already stored."""
-        latest = self.version()
-        if latest is None or version > latest:
-            snapshot.write.options(**_MARK_SUCCESS).parquet(f"{self.path}/v{version}_{uuid.uuid4().hex[:8]}")
+        """Store the table's rows as of a batch, unless it already holds that batch."""
+        if not self.holds(version):
+            folder = f"{self.path}/v{version}_{uuid.uuid4().hex[:8]}"
+            snapshot.write.options(**_MARK_SUCCESS).parquet(folder)
+            self.version, self._folder = version, folder
 
     def merge(self, version: int, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store `combine` of the batch's rows and the current ones, which are read with the batch's columns."""
         self.write(version, combine(batch.unionByName(self.read(batch.schema))))
 
-    def _latest(self) -> re.Match | None:
-        names = filter(None, map(_SNAPSHOT_NAME.fullmatch, children(self.spark, self.path)))
-        newest_first = sorted(names, key=lambda name: -int(name["version"]))
-        return next((name for name in newest_first if exists(self.spark, f"{self.path}/{name.string}/_SUCCESS")), None)
-
 
 def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     # The limit lets the optimizer see that there are no rows, and drop joins and unions with them.

@@ -73,11 +73,9 @@ def _changes(updates: DataFrame) -> DataFrame:
     """What a batch adds to each experiment's sums: its units' terms as they are now, less as they were before."""
     now = _terms(*[F.col(f"total_{name}") for name in _COUNTS])
     before = _terms(*[F.col(f"total_{name}") - F.col(name) for name in _COUNTS])
-    return (
-        updates.groupBy(*_UNIT)
-        .agg(*totals(*_COUNTS, *[f"total_{name}" for name in _COUNTS]))
-        .groupBy("experiment")
-        .agg(*[total(on_side(side, now[term] - before[term])).alias(f"{term}_{side}") for side in SIDES for term in now])
+    units = updates.groupBy(*_UNIT).agg(*totals(*_COUNTS, *[f"total_{name}" for name in _COUNTS]))
+    return units.groupBy("experiment").agg(
+        *[total(on_side(side, now[term] - before[term])).alias(f"{term}_{side}") for side in SIDES for term in now]
     )
 
 

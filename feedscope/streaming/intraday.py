@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import cached
 from feedscope.functions.clock import bucket_start, shifted
 from feedscope.functions.numeric import percent
 from feedscope.operators.anomalies import alert_notifications, history_needed, with_verdicts
@@ -28,7 +29,7 @@ from feedscope.sources.schemas import FEED, LOG_NAMES, MESSAGES
 from feedscope.sources.settings import AlertRule, read_alert_rules
 from feedscope.sources.storage import output_folder
 from feedscope.sources.tables import SnapshotTable, append_new, read_stored
-from feedscope.streaming.runner import cached, into_snapshots, run
+from feedscope.streaming.runner import into_snapshots, run
 
 # A bucket waits this long after its end for rows that are still on their way.
 ALLOWED_DELAY = timedelta(minutes=5)
@@ -87,7 +88,9 @@ def stream_closed_buckets(
     too_late = F.col("loaded_at") >= _deadline(bucket_start("time"), allowed_delay)
     late = [rows.where(too_late).withColumn("log_name", F.lit(LOG_NAMES[log])) for log, rows in logs.items()]
     tables = {"closed_buckets": closed, "late_rows": late[0].unionByName(late[1], allowMissingColumns=True)}
-    writers = {name: rows.writeStream.format("parquet").option("path", f"{target}/{name}") for name, rows in tables.items()}
+    writers = {
+        name: rows.writeStream.format("parquet").option("path", f"{target}/{name}") for name, rows in tables.items()
+    }
     run(spark, writers, target, every)
     return spark.read.schema(closed.schema).parquet(f"{target}/closed_buckets")
 

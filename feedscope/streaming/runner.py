@@ -10,15 +10,18 @@ Every streaming job takes these options:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedscope.execution import session_defaults
 from feedscope.sources.tables import SnapshotTable
 
+Sink = Callable[[DataFrame, int], None]
+
 # State has a row per user, which does not fit the heap of the default store. The session's own choice wins.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,48 +31,44 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 def run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], target: str, every: timedelta | None) -> None:
     """Run the named queries side by side. If one fails, the others are stopped and its error is raised."""
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    queries: list[StreamingQuery] = []
+    queries: dict[str, StreamingQuery] = {}
     try:
-        with _defaults(spark, _state_settings(spark)):
+        with session_defaults(spark, _state_settings(spark)):
             for name, writer in writers.items():
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{target}/progress/{name}"))
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+                queries[name] = writer.trigger(**trigger).start(checkpointLocation=f"{target}/progress/{name}")
+        checked_up_to = dict.fromkeys(queries, -1)
+        while checked_up_to:
+            for name in list(checked_up_to):
+                ended = queries[name].awaitTermination(5)
+                checked_up_to[name] = _warn_of_dropped_rows(name, queries[name], checked_up_to[name])
+                if ended:
+                    del checked_up_to[name]
     finally:
-        for query in queries:
+        for query in queries.values():
             query.stop()
 
 
-def into_snapshots(table: SnapshotTable, revise: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def into_snapshots(table: SnapshotTable, revise: Sink) -> Sink:
     """A sink that calls `revise` for each batch that the table does not hold yet."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = table.version()
-        if stored is None or batch_id > stored:
+        if not table.holds(batch_id):
             revise(batch, batch_id)
-        elif batch_id == stored:
+        elif batch_id == table.version:
             # A stop came between the table and the saved progress. The batch must still run to save its state.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"{table.path} holds batch {stored}, but the saved progress is at {batch_id}")
+            raise RuntimeError(f"{table.path} holds batch {table.version}, but the saved progress is at {batch_id}")
 
     return sink
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the length of one batch. Unlike a checkpoint, this leaves no files behind."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """State keeps the partitions of its first batch, so they are fitted to the cores rather than left at 200.
 
@@ -80,14 +79,11 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies its settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _warn_of_dropped_rows(name: str, query: StreamingQuery, checked_up_to: int) -> int:
+    """Log the later batches in which the watermark dropped rows, and return the number of the last one seen."""
+    for progress in query.recentProgress:
+        if progress.batchId > checked_up_to and progress.numInputRows:
+            checked_up_to = progress.batchId
+            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                log.warning("%s, batch %d: rows came after their bucket closed; raise file_lag", name, checked_up_to)
+    return checked_up_to

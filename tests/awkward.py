@@ -66,7 +66,7 @@ def _time(rng: random.Random) -> datetime:
         return at(rng.choice(["1970-01-01 00:00", "1969-12-31 23:59:59.5", "1970-01-02 00:00"]))
     first, days = rng.choice([("2023-07-17", 70), ("2023-07-22", 16), ("2023-08-22", 20), ("2023-09-20", 5)])
     midnight = at(first) + timedelta(days=rng.randrange(days))
-    boundary = timedelta(hours=rng.choice([0, 9, 11, 14])) if rng.random() < 0.3 else rng.randrange(96) * timedelta(minutes=15)
+    boundary = timedelta(hours=rng.choice([0, 9, 11, 14]) if rng.random() < 0.3 else rng.randrange(96) / 4)
     return midnight + boundary + timedelta(seconds=rng.choice([0, 0, -1e-6, 1e-6, 1, 600.25]))
 
 

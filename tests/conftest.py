@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "2000",
+            # Python workers must not find the package in the working directory, as they would not on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # A zone with a half-hour offset and daylight saving shows any result that depends on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -56,9 +56,13 @@ def message(user_id: int | None, receiver_id: int | None, time: str | datetime,
 
 
 def write_file(path: Path, table: str, rows: Iterable[Mapping | tuple]) -> None:
+    """Write a Parquet file that appears all at once, as a running stream needs it to."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
+    records = [row if isinstance(row, Mapping) else row._asdict() for row in rows]
+    hidden = path.with_name(f".{path.stem}")
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([row if isinstance(row, Mapping) else row._asdict() for row in rows], schema), path)
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(path)
 
 
 def deliver(folder: str | Path, feed: Iterable[Mapping] = (), messages: Iterable[Mapping] = ()) -> None:

@@ -126,7 +126,9 @@ def test_sql_parameters_are_only_ever_values(spark, tmp_path):
     hostile = "iOS' OR '1'='1"
     feed = [action(1, "2023-09-01 12:00"), action(2, "2023-09-01 12:00", os=hostile)]
     folder = data_folder(tmp_path, feed, [message(2, 7, "2023-09-01 12:00"), message(1, 8, "2023-09-01 12:00")])
-    statement = "SELECT receiver_id FROM message_actions WHERE user_id IN (SELECT user_id FROM feed_actions WHERE os = :os)"
+    statement = """
+        SELECT receiver_id FROM message_actions WHERE user_id IN (SELECT user_id FROM feed_actions WHERE os = :os)
+    """
     assert rows_of(sql_over_logs(spark, folder, statement=statement, parameters={"os": hostile})) == [(7,)]
 
 

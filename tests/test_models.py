@@ -83,7 +83,8 @@ def test_planted_like_rates_are_recovered(spark):
     rng = np.random.default_rng(5)
     views = rng.integers(20, 400, 20_000)
     rates = {"split": np.where(rng.random(len(views)) < 0.3, 0.1, 0.25), "beta": rng.beta(8, 32, len(views))}
-    rows = [(arm, int(k), int(n - k), 1) for arm in rates for k, n in zip(rng.binomial(views, rates[arm]), views, strict=True)]
+    likes = {arm: rng.binomial(views, rates[arm]) for arm in rates}
+    rows = [(arm, int(k), int(n - k), 1) for arm in likes for k, n in zip(likes[arm], views, strict=True)]
     cells = spark.createDataFrame(rows, "arm string, hits long, misses long, units long")
     assert fit_mixture(cells.where("arm = 'split'"), ["arm"]).first()[2:5] == pytest.approx((0.3, 0.1, 0.25), rel=0.03)
     assert fit_smoothing(cells.where("arm = 'beta'"), ["arm"]).first().alpha == pytest.approx(40, rel=0.05)
@@ -110,7 +111,8 @@ def test_no_grid_point_beats_the_smoothing_weight(spark, request, folder):
 
 def test_nothing_is_smoothed_if_all_or_no_views_are_liked(spark, tmp_path):
     folder = experiment_folder(tmp_path, [(0, 5), (0, 1), (3, 0)], [(9, 4)])
-    assert [row[1:] for row in rows_of(ctr_smoothing_fit(spark, folder))] == [(1, 2, 0, None, None), (2, 1, 1, None, None)]
+    fits = ctr_smoothing_fit(spark, folder).drop("experiment")
+    assert rows_of(fits) == [(1, 2, 0, None, None), (2, 1, 1, None, None)]
 
 
 def series_frame(spark, rows):
@@ -123,8 +125,8 @@ def series_frame(spark, rows):
 )
 def test_a_worked_forecast(spark, q, expected):
     fitted = with_best_fit(series_frame(spark, [(BASELINE, OBSERVED)]), [q])
-    row = with_effect(fitted, F.lit(0), F.lit(7)).select("fit.level", "fit.noise_variance", "effect", "std_error").first()
-    assert row == pytest.approx(expected, abs=1e-6)
+    row = with_effect(fitted, F.lit(0), F.lit(7)).first()
+    assert (row.fit.level, row.fit.noise_variance, row.effect, row.std_error) == pytest.approx(expected, abs=1e-6)
 
 
 def test_the_posterior_of_a_fixed_level_is_the_t_interval(spark):
@@ -144,7 +146,8 @@ def test_posterior_intervals_cover_more_truly_than_plug_in_ones(spark):
     covered = posterior.actual_total.between(posterior.predicted_low, posterior.predicted_high)
     assert list(covered) == list(posterior.tail_probability >= 0.025)
     assert 0.92 < covered.mean() < 0.98
-    assert to_pandas(with_effect(with_best_fit(series), F.lit(0), F.lit(7)).select("significant")).significant.mean() > 0.12
+    plug_in = with_effect(with_best_fit(series), F.lit(0), F.lit(7))
+    assert plug_in.where("significant").count() / 600 > 0.12
 
 
 def test_planted_effects_get_their_verdicts(spark, tmp_path):

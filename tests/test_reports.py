@@ -73,7 +73,8 @@ def test_a_range_of_runs_says_what_the_single_runs_say(spark, request, folder):
     folder = request.getfixturevalue(folder)
     queued = {(kind, ts, metric): text for kind, ts, metric, text in rows_of(notification_outbox(spark, folder))}
     runs = [at(f"2023-09-{date} 11:00") for date in range(14, 25)]
-    alerts = f"SELECT 'alert', ts, metric FROM ({definition('anomaly_backtest')}) WHERE fired AND ts::DATE >= '2023-09-22'"
+    verdicts = definition("anomaly_backtest")
+    alerts = f"SELECT 'alert', ts, metric FROM ({verdicts}) WHERE fired AND ts::DATE >= '2023-09-22'"
     reports = {(kind, run, "all") for kind in ("short_report", "full_report") for run in runs}
     assert set(queued) == reports | set(rows_of(sql(folder, alerts)))
     assert all(queued.values())

@@ -117,7 +117,7 @@ def test_bootstrap_intervals_match_a_weight_per_user(spark, request, folder):
     folder = request.getfixturevalue(folder)
     units = defined(folder, "experiment_user_ctr")
     observed = defined(folder, "ctr_delta_interval").set_index("experiment")["difference"]
-    groups = {name: arms for name, *arms in rows_of(sql(folder, "SELECT * EXCLUDE (start_date, end_date) FROM experiments"))}
+    groups = {row[0]: row[1:3] for row in rows_of(sql(folder, "SELECT * FROM experiments"))}
     results = bootstrap_ctr_difference(spark, folder).collect()
     assert len(results) == len(groups)
     for result in results:

@@ -84,7 +84,8 @@ def test_heavy_accounts(spark, folder):
 @pytest.mark.parametrize("tasks", [1, 300])
 def test_heavy_items_are_found_first_last_or_scattered_among_a_million_others(spark, tasks):
     number = F.col("id")
-    item = F.when(number < 10_000, -1).when(number >= 990_000, -2).when(number % 98 == 0, -3).when(number % 201 == 0, -4)
-    rows = spark.range(1_000_000, numPartitions=tasks).select(F.lit("all").alias("key"), item.otherwise(number).alias("item"))
+    item = F.when(number < 10_000, -1).when(number >= 990_000, -2).when(number % 98 == 0, -3)
+    item = item.when(number % 201 == 0, -4).otherwise(number)
+    rows = spark.range(1_000_000, numPartitions=tasks).select(F.lit("all").alias("key"), item.alias("item"))
     exact = dict(zip(*np.unique(rows.toArrow()["item"], return_counts=True), strict=True))
     assert_heavy([row[1:] for row in rows_of(heavy_hitters(rows, ["key"], "item", 0.01))], exact)

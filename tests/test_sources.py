@@ -75,16 +75,19 @@ def test_append_new_keeps_the_first_row_of_a_key(spark, tmp_path):
 
 
 def test_snapshots_skip_replayed_batches_and_ignore_unfinished_ones(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path))
-
     def add(version, amount):
-        table.merge(version, spark.range(1).select(amount.alias("n")), lambda rows: rows.agg(F.sum("n").alias("n")))
+        batch = spark.range(1).select(amount.alias("n"))
+        SnapshotTable(spark, str(tmp_path)).merge(version, batch, lambda rows: rows.agg(F.sum("n").alias("n")))
+
+    def stored():
+        table = SnapshotTable(spark, str(tmp_path))
+        return table.version, rows_of(table.read("n bigint"))
 
-    assert table.version() is None and table.read("n bigint").isEmpty()
+    assert stored() == (None, [])
     add(9, F.col("id") + 1)
     with pytest.raises(Exception, match="disk full"):
         add(10, F.raise_error("disk full").cast("long"))
-    assert (table.version(), rows_of(table.read("n bigint"))) == (9, [(1,)])
+    assert stored() == (9, [(1,)])
     for version in (10, 10, 9):
         add(version, F.col("id") + 2)
-    assert (table.version(), rows_of(table.read("n bigint"))) == (10, [(3,)])
+    assert stored() == (10, [(3,)])

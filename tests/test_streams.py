@@ -1,6 +1,8 @@
 """Streams end with the batch result, however they are cut, stopped and resumed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
 
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedscope.definitions import definition
 from feedscope.jobs import JOBS
 from feedscope.sources.outbox import read_outbox
+from feedscope.sources.tables import SnapshotTable
 from feedscope.streaming.audience import stream_daily_audience
 from feedscope.streaming.intraday import stream_alerts, stream_closed_buckets
 from tests.awkward import EXPERIMENTS, awkward_logs
@@ -84,12 +87,13 @@ def test_closed_buckets_are_only_appended_and_late_rows_set_aside(spark, tmp_pat
     assert_same_rows(spark.read.parquet(f"{target}/late_rows").select(*expected.schema.names), expected)
 
 
-def test_only_loading_times_close_a_bucket(spark, tmp_path):
+def test_only_loading_times_close_a_bucket(spark, tmp_path, caplog):
     clock_ahead = action(2, "2023-09-01 18:00", loaded_at=at("2023-09-01 12:02"))
     folder = data_folder(tmp_path, [action(1, "2023-09-01 12:01"), clock_ahead])
 
     def closed(target="out", **options):
-        return [row[:2] for row in rows_of(stream_closed_buckets(spark, folder, target=f"{tmp_path}/{target}", **options))]
+        buckets = stream_closed_buckets(spark, folder, target=f"{tmp_path}/{target}", **options)
+        return rows_of(buckets.select("ts", "active_users_feed"))
 
     assert closed() == []
     deliver(folder, [action(3, "2023-09-01 12:14", loaded_at=at("2023-09-01 12:19:59.999999"))])
@@ -98,6 +102,12 @@ def test_only_loading_times_close_a_bucket(spark, tmp_path):
     assert closed() == [(at("2023-09-01 12:00"), 2)]
     assert closed("patient", file_lag=timedelta(seconds=1)) == []
 
+    assert "file_lag" not in caplog.text
+    deliver(folder, [action(5, "2023-09-01 12:03")], [message(4, 1, "2023-09-01 12:21")])
+    assert closed("patient", file_lag=timedelta(seconds=1)) == [(at("2023-09-01 12:00"), 3)]
+    assert closed() == [(at("2023-09-01 12:00"), 2)]
+    assert "raise file_lag" in caplog.text
+
 
 def test_alerts_are_queued_once_with_a_stop_in_every_batch(spark, tmp_path, monkeypatch):
     folder, target = data_folder(tmp_path), str(tmp_path / "out")
@@ -113,6 +123,28 @@ def test_alerts_are_queued_once_with_a_stop_in_every_batch(spark, tmp_path, monk
     assert_same_rows(outbox, read_outbox(spark, f"{tmp_path}/in_one_go"))
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    folder, target = data_folder(tmp_path, [action(1, "2023-09-01 12:00")]), str(tmp_path / "out")
+
+    def await_batch(number):
+        deadline = time.monotonic() + 120
+        while not SnapshotTable(spark, f"{target}/audience").holds(number):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_daily_audience, spark, folder, target=target, every=timedelta(seconds=0.5))
+        try:
+            await_batch(0)
+            deliver(folder, [action(1, "2023-08-31 12:00"), action(2, "2023-09-01 12:00")])
+            await_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+    assert_as_defined(stream_daily_audience(spark, folder, target=target), folder, "stream_daily_audience")
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):
     before = spark.conf.getAll
     stream_daily_audience(spark, awkward_dir)
