@@ -3,8 +3,9 @@
 import pytest
 
 from feedscope.definitions import definition, has_definition
-from feedscope.jobs import JOBS
-from tests.support import assert_as_defined, assert_same_rows, sql
+from feedscope.jobs import AREAS, JOBS
+from tests.awkward import awkward_logs
+from tests.support import assert_as_defined, assert_same_rows, data_folder, sql
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 
@@ -21,6 +22,12 @@ def test_on_awkward_logs(spark, awkward_dir, name):
     assert_as_defined(JOBS[name](spark, awkward_dir), awkward_dir, name)
 
 
+@pytest.mark.parametrize("name", [name for name in AREAS["reports"] if name in DEFINED])
+def test_on_logs_with_many_empty_days(spark, tmp_path, name):
+    folder = data_folder(tmp_path, *awkward_logs(seed=11, rows=40))
+    assert_as_defined(JOBS[name](spark, folder), folder, name)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_logs(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
