@@ -20,9 +20,7 @@ def histogram(counts: DataFrame, by: Sequence[str], series: Sequence[str], bins:
     Each group of `by` is one chart. Its equal bins span the values of all its `series`, so that these can
     be laid over each other. If all values are equal, they fall in bin 0.
     """
-    ranges = counts.groupBy(*by).agg(
-        F.min(F.when(F.col("units") > 0, F.col("value"))).alias("least"), F.max("value").alias("greatest")
-    )
+    ranges = counts.groupBy(*by).agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
     least, span = F.col("least"), F.col("greatest") - F.col("least")
     position = F.floor(F.zeroifnull(ratio(bins * (F.col("value") - least), span)) + EDGE_TOLERANCE)
     return (

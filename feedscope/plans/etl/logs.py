@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.execution import together
+from feedscope.execution import session_defaults, together
 from feedscope.functions.clock import event_date
 from feedscope.operators.quality import OK, delivery_audit, feed_status, message_status, silences
 from feedscope.operators.sketches import heavy_hitters
@@ -21,6 +21,12 @@ from feedscope.sources.tables import as_it_comes, balanced, read_stored, replace
 
 QUARANTINE = "quarantine"
 SHORTEST_SILENCE = timedelta(hours=1)
+WRITE_SETTINGS = {
+    # A task keeps a file open for each of its few days, instead of sorting its rows by day.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # Legacy INT96 timestamps carry no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def event_log_load(
@@ -58,7 +64,8 @@ def event_log_load(
             stored = stored.withColumns({"log_name": F.lit(LOG_NAMES[table]), "status": F.lit(OK)})
         return stored.select("log_name", "event_date", "status")
 
-    feed, messages, quarantine = together(spark, *[partial(load, table) for table in tables])
+    with session_defaults(spark, WRITE_SETTINGS):
+        feed, messages, quarantine = together(spark, *[partial(load, table) for table in tables])
     return feed.union(messages).union(quarantine).groupBy(*feed.columns).agg(F.count("*").alias("row_count"))
 
 

@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Only affects how timestamps are shown; days and buckets are UTC under any setting.
     "spark.sql.session.timeZone": "UTC",
-    # Legacy INT96 timestamps carry no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job compiles more than the 100 classes that are kept by default, and a stream needs them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column slows down the building of plans.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.sources.tables import append_new
+from feedscope.sources.tables import append_new, read_stored
 
 KEY = ("kind", "ts", "metric")
 SCHEMA = (
@@ -37,9 +37,9 @@ def notifications(rows: DataFrame, kind: str, ts: Column, metric: Column | None
 
 def queue(pending: DataFrame, outbox: str) -> None:
     """Add the notifications that the outbox does not hold yet."""
-    append_new(pending, outbox, KEY, "kind")
+    append_new(pending, outbox, KEY)
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     """All notifications in the outbox."""
-    return spark.read.schema(SCHEMA).parquet(outbox).select(*KEY, "message", "chart")
+    return read_stored(spark, outbox, SCHEMA)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedscope.execution import spread
+from feedscope.functions.clock import utc_date
 from feedscope.sources.storage import children, exists
 
 Layout = Callable[..., DataFrame]
+Schema = StructType | str
 
 _SNAPSHOT_NAME = re.compile(r"v(?P<version>-?\d+)_[0-9a-f]+")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -28,12 +32,21 @@ def as_it_comes(frame: DataFrame, *keys: str) -> DataFrame:
     return frame
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The named columns of a table that a job has written; empty if nothing was written there yet."""
-    if not children(spark, path):
-        return _empty(spark, schema)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def read_stored(spark: SparkSession, path: str, schema: Schema, days: Iterable[date] | None = None) -> DataFrame:
+    """The named columns of a table that a job has written; empty if nothing was written there yet.
+
+    With `days`, only those `event_date` partitions are listed and read, however many the table has.
+    """
+    if days is None:
+        folders = [path] if exists(spark, path) else []
+    else:
+        folders = [folder for day in days if exists(spark, folder := f"{path}/event_date={day}")]
+    return _read(spark, folders, schema, basePath=path)
+
+
+def days_in(frame: DataFrame) -> list[date]:
+    """The distinct values of `event_date`."""
+    return [row.event_date for row in frame.select("event_date").distinct().collect()]
 
 
 def replace_partitions(frame: DataFrame, path: str, *keys: str, layout: Layout = spread) -> None:
@@ -46,13 +59,18 @@ def replace_partitions(frame: DataFrame, path: str, *keys: str, layout: Layout =
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
-def append_new(frame: DataFrame, path: str, keys: Sequence[str], *partitions: str) -> None:
-    """Append the rows whose key is not in the table yet. Stored rows are never touched.
+def append_new(frame: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Add the rows whose key is not in the table yet. The key includes `ts`, by whose day the table is laid out.
 
-    Run one writer at a time for a given key.
+    Each call stages its rows apart and moves them into partitions of its own. A plain append would share its
+    staging folder with other calls, and publish whatever a killed one had left there. Calls may run side by side
+    as long as their keys differ.
     """
-    fresh = frame.join(read_stored(frame.sparkSession, path, frame.select(*keys).schema), list(keys), "left_anti")
-    balanced(fresh, *partitions).write.partitionBy(*partitions).mode("append").parquet(path)
+    dated = frame.withColumn("event_date", utc_date("ts"))
+    if days := days_in(dated):
+        stored = read_stored(frame.sparkSession, path, frame.select(*keys).schema, days)
+        fresh = dated.join(stored, list(keys), "left_anti").withColumn("write_id", F.lit(f"w{uuid.uuid4().hex}"))
+        replace_partitions(fresh, path, "event_date", "write_id")
 
 
 class SnapshotTable:
@@ -76,11 +94,9 @@ class SnapshotTable:
         """Whether that batch has been merged."""
         return self.version is not None and version <= self.version
 
-    def read(self, schema: StructType | str) -> DataFrame:
+    def read(self, schema: Schema) -> DataFrame:
         """The named columns of the current rows; there are none before the first batch."""
-        if self._folder is None:
-            return _empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._folder)
+        return _read(self.spark, [self._folder] if self._folder else [], schema)
 
     def write(self, version: int, snapshot: DataFrame) -> None:
         """Store the table's rows as of a batch, unless it already holds that batch."""
@@ -94,6 +110,9 @@ class SnapshotTable:
         self.write(version, combine(batch.unionByName(self.read(batch.schema))))
 
 
-def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def _read(spark: SparkSession, folders: Sequence[str], schema: Schema, **options: str) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if folders:
+        return spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
     # The limit lets the optimizer see that there are no rows, and drop joins and unions with them.
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(1).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

@@ -49,16 +49,24 @@ def stream_intraday_metrics(
     target: str | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
+    allowed_delay: timedelta | None = None,
 ) -> DataFrame:
     """Keep the six metrics of every bucket current, revising a bucket however late its rows arrive.
 
     The state remembers who was seen in each bucket. A batch adds its counts and its newly seen users to the
-    table `buckets`, so distinct users stay exact and no earlier event is read again.
+    table `buckets`, so distinct users stay exact and no earlier event is read again. The state grows for good,
+    unless `allowed_delay` says how long after a bucket's end its rows may be ignored and its users forgotten.
     """
     target = output_folder(spark, target, "intraday-stream")
     table = SnapshotTable(spark, f"{target}/buckets")
-    events = monitored_events(*(stream_log(spark, data_dir, log, files_per_batch) for log in (FEED, MESSAGES)))
-    changes = anonymous(events).unionByName(_first_sights(events, VISIT_KEY), allowMissingColumns=True)
+    feed, messages = (stream_log(spark, data_dir, log, files_per_batch) for log in (FEED, MESSAGES))
+    events = monitored_events(feed, messages, ["loaded_at"])
+    keys = VISIT_KEY
+    if allowed_delay is not None:
+        if files_per_batch is not None:
+            raise ValueError("allowed_delay needs both logs in step, which files_per_batch does not keep")
+        events, keys = _until_deadline(events, allowed_delay, NO_LAG), (*VISIT_KEY, "deadline")
+    changes = anonymous(events).unionByName(_first_sights(events, keys), allowMissingColumns=True).drop("loaded_at")
 
     def combine(counters: DataFrame) -> DataFrame:
         return add_counters(counters).withColumn("ctr_pct", percent("likes", "views"))
@@ -129,9 +137,8 @@ def stream_alerts(
             return
         with cached(with_verdicts(as_series(buckets, ["is_new"]), rules)) as verdicts:
             alerts = verdicts.where("fired AND is_new").select("metric", "ts", "value", "down", "up", "jump")
-            if not alerts.isEmpty():
-                append_new(alerts, f"{target}/alerts", ["metric", "ts"])
-                queue(alert_notifications(verdicts, F.col("is_new")), outbox)
+            append_new(alerts, f"{target}/alerts", ["metric", "ts"])
+            queue(alert_notifications(verdicts, F.col("is_new")), outbox)
 
     run(spark, {"alerts": closing.writeStream.foreachBatch(sink)}, target, every)
     return read_stored(spark, f"{target}/alerts", _ALERT)
@@ -147,6 +154,11 @@ def closing_visits(feed: DataFrame, messages: DataFrame, allowed_delay: timedelt
     to cover that; it only holds the closing back, and changes no figure.
     """
     events = monitored_events(feed, messages, ["loaded_at"])
+    return visits(_until_deadline(events, allowed_delay, file_lag), ["deadline"])
+
+
+def _until_deadline(events: DataFrame, allowed_delay: timedelta, file_lag: timedelta) -> DataFrame:
+    """The events that are loaded before their `deadline`, with a watermark on it that follows the loading times."""
     # Spark closes a group when the least of all watermarks passes it. That of the deadlines is never behind
     # the loading times, so the second one decides. Its rows are there to be timed, and all are dropped.
     timely = (
@@ -159,7 +171,7 @@ def closing_visits(feed: DataFrame, messages: DataFrame, allowed_delay: timedelt
         .withWatermark("deadline", f"{file_lag.total_seconds()} seconds")
         .where(F.col("deadline").isNull())
     )
-    return visits(timely.unionByName(clock, allowMissingColumns=True), ["deadline"])
+    return timely.unionByName(clock, allowMissingColumns=True)
 
 
 def _deadline(bucket: Column | str, allowed_delay: timedelta) -> Column:

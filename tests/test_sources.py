@@ -1,5 +1,6 @@
 """Schema checks, settings, and the ways of writing tables."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -7,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedscope.execution import together
 from feedscope.jobs import JOBS
 from feedscope.sources import settings
 from feedscope.sources.schemas import SchemaError
 from feedscope.sources.settings import read_alert_rules, read_campaigns, read_experiments
 from feedscope.sources.storage import output_folder, shared_folder
-from feedscope.sources.tables import SnapshotTable, append_new
+from feedscope.sources.tables import SnapshotTable, append_new, read_stored
 from tests.awkward import EXPERIMENTS
-from tests.support import action, assert_as_defined, configured, data_folder, day, final_plan, rows_of
+from tests.support import action, assert_as_defined, assert_same_rows, configured, data_folder, day, final_plan, rows_of
 
 
 @pytest.mark.parametrize("job", ["short_kpi_report", "daily_slice_report", "ab_test_readout", "stream_daily_audience"])
@@ -67,11 +69,26 @@ def test_unnamed_outputs_go_to_the_shared_folder(spark):
     assert first.startswith(f"{shared_folder(spark)}/report-")
 
 
-def test_append_new_keeps_the_first_row_of_a_key(spark, tmp_path):
+def hourly_rows(spark, start, end, run):
+    return spark.range(start, end).select(F.timestamp_seconds(F.col("id") * 3600).alias("ts"), F.lit(run).alias("run"))
+
+
+def test_appends_keep_the_first_row_of_a_key_and_may_run_side_by_side(spark, tmp_path):
     path = str(tmp_path / "table")
-    append_new(spark.range(2).withColumn("run", F.lit(1)), path, ["id"])
-    append_new(spark.range(3).withColumn("run", F.lit(2)), path, ["id"])
-    assert rows_of(spark.read.parquet(path)) == [(0, 1), (1, 1), (2, 2)]
+    append_new(hourly_rows(spark, 20, 30, run=1), path, ["ts"])
+    overlapping = [hourly_rows(spark, hour, hour + 10, run=2) for hour in (15, 25)]
+    together(spark, *[partial(append_new, rows, path, ["ts"]) for rows in overlapping])
+    stored = rows_of(read_stored(spark, path, "ts timestamp, run int"))
+    assert [run for _, run in stored] == [2] * 5 + [1] * 10 + [2] * 5
+
+
+def test_what_a_killed_append_left_behind_is_never_published(spark, tmp_path):
+    rows = hourly_rows(spark, 0, 1, run=1)
+    task_output = "_temporary/0/task_1_0001_m_000000/event_date=1970-01-01/write_id=w0"
+    for staging in ("", ".spark-staging-killed"):
+        rows.write.parquet(str(tmp_path / staging / task_output))
+    append_new(rows, str(tmp_path), ["ts"])
+    assert_same_rows(read_stored(spark, str(tmp_path), rows.schema), rows)
 
 
 def test_snapshots_skip_replayed_batches_and_ignore_unfinished_ones(spark, tmp_path):

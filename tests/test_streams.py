@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedscope.definitions import definition
@@ -15,7 +16,7 @@ from feedscope.jobs import JOBS
 from feedscope.sources.outbox import read_outbox
 from feedscope.sources.tables import SnapshotTable
 from feedscope.streaming.audience import stream_daily_audience
-from feedscope.streaming.intraday import stream_alerts, stream_closed_buckets
+from feedscope.streaming.intraday import stream_alerts, stream_closed_buckets, stream_intraday_metrics
 from tests.awkward import EXPERIMENTS, awkward_logs
 from tests.support import action, assert_as_defined, assert_same_rows, at, data_folder, deliver, message, rows_of, sql
 
@@ -109,6 +110,20 @@ def test_only_loading_times_close_a_bucket(spark, tmp_path, caplog):
     assert "raise file_lag" in caplog.text
 
 
+def test_an_allowed_delay_bounds_the_state_of_the_live_metrics(spark, tmp_path):
+    folder, target = data_folder(tmp_path), str(tmp_path / "out")
+    for delivery in deliveries():
+        deliver(folder, *delivery)
+        metrics = stream_intraday_metrics(spark, folder, target=target, allowed_delay=timedelta(hours=10))
+    timely = f"""
+        SELECT ts, {definition("bucket_columns")} FROM ({definition("bucketed_events")})
+        WHERE loaded_at < ts + INTERVAL 615 MINUTE GROUP BY ts HAVING bool_or(in_feed)
+    """
+    assert_same_rows(metrics, sql(folder, timely))
+    state = spark.read.format("statestore").load(f"{target}/progress/buckets")
+    assert state.where(F.col("key.ts") < at("2023-09-24")).isEmpty()
+
+
 def test_alerts_are_queued_once_with_a_stop_in_every_batch(spark, tmp_path, monkeypatch):
     folder, target = data_folder(tmp_path), str(tmp_path / "out")
     with monkeypatch.context() as patch:
