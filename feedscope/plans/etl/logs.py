@@ -21,12 +21,8 @@ from feedscope.sources.tables import as_it_comes, balanced, read_stored, replace
 
 QUARANTINE = "quarantine"
 SHORTEST_SILENCE = timedelta(hours=1)
-WRITE_SETTINGS = {
-    # A task keeps a file open for each of its few days, instead of sorting its rows by day.
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
-    # Legacy INT96 timestamps carry no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+# Legacy INT96 timestamps carry no statistics, so time filters could not skip row groups of the loaded logs.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def event_log_load(
