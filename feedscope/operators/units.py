@@ -9,17 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.actions import action_counts, is_action
-from feedscope.functions.clock import SECOND_MICROS, bucket_start, event_date, utc_date
+from feedscope.functions.clock import DAY_SECONDS, SECOND_MICROS, bucket_start, day_start, event_date
 from feedscope.functions.hashing import hash_bucket
 from feedscope.functions.numeric import ratio, totals
 from feedscope.periods import TICK
-from feedscope.sources.settings import Settings
+from feedscope.sources.settings import Settings, joinable
 
 EXPERIMENT = ("experiment",)
 ARM = ("experiment", "exp_group", "is_test")
 BUCKETS = 50
 SMOOTHING_VIEWS = 5
 SESSION_GAP = timedelta(minutes=30)
+STRETCH_DAYS = 28
 
 
 def arms(experiments: DataFrame) -> DataFrame:
@@ -32,11 +33,27 @@ def arms(experiments: DataFrame) -> DataFrame:
 
 
 def exposures(feed: DataFrame, experiments: Settings) -> DataFrame:
-    """The feed rows of known users, repeated for every experiment that covers their arm and day."""
+    """The feed rows of known users, repeated for every experiment that covers their arm and day.
+
+    Arms are reused by hundreds of experiments over time, so the join is also keyed by a stretch of the calendar.
+    """
+
+    def stretch(time: str) -> Column:
+        return (F.unix_seconds(time) / (STRETCH_DAYS * DAY_SECONDS)).cast("int")
+
+    running = (
+        arms(experiments.table)
+        .withColumns({"opens": day_start("start_date"), "closes": day_start(F.date_add("end_date", 1))})
+        .withColumn("stretch", F.explode(F.sequence(stretch("opens"), stretch("closes"))))
+    )
+    # An arm touches at most two stretches for each of its days.
+    most_rows = 2 * 2 * experiments.day_count("start_date", "end_date")
     return (
         feed.where(F.col("user_id").isNotNull())
-        .join(experiments.small(arms(experiments.table)), "exp_group")
-        .where(utc_date("time").between(F.col("start_date"), F.col("end_date")))
+        .withColumn("stretch", stretch("time"))
+        .join(joinable(running, most_rows), ["exp_group", "stretch"])
+        .where((F.col("time") >= F.col("opens")) & (F.col("time") < F.col("closes")))
+        .drop("stretch", "opens", "closes")
     )
 
 

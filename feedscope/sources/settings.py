@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import write_through
 from feedscope.periods import DAY, Period, covering
 from feedscope.sources.schemas import ALERT_RULES, CAMPAIGNS, EXPERIMENTS, SCHEMAS, ddl, read_table
 
@@ -78,17 +80,25 @@ class Settings:
         return self.table.withColumn("event_date", F.explode(F.sequence(F.date_sub(first, days_before), last)))
 
     def by_day(self, first: str, last: str, days_before: int = 0) -> DataFrame:
-        """`days`, marked for broadcast if they are few enough, for joining to a large table."""
-        calendar = self.days(first, last, days_before)
+        """`days`, made ready for joining to a large table."""
+        return joinable(self.days(first, last, days_before), self.day_count(first, last, days_before))
+
+    def day_count(self, first: str, last: str, days_before: int = 0) -> float:
+        """The number of rows of `days`; infinite if that is not known."""
         if self.rows is None:
-            return calendar
-        length = sum((end - start).days + 1 for start, end in self._ranges(first, last, days_before))
-        return F.broadcast(calendar) if length <= SMALL_CALENDAR_ROWS else calendar
+            return math.inf
+        return sum((end - start).days + 1 for start, end in self._ranges(first, last, days_before))
 
     def _ranges(self, first: str, last: str, days_before: int) -> list[tuple[date, date]]:
         return [(getattr(row, first) - days_before * DAY, getattr(row, last)) for row in self.rows]
 
 
+def joinable(calendar: DataFrame, rows: float) -> DataFrame:
+    """Mark for broadcast, if its `rows` are few enough, a frame that repeats settings along the calendar."""
+    # Spark does not foresee that growth, and would broadcast a long calendar too unless it sees its true size.
+    return F.broadcast(calendar) if rows <= SMALL_CALENDAR_ROWS else write_through(calendar)
+
+
 def read_experiments(spark: SparkSession, data_dir: str, given: Sequence[Experiment] | None = None) -> Settings:
     """The given experiments, or else those of the data folder."""
     experiments = _settings(spark, data_dir, EXPERIMENTS, Experiment, given)

@@ -100,7 +100,7 @@ def stream_closed_buckets(
         name: rows.writeStream.format("parquet").option("path", f"{target}/{name}") for name, rows in tables.items()
     }
     run(spark, writers, target, every)
-    return spark.read.schema(closed.schema).parquet(f"{target}/closed_buckets")
+    return read_stored(spark, f"{target}/closed_buckets", closed.schema)
 
 
 def stream_alerts(
@@ -151,7 +151,8 @@ def closing_visits(feed: DataFrame, messages: DataFrame, allowed_delay: timedelt
     closes when any row of either log is loaded at or after it. Device clocks play no part in that.
 
     The logs' files must appear in the order of `loaded_at`. If one log's can trail the other's, set `file_lag`
-    to cover that; it only holds the closing back, and changes no figure.
+    to cover that; it only holds the closing back, and changes no figure. Spark closes buckets in the batch after
+    the one that passes their deadline. If the job stops just between the two, they wait for the next file.
     """
     events = monitored_events(feed, messages, ["loaded_at"])
     return visits(_until_deadline(events, allowed_delay, file_lag), ["deadline"])

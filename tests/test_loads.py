@@ -53,10 +53,13 @@ def test_the_quirks_of_the_morning_report_and_their_correction(spark, tmp_path):
     def by_os(report):
         return [row[2:] for row in rows_of(report) if row[:2] == (day("2024-01-02"), "os")]
 
-    assert by_os(daily_slice_report(spark, folder, run_time=at("2024-01-03 09:00"))) == [
-        ("Android", 0, 1, 0, 0, 0, 0),
-        ("iOS", 1, 3, 3, 3, 2, 3),
-    ]
+    def morning(**options):
+        return by_os(daily_slice_report(spark, folder, run_time=at("2024-01-03 09:00"), **options))
+
+    assert morning() == [("Android", 0, 1, 0, 0, 0, 0), ("iOS", 1, 3, 3, 3, 2, 3)]
+    assert morning(received_that_day=True)[1] == ("iOS", 1, 3, 3, 2, 2, 2)
+    assert morning(all_messenger_users=True) == [("Android", 0, 1, 0, 2, 0, 1), ("iOS", 1, 3, 4, 3, 3, 3)]
+    assert morning(keep_unknown=True)[2] == ("unknown", 0, 0, 1, 1, 1, 1)
     assert by_os(slice_report_same_day(spark, folder)) == [
         ("Android", 0, 1, 0, 2, 0, 1),
         ("iOS", 1, 3, 4, 2, 3, 2),
@@ -64,6 +67,14 @@ def test_the_quirks_of_the_morning_report_and_their_correction(spark, tmp_path):
     ]
 
 
+def test_all_three_corrections_give_the_same_day_report(spark, awkward_dir):
+    corrected = daily_slice_report(
+        spark, awkward_dir, received_that_day=True, all_messenger_users=True, keep_unknown=True
+    )
+    yesterday = day("2023-09-21")
+    assert_same_rows(corrected, slice_report_same_day(spark, awkward_dir, first_day=yesterday, last_day=yesterday))
+
+
 def test_daily_runs_and_backfills_share_one_table(spark, awkward_dir, tmp_path):
     target = str(tmp_path)
     daily_slice_report(spark, awkward_dir, target=target)
@@ -95,6 +106,13 @@ def test_late_rows_rewrite_their_own_day_only_and_only_once(spark, tmp_path):
     assert files_in(target) == after_merge
 
 
+def test_a_day_that_was_merged_while_still_open_is_completed_later(spark, tmp_path):
+    folder, target = data_folder(tmp_path, [action(1, "2023-09-02 08:00")]), str(tmp_path / "report")
+    slice_report_late_merge(spark, folder, target=target)
+    deliver(folder, [action(2, "2023-09-02 20:00"), action(3, "2023-09-02 21:00", loaded_at=at("2023-09-04"))])
+    assert_as_defined(slice_report_late_merge(spark, folder, target=target), folder, "slice_report_late_merge")
+
+
 def test_a_repeated_log_load_keeps_every_row_once_and_unchanged(spark, awkward_dir, tmp_path):
     target = str(tmp_path)
     event_log_load(spark, awkward_dir, last_day=day("2023-08-01"), target=target, compact=True)

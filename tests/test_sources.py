@@ -1,5 +1,6 @@
 """Schema checks, settings, and the ways of writing tables."""
 
+from datetime import date
 from functools import partial
 from types import SimpleNamespace
 
@@ -12,10 +13,10 @@ from feedscope.execution import together
 from feedscope.jobs import JOBS
 from feedscope.sources import settings
 from feedscope.sources.schemas import SchemaError
-from feedscope.sources.settings import read_alert_rules, read_campaigns, read_experiments
+from feedscope.sources.settings import Experiment, read_alert_rules, read_campaigns, read_experiments
 from feedscope.sources.storage import output_folder, shared_folder
 from feedscope.sources.tables import SnapshotTable, append_new, read_stored
-from tests.awkward import EXPERIMENTS
+from tests.awkward import EXPERIMENTS, awkward_logs
 from tests.support import action, assert_as_defined, assert_same_rows, configured, data_folder, day, final_plan, rows_of
 
 
@@ -39,6 +40,13 @@ def test_settings_beyond_a_size_check_give_the_same_result(spark, awkward_dir, m
         assert limit != "SMALL_TABLE_ROWS" or "Broadcast" not in final_plan(result)
 
 
+@pytest.mark.parametrize("job", ["ctr_ttests", "stream_experiment_monitor"])
+def test_an_experiment_without_an_end(spark, tmp_path, job):
+    always = Experiment("always", 1, 2, day("1969-12-31"), date.max)
+    folder = data_folder(tmp_path, *awkward_logs(), experiments=[always])
+    assert_as_defined(JOBS[job](spark, folder), folder, job)
+
+
 @pytest.mark.parametrize(
     "rules",
     [[("likes", 1, 3.0)], [("likes", 5, 0.0)], [("shares", 5, 3.0)], [("likes", 5, 3.0), ("likes", 7, 3.0)]],

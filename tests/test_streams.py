@@ -18,7 +18,18 @@ from feedscope.sources.tables import SnapshotTable
 from feedscope.streaming.audience import stream_daily_audience
 from feedscope.streaming.intraday import stream_alerts, stream_closed_buckets, stream_intraday_metrics
 from tests.awkward import EXPERIMENTS, awkward_logs
-from tests.support import action, assert_as_defined, assert_same_rows, at, data_folder, deliver, message, rows_of, sql
+from tests.support import (
+    action,
+    assert_as_defined,
+    assert_same_rows,
+    at,
+    configured,
+    data_folder,
+    deliver,
+    message,
+    rows_of,
+    sql,
+)
 
 ANY_ORDER = ["stream_intraday_metrics", "stream_daily_slices", "stream_daily_audience", "stream_experiment_monitor"]
 CUTS = ["2023-01-01", "2023-08-02 00:05", "2023-09-21 09:20", "2023-09-21 09:20:01", "2024-01-01"]
@@ -110,6 +121,14 @@ def test_only_loading_times_close_a_bucket(spark, tmp_path, caplog):
     assert "raise file_lag" in caplog.text
 
 
+def test_buckets_that_a_stop_left_open_close_with_the_next_file(spark, tmp_path):
+    folder, target = data_folder(tmp_path, *awkward_logs()), str(tmp_path / "out")
+    with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        assert stream_closed_buckets(spark, folder, target=target).isEmpty()
+    deliver(folder)
+    assert_as_defined(stream_closed_buckets(spark, folder, target=target), folder, "stream_closed_buckets")
+
+
 def test_an_allowed_delay_bounds_the_state_of_the_live_metrics(spark, tmp_path):
     folder, target = data_folder(tmp_path), str(tmp_path / "out")
     for delivery in deliveries():
