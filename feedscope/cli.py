@@ -9,10 +9,13 @@ import types
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 from typing import Any, Union, get_args, get_origin, get_type_hints
 
 from feedscope.jobs import JOBS, Job
+from feedscope.plans.etl.database import load_between_databases
 from feedscope.session import create_session
+from feedscope.sources.jdbc import Database
 
 _CONVENTIONS = """\
 Dates and times are ISO 8601 and UTC unless they name a zone; 'now' and 'today' are allowed.
@@ -22,10 +25,8 @@ Durations are in seconds. Lists, pairs and mappings are JSON, such as --arms '[0
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or write it to a new folder."""
     options = vars(_parser().parse_args(arguments))
-    job, data_dir, master, output, kind, rows = (
-        options.pop(name) for name in ("job", "data_dir", "master", "output", "format", "show")
-    )
-    result = JOBS[job](create_session(master), data_dir, **options)
+    job, master, output, kind, rows = (options.pop(name) for name in ("job", "master", "output", "format", "show"))
+    result = job(create_session(master), **options)
     if output is None:
         result.show(rows, truncate=False)
     else:
@@ -34,25 +35,41 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedscope", description="Product analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+
+    def add_command(job: Job) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            name,
+            job.__name__,
             help=description.splitlines()[0].replace("%", "%%"),
             description=description,
             epilog=_CONVENTIONS,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("data_dir", help="folder of the input tables")
+        command.set_defaults(job=job)
         command.add_argument("--master", help="Spark master, unless spark-submit gives one")
         command.add_argument("--output", help="new folder for the result, which is otherwise shown")
         command.add_argument("--format", default="parquet", help="file format of the output (default: parquet)")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show (default: 20)")
         _add_job_options(command, job)
+        return command
+
+    for job in JOBS.values():
+        add_command(job).add_argument("data_dir", help="folder of the input tables")
+    between_databases = add_command(load_between_databases)
+    for name in ("source", "target"):
+        between_databases.add_argument(name, type=_database, help="JSON file with a JDBC url and its properties")
     return parser
 
 
+def _database(path: str) -> Database:
+    """Connection details come from a file, which keeps passwords out of the process list."""
+    try:
+        return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except OSError as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path!r}: {error.strerror}") from error
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     kinds = get_type_hints(job)
     group = command.add_argument_group("job options")

@@ -39,7 +39,10 @@ _VERDICT = ("metric", "ts", "value", "down", "up", "jump", "fired")
 
 
 def anomaly_chart_bands(spark: SparkSession, data_dir: str, *, rules: Sequence[AlertRule] | None = None) -> DataFrame:
-    """Each metric's series with its rolling quartiles and a centred, smoothed band, for charts."""
+    """Everything needed to draw a metric inside its corridor: value, recent quartiles and the two edges.
+
+    The edges are averaged over both sides of a bucket, so they are smoother than those that decide an alert.
+    """
     bands = with_bands(_series(spark, data_dir), read_alert_rules(spark, data_dir, rules), centred=True)
     return bands.select("metric", "ts", "value", "q25", "q75", "down", "up")
 
@@ -64,7 +67,7 @@ def anomaly_gap_filled(
 
 
 def anomalies_by_os(spark: SparkSession, data_dir: str, *, rules: Sequence[AlertRule] | None = None) -> DataFrame:
-    """Verdicts on the feed metrics of each operating system, which catch faults that the totals hide."""
+    """A backtest per operating system. A broken release on one platform can vanish in the app's totals."""
     by = ["os"]
     events = feed_events(read_feed(spark, data_dir).where(F.col("os").isNotNull()), by)
     series = as_series(bucket_metrics(bucket_counters(visits(events, by), by), by), by, FEED_METRICS)
@@ -72,12 +75,12 @@ def anomalies_by_os(spark: SparkSession, data_dir: str, *, rules: Sequence[Alert
 
 
 def alert_incidents(spark: SparkSession, data_dir: str, *, rules: Sequence[AlertRule] | None = None) -> DataFrame:
-    """Consecutive alerts of a metric folded into incidents, each with a start, an end and a range of values."""
+    """One row per unbroken run of alerts, so that a long disturbance reads as one event and not as dozens."""
     return incidents(with_verdicts(_series(spark, data_dir), read_alert_rules(spark, data_dir, rules)))
 
 
 def alert_slice_drilldown(spark: SparkSession, data_dir: str, *, rules: Sequence[AlertRule] | None = None) -> DataFrame:
-    """For each alert on likes or views, the os, the age and the gender whose count moved most."""
+    """Where to look first when likes or views fire: the slice of each dimension that strayed furthest."""
     counters = ["likes", "views"]
     rules = [rule for rule in read_alert_rules(spark, data_dir, rules) if rule.metric in counters]
     profiles = materialize(profile_totals(feed_events(read_feed(spark, data_dir), DIMENSIONS), ["ts"], counters))

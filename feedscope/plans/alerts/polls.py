@@ -28,7 +28,10 @@ from feedscope.sources.storage import output_folder
 
 
 def intraday_metrics(spark: SparkSession, data_dir: str, *, length: timedelta = BUCKET) -> DataFrame:
-    """The six monitored metrics of both logs, for every 15-minute bucket that has feed rows."""
+    """Readers, likes, views, CTR, senders and messages by quarter hour: the series that alerts watch.
+
+    A quarter hour without feed rows has no row.
+    """
     buckets = intraday_buckets(read_feed(spark, data_dir), read_messages(spark, data_dir), length)
     metrics = [name for name in buckets.columns if name != "ts"]
     return buckets.select("ts", utc_date("ts").alias("event_date"), clock_label("ts").alias("hm"), *metrics)
@@ -77,7 +80,7 @@ def alert_poll_replay(
     last_day: date = MONITORED_TO,
     rules: Sequence[AlertRule] | None = None,
 ) -> DataFrame:
-    """What every poll of a range of days concluded from the rows that had arrived by then.
+    """What each past poll really saw and concluded, given only the data that was loaded at the time.
 
     Late rows revise the bands of later polls, but never the verdict of an earlier one.
     """

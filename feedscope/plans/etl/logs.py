@@ -34,7 +34,7 @@ def event_log_load(
     target: str | None = None,
     compact: bool = False,
 ) -> DataFrame:
-    """Load the sound rows of both logs into tables laid out by event day, and set the others aside with a reason.
+    """Copy the usable log rows into day partitions, and quarantine the rest under the name of their first fault.
 
     The result counts the stored rows by log, day and status. Loading a day again replaces it, so a restart
     neither loses nor doubles rows. `target` can then serve as the data folder of other jobs, which open only
@@ -68,7 +68,7 @@ def event_log_load(
 def log_delivery_audit(
     spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """Late, repeated and wrongly clocked rows per log and day, which shows what polls and daily runs miss."""
+    """How well each log was delivered on each day: duplicates, clocks running ahead, and rows too late for a job."""
     days = Period.days(first_day, last_day)
     feed, messages = (
         delivery_audit(read_log(spark, data_dir, table, days), LOAD_AT).select(F.lit(name).alias("log_name"), "*")

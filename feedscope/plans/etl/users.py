@@ -26,7 +26,7 @@ def user_day_activity(
 
 
 def user_messaging_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time messages and distinct contacts, sent, received and mutual, of every messenger user."""
+    """Each messenger user's lifetime traffic in both directions, and how many contacts wrote back."""
     return counters_in_total(read_messages(spark, data_dir))
 
 

@@ -62,7 +62,7 @@ def arm_subsamples(
     replicates: int = 100,
     seed: int = SEED,
 ) -> DataFrame:
-    """Repeatable samples of users from each arm, without replacement, drawn afresh for every replicate."""
+    """The users behind each A/A replicate: a seeded sample of distinct users from either arm."""
     population = _Population.read(spark, data_dir, Experiment("aa", *arms, first_day, last_day), sample_size)
     return population.samples(replicates, seed).select("replicate", "exp_group", "draw", "user_id", "ctr")
 

@@ -24,7 +24,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def experiment_user_ctr(spark: SparkSession, data_dir: str, *, experiments: Experiments = None) -> DataFrame:
-    """The unit table behind every test: likes, views and CTR per experiment, arm and user."""
+    """What each user did in each arm of each experiment. All tests are computed from these rows.
+
+    Any feed row makes a unit, so both counts may be 0; `ctr` is null without views and may exceed 1.
+    """
     _, units = read_units(spark, data_dir, experiments)
     return units.drop("is_test")
 
@@ -38,7 +41,7 @@ def linearized_likes(spark: SparkSession, data_dir: str, *, experiments: Experim
 def bucket_ctr(
     spark: SparkSession, data_dir: str, *, experiments: Experiments = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Each arm's overall CTR within each hash bucket of users. A user has the same bucket in every experiment."""
+    """Users pooled by a hash of their id, which gives each arm a few stable, nearly normal CTRs to test on."""
     _, units = read_units(spark, data_dir, experiments)
     return bucket_totals(units, buckets).drop("is_test")
 
@@ -67,7 +70,7 @@ def arm_summary(tallied: DataFrame, every_arm: DataFrame) -> DataFrame:
 def experiment_histograms(
     spark: SparkSession, data_dir: str, *, experiments: Experiments = None, bins: int = BINS
 ) -> DataFrame:
-    """Histograms of user CTR and of linearized likes per arm, with bin edges that the two arms share."""
+    """The distributions of CTR and linearized likes, binned alike for both arms so that they can be overlaid."""
     settings, units = read_units(spark, data_dir, experiments)
     values = unit_metric_values(linearize(materialize(tally(units)), settings, "units"))
     return histogram(values, ["experiment", "metric"], ["exp_group"], bins)
@@ -104,7 +107,7 @@ def approx_ctr_quantiles(
 
 
 def ctr_mixture_fit(spark: SparkSession, data_dir: str, *, experiments: Experiments = None) -> DataFrame:
-    """Two subgroups of users with different like rates in each arm, to measure a split that a histogram hints at."""
+    """Whether a change split an arm in two: the best pair of like rates, and the share of users at the lower one."""
     _, units = read_units(spark, data_dir, experiments)
     return fit_mixture(trials(tally(units, GROUP), GROUP), GROUP)
 

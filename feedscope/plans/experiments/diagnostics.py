@@ -23,7 +23,7 @@ GUARDRAILS = ("likes", "views", "active_days", "messages_sent")
 def split_balance_check(
     spark: SparkSession, data_dir: str, *, experiments: Experiments = None, alpha: float = 0.05
 ) -> DataFrame:
-    """Whether each experiment's arms are about equal in size, by a chi-square test, and how many users they share."""
+    """A sample-ratio check: a chi-square test of a 50/50 split, and the count of users who appear in both arms."""
     settings, rows = read_exposures(spark, data_dir, experiments)
     users = rows.groupBy("experiment", "user_id").agg(
         F.bool_or(~F.col("is_test")).alias("in_control"), F.bool_or("is_test").alias("in_test")
@@ -64,7 +64,7 @@ def experiment_guardrails(spark: SparkSession, data_dir: str, *, experiments: Ex
 
 
 def experiment_segment_effects(spark: SparkSession, data_dir: str, *, experiments: Experiments = None) -> DataFrame:
-    """Welch's tests of user CTR within each os, gender and age decade, to find whom a change helped or hurt.
+    """The CTR test repeated by os, gender and age decade, as a flat average can hide winners and losers.
 
     The p-values are not adjusted for the number of segments.
     """
@@ -77,7 +77,7 @@ def experiment_segment_effects(spark: SparkSession, data_dir: str, *, experiment
 
 
 def experiment_cumulative_trend(spark: SparkSession, data_dir: str, *, experiments: Experiments = None) -> DataFrame:
-    """Welch's test of user CTR as it stood at the end of each day, which shows when an effect appears or fades.
+    """The CTR test day by day, on all data so far. A novelty effect shows as a difference that shrinks.
 
     The p-values are not adjusted for looking repeatedly, so they must not decide when to stop.
     """
@@ -89,7 +89,7 @@ def experiment_cumulative_trend(spark: SparkSession, data_dir: str, *, experimen
 def experiment_time_online(
     spark: SparkSession, data_dir: str, *, experiments: Experiments = None, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
-    """Sessions, time online and time per viewed post in each arm, which can explain a change in likes."""
+    """How long each arm's users stay: fewer likes may only mean that people read each post for longer."""
     _, rows = read_exposures(spark, data_dir, experiments)
     rates = {"seconds_per_unit": ratio("seconds_online", "units"), "seconds_per_view": ratio("seconds_online", "views")}
     return time_online(rows, gap).withColumns(rates).drop("is_test")

@@ -89,7 +89,7 @@ def linearized_ab_test(
     arm_pairs: Sequence[tuple[int, int]] = ARM_PAIRS,
     charts: str | None = None,
 ) -> DataFrame:
-    """Welch's test on linearized likes for each (control, test) pair of arms, beside the same test on plain CTR.
+    """Compare (control, test) pairs of arms by Welch's test twice: on user CTR, and on the keener linearized likes.
 
     The `charts` folder gets the table `linearized_histograms`.
     """

@@ -36,7 +36,7 @@ def ctr_ttests(spark: SparkSession, data_dir: str, *, experiments: Experiments =
 
 
 def ctr_mann_whitney(spark: SparkSession, data_dir: str, *, experiments: Experiments = None) -> DataFrame:
-    """The rank test of user CTR, with the exact chance that a control user's CTR beats a test user's."""
+    """Mann-Whitney on user CTR, which assumes no bell shape, with the share of user pairs that control wins."""
     settings, units = read_units(spark, data_dir, experiments)
     return for_each(each_experiment(settings), mann_whitney(units, EXPERIMENT, "ctr"))
 
@@ -44,7 +44,7 @@ def ctr_mann_whitney(spark: SparkSession, data_dir: str, *, experiments: Experim
 def bucketed_mann_whitney(
     spark: SparkSession, data_dir: str, *, experiments: Experiments = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """The rank test on the overall CTRs of each arm's hash buckets of users."""
+    """Mann-Whitney on the pooled CTRs of `bucket_ctr`, in which users weigh in by their views."""
     settings, units = read_units(spark, data_dir, experiments)
     tests = mann_whitney(bucket_totals(units, buckets), EXPERIMENT, "bucket_ctr")
     return for_each(each_experiment(settings), tests.drop("control_wins_pct", "tie_pct"))
@@ -53,7 +53,7 @@ def bucketed_mann_whitney(
 def bucketed_ttest(
     spark: SparkSession, data_dir: str, *, experiments: Experiments = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Welch's test on the overall CTRs of each arm's hash buckets of users."""
+    """Welch's test on the pooled CTRs of `bucket_ctr`, in which users weigh in by their views."""
     settings, units = read_units(spark, data_dir, experiments)
     tests = welch_tests(bucket_totals(units, buckets), each_experiment(settings), "bucket_ctr")
     return tests.select("experiment", *TEST_COLUMNS)
@@ -71,7 +71,7 @@ def smoothed_ctr_ttest(
 def pre_period_adjusted_test(
     spark: SparkSession, data_dir: str, *, experiments: Experiments = None, days_before: int = 7
 ) -> DataFrame:
-    """A more sensitive test of likes per user, after taking out what the days before the experiment predict."""
+    """Welch's test on likes with each user's earlier habit regressed out (CUPED), so that smaller effects show."""
     settings, units = read_units(spark, data_dir, experiments)
     earlier_likes = (
         read_feed(spark, data_dir, settings.periods("start_date", "start_date", days_before))

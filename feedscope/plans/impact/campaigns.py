@@ -43,7 +43,7 @@ def campaign_impact_report(
     metrics: Sequence[str] = METRICS,
     charts: str | None = None,
 ) -> DataFrame:
-    """Each campaign's total effect on active users, likes and views, with a 95% interval and a tail probability.
+    """Did a campaign work? Its totals against what its baseline predicts, with a 95% interval for the gap.
 
     The day-by-day effects are stored in the table `daily_effects` of the `charts` folder.
     """
@@ -57,7 +57,7 @@ def campaign_impact_report(
 def campaign_counterfactual_fit(
     spark: SparkSession, data_dir: str, *, campaigns: Sequence[Campaign] | None = None
 ) -> DataFrame:
-    """The baseline model of every campaign and metric under each candidate variance ratio, with the best marked."""
+    """A look inside the baseline models: the fit and score under each variance ratio tried, and which one won."""
     return (
         _campaign_series(spark, data_dir, campaigns)
         .withColumn("fits", candidate_fits())
@@ -93,7 +93,7 @@ def campaign_lasting_effect(
 def campaign_impact_by_segment(
     spark: SparkSession, data_dir: str, *, campaigns: Sequence[Campaign] | None = None
 ) -> DataFrame:
-    """Each campaign's effect within every os, age and gender seen in its baseline, each with a model of its own."""
+    """Who responded to a campaign: the impact analysis repeated for each slice that was active before it."""
     settings = read_campaigns(spark, data_dir, campaigns)
     daily = daily_slice_traffic(read_feed(spark, data_dir, settings.periods("pre_start", "post_end")))
     days = daily.join(settings.by_day("pre_start", "post_end"), "event_date")
@@ -174,7 +174,7 @@ def impact_placebo_scan(
 def campaign_prize_posts(
     spark: SparkSession, data_dir: str, *, campaigns: Sequence[Campaign] | None = None, count: int = 3
 ) -> DataFrame:
-    """The posts that gathered the most likes during each campaign. Ties go to the lowest id."""
+    """The winners of each campaign: its most liked posts, with ties going to the lowest id."""
     settings = read_campaigns(spark, data_dir, campaigns)
     feed = read_feed(spark, data_dir, settings.periods("post_start", "post_end"))
     during = feed.select("*", event_date()).join(settings.by_day("post_start", "post_end"), "event_date")

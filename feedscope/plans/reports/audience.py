@@ -31,7 +31,7 @@ ACTIVE_USER_RANGES = {"dau": 1, "wau": 7, "mau": 30}
 def audience_dynamics(
     spark: SparkSession, data_dir: str, *, run_time: datetime = REPORT_TIME, keep_zeros: bool = False
 ) -> DataFrame:
-    """Active, new and lapsed users for each of the last fourteen complete days, given all history.
+    """Growth against churn over the past fortnight: how many users were there, came first, and left each day.
 
     A day on which one of the three is 0 is left out, unless `keep_zeros` is set.
     """
@@ -42,7 +42,7 @@ def audience_dynamics(
 
 
 def audience_flows(spark: SparkSession, data_dir: str, *, lapse_days: int = LAPSE_DAYS) -> DataFrame:
-    """Daily new, continuing, returned and lapsed users as known on the day; later returns change nothing."""
+    """Where each day's users came from, and how many left. A day's row is final once the day is over."""
     return daily_flows(read_feed(spark, data_dir), lapse_days)
 
 
@@ -57,7 +57,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_messenger_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily audience of the whole app, split into users of the feed, of the messenger and of both."""
+    """How many people only read, only write or do both on each day, and so how many use the app at all."""
     return service_overlap(read_feed(spark, data_dir), read_messages(spark, data_dir))
 
 
@@ -82,7 +82,7 @@ def approx_active_users(
 
 
 def approx_slice_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users and posts per week by os, age and gender, which daily counters don't add up to."""
+    """How many different users each slice had in a week, and how many different posts they met, to about 1%."""
     with session_defaults(spark, SKETCH_SETTINGS):
         return materialize(weekly_slice_reach(read_feed(spark, data_dir)))
 

@@ -46,14 +46,17 @@ def daily_feed_metrics(
 
 
 def weekly_kpis(spark: SparkSession, data_dir: str, *, run_time: datetime = REPORT_TIME) -> DataFrame:
-    """Active users, likes and views in thousands, and CTR, for each of the last seven complete days."""
+    """The past week as the short report draws it: DAU, likes and views in thousands, and CTR in percent."""
     week = daily_traffic(read_feed(spark, data_dir, Period.trailing_days(run_time, SHORT_REPORT_DAYS)))
     figures = [value.alias(name) for name, value in kpis().items()]
     return week.select("event_date", day_label("event_date").alias("day_label"), *figures)
 
 
 def daily_engagement(spark: SparkSession, data_dir: str, *, run_time: datetime = REPORT_TIME) -> DataFrame:
-    """Likes, views, CTR, and likes, views and messages per user, for each of the last fourteen complete days."""
+    """How much the average user viewed, liked and wrote on each day of the past fortnight.
+
+    Only rows of known users count, and a day without any has no row.
+    """
     days = Period.trailing_days(run_time, FULL_REPORT_DAYS)
     feed = read_feed(spark, data_dir, days).where(F.col("user_id").isNotNull())
     daily = with_messages(daily_traffic(feed, on_posts=False), read_messages(spark, data_dir, days))
@@ -77,7 +80,7 @@ def daily_post_stats(
 
 
 def daily_top_posts(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """The most viewed posts of every day, with their likes. Ties go to the lowest id."""
+    """Each day's chart of posts, ranked by views and then by the lowest id."""
     posts = most_viewed_posts(read_feed(spark, data_dir), count)
     return posts.select("event_date", "post_rank", "post_id", "views", "likes")
 
@@ -91,7 +94,7 @@ def week_overlay(spark: SparkSession, data_dir: str, *, run_time: datetime = REP
 def short_kpi_report(
     spark: SparkSession, data_dir: str, *, run_time: datetime = REPORT_TIME, outbox: str | None = None
 ) -> DataFrame:
-    """Queue yesterday's active users, likes, views and CTR as a message with a chart of the week.
+    """The morning digest: queue a message with yesterday's four headline figures and a chart of the week.
 
     The report is returned too. Running it again for the same day queues nothing more.
     """

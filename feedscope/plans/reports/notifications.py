@@ -56,7 +56,7 @@ def notification_outbox(
 
     Reports are those due from `reports_from` to before `until`. Alerts are those of the buckets that start at
     `alerts_from` or later and have closed by `until`. The whole range is computed together, so the cost hardly
-    depends on its length. The outbox is only added to, so a failed run leaves earlier notifications intact.
+    depends on its length. The outbox is only added to, so a failure cannot damage what it holds.
     """
     outbox = output_folder(spark, outbox, "outbox")
     known = Period(end=floor_to(until, BUCKET))

@@ -38,7 +38,7 @@ def stream_experiment_monitor(
     every: timedelta | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each experiment's arm sizes, overall CTRs and test of linearized likes current in the table `monitor`.
+    """A live scoreboard in the table `monitor`: users and CTR of both arms, and the linearized test between them.
 
     The control CTR moves with every batch, and every unit's value with it. But the test needs only each arm's
     sums of likes, views, their squares and their product, and a batch changes these through its own units

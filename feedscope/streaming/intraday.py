@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.execution import cached
+from feedscope.execution import cached, together
 from feedscope.functions.clock import bucket_start, shifted
 from feedscope.functions.numeric import percent
 from feedscope.operators.anomalies import alert_notifications, history_needed, with_verdicts
@@ -137,8 +138,11 @@ def stream_alerts(
             return
         with cached(with_verdicts(as_series(buckets, ["is_new"]), rules)) as verdicts:
             alerts = verdicts.where("fired AND is_new").select("metric", "ts", "value", "down", "up", "jump")
-            append_new(alerts, f"{target}/alerts", ["metric", "ts"])
-            queue(alert_notifications(verdicts, F.col("is_new")), outbox)
+            together(
+                spark,
+                partial(append_new, alerts, f"{target}/alerts", ["metric", "ts"]),
+                partial(queue, alert_notifications(verdicts, F.col("is_new")), outbox),
+            )
 
     run(spark, {"alerts": closing.writeStream.foreachBatch(sink)}, target, every)
     return read_stored(spark, f"{target}/alerts", _ALERT)

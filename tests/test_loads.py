@@ -1,11 +1,13 @@
 """Loads write what they should, keep what they must, and are safe to repeat."""
 
+import json
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from feedscope import cli
 from feedscope.definitions import definition
 from feedscope.operators.slices import REPORT_SCHEMA
 from feedscope.periods import Period
@@ -167,8 +169,12 @@ def test_a_database_log_is_read_whole_in_even_parts(spark, awkward_dir, database
     assert len(sizes) > 20 and max(sizes) <= 400
 
 
-def test_a_database_load_leaves_one_copy_of_each_day(spark, awkward_dir, databases):
-    load_between_databases(spark, *databases, run_time=at("2023-09-21 09:00"))
+def test_a_database_load_leaves_one_copy_of_each_day(spark, awkward_dir, databases, tmp_path, monkeypatch):
+    files = [tmp_path / "source.json", tmp_path / "target.json"]
+    for file, database in zip(files, databases, strict=True):
+        file.write_text(json.dumps({"url": database.url}))
+    monkeypatch.setattr(cli, "create_session", lambda master: spark)
+    cli.main(["load_between_databases", *map(str, files), "--run-time", "2023-09-21T09:00"])
     for _ in range(2):
         assert_as_defined(load_between_databases(spark, *databases), awkward_dir, "daily_slice_report")
     both = f"SELECT * FROM ({definition('slice_report_backfill')}) WHERE event_date IN ('2023-09-20', '2023-09-21')"

@@ -6,7 +6,7 @@ import pytest
 
 from feedscope.jobs import AREAS, JOBS
 from feedscope.plans.reports.kpis import daily_top_posts
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 BATCH_JOBS = [name for name in JOBS if name not in AREAS["streams"]]
 # Jobs that read a log twice, for different days or different columns.
@@ -42,5 +42,15 @@ def test_the_scan_gets_the_time_filter_and_few_columns(spark, awkward_dir, name,
     assert re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2]) == columns.split()
 
 
+@pytest.mark.parametrize("name", ["arm_subsamples", "bootstrap_ctr_difference", "messaging_circles", "ab_test_readout"])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, awkward_dir, name):
+    result = JOBS[name](spark, awkward_dir)
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark._jsc.getPersistentRDDs()
+    assert_same_rows(result, before)
+
+
 def test_top_posts_are_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(daily_top_posts(spark, awkward_dir)))
