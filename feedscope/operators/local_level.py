@@ -12,7 +12,7 @@ calendar, and any number of series are fitted side by side without a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,27 +26,31 @@ PRIOR_RATIOS = tuple(math.tan((step + 0.5) / 48 * math.pi / 2) ** 2 for step in
 BISECTIONS = 40
 
 
-def as_arrays(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per series, from rows of `day` and `value`. A day without a row is 0.
+def series_arrays(daily: DataFrame, by: Sequence[str], metrics: Sequence[str], until: str = "post_end") -> DataFrame:
+    """One row per key and `metric`, from rows with an `event_date` and a count for each metric.
 
-    `day` is 0 at the start of the intervention. The columns `baseline_days` and `observed_days` say how many
-    days before it and from it on belong to the series, and `in_baseline` whether the former had any row.
+    The rows also carry their intervention's `pre_start`, `post_start` and `post_end`. `observed` runs from
+    `post_start` to the date in the column `until`. A day without a row is 0, and `in_baseline` tells whether
+    the baseline had any row at all.
     """
+    keys = list(dict.fromkeys([*by, "pre_start", "post_start", "post_end", until]))
+
+    def day_number(column: str) -> Column:
+        return F.date_diff(column, "post_start")
 
     def days(first: Column, last: Column) -> Column:
         return F.transform(F.sequence(first, last), lambda day: F.zeroifnull(F.try_element_at("values", day)))
 
     return (
-        values.groupBy(*by, "baseline_days", "observed_days")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", "value"))).alias("values"),
-            (F.min("day") < 0).alias("in_baseline"),
-        )
+        daily.unpivot([*keys, "event_date"], list(metrics), "metric", "value")
+        .groupBy(*keys, "metric")
+        .agg(F.map_from_entries(F.collect_list(F.struct(day_number("event_date"), "value"))).alias("values"))
         .select(
-            *by,
-            "in_baseline",
-            days(-F.col("baseline_days"), F.lit(-1)).alias("baseline"),
-            days(F.lit(0), F.col("observed_days") - 1).alias("observed"),
+            *keys,
+            "metric",
+            (F.array_min(F.map_keys("values")) < 0).alias("in_baseline"),
+            days(day_number("pre_start"), F.lit(-1)).alias("baseline"),
+            days(F.lit(0), day_number(until)).alias("observed"),
         )
     )
 
@@ -138,7 +142,7 @@ def with_posterior(series: DataFrame, level: float = 0.95, ratios: Sequence[floa
             forecast_error(fit, F.lit(0), days).alias("scale"),
         )
 
-    def posterior_mean(value) -> Column:
+    def posterior_mean(value: Callable[[Column], Column]) -> Column:
         weighted = F.transform("mixture", lambda part: part["weight"] * value(part))
         return _sum(weighted, "double") / _sum(F.col("mixture.weight"), "double")
 

@@ -58,14 +58,18 @@ def user_lifecycle_upsert(
     feed = read_feed(spark, data_dir)
 
     def not_merged(until: datetime | None = None) -> DataFrame:
-        last_cut = None if table.version is None else EPOCH + table.version * TICK
-        return feed.where(Period(last_cut, until).holds("loaded_at"))
+        return feed.where(Period(merged_until(table), until).holds("loaded_at"))
 
     for cut in _even_cuts(not_merged(), batches) if cuts is None else sorted(map(as_utc, cuts)):
         table.merge((cut - EPOCH) // TICK, lifecycle_rows(not_merged(cut)), merge_lifecycles)
     return table.read(merge_lifecycles(lifecycle_rows(feed)).schema)
 
 
+def merged_until(lifecycles: SnapshotTable) -> datetime | None:
+    """The last cut of a lifecycle table: it holds exactly the rows that were loaded before this time."""
+    return None if lifecycles.version is None else EPOCH + lifecycles.version * TICK
+
+
 def _even_cuts(feed: DataFrame, batches: int) -> list[datetime]:
     first, last = feed.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
     if first is None:

@@ -49,22 +49,21 @@ def bucket_ctr(
 def experiment_arm_summary(spark: SparkSession, data_dir: str, *, experiments: Experiments = None) -> DataFrame:
     """The size of each arm, the mean and exact median of its users' CTR, and its overall CTR."""
     settings, units = read_units(spark, data_dir, experiments)
-    return arm_summary(materialize(tally(units)), arms(settings.table)).drop("is_test")
-
-
-def arm_summary(tallied: DataFrame, every_arm: DataFrame) -> DataFrame:
-    """The figures of `experiment_arm_summary` from a tally, for each of `every_arm`."""
-    units = F.col("units")
-    with_ctr = total(F.when(F.col("ctr").isNotNull(), units))
-    sums = padded(tallied, every_arm).groupBy(*ARM).agg(
-        total(units).alias("units"),
-        with_ctr.alias("units_with_ctr"),
-        total(units * F.col("likes")).alias("likes"),
-        total(units * F.col("views")).alias("views"),
-        ratio(F.sum(units * F.col("ctr")), with_ctr).alias("mean_ctr"),
+    tallied, times = materialize(tally(units, GROUP)), F.col("units")
+    with_ctr = total(F.when(F.col("ctr").isNotNull(), times))
+    sums = (
+        padded(tallied, arms(settings.table))
+        .groupBy(*GROUP)
+        .agg(
+            total(times).alias("units"),
+            with_ctr.alias("units_with_ctr"),
+            total(times * F.col("likes")).alias("likes"),
+            total(times * F.col("views")).alias("views"),
+            ratio(F.sum(times * F.col("ctr")), with_ctr).alias("mean_ctr"),
+        )
     )
-    medians = quantiles(value_counts(tallied, ARM, "ctr", "units"), ARM, {"median_ctr": 0.5})
-    return sums.join(medians, list(ARM), "left").withColumn("global_ctr", ratio("likes", "views"))
+    medians = quantiles(value_counts(tallied, GROUP, "ctr", "units"), GROUP, {"median_ctr": 0.5})
+    return sums.join(medians, list(GROUP), "left").withColumn("global_ctr", ratio("likes", "views"))
 
 
 def experiment_histograms(

@@ -13,9 +13,9 @@ from feedscope.functions.clock import event_date
 from feedscope.functions.numeric import change_pct, figure
 from feedscope.operators.daily import calendar
 from feedscope.operators.local_level import (
-    as_arrays,
     candidate_fits,
     daily_effects,
+    series_arrays,
     with_best_fit,
     with_effect,
     with_posterior,
@@ -97,7 +97,7 @@ def campaign_impact_by_segment(
     settings = read_campaigns(spark, data_dir, campaigns)
     daily = daily_slice_traffic(read_feed(spark, data_dir, settings.periods("pre_start", "post_end")))
     days = daily.join(settings.by_day("pre_start", "post_end"), "event_date")
-    series = _as_series(days, ["campaign", *SLICE_KEY], METRICS, "post_end").where("in_baseline")
+    series = series_arrays(days, ["campaign", *SLICE_KEY], METRICS).where("in_baseline")
     return _whole_effect(with_best_fit(series)).select("campaign", *SLICE_KEY, "metric", *_TOTALS, "relative_pct")
 
 
@@ -165,7 +165,7 @@ def impact_placebo_scan(
         F.date_add("event_date", campaign_days - 1).alias("post_end"),
     ).withColumn("event_date", F.explode(F.sequence("pre_start", "post_end")))
     daily = daily_traffic(read_feed(spark, data_dir, Period.days(first_day, last_day)))
-    series = _as_series(days.join(daily, "event_date", "left"), [], METRICS, "post_end")
+    series = series_arrays(days.join(daily, "event_date", "left"), [], METRICS)
     return _whole_effect(with_best_fit(series)).select(
         "metric", F.col("post_start").alias("start_date"), *_TOTALS, "relative_pct", "significant"
     )
@@ -195,19 +195,7 @@ def _campaign_series(
     settings = read_campaigns(spark, data_dir, campaigns)
     daily = daily_traffic(read_feed(spark, data_dir, settings.periods("pre_start", until)))
     days = settings.days("pre_start", until).join(daily, "event_date", "left")
-    return _as_series(days, ["campaign"], metrics, until)
-
-
-def _as_series(days: DataFrame, by: Sequence[str], metrics: Sequence[str], until: str) -> DataFrame:
-    """Turn daily rows that carry their campaign's dates into one row of arrays per key and metric."""
-    keys = [*by, "post_start", "post_end"]
-    layout = {
-        "day": F.date_diff("event_date", "post_start"),
-        "baseline_days": F.date_diff("post_start", "pre_start"),
-        "observed_days": F.date_diff(until, "post_start") + 1,
-    }
-    values = days.withColumns(layout).unpivot([*keys, *layout], list(metrics), "metric", "value")
-    return as_arrays(values, [*keys, "metric"])
+    return series_arrays(days, ["campaign"], metrics, until)
 
 
 def _whole_effect(fitted: DataFrame) -> DataFrame:

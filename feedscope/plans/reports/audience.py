@@ -21,6 +21,7 @@ from feedscope.operators.reports import FULL_REPORT_DAYS
 from feedscope.operators.sketches import SKETCH_SETTINGS, daily_user_sketches, rolling_estimates, weekly_slice_reach
 from feedscope.periods import DAY, Period
 from feedscope.plans.defaults import LAPSE_CUTOFF, REPORT_TIME
+from feedscope.plans.reports.inputs import read_history
 from feedscope.sources.logs import read_feed, read_messages
 from feedscope.sources.storage import output_folder
 from feedscope.sources.tables import read_stored, replace_partitions
@@ -29,13 +30,19 @@ ACTIVE_USER_RANGES = {"dau": 1, "wau": 7, "mau": 30}
 
 
 def audience_dynamics(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = REPORT_TIME, keep_zeros: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = REPORT_TIME,
+    lifecycles: str | None = None,
+    keep_zeros: bool = False,
 ) -> DataFrame:
     """Growth against churn over the past fortnight: how many users were there, came first, and left each day.
 
-    A day on which one of the three is 0 is left out, unless `keep_zeros` is set.
+    A day on which one of the three is 0 is left out, unless `keep_zeros` is set. With `lifecycles`, the table of
+    `user_lifecycle_upsert`, a month of the log is read instead of all.
     """
-    feed = read_feed(spark, data_dir, Period(end=run_time))
+    feed = read_history(spark, data_dir, run_time, lifecycles)
     days = audience_as_reported(feed, run_time, run_time, FULL_REPORT_DAYS)
     counts = ["dau", "new_users", "left_users"]
     return (days if keep_zeros else days.where(F.least(*counts) > 0)).select("event_date", *counts)

@@ -24,6 +24,7 @@ from feedscope.operators.reports import (
 from feedscope.operators.traffic import daily_posts, daily_traffic, engagement_rates, most_viewed_posts, with_messages
 from feedscope.periods import Period
 from feedscope.plans.defaults import REPORT_TIME
+from feedscope.plans.reports.inputs import read_history
 from feedscope.plans.reports.notifications import FULL_REPORT, SHORT_REPORT, report_notifications
 from feedscope.sources.logs import read_feed, read_messages
 from feedscope.sources.outbox import queue
@@ -85,9 +86,11 @@ def daily_top_posts(spark: SparkSession, data_dir: str, *, count: int = 10) -> D
     return posts.select("event_date", "post_rank", "post_id", "views", "likes")
 
 
-def week_overlay(spark: SparkSession, data_dir: str, *, run_time: datetime = REPORT_TIME) -> DataFrame:
+def week_overlay(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = REPORT_TIME, lifecycles: str | None = None
+) -> DataFrame:
     """The full report's chart: the previous week's audience and CTR on the dates of the current week."""
-    days = two_weeks(read_feed(spark, data_dir, Period(end=run_time)), run_time, run_time)
+    days = two_weeks(read_history(spark, data_dir, run_time, lifecycles), run_time, run_time)
     return days.select("event_date", "week_label", "chart_date", "dau", "new_users", "left_users", "ctr_pct")
 
 
@@ -108,16 +111,17 @@ def full_daily_report(
     *,
     run_time: datetime = REPORT_TIME,
     outbox: str | None = None,
+    lifecycles: str | None = None,
     baseline_days: int = BASELINE_DAYS,
     compare_as_shown: bool = True,
 ) -> DataFrame:
     """Queue yesterday's audience, engagement, their changes and the top post as a message with a two-week chart.
 
-    The report is returned too. Running it again for the same day queues nothing more. See `full_reports` for
-    the two options.
+    The report is returned too. Running it again for the same day queues nothing more. With `lifecycles`, the
+    table of `user_lifecycle_upsert`, it reads a month of the log instead of all. See `full_reports` for the rest.
     """
     report = full_reports(
-        read_feed(spark, data_dir, Period(end=run_time)),
+        read_history(spark, data_dir, run_time, lifecycles),
         read_messages(spark, data_dir, Period.trailing_days(run_time, 2)),
         run_time,
         run_time,

@@ -156,16 +156,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns, strict=True), key=lambda row: [(row[i] is not None, row[i]) for i in inexact_last])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names and rows in any order. Doubles may differ by rounding error."""
-    assert actual.columns == expected.schema.names
+    assert actual.schema.names == expected.schema.names
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     assert len(actual_rows) == len(expected_rows)
     for got, wanted in zip(actual_rows, expected_rows, strict=True):
-        assert all(map(_same_value, got, wanted)), f"{actual.columns}\n{got}\n{wanted}"
+        assert all(map(_same_value, got, wanted)), f"{actual.schema.names}\n{got}\n{wanted}"
 
 
-def assert_as_defined(actual: DataFrame, data_dir: str, name: str) -> None:
+def assert_as_defined(actual: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     assert_same_rows(actual, sql(data_dir, definition(name)))
 
 

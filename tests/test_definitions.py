@@ -1,5 +1,7 @@
 """Every job that plain SQL can state returns what that statement returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedscope.definitions import definition, has_definition
@@ -8,38 +10,67 @@ from tests.awkward import awkward_logs
 from tests.support import assert_as_defined, assert_same_rows, data_folder, sql
 
 DEFINED = [name for name in JOBS if has_definition(name)]
+# The jobs without a statement that have rows even if the logs have none.
+FIXED_ROWS = {
+    "aa_split_check": 20,
+    "ab_test_readout": 1,
+    "bootstrap_ctr_difference": 6,
+    "campaign_impact_posterior": 12,
+    "intraday_baseline_forecast": 5 * 672,
+    "notification_outbox": 22,
+}
+
+
+@pytest.fixture(scope="module")
+def started():
+    """Jobs on small logs leave most cores idle, so several are run at a time."""
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_of(spark, request, started):
+    """Gives a job's result. The first call starts the jobs of all selected cases of the same test."""
+    pool, results = started
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is request.function]
+
+    def run(name, folder):
+        return JOBS[name](spark, folder).toArrow()
+
+    def get(name, folder):
+        if folder not in results:
+            results[folder] = {other: pool.submit(run, other, folder) for other in names}
+        return results[folder][name].result()
+
+    return get
+
+
+@pytest.fixture(scope="module")
+def sparse_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("sparse"), *awkward_logs(seed=11, rows=40))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_logs(spark, sample_dir, name):
+def test_on_realistic_logs(result_of, sample_dir, name):
     expected = sql(sample_dir, definition(name))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, sample_dir), expected)
+    assert_same_rows(result_of(name, sample_dir), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_logs(spark, awkward_dir, name):
-    assert_as_defined(JOBS[name](spark, awkward_dir), awkward_dir, name)
+def test_on_awkward_logs(result_of, awkward_dir, name):
+    assert_as_defined(result_of(name, awkward_dir), awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", [name for name in AREAS["reports"] if name in DEFINED])
-def test_on_logs_with_many_empty_days(spark, tmp_path, name):
-    folder = data_folder(tmp_path, *awkward_logs(seed=11, rows=40))
-    assert_as_defined(JOBS[name](spark, folder), folder, name)
+def test_on_logs_with_many_empty_days(result_of, sparse_dir, name):
+    assert_as_defined(result_of(name, sparse_dir), sparse_dir, name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_logs(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_on_empty_logs(result_of, empty_dir, name):
     if has_definition(name):
-        assert_as_defined(result, empty_dir, name)
+        assert_as_defined(result_of(name, empty_dir), empty_dir, name)
     else:
-        fixed_rows = {
-            "aa_split_check": 20,
-            "ab_test_readout": 1,
-            "bootstrap_ctr_difference": 6,
-            "campaign_impact_posterior": 12,
-            "intraday_baseline_forecast": 5 * 672,
-            "notification_outbox": 22,
-        }
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+        assert result_of(name, empty_dir).num_rows == FIXED_ROWS.get(name, 0)

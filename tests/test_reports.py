@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from feedscope.definitions import definition
+from feedscope.plans.etl.users import user_lifecycle_upsert
 from feedscope.plans.reports import notifications
 from feedscope.plans.reports.audience import audience_dynamics, audience_flows, weekly_active_users
-from feedscope.plans.reports.kpis import full_daily_report, short_kpi_report
+from feedscope.plans.reports.kpis import full_daily_report, short_kpi_report, week_overlay
 from feedscope.plans.reports.notifications import notification_outbox
 from feedscope.sources.outbox import queue, read_outbox
-from tests.support import action, at, data_folder, day, defined, rows_of, sql
+from tests.awkward import awkward_logs
+from tests.support import action, assert_as_defined, at, data_folder, day, defined, rows_of, sql
 
 
 def test_flat_traffic_and_the_two_weekly_baselines(spark, tmp_path):
@@ -42,6 +44,20 @@ def test_a_return_revises_the_report_but_not_the_flows(spark, tmp_path):
     assert left(audience_flows(spark, folder)) == gone
 
 
+@pytest.mark.parametrize("cuts", [[], ["2023-08-01"], ["2023-09-22 09:00"], ["2024-01-01"]])
+def test_stored_lifecycles_of_any_age_give_the_same_report(spark, awkward_dir, tmp_path, cuts):
+    user_lifecycle_upsert(spark, awkward_dir, cuts=[at(cut) for cut in cuts], target=str(tmp_path))
+    for job in (week_overlay, full_daily_report):
+        assert_as_defined(job(spark, awkward_dir, lifecycles=str(tmp_path)), awkward_dir, job.__name__)
+
+
+def test_with_stored_lifecycles_the_old_log_is_not_needed(spark, awkward_dir, tmp_path):
+    lifecycles = str(tmp_path / "lifecycles")
+    user_lifecycle_upsert(spark, awkward_dir, target=lifecycles)
+    last_month = data_folder(tmp_path, [row for row in awkward_logs()[0] if row["time"] >= at("2023-08-24")])
+    assert_as_defined(audience_dynamics(spark, last_month, lifecycles=lifecycles), awkward_dir, "audience_dynamics")
+
+
 def test_the_short_report_is_queued_once_with_its_chart(spark, sample_dir, tmp_path):
     outbox = str(tmp_path)
     report = short_kpi_report(spark, sample_dir, outbox=outbox).first()
