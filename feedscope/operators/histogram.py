@@ -18,7 +18,7 @@ def histogram(counts: DataFrame, by: Sequence[str], series: Sequence[str], bins:
     """The `units` in each non-empty `bin`, with its edges, from a table of `value` and `units`.
 
     Each group of `by` is one chart. Its equal bins span the values of all its `series`, so that these can
-    be laid over each other. If all values are equal, they fall in bin 0.
+    be laid over each other. If all values are equal, they fall in bin 0. Keys in `by` must not be null.
     """
     ranges = counts.groupBy(*by).agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
     least, span = F.col("least"), F.col("greatest") - F.col("least")

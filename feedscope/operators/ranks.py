@@ -1,7 +1,7 @@
 """Exact order statistics without sorting a group in one task: quantiles, box plots and the rank test.
 
 Equal values are counted first, so ties cannot pile up in one place. The distinct values are then cut into
-ordered bands that are ranked side by side.
+ordered bands that are ranked side by side. `by` names one key or more, and keys must not be null.
 """
 
 from __future__ import annotations

@@ -16,8 +16,8 @@ from feedscope.periods import Period
 from feedscope.plans.defaults import LOAD_AT, MONITORED_FROM, MONITORED_TO
 from feedscope.sources.logs import read_feed, read_log, read_messages
 from feedscope.sources.schemas import FEED, LOG_NAMES, MESSAGES, table_path
-from feedscope.sources.storage import output_folder
-from feedscope.sources.tables import as_it_comes, balanced, read_stored, replace_partitions
+from feedscope.sources.storage import output_folder, same_place
+from feedscope.sources.tables import balanced, balanced_if_scattered, read_stored, replace_partitions
 
 QUARANTINE = "quarantine"
 SHORTEST_SILENCE = timedelta(hours=1)
@@ -32,7 +32,6 @@ def event_log_load(
     first_day: date | None = None,
     last_day: date | None = None,
     target: str | None = None,
-    compact: bool = False,
 ) -> DataFrame:
     """Copy the usable log rows into day partitions, and quarantine the rest under the name of their first fault.
 
@@ -40,10 +39,11 @@ def event_log_load(
     neither loses nor doubles rows. `target` can then serve as the data folder of other jobs, which open only
     the days they need.
 
-    Logs lie in order of arrival, so each task meets few days and the sound rows are not shuffled. Set `compact`
-    for logs in any other order.
+    A large log in order of arrival is copied without a shuffle, since each task meets only a few days.
     """
     target, days = output_folder(spark, target, "logs"), Period.days(first_day, last_day)
+    if same_place(spark, target, data_dir):
+        raise ValueError("the target must not be the data folder, whose raw logs the load would replace")
     tables, rejected = {}, []
     for table, status in ((FEED, feed_status()), (MESSAGES, message_status())):
         rows = read_log(spark, data_dir, table, days).select("*", event_date(), status)
@@ -53,7 +53,7 @@ def event_log_load(
 
     def load(table: str) -> DataFrame:
         path = table_path(target, table)
-        layout = balanced if compact or table == QUARANTINE else as_it_comes
+        layout = balanced if table == QUARANTINE else balanced_if_scattered
         replace_partitions(tables[table], path, "event_date", layout=layout)
         stored = read_stored(spark, path, tables[table].schema).where(days.touches("event_date"))
         if table != QUARANTINE:

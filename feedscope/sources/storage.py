@@ -42,6 +42,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def same_place(spark: SparkSession, *paths: str) -> bool:
+    """Whether the paths are spellings of one location."""
+    located = (_locate(spark, str(path)) for path in paths)
+    return len({file_system.makeQualified(location).toString().rstrip("/") for file_system, location in located}) == 1
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if there is no such folder."""
     file_system, location = _locate(spark, folder)

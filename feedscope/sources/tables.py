@@ -18,6 +18,8 @@ from feedscope.sources.storage import children, exists
 Layout = Callable[..., DataFrame]
 Schema = StructType | str
 
+SMALL_FILE_ROWS = 150_000
+
 _SNAPSHOT_NAME = re.compile(r"v(?P<version>-?\d+)_[0-9a-f]+")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -28,10 +30,17 @@ def balanced(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def as_it_comes(frame: DataFrame, *keys: str) -> DataFrame:
-    """A layout without a shuffle, for rows that already lie roughly in the order of their partitions."""
+    """A layout without a shuffle, for rows that are already grouped by their partitions."""
     return frame
 
 
+def balanced_if_scattered(frame: DataFrame, *keys: str) -> DataFrame:
+    """A layout for a plain scan, which is shuffled only if its tasks would otherwise write many small files."""
+    files = frame.groupBy(F.spark_partition_id(), *keys).count()
+    (rows_per_file,) = files.agg(F.avg("count")).first()
+    return balanced(frame, *keys) if (rows_per_file or 0) < SMALL_FILE_ROWS else frame
+
+
 def read_stored(spark: SparkSession, path: str, schema: Schema, days: Iterable[date] | None = None) -> DataFrame:
     """The named columns of a table that a job has written; empty if nothing was written there yet.
 
@@ -53,7 +62,7 @@ def replace_partitions(frame: DataFrame, path: str, *keys: str, layout: Layout =
     """Replace the partitions for which the frame has rows, and keep all others.
 
     The default `layout` writes each partition as one file, which suits reports. Rows per user or per event
-    need `balanced` or `as_it_comes`.
+    need one of the balanced layouts.
     """
     writer = layout(frame, *keys).write.partitionBy(*keys)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)

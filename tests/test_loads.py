@@ -25,7 +25,7 @@ from feedscope.plans.reports.kpis import daily_feed_metrics, weekly_kpis
 from feedscope.sources.jdbc import Database
 from feedscope.sources.logs import read_feed, read_log
 from feedscope.sources.schemas import LOG_NAMES
-from feedscope.sources.tables import read_stored
+from feedscope.sources.tables import balanced_if_scattered, read_stored
 from feedscope.streaming.audience import stream_daily_audience
 from tests.support import (
     action,
@@ -117,7 +117,7 @@ def test_a_day_that_was_merged_while_still_open_is_completed_later(spark, tmp_pa
 
 def test_a_repeated_log_load_keeps_every_row_once_and_unchanged(spark, awkward_dir, tmp_path):
     target = str(tmp_path)
-    event_log_load(spark, awkward_dir, last_day=day("2023-08-01"), target=target, compact=True)
+    event_log_load(spark, awkward_dir, last_day=day("2023-08-01"), target=target)
     assert_as_defined(event_log_load(spark, awkward_dir, target=target), awkward_dir, "event_log_load")
     quarantine = spark.read.parquet(f"{target}/quarantine.parquet")
     for table, name in LOG_NAMES.items():
@@ -130,6 +130,20 @@ def test_a_repeated_log_load_keeps_every_row_once_and_unchanged(spark, awkward_d
     assert_same_rows(streamed, daily_feed_metrics(spark, target).select("event_date", "dau"))
 
 
+def test_a_load_refuses_to_write_over_its_input(spark, tmp_path):
+    folder = data_folder(tmp_path)
+    for target in (folder, f"{folder}/", f"file://{folder}", f"file:{folder}/elsewhere/.."):
+        with pytest.raises(ValueError, match="must not be the data folder"):
+            event_log_load(spark, folder, target=target)
+
+
+def test_only_scattered_rows_are_shuffled_for_writing(spark):
+    rows = spark.range(2_000_000, numPartitions=4)
+    in_order, scattered = (rows.withColumn("day", key) for key in (F.floor(F.col("id") / 250_000), F.col("id") % 8))
+    assert balanced_if_scattered(in_order, "day") is in_order
+    assert balanced_if_scattered(scattered, "day") is not scattered
+
+
 def test_lifecycles_do_not_depend_on_cuts_or_replays(spark, awkward_dir, tmp_path):
     target = str(tmp_path)
     partly = user_lifecycle_upsert(spark, awkward_dir, cuts=[at("2023-08-01"), at("2023-08-25 09:00")], target=target)
