@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.execution import spread
 from feedscope.functions.distributions import Z_95, normal_tail, t_below
 from feedscope.functions.numeric import change_pct, ratio
 
@@ -42,7 +43,7 @@ def series_arrays(daily: DataFrame, by: Sequence[str], metrics: Sequence[str], u
         return F.transform(F.sequence(first, last), lambda day: F.zeroifnull(F.try_element_at("values", day)))
 
     return (
-        daily.unpivot([*keys, "event_date"], list(metrics), "metric", "value")
+        spread(daily.unpivot([*keys, "event_date"], list(metrics), "metric", "value"), *keys, "metric")
         .groupBy(*keys, "metric")
         .agg(F.map_from_entries(F.collect_list(F.struct(day_number("event_date"), "value"))).alias("values"))
         .select(

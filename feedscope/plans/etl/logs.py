@@ -17,7 +17,7 @@ from feedscope.plans.defaults import LOAD_AT, MONITORED_FROM, MONITORED_TO
 from feedscope.sources.logs import read_feed, read_log, read_messages
 from feedscope.sources.schemas import FEED, LOG_NAMES, MESSAGES, table_path
 from feedscope.sources.storage import output_folder, same_place
-from feedscope.sources.tables import balanced, balanced_if_scattered, read_stored, replace_partitions
+from feedscope.sources.tables import balanced_if_scattered, read_stored, replace_partitions
 
 QUARANTINE = "quarantine"
 SHORTEST_SILENCE = timedelta(hours=1)
@@ -53,8 +53,7 @@ def event_log_load(
 
     def load(table: str) -> DataFrame:
         path = table_path(target, table)
-        layout = balanced if table == QUARANTINE else balanced_if_scattered
-        replace_partitions(tables[table], path, "event_date", layout=layout)
+        replace_partitions(tables[table], path, "event_date", layout=balanced_if_scattered)
         stored = read_stored(spark, path, tables[table].schema).where(days.touches("event_date"))
         if table != QUARANTINE:
             stored = stored.withColumns({"log_name": F.lit(LOG_NAMES[table]), "status": F.lit(OK)})

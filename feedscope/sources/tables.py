@@ -18,6 +18,8 @@ from feedscope.sources.storage import children, exists
 Layout = Callable[..., DataFrame]
 Schema = StructType | str
 
+# A write is scattered if its partitions would average more files than this, with fewer rows than that.
+MANY_FILES = 16
 SMALL_FILE_ROWS = 150_000
 
 _SNAPSHOT_NAME = re.compile(r"v(?P<version>-?\d+)_[0-9a-f]+")
@@ -37,8 +39,9 @@ def as_it_comes(frame: DataFrame, *keys: str) -> DataFrame:
 def balanced_if_scattered(frame: DataFrame, *keys: str) -> DataFrame:
     """A layout for a plain scan, which is shuffled only if its tasks would otherwise write many small files."""
     files = frame.groupBy(F.spark_partition_id(), *keys).count()
-    (rows_per_file,) = files.agg(F.avg("count")).first()
-    return balanced(frame, *keys) if (rows_per_file or 0) < SMALL_FILE_ROWS else frame
+    many = F.count("*") > MANY_FILES * F.count_distinct(*keys)
+    (scattered,) = files.agg(many & (F.avg("count") < SMALL_FILE_ROWS)).first()
+    return balanced(frame, *keys) if scattered else frame
 
 
 def read_stored(spark: SparkSession, path: str, schema: Schema, days: Iterable[date] | None = None) -> DataFrame:

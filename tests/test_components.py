@@ -16,14 +16,16 @@ def searched(edges):
     for a, b in edges:
         neighbours[a].add(b)
         neighbours[b].add(a)
-    rows, unvisited = [], set(neighbours)
-    while unvisited:
-        members, frontier = set(), {unvisited.pop()}
-        while frontier:
-            members |= frontier
-            frontier = {other for node in frontier for other in neighbours[node]} - members
-        unvisited -= members
-        rows += [(node, len(neighbours[node]), min(members), len(members)) for node in members]
+    rows, seen = [], set()
+    for least in sorted(neighbours):
+        if least in seen:
+            continue
+        members = [least]
+        seen.add(least)
+        for node in members:
+            members += [other for other in neighbours[node] if other not in seen]
+            seen.update(neighbours[node])
+        rows += [(node, len(neighbours[node]), least, len(members)) for node in members]
     return sorted(rows)
 
 

@@ -137,11 +137,14 @@ def test_a_load_refuses_to_write_over_its_input(spark, tmp_path):
             event_log_load(spark, folder, target=target)
 
 
-def test_only_scattered_rows_are_shuffled_for_writing(spark):
-    rows = spark.range(2_000_000, numPartitions=4)
-    in_order, scattered = (rows.withColumn("day", key) for key in (F.floor(F.col("id") / 250_000), F.col("id") % 8))
-    assert balanced_if_scattered(in_order, "day") is in_order
-    assert balanced_if_scattered(scattered, "day") is not scattered
+@pytest.mark.parametrize(
+    ("tasks", "key", "shuffled"),
+    [(20, "id % 8", True), (20, "id div 50000", False), (4, "id % 8", False), (20, "id * 0", False)],
+    ids=["scattered", "in order", "few files", "large files"],
+)
+def test_only_scattered_rows_are_shuffled_for_writing(spark, tasks, key, shuffled):
+    rows = spark.range(4_000_000, numPartitions=tasks).withColumn("key", F.expr(key))
+    assert (balanced_if_scattered(rows, "key") is not rows) == shuffled
 
 
 def test_lifecycles_do_not_depend_on_cuts_or_replays(spark, awkward_dir, tmp_path):
