@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = write_through(edges.select("a", "b"))
     passes = []
     for seed in count():
-        passes.append(write_through(_groups(edges, seed)))
-        edges = write_through(_contracted(edges, passes[-1]))
+        passes.append(write_through(nearby_groups(edges, seed)))
+        edges = write_through(contracted(edges, passes[-1]))
         if edges.isEmpty():
             break
 
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return nodes.join(write_through(names), "group").drop("group")
 
 
-def _groups(edges: DataFrame, seed: int) -> DataFrame:
+def nearby_groups(edges: DataFrame, seed: int) -> DataFrame:
     """Rank the nodes by a hash. Each follows its first neighbour, and then that one's if it ranks earlier still.
 
     The second step makes all the nodes around a hub end up in the same `group`, wherever the hub ranks.
@@ -65,7 +65,7 @@ def _groups(edges: DataFrame, seed: int) -> DataFrame:
     return choices.join(onward, "first").select("node", "degree", group.alias("group"))
 
 
-def _contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The distinct links between different groups."""
     for end in ("a", "b"):
         edges = edges.join(groups.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}")), end)
