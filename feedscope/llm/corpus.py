@@ -38,13 +38,21 @@ class Corpus:
         same = _filled("docs.doc_id") == F.col("findings.doc_id")
         if not self.ids_are_unique:
             same &= self._version("docs.text") == F.col("findings.version")
-        joined = self.docs.drop(*added).alias("docs").join(findings.alias("findings"), same, "left")
+        joined = self.docs.drop(*added).alias("docs").join(growing(findings).alias("findings"), same, "left")
         return joined.select("docs.*", *[F.col(f"findings.{name}").alias(name) for name in added])
 
     def _version(self, text: str) -> Column:
         return F.lit(0).cast("long") if self.ids_are_unique else F.xxhash64(text)
 
 
+def growing(frame: DataFrame) -> DataFrame:
+    """Keep a side of a join that grows with the corpus from being broadcast.
+
+    Spark goes by the size of a table's files, and lists of numbers take twenty times that in memory.
+    """
+    return frame.hint("merge")
+
+
 def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
     """The maximal half-open intervals from `start` to `end` that the spans of each key cover."""
     order = Window.partitionBy(*keys).orderBy("start", "end")
