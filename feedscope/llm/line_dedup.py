@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.llm.arrays import lists, mix, offsets_of, owners, ranges, row_hashes, sorted_distinct, sums, unlisted
-from feedscope.llm.corpus import KEY, KEY_SCHEMA, Corpus
+from feedscope.llm.corpus import KEY, KEY_SCHEMA, Corpus, growing
 from feedscope.llm.dataflow import (
     RECORDS_PER_BUCKET,
     Batches,
@@ -198,7 +198,8 @@ def _with_line_texts(grouped: DataFrame, texts: DataFrame) -> DataFrame:
         yield {**keys, "line": line, "group": group, "text": lines.take(per_text[text] + line.to_numpy())}
 
     wanted = grouped.groupBy(*KEY).agg(F.collect_set(F.struct("line", "group")).alias("wanted"))
-    return stored(map_blocks(texts.join(stored(wanted), list(KEY)), fetch, f"{_LINE_SCHEMA}, group long, text string"))
+    with_texts = texts.join(growing(stored(wanted)), list(KEY))
+    return stored(map_blocks(with_texts, fetch, f"{_LINE_SCHEMA}, group long, text string"))
 
 
 def _matched_lines(members: DataFrame, similarity: Fraction) -> DataFrame:
