@@ -28,7 +28,7 @@ from feedscope.llm.arrays import (
     run_offsets,
     unlisted,
 )
-from feedscope.llm.corpus import KEY, KEY_SCHEMA, Corpus, covered, merge_spans, or_empty, span_lists
+from feedscope.llm.corpus import KEY, KEY_SCHEMA, Corpus, covered, growing, merge_spans, or_empty, span_lists
 from feedscope.llm.dataflow import (
     RECORDS_PER_BUCKET,
     Columns,
@@ -194,7 +194,7 @@ def _passages(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
         yield {**keys, "place": place, "shard": shard[row], "text": excerpts.column()}
 
     listed = shared.groupBy(*KEY).agg(F.collect_list(F.struct("shard", "start", "end")).alias("ranges"))
-    return map_blocks(texts.join(listed, list(KEY)), excerpt, _PASSAGE, block_bytes=_ARRAY_BYTES)
+    return map_blocks(texts.join(growing(listed), list(KEY)), excerpt, _PASSAGE, block_bytes=_ARRAY_BYTES)
 
 
 def _window_owners(passages: pa.RecordBatch, width: int) -> Iterator[Columns]:
