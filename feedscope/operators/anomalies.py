@@ -17,7 +17,7 @@ from feedscope.execution import spread
 from feedscope.functions.clock import clock_label, utc_date
 from feedscope.functions.numeric import change_pct, figure, ratio
 from feedscope.operators.daily import with_lookback
-from feedscope.sources.outbox import chart_line, collect_line, notifications
+from feedscope.sources.outbox import addressed, chart_line, collect_line, notifications
 from feedscope.sources.settings import AlertRule
 
 # A value has jumped if it lies more than this share from its mean with the value JUMP_LAG rows back.
@@ -83,8 +83,8 @@ def with_verdicts(
     Each row gets the verdict that it had when it was the newest: later rows never change it.
     """
     value = F.col("value")
-    outside_band = _exceeds(F.col("down"), value) | _exceeds(value, F.col("up"))
-    jumped = _exceeds(F.col("jump"), F.lit(jump_limit))
+    outside_band = exceeds(F.col("down"), value) | exceeds(value, F.col("up"))
+    jumped = exceeds(F.col("jump"), F.lit(jump_limit))
     return with_bands(series, rules, by, jump_lag=jump_lag).withColumns(
         {
             "deviation_pct": change_pct(value, (F.col("down") + F.col("up")) / 2),
@@ -95,7 +95,12 @@ def with_verdicts(
     )
 
 
-def alert_message() -> Column:
+def exceeds(value: Column, limit: Column) -> Column:
+    """Whether a value passes a limit by more than rounding error; false if either is null."""
+    return F.coalesce(value - limit > TOLERANCE, F.lit(False))
+
+
+def alert_message(addressee: str | None = None, link: str | None = None) -> Column:
     """The text of the alert for a row of `with_verdicts`; null unless it fired."""
     side = F.when(F.col("value") > F.col("up"), "is above its band").otherwise("is below its band")
     text = F.format_string(
@@ -106,10 +111,12 @@ def alert_message() -> Column:
         figure(F.col("value")),
         figure(F.col("deviation_pct"), "%.2f%%"),
     )
-    return F.when(F.col("fired"), text).alias("message")
+    return F.when(F.col("fired"), addressed(text, addressee, link)).alias("message")
 
 
-def alert_notifications(verdicts: DataFrame, due: Column) -> DataFrame:
+def alert_notifications(
+    verdicts: DataFrame, due: Column, addressee: str | None = None, link: str | None = None
+) -> DataFrame:
     """An outbox row for each `due` row that fired. Its chart is the series from the start of the day before.
 
     `verdicts` is read twice, and must have one rule per metric.
@@ -125,7 +132,7 @@ def alert_notifications(verdicts: DataFrame, due: Column) -> DataFrame:
     alerts = (
         dated.where(F.col("fired") & due)
         .join(two_days, ["metric", "event_date"])
-        .select("metric", "ts", alert_message(), F.array(line).alias("chart"))
+        .select("metric", "ts", alert_message(addressee, link), F.array(line).alias("chart"))
     )
     return notifications(alerts, "alert", F.col("ts"), F.col("metric"))
 
@@ -202,7 +209,3 @@ def _quantile(ordered: str, probability: float) -> Column:
     index = F.floor(position).cast("int")
     below, above = F.get(ordered, index), F.get(ordered, index + 1)
     return F.when(~F.isnan(F.get(ordered, F.col("n") - 1)), below + (position - index) * (above - below))
-
-
-def _exceeds(value: Column, limit: Column) -> Column:
-    return F.coalesce(value - limit > TOLERANCE, F.lit(False))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.actions import action_counts, action_flags
@@ -176,19 +176,20 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def lifecycle_rows(feed: DataFrame) -> DataFrame:
+def lifecycle_rows(feed: DataFrame, *keep: str) -> DataFrame:
     """Each feed row as the lifecycle of a user who did nothing else; `merge_lifecycles` adds them up."""
     day = utc_date("time")
     return feed.where(F.col("user_id").isNotNull()).select(
-        "user_id", day.alias("first_date"), day.alias("last_date"), *action_flags()
+        "user_id", day.alias("first_date"), day.alias("last_date"), *action_flags(), *keep
     )
 
 
-def merge_lifecycles(lifecycles: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFrame:
+def merge_lifecycles(lifecycles: DataFrame, *more: Column, lapse_days: int = LAPSE_DAYS) -> DataFrame:
     """One row per user from any number of partial ones. The order of merging does not matter."""
     return lifecycles.groupBy("user_id").agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.date_add(F.max("last_date"), lapse_days).alias("left_date"),
         *totals("likes", "views"),
+        *more,
     )

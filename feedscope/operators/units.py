@@ -13,7 +13,7 @@ from feedscope.functions.clock import DAY_SECONDS, SECOND_MICROS, bucket_start,
 from feedscope.functions.hashing import hash_bucket
 from feedscope.functions.numeric import ratio, totals
 from feedscope.periods import TICK
-from feedscope.sources.settings import Settings, joinable
+from feedscope.sources.settings import Settings, join_calendar
 
 EXPERIMENT = ("experiment",)
 ARM = ("experiment", "exp_group", "is_test")
@@ -32,8 +32,8 @@ def arms(experiments: DataFrame) -> DataFrame:
     return experiments.select("experiment", "start_date", "end_date", F.inline(F.array(*both)))
 
 
-def exposures(feed: DataFrame, experiments: Settings) -> DataFrame:
-    """The feed rows of known users, repeated for every experiment that covers their arm and day.
+def exposures(feed: DataFrame, experiments: Settings, days_before: int = 0) -> DataFrame:
+    """The feed rows of known users, repeated for every experiment whose arms and days, or `days_before`, hold them.
 
     Arms are reused by hundreds of experiments over time, so the join is also keyed by a stretch of the calendar.
     """
@@ -43,23 +43,23 @@ def exposures(feed: DataFrame, experiments: Settings) -> DataFrame:
 
     running = (
         arms(experiments.table)
-        .withColumns({"opens": day_start("start_date"), "closes": day_start(F.date_add("end_date", 1))})
+        .withColumn("opens", day_start(F.date_sub("start_date", days_before)))
+        .withColumn("closes", day_start(F.date_add("end_date", 1)))
         .withColumn("stretch", F.explode(F.sequence(stretch("opens"), stretch("closes"))))
     )
     # An arm touches at most two stretches for each of its days.
-    most_rows = 2 * 2 * experiments.day_count("start_date", "end_date")
+    most_rows = 2 * 2 * experiments.day_count("start_date", "end_date", days_before)
+    known = feed.where(F.col("user_id").isNotNull()).withColumn("stretch", stretch("time"))
     return (
-        feed.where(F.col("user_id").isNotNull())
-        .withColumn("stretch", stretch("time"))
-        .join(joinable(running, most_rows), ["exp_group", "stretch"])
+        join_calendar(known, running, most_rows, ["exp_group", "stretch"], ["user_id", "time"])
         .where((F.col("time") >= F.col("opens")) & (F.col("time") < F.col("closes")))
         .drop("stretch", "opens", "closes")
     )
 
 
-def unit_counts(rows: DataFrame, *more: Column) -> DataFrame:
+def unit_counts(rows: DataFrame, *more: Column, by: Sequence[str] = ARM) -> DataFrame:
     """`likes`, `views` and `ctr` of every unit. A user seen in both arms is a unit in each."""
-    return rows.groupBy(*ARM, "user_id").agg(*action_counts(), *more).withColumn("ctr", ratio("likes", "views"))
+    return rows.groupBy(*by, "user_id").agg(*action_counts(), *more).withColumn("ctr", ratio("likes", "views"))
 
 
 def tally(units: DataFrame, by: Sequence[Column | str] = ARM) -> DataFrame:

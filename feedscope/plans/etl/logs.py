@@ -17,7 +17,7 @@ from feedscope.plans.defaults import LOAD_AT, MONITORED_FROM, MONITORED_TO
 from feedscope.sources.logs import read_feed, read_log, read_messages
 from feedscope.sources.schemas import FEED, LOG_NAMES, MESSAGES, table_path
 from feedscope.sources.storage import output_folder, same_place
-from feedscope.sources.tables import balanced_if_scattered, read_stored, replace_partitions
+from feedscope.sources.tables import as_it_comes, balanced, read_stored, replace_days
 
 QUARANTINE = "quarantine"
 SHORTEST_SILENCE = timedelta(hours=1)
@@ -32,14 +32,16 @@ def event_log_load(
     first_day: date | None = None,
     last_day: date | None = None,
     target: str | None = None,
+    regroup: bool = False,
 ) -> DataFrame:
     """Copy the usable log rows into day partitions, and quarantine the rest under the name of their first fault.
 
-    The result counts the stored rows by log, day and status. Loading a day again replaces it, so a restart
-    neither loses nor doubles rows. `target` can then serve as the data folder of other jobs, which open only
-    the days they need.
+    The result counts the stored rows by log, day and status. Loading a day again replaces it, also with nothing,
+    so neither a restart nor a corrected log loses or doubles rows. `target` can then serve as the data folder of
+    other jobs, which open only the days they need.
 
-    A large log in order of arrival is copied without a shuffle, since each task meets only a few days.
+    Each log is read twice: for its usable rows and for the rest. The former are copied without a shuffle, since in
+    order of arrival each task meets only a few days. For a log in any other order, `regroup` avoids small files.
     """
     target, days = output_folder(spark, target, "logs"), Period.days(first_day, last_day)
     if same_place(spark, target, data_dir):
@@ -53,7 +55,7 @@ def event_log_load(
 
     def load(table: str) -> DataFrame:
         path = table_path(target, table)
-        replace_partitions(tables[table], path, "event_date", layout=balanced_if_scattered)
+        replace_days(tables[table], path, days, layout=balanced if regroup or table == QUARANTINE else as_it_comes)
         stored = read_stored(spark, path, tables[table].schema).where(days.touches("event_date"))
         if table != QUARANTINE:
             stored = stored.withColumns({"log_name": F.lit(LOG_NAMES[table]), "status": F.lit(OK)})

@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.functions.clock import utc_date
+from feedscope.functions.numeric import totals
+from feedscope.operators.attribute_history import attribute_runs
 from feedscope.operators.audience import lifecycle_rows, merge_lifecycles
 from feedscope.operators.components import connected_components
 from feedscope.operators.messaging import counters_in_total, mutual_contacts, user_days
 from feedscope.periods import EPOCH, TICK, Period, as_utc
-from feedscope.sources.logs import read_feed, read_messages
+from feedscope.sources.logs import ALL_TIME, read_feed, read_messages
 from feedscope.sources.storage import output_folder
-from feedscope.sources.tables import SnapshotTable
+from feedscope.sources.tables import SnapshotTable, balanced, read_stored, replace_days
+
+FILE_LAG = timedelta(hours=1)
+
+# A lifecycle table's version is its seal in ticks times this, plus the rows that it holds from the seal on.
+_OPEN_ROWS = 10**15
+_OPEN = {"likes": "open_likes", "views": "open_views"}
 
 
 def user_day_activity(
@@ -40,34 +49,53 @@ def messaging_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_attribute_history(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """When each age, gender, os and arm of each user held, for slicing messages and tracing changes of arm.
+
+    The runs are stored by the day on which they begin. A rerun replaces them all, as a late row can split any.
+    """
+    target, runs = output_folder(spark, target, "attribute-history"), attribute_runs(read_feed(spark, data_dir))
+    replace_days(runs.withColumn("event_date", utc_date("valid_from")), target, ALL_TIME, layout=balanced)
+    return read_stored(spark, target, runs.schema)
+
+
 def user_lifecycle_upsert(
     spark: SparkSession,
     data_dir: str,
     *,
     cuts: Sequence[datetime] | None = None,
     batches: int = 3,
+    file_lag: timedelta = FILE_LAG,
     target: str | None = None,
 ) -> DataFrame:
     """Keep each user's first and last day, likes and views in a table, by merging the feed in batch by batch.
 
-    A batch is the rows loaded since the last merge and before the next of `cuts`; a daily run passes its own
-    time. Without cuts, all that is new is merged in `batches` equal stretches. The table is versioned by its
-    cut, so a batch that is replayed after a stop is recognised and skipped.
+    A batch reaches up to the next of `cuts`; a daily run passes its own time. Without cuts, all that is new is
+    merged in `batches` equal stretches. More rows of a batch's last `file_lag` may still turn up in later files.
+    So the table is sealed only before that, keeps the later counts apart, and has them counted afresh by the next
+    batch. A batch that is replayed after a stop is recognised by the table's version, and skipped.
     """
     table = SnapshotTable(spark, output_folder(spark, target, "user-lifecycles"))
     feed = read_feed(spark, data_dir)
 
-    def not_merged(until: datetime | None = None) -> DataFrame:
+    def not_sealed(until: datetime | None = None) -> DataFrame:
         return feed.where(Period(merged_until(table), until).holds("loaded_at"))
 
-    for cut in _even_cuts(not_merged(), batches) if cuts is None else sorted(map(as_utc, cuts)):
-        table.merge((cut - EPOCH) // TICK, lifecycle_rows(not_merged(cut)), merge_lifecycles)
+    for cut in _even_cuts(not_sealed(), batches) if cuts is None else sorted(map(as_utc, cuts)):
+        seal = max(filter(None, [cut - max(file_lag, TICK), merged_until(table)]))
+        batch, is_open = not_sealed(cut), Period(seal).holds("loaded_at")
+        version = (seal - EPOCH) // TICK * _OPEN_ROWS + batch.where(is_open).count()
+        open_counts = {part: F.when(is_open, F.col(name)) for name, part in _OPEN.items()}
+        rows = lifecycle_rows(batch, "loaded_at").withColumns(open_counts).drop("loaded_at")
+        sealed = table.read(rows.schema).withColumns({name: F.col(name) - F.col(part) for name, part in _OPEN.items()})
+        rows = rows.unionByName(sealed.drop(*_OPEN.values()), allowMissingColumns=True)
+        table.write(version, merge_lifecycles(rows, *totals(*_OPEN.values())))
     return table.read(merge_lifecycles(lifecycle_rows(feed)).schema)
 
 
 def merged_until(lifecycles: SnapshotTable) -> datetime | None:
-    """The last cut of a lifecycle table: it holds exactly the rows that were loaded before this time."""
-    return None if lifecycles.version is None else EPOCH + lifecycles.version * TICK
+    """The seal of a lifecycle table: it holds all rows that were loaded before this time, and maybe later ones."""
+    return None if lifecycles.version is None else EPOCH + lifecycles.version // _OPEN_ROWS * TICK
 
 
 def _even_cuts(feed: DataFrame, batches: int) -> list[datetime]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date, utc_date
 from feedscope.functions.distributions import normal_tail
-from feedscope.functions.numeric import ratio
+from feedscope.functions.numeric import ratio, totals
 from feedscope.operators.daily import metrics_long
 from feedscope.operators.slices import SLICE_KEY, by_dimension
 from feedscope.operators.ttest import TEST_COLUMNS, moments, welch
@@ -46,13 +46,10 @@ def split_balance_check(
 def experiment_guardrails(spark: SparkSession, data_dir: str, *, experiments: Experiments = None) -> DataFrame:
     """Welch's tests of likes, views, active days and messages per user, which a change should not harm."""
     settings, rows = read_exposures(spark, data_dir, experiments)
-    sent = (
-        read_messages(spark, data_dir, settings.periods("start_date", "end_date"))
-        .select("user_id", "receiver_id", event_date())
-        .join(settings.by_day("start_date", "end_date"), "event_date")
-        .groupBy("experiment", "user_id")
-        .agg(F.count("receiver_id").alias("messages_sent"))
-    )
+    messages = read_messages(spark, data_dir, settings.periods("start_date", "end_date"))
+    daily = messages.groupBy("user_id", event_date()).agg(F.count("receiver_id").alias("messages_sent"))
+    during = settings.join_days(daily, "start_date", "end_date")
+    sent = during.groupBy("experiment", "user_id").agg(*totals("messages_sent"))
     units = (
         unit_counts(rows, F.count_distinct(utc_date("time")).alias("active_days"))
         .join(sent, ["experiment", "user_id"], "left")

@@ -15,14 +15,14 @@ from feedscope.sources.settings import Experiment, Settings, read_experiments
 Experiments = Sequence[Experiment] | None
 
 
-def read_exposures(spark: SparkSession, data_dir: str, experiments: Experiments) -> tuple[Settings, DataFrame]:
+def read_exposures(
+    spark: SparkSession, data_dir: str, experiments: Experiments, days_before: int = 0
+) -> tuple[Settings, DataFrame]:
     """The experiments and the feed rows that belong to them. Only their days and arms are scanned."""
     settings = read_experiments(spark, data_dir, experiments)
-    feed = read_feed(spark, data_dir, settings.periods("start_date", "end_date"))
-    if settings.rows is not None:
-        groups = {group for row in settings.rows for group in (row.control_group, row.test_group)}
-        feed = feed.where(F.col("exp_group").isin(sorted(groups)))
-    return settings, exposures(feed, settings)
+    feed = read_feed(spark, data_dir, settings.periods("start_date", "end_date", days_before))
+    in_arms = feed.where(settings.may_name(F.col("exp_group"), "control_group", "test_group"))
+    return settings, exposures(in_arms, settings, days_before)
 
 
 def read_units(spark: SparkSession, data_dir: str, experiments: Experiments) -> tuple[Settings, DataFrame]:

@@ -56,13 +56,13 @@ def ab_test_readout(
     tallied = by_bucket.groupBy(*ARM, "likes", "views", "ctr").agg(F.sum("units").alias("units"))
     user_ctr = value_counts(by_bucket, ARM, "ctr", "units")
 
-    boxes, resampled, user_test, bucket_test = together(
+    boxes, resampled = together(
         spark,
         partial(materialize, box_plot(user_ctr, ARM)),
         partial(materialize, poisson_bootstrap(tallied, ARM, replicates, seed)),
-        partial(materialize, mann_whitney(by_bucket, EXPERIMENT, "ctr", "units")),
-        partial(materialize, mann_whitney(buckets, EXPERIMENT, "ctr")),
     )
+    user_test = mann_whitney(by_bucket, EXPERIMENT, "ctr", "units")
+    bucket_test = mann_whitney(buckets, EXPERIMENT, "ctr")
     differences = replicate_differences(resampled, EXPERIMENT)
     _store_ctr_charts(boxes, user_ctr, resampled, differences, output_folder(spark, charts, "charts"))
 

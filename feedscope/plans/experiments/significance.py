@@ -73,14 +73,13 @@ def pre_period_adjusted_test(
 ) -> DataFrame:
     """Welch's test on likes with each user's earlier habit regressed out (CUPED), so that smaller effects show."""
     settings, units = read_units(spark, data_dir, experiments)
+    span = "start_date", "start_date", days_before
+    likes = read_feed(spark, data_dir, settings.periods(*span)).where(F.col("action") == ACTIONS["likes"])
     earlier_likes = (
-        read_feed(spark, data_dir, settings.periods("start_date", "start_date", days_before))
-        .where(F.col("action") == ACTIONS["likes"])
-        .select("user_id", event_date())
-        .join(settings.by_day("start_date", "start_date", days_before), "event_date")
+        settings.join_days(likes.groupBy("user_id", event_date()).count(), *span)
         .where(F.col("event_date") < F.col("start_date"))
         .groupBy("experiment", "user_id")
-        .agg(F.count("*").alias("earlier_likes"))
+        .agg(F.sum("count").alias("earlier_likes"))
     )
     sample = units.join(earlier_likes, ["experiment", "user_id"], "left").fillna(0, ["earlier_likes"])
     adjusted = adjusted_moments(padded(sample, each_experiment(settings)), EXPERIMENT, "likes", "earlier_likes")

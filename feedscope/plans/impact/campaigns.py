@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedscope.execution import materialize
 from feedscope.functions.clock import event_date
-from feedscope.functions.numeric import change_pct, figure
+from feedscope.functions.numeric import change_pct, figure, totals
 from feedscope.operators.daily import calendar
 from feedscope.operators.local_level import (
     candidate_fits,
@@ -96,7 +96,7 @@ def campaign_impact_by_segment(
     """Who responded to a campaign: the impact analysis repeated for each slice that was active before it."""
     settings = read_campaigns(spark, data_dir, campaigns)
     daily = daily_slice_traffic(read_feed(spark, data_dir, settings.periods("pre_start", "post_end")))
-    days = daily.join(settings.by_day("pre_start", "post_end"), "event_date")
+    days = settings.join_days(daily, "pre_start", "post_end")
     series = series_arrays(days, ["campaign", *SLICE_KEY], METRICS).where("in_baseline")
     return _whole_effect(with_best_fit(series)).select("campaign", *SLICE_KEY, "metric", *_TOTALS, "relative_pct")
 
@@ -106,9 +106,16 @@ def campaign_impact_posterior(
 ) -> DataFrame:
     """Each campaign's effect with a credible interval that allows for the unknown variances, and a verdict.
 
-    The interval is wider than that of `campaign_impact_report`, the more so the shorter the baseline.
+    The interval is wider than that of `campaign_impact_report`, the more so the shorter the baseline. It is given
+    for the total, the daily average and the relative effect. The last has no bound where the forecast reaches zero.
     """
     actual = F.col("actual_total")
+    forecasts = {"": F.col("predicted_total"), "_low": F.col("predicted_high"), "_high": F.col("predicted_low")}
+    measures = {
+        "effect": lambda forecast: actual - forecast,
+        "average_effect": lambda forecast: (actual - forecast) / F.size("observed"),
+        "relative_pct": lambda forecast: F.when(forecast > 0, change_pct(actual, forecast)),
+    }
     verdict = (
         F.when(F.col("tail_probability").isNull(), "constant baseline")
         .when(F.col("effect_low") > 0, "increase")
@@ -134,10 +141,7 @@ def campaign_impact_posterior(
             "predicted_total",
             "predicted_low",
             "predicted_high",
-            (actual - F.col("predicted_total")).alias("effect"),
-            (actual - F.col("predicted_high")).alias("effect_low"),
-            (actual - F.col("predicted_low")).alias("effect_high"),
-            change_pct(actual, "predicted_total").alias("relative_pct"),
+            *[measures[name](forecasts[end]).alias(name + end) for name in measures for end in forecasts],
             "tail_probability",
         )
         .withColumn("verdict", verdict)
@@ -177,8 +181,8 @@ def campaign_prize_posts(
     """The winners of each campaign: its most liked posts, with ties going to the lowest id."""
     settings = read_campaigns(spark, data_dir, campaigns)
     feed = read_feed(spark, data_dir, settings.periods("post_start", "post_end"))
-    during = feed.select("*", event_date()).join(settings.by_day("post_start", "post_end"), "event_date")
-    liked = post_traffic(during, ["campaign"]).where(F.col("likes") > 0)
+    during = settings.join_days(post_traffic(feed, [event_date()]), "post_start", "post_end")
+    liked = during.groupBy("campaign", "post_id").agg(*totals("likes", "views")).where(F.col("likes") > 0)
     return top_posts(liked, ["campaign"], "likes", count).select("campaign", "post_rank", "post_id", "likes", "views")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark then removes a checkpoint of this session as soon as no frame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Only affects how timestamps are shown; days and buckets are UTC under any setting.
     "spark.sql.session.timeZone": "UTC",
     # A job compiles more than the 100 classes that are kept by default, and a stream needs them in every batch.

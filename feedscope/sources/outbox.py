@@ -29,6 +29,11 @@ def collect_line(name: str, x: Column, y: Column) -> Column:
     return chart_line(F.lit(name), points["x"], points["y"])
 
 
+def addressed(text: Column, addressee: str | None, link: str | None) -> Column:
+    """A message with the person to call on before it and a link to details after it, if they are given."""
+    return F.concat_ws(" ", F.lit(addressee), text, F.lit(link and f"Details: {link}"))
+
+
 def notifications(rows: DataFrame, kind: str, ts: Column, metric: Column | None = None) -> DataFrame:
     """Rows that have a `message` and a `chart`, in the layout of the outbox."""
     metric = F.lit("all") if metric is None else metric

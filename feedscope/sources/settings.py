@@ -9,19 +9,21 @@ from datetime import date
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.execution import write_through
 from feedscope.periods import DAY, Period, covering
 from feedscope.sources.schemas import ALERT_RULES, CAMPAIGNS, EXPERIMENTS, SCHEMAS, ddl, read_table
 
-# Settings of up to this many rows are broadcast and steer the scan. Longer ones are joined by shuffle.
+# Settings of up to this many rows are broadcast. Longer ones are joined by shuffle.
 SMALL_TABLE_ROWS = 10_000
 # The same for settings that are laid out as one row per day.
 SMALL_CALENDAR_ROWS = 500_000
 # A scan filter names at most this many periods; more are read as the one period that spans them.
 FILTER_PERIODS = 32
+# When a calendar is shuffled, each of its keys is spread over all cores, or over this many.
+MAX_SALTS = 1_024
 
 MONITORED_METRICS = ("active_users_feed", "likes", "views", "ctr", "active_users_messages", "messages")
 
@@ -56,12 +58,14 @@ class AlertRule(NamedTuple):
 
 @dataclass(frozen=True)
 class Settings:
-    """A settings table, with its rows if a check has shown that they are few.
+    """A valid settings table, each column's `least` and `greatest` value, and its `rows` if they are few.
 
-    Known rows only make a job cheaper. Without them it scans all days and lets Spark shuffle the joins.
+    Known rows only make a job cheaper. Without them it scans the whole span of the days and arms, and shuffles joins.
     """
 
     table: DataFrame
+    least: Row
+    greatest: Row
     rows: Sequence[Experiment | Campaign] | None
 
     def small(self, frame: DataFrame) -> DataFrame:
@@ -71,17 +75,25 @@ class Settings:
     def periods(self, first: str, last: str, days_before: int = 0) -> list[Period]:
         """What to scan for the days from column `first`, less `days_before`, to column `last`."""
         if self.rows is None:
-            return [Period()]
+            return [Period.days(self.least[first] - days_before * DAY, self.greatest[last])]
         periods = covering(self._ranges(first, last, days_before))
         return periods if len(periods) <= FILTER_PERIODS else [Period(periods[0].start, periods[-1].end)]
 
+    def may_name(self, value: Column, *columns: str) -> Column:
+        """A scan filter that every value of these columns passes."""
+        if self.rows is None:
+            ends = [extremes[name] for extremes in (self.least, self.greatest) for name in columns]
+            return value.between(min(ends), max(ends))
+        return value.isin(sorted({getattr(row, name) for row in self.rows for name in columns}))
+
     def days(self, first: str, last: str, days_before: int = 0) -> DataFrame:
         """Each row repeated for every such day as `event_date`, which turns a range join into an equi-join."""
         return self.table.withColumn("event_date", F.explode(F.sequence(F.date_sub(first, days_before), last)))
 
-    def by_day(self, first: str, last: str, days_before: int = 0) -> DataFrame:
-        """`days`, made ready for joining to a large table."""
-        return joinable(self.days(first, last, days_before), self.day_count(first, last, days_before))
+    def join_days(self, daily: DataFrame, first: str, last: str, days_before: int = 0) -> DataFrame:
+        """A large table that is reduced per `event_date` and some key, joined to `days`."""
+        span = first, last, days_before
+        return join_calendar(daily, self.days(*span), self.day_count(*span), ["event_date"], daily.columns)
 
     def day_count(self, first: str, last: str, days_before: int = 0) -> float:
         """The number of rows of `days`; infinite if that is not known."""
@@ -93,28 +105,33 @@ class Settings:
         return [(getattr(row, first) - days_before * DAY, getattr(row, last)) for row in self.rows]
 
 
-def joinable(calendar: DataFrame, rows: float) -> DataFrame:
-    """Mark for broadcast, if its `rows` are few enough, a frame that repeats settings along the calendar."""
-    # Spark does not foresee that growth, and would broadcast a long calendar too unless it sees its true size.
-    return F.broadcast(calendar) if rows <= SMALL_CALENDAR_ROWS else write_through(calendar)
+def join_calendar(
+    rows: DataFrame, calendar: DataFrame, calendar_rows: float, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Join a large table to one that repeats settings along the calendar, and has at most `calendar_rows`.
+
+    A short calendar is broadcast. A long one is shuffled, and since the keys are few, salted by `spread_by`.
+    """
+    if calendar_rows <= SMALL_CALENDAR_ROWS:
+        return rows.join(F.broadcast(calendar), list(keys))
+    salts = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
+    # Spark does not foresee a calendar's growth, and would broadcast a long one too unless it sees its true size.
+    copies = write_through(calendar.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    return rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts))).join(copies, [*keys, "salt"]).drop("salt")
 
 
 def read_experiments(spark: SparkSession, data_dir: str, given: Sequence[Experiment] | None = None) -> Settings:
     """The given experiments, or else those of the data folder."""
-    experiments = _settings(spark, data_dir, EXPERIMENTS, Experiment, given)
-    for row in experiments.rows or ():
-        if row.control_group == row.test_group or row.start_date > row.end_date:
-            raise ValueError(f"an experiment needs two different groups and at least one day: {row}")
-    return experiments
+    valid = "control_group <> test_group AND start_date <= end_date"
+    need = "an experiment needs a name, two different groups and at least one day"
+    return _settings(spark, data_dir, EXPERIMENTS, Experiment, given, valid, need)
 
 
 def read_campaigns(spark: SparkSession, data_dir: str, given: Sequence[Campaign] | None = None) -> Settings:
     """The given campaigns, or else those of the data folder."""
-    campaigns = _settings(spark, data_dir, CAMPAIGNS, Campaign, given)
-    for row in campaigns.rows or ():
-        if not row.pre_start + 3 * DAY <= row.post_start <= row.post_end <= row.followup_end:
-            raise ValueError(f"a campaign needs a baseline of three days or more and its dates in order: {row}")
-    return campaigns
+    valid = "date_diff(post_start, pre_start) >= 3 AND post_end BETWEEN post_start AND followup_end"
+    need = "a campaign needs a name, a baseline of three days or more and its dates in order"
+    return _settings(spark, data_dir, CAMPAIGNS, Campaign, given, valid, need)
 
 
 def read_alert_rules(spark: SparkSession, data_dir: str, given: Sequence[AlertRule] | None = None) -> list[AlertRule]:
@@ -137,13 +154,25 @@ def local_table(spark: SparkSession, table: str, rows: Sequence[Experiment | Cam
     return spark.createDataFrame(columns, ddl(table))
 
 
-def _settings(spark: SparkSession, data_dir: str, table: str, kind: type, given: Sequence[tuple] | None) -> Settings:
+def _settings(
+    spark: SparkSession, data_dir: str, table: str, kind: type, given: Sequence[tuple] | None, valid: str, need: str
+) -> Settings:
+    """Read settings, and check by one aggregate, whatever their number, that they are `valid` and named apart."""
+    frame = None
     if given is None:
-        stored = read_table(spark, data_dir, table).select(*SCHEMAS[table])
-        given = stored.take(SMALL_TABLE_ROWS + 1)
-        if len(given) > SMALL_TABLE_ROWS:
-            return Settings(stored, None)
-    rows = [kind(*row) for row in given]
-    if len({row[0] for row in rows}) < len(rows):
+        frame = read_table(spark, data_dir, table).select(*SCHEMAS[table])
+        given = frame.take(SMALL_TABLE_ROWS + 1)
+    rows, is_small = [kind(*row) for row in given], len(given) <= SMALL_TABLE_ROWS
+    if is_small or frame is None:
+        frame = local_table(spark, table, rows)
+
+    name, *others = SCHEMAS[table]
+    faulty = F.min(F.when(F.col(name).isNull() | ~F.expr(valid).eqNullSafe(True), F.struct("*")))
+    extremes = [F.struct(*[extreme(column).alias(column) for column in others]) for extreme in (F.min, F.max)]
+    checks = (frame.coalesce(1) if is_small else frame).agg(faulty, F.count(name) > F.count_distinct(name), *extremes)
+    fault, has_repeats, least, greatest = checks.first()
+    if fault is not None:
+        raise ValueError(f"{need}: {fault}")
+    if has_repeats:
         raise ValueError(f"two rows of {table} have the same name")
-    return Settings(local_table(spark, table, rows), rows if len(rows) <= SMALL_TABLE_ROWS else None)
+    return Settings(frame, least, greatest, rows if is_small else None)

@@ -57,6 +57,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. This is only for one that the caller has itself written in the present run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

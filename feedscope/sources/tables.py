@@ -4,23 +4,23 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedscope.execution import spread
+from feedscope.execution import cached, spread
 from feedscope.functions.clock import utc_date
-from feedscope.sources.storage import children, exists
+from feedscope.periods import Period
+from feedscope.sources.storage import children, exists, remove
 
 Layout = Callable[..., DataFrame]
 Schema = StructType | str
 
-# A write is scattered if its partitions would average more files than this, with fewer rows than that.
-MANY_FILES = 16
-SMALL_FILE_ROWS = 150_000
+# Of the versions that one run writes, it keeps this many, so that readers of a recent one can finish.
+KEPT_VERSIONS = 3
 
 _SNAPSHOT_NAME = re.compile(r"v(?P<version>-?\d+)_[0-9a-f]+")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -36,14 +36,6 @@ def as_it_comes(frame: DataFrame, *keys: str) -> DataFrame:
     return frame
 
 
-def balanced_if_scattered(frame: DataFrame, *keys: str) -> DataFrame:
-    """A layout for a plain scan, which is shuffled only if its tasks would otherwise write many small files."""
-    files = frame.groupBy(F.spark_partition_id(), *keys).count()
-    many = F.count("*") > MANY_FILES * F.count_distinct(*keys)
-    (scattered,) = files.agg(many & (F.avg("count") < SMALL_FILE_ROWS)).first()
-    return balanced(frame, *keys) if scattered else frame
-
-
 def read_stored(spark: SparkSession, path: str, schema: Schema, days: Iterable[date] | None = None) -> DataFrame:
     """The named columns of a table that a job has written; empty if nothing was written there yet.
 
@@ -65,12 +57,24 @@ def replace_partitions(frame: DataFrame, path: str, *keys: str, layout: Layout =
     """Replace the partitions for which the frame has rows, and keep all others.
 
     The default `layout` writes each partition as one file, which suits reports. Rows per user or per event
-    need one of the balanced layouts.
+    need the `balanced` layout.
     """
     writer = layout(frame, *keys).write.partitionBy(*keys)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
+def replace_days(frame: DataFrame, path: str, days: Period, *, layout: Layout = spread) -> None:
+    """Replace every `event_date` partition of a period, also those for which the frame no longer has rows."""
+    spark = frame.sparkSession
+    folders = [f"{path}/event_date={day}" for day in _stored_days(spark, path) if days.meets(day)]
+    old_files = {folder: children(spark, folder) for folder in folders}
+    replace_partitions(frame, path, "event_date", layout=layout)
+    # Every write names its files anew, so the days that still have their old files got no rows.
+    for folder in folders:
+        if children(spark, folder) == old_files[folder]:
+            _read(spark, [], frame.drop("event_date").schema).write.mode("overwrite").parquet(folder)
+
+
 def append_new(frame: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Add the rows whose key is not in the table yet. The key includes `ts`, by whose day the table is laid out.
 
@@ -89,14 +93,14 @@ class SnapshotTable:
     """A table that one writer revises by numbered batches, each of which leaves a complete new snapshot.
 
     A snapshot counts once Spark has marked its folder as written. So readers never see half a merge, a merge
-    that was stopped is simply done again, and a batch that was merged is not merged twice. Nothing is ever
-    overwritten or removed here; all snapshots but the newest may be deleted.
+    that was stopped is simply done again, and a batch that was merged is not merged twice. A run removes its own
+    older snapshots as it goes. It leaves those of earlier runs, of which all but the newest may be deleted.
 
     `version` is the number of the last batch, as found when the table was opened or as written since.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+        self.spark, self.path, self._written = spark, path, []
         names = filter(None, map(_SNAPSHOT_NAME.fullmatch, children(spark, path)))
         newest_first = sorted(((int(name["version"]), f"{path}/{name.string}") for name in names), reverse=True)
         finished = (snapshot for snapshot in newest_first if exists(spark, f"{snapshot[1]}/_SUCCESS"))
@@ -116,12 +120,68 @@ class SnapshotTable:
             folder = f"{self.path}/v{version}_{uuid.uuid4().hex[:8]}"
             snapshot.write.options(**_MARK_SUCCESS).parquet(folder)
             self.version, self._folder = version, folder
+            _note_written(self.spark, self._written, folder)
 
     def merge(self, version: int, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store `combine` of the batch's rows and the current ones, which are read with the batch's columns."""
         self.write(version, combine(batch.unionByName(self.read(batch.schema))))
 
 
+class DailyTable:
+    """A table that one writer revises by numbered batches, each of which leaves a new version of its own days only.
+
+    A day's rows are those in its partition with the greatest `version`. A batch always starts from the versions
+    before its own, so one that was stopped or is replayed just writes the same again. Older versions are removed
+    as in a `SnapshotTable`; all but a day's newest two may be deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path, self._written = spark, path, {}
+        self._versions = {
+            day: sorted(map(int, _partitions(spark, f"{path}/event_date={day}", "version")))
+            for day in _stored_days(spark, path)
+        }
+
+    def read(self, schema: Schema) -> DataFrame:
+        """The named columns of the current rows."""
+        return self._newest(self._versions, schema)
+
+    def merge(self, version: int, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Store `combine` of the batch's rows and the current ones of the same `event_date`s."""
+        if any(stored > version for versions in self._versions.values() for stored in versions[-1:]):
+            raise RuntimeError(f"{self.path} holds later batches than {version}, where the saved progress is")
+        with cached(batch):
+            earlier = {day: [old for old in self._versions.get(day, []) if old < version] for day in days_in(batch)}
+            merged = combine(batch.unionByName(self._newest(earlier, batch.schema)))
+            replace_partitions(merged.withColumn("version", F.lit(version)), self.path, "event_date", "version")
+        for day, versions in earlier.items():
+            self._versions[day] = [*versions[-1:], version]
+            _note_written(self.spark, self._written.setdefault(day, []), self._folder(day, version))
+
+    def _newest(self, versions: Mapping[date, list[int]], schema: Schema) -> DataFrame:
+        folders = [self._folder(day, stored[-1]) for day, stored in versions.items() if stored]
+        return _read(self.spark, folders, schema, basePath=self.path)
+
+    def _folder(self, day: date, version: int) -> str:
+        return f"{self.path}/event_date={day}/version={version}"
+
+
+def _note_written(spark: SparkSession, written: list[str], folder: str) -> None:
+    """Add a folder to the versions that this run has written, and remove the oldest if they are too many."""
+    if folder not in written:
+        written.append(folder)
+    if len(written) > KEPT_VERSIONS:
+        remove(spark, written.pop(0))
+
+
+def _stored_days(spark: SparkSession, path: str) -> list[date]:
+    return list(map(date.fromisoformat, _partitions(spark, path, "event_date")))
+
+
+def _partitions(spark: SparkSession, folder: str, key: str) -> list[str]:
+    return [name.removeprefix(f"{key}=") for name in children(spark, folder) if name.startswith(f"{key}=")]
+
+
 def _read(spark: SparkSession, folders: Sequence[str], schema: Schema, **options: str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if folders:

@@ -15,6 +15,7 @@ from feedscope.sources.schemas import FEED
 from feedscope.sources.storage import output_folder
 from feedscope.sources.tables import SnapshotTable
 from feedscope.streaming.runner import into_snapshots, run
+from feedscope.streaming.state import growing_sets, set_changes
 
 _COUNTERS = ("dau", "new_users", "last_seen_users")
 
@@ -26,27 +27,20 @@ def stream_daily_audience(
     target: str | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each day's active, new and lapsed users current in the table `audience`.
 
     A late row can move a user's first day back, and a return takes them out of an earlier day's lapsed users.
-    The state holds each user's days with the batches that brought them, so a batch can tell what it changes
-    for its own users, and touches no others.
+    The state holds each user's days and which of them are new, so a batch can tell what it changes for its own
+    users, and touches no others.
     """
     target = output_folder(spark, target, "audience-stream")
     table = SnapshotTable(spark, f"{target}/audience")
-    # `current_timestamp` is the batch's own time, and stays the same when the batch is replayed.
-    batch_time = F.current_timestamp().alias("batch_time")
-    users = (
-        stream_log(spark, data_dir, FEED, files_per_batch)
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", F.struct(event_date(), batch_time).alias("sighting"))
-        .groupBy("user_id")
-        .agg(F.collect_set("sighting").alias("sightings"))
-        .select("sightings", batch_time)
-    )
+    feed = stream_log(spark, data_dir, FEED, files_per_batch).where(F.col("user_id").isNotNull())
+    users = growing_sets(feed.select("user_id", event_date()), ["user_id"], "event_date")
     sink = into_snapshots(table, lambda batch, batch_id: table.merge(batch_id, _changes(batch), with_left_users))
-    run(spark, {"audience": users.writeStream.outputMode("update").foreachBatch(sink)}, target, every)
+    run(users, sink, target, every, state_partitions)
     return table.read("event_date date, dau bigint, new_users bigint, left_users bigint")
 
 
@@ -57,7 +51,6 @@ def _changes(users: DataFrame) -> DataFrame:
         amounts = [F.lit(amount if name == counter else 0).alias(name) for name in _COUNTERS]
         return F.struct(day.alias("event_date"), *amounts)
 
-    earlier = F.filter("sightings", lambda sighting: sighting["batch_time"] != F.col("batch_time"))
     new_days = F.transform(F.array_except("now", "before"), lambda day: change(day, "dau", 1))
     moves = F.array(
         change(F.array_min("now"), "new_users", 1),
@@ -66,7 +59,7 @@ def _changes(users: DataFrame) -> DataFrame:
         change(F.array_max("before"), "last_seen_users", -1),
     )
     return (
-        users.select(F.col("sightings.event_date").alias("now"), earlier["event_date"].alias("before"))
+        set_changes(users, ["user_id"], "event_date")
         .select(F.inline(F.concat(new_days, moves)))
         .where(F.col("event_date").isNotNull())
         .groupBy("event_date")

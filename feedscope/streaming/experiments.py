@@ -37,6 +37,7 @@ def stream_experiment_monitor(
     target: str | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """A live scoreboard in the table `monitor`: users and CTR of both arms, and the linearized test between them.
 
@@ -58,7 +59,7 @@ def stream_experiment_monitor(
         return _tested(complete.groupBy("experiment").agg(*totals(*sums.drop("experiment").columns)))
 
     sink = into_snapshots(table, lambda batch, batch_id: table.merge(batch_id, _changes(batch), combine))
-    run(spark, {"monitor": updates.writeStream.outputMode("update").foreachBatch(sink)}, target, every)
+    run(updates, sink, target, every, state_partitions)
     return table.read(_RESULT)
 
 

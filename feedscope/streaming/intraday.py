@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.execution import cached, together
-from feedscope.functions.clock import bucket_start, shifted
-from feedscope.functions.numeric import percent
+from feedscope.functions.clock import shifted, utc_date
+from feedscope.functions.numeric import percent, totals
 from feedscope.operators.anomalies import alert_notifications, history_needed, with_verdicts
 from feedscope.operators.intraday import (
     VISIT_KEY,
@@ -21,25 +21,26 @@ from feedscope.operators.intraday import (
     bucket_counters,
     bucket_metrics,
     monitored_events,
-    visits,
 )
 from feedscope.periods import BUCKET, DAY
 from feedscope.sources.logs import stream_log
 from feedscope.sources.outbox import queue
-from feedscope.sources.schemas import FEED, LOG_NAMES, MESSAGES
+from feedscope.sources.schemas import FEED, LOG_NAMES, MESSAGES, SCHEMAS
 from feedscope.sources.settings import AlertRule, read_alert_rules
 from feedscope.sources.storage import output_folder
-from feedscope.sources.tables import SnapshotTable, append_new, read_stored
-from feedscope.streaming.runner import into_snapshots, run
+from feedscope.sources.tables import DailyTable, SnapshotTable, append_new, balanced, read_stored, replace_partitions
+from feedscope.streaming.runner import Sink, into_snapshots, run
+from feedscope.streaming.state import first_sights
 
 # A bucket waits this long after its end for rows that are still on their way.
 ALLOWED_DELAY = timedelta(minutes=5)
 NO_LAG = timedelta(0)
 
-_RECENT = (
+_CLOSED = (
     "ts timestamp, active_users_feed bigint, likes bigint, views bigint, ctr_pct double, "
-    "active_users_messages bigint, messages bigint, is_new boolean"
+    "active_users_messages bigint, messages bigint"
 )
+_RECENT = f"{_CLOSED}, is_new boolean"
 _ALERT = "metric string, ts timestamp, value double, down double, up double, jump double"
 
 
@@ -50,30 +51,25 @@ def stream_intraday_metrics(
     target: str | None = None,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
-    allowed_delay: timedelta | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the six metrics of every bucket current, revising a bucket however late its rows arrive.
 
-    The state remembers who was seen in each bucket. A batch adds its counts and its newly seen users to the
-    table `buckets`, so distinct users stay exact and no earlier event is read again. The state grows for good,
-    unless `allowed_delay` says how long after a bucket's end its rows may be ignored and its users forgotten.
+    The state remembers who was seen in each bucket, for good. A batch adds its counts and its newly seen users to
+    its own days of the table `buckets`, so distinct users stay exact and no earlier event is read again.
     """
-    target = output_folder(spark, target, "intraday-stream")
-    table = SnapshotTable(spark, f"{target}/buckets")
-    feed, messages = (stream_log(spark, data_dir, log, files_per_batch) for log in (FEED, MESSAGES))
-    events = monitored_events(feed, messages, ["loaded_at"])
-    keys = VISIT_KEY
-    if allowed_delay is not None:
-        if files_per_batch is not None:
-            raise ValueError("allowed_delay needs both logs in step, which files_per_batch does not keep")
-        events, keys = _until_deadline(events, allowed_delay, NO_LAG), (*VISIT_KEY, "deadline")
-    changes = anonymous(events).unionByName(_first_sights(events, keys), allowMissingColumns=True).drop("loaded_at")
+    target, by = output_folder(spark, target, "intraday-stream"), ["event_date"]
+    table = DailyTable(spark, f"{target}/buckets")
+    events = monitored_events(*(stream_log(spark, data_dir, log, files_per_batch) for log in (FEED, MESSAGES)))
+    changes = anonymous(events).unionByName(first_sights(events, VISIT_KEY), allowMissingColumns=True)
 
     def combine(counters: DataFrame) -> DataFrame:
-        return add_counters(counters).withColumn("ctr_pct", percent("likes", "views"))
+        return add_counters(counters, by).withColumn("ctr_pct", percent("likes", "views"))
 
-    sink = into_snapshots(table, lambda batch, batch_id: table.merge(batch_id, bucket_counters(batch), combine))
-    run(spark, {"buckets": changes.writeStream.outputMode("update").foreachBatch(sink)}, target, every)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch_id, bucket_counters(batch).withColumn("event_date", utc_date("ts")), combine)
+
+    run(changes, sink, target, every, state_partitions)
     # Buckets that have only messages so far are stored too, as their feed rows may still come.
     return bucket_metrics(table.read(bucket_counters(changes).schema))
 
@@ -89,19 +85,17 @@ def stream_closed_buckets(
 ) -> DataFrame:
     """Append each bucket to the table `closed_buckets` once it closes, and rows that miss it to `late_rows`.
 
-    See `closing_visits` for when a bucket closes, and for `file_lag`.
+    A bucket's deadline is `allowed_delay` after its end. Rows that are loaded before it count, and the bucket
+    closes in the batch that brings any row loaded at or after it. Device clocks play no part in that.
+
+    A timely row whose file appears only after that goes to `late_rows` too. If one log's files can trail the
+    other's, set `file_lag` to hold the closing back for so long.
     """
     target = output_folder(spark, target, "closed-buckets-stream")
-    logs = {log: stream_log(spark, data_dir, log) for log in (FEED, MESSAGES)}
-    closed = bucket_metrics(bucket_counters(closing_visits(*logs.values(), allowed_delay, file_lag), ["deadline"]))
-    too_late = F.col("loaded_at") >= _deadline(bucket_start("time"), allowed_delay)
-    late = [rows.where(too_late).withColumn("log_name", F.lit(LOG_NAMES[log])) for log, rows in logs.items()]
-    tables = {"closed_buckets": closed, "late_rows": late[0].unionByName(late[1], allowMissingColumns=True)}
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", f"{target}/{name}") for name, rows in tables.items()
-    }
-    run(spark, writers, target, every)
-    return read_stored(spark, f"{target}/closed_buckets", closed.schema)
+    table = f"{target}/closed_buckets"
+    sink = _closing(spark, target, allowed_delay, file_lag, lambda closed, _: append_new(closed, table, ["ts"]))
+    run(_arrivals(spark, data_dir), sink, target, every)
+    return read_stored(spark, table, _CLOSED)
 
 
 def stream_alerts(
@@ -112,82 +106,78 @@ def stream_alerts(
     every: timedelta | None = None,
     rules: Sequence[AlertRule] | None = None,
     outbox: str | None = None,
+    addressee: str | None = None,
+    link: str | None = None,
     allowed_delay: timedelta = ALLOWED_DELAY,
     file_lag: timedelta = NO_LAG,
 ) -> DataFrame:
     """Give each bucket its verdict as it closes, queue every alert exactly once, and return all alerts so far.
 
-    The table `recent_buckets` carries the history that verdicts and charts need from batch to batch. Alerts go
-    to the table `alerts` with their figures, and to the outbox, by default inside `target`, with their message.
+    Buckets close, and rows go to `late_rows`, as in `stream_closed_buckets`. The table `recent_buckets` carries the
+    history that verdicts and charts need from batch to batch. Alerts go to the table `alerts` with their figures,
+    and to the outbox, by default inside `target`, with their message.
     """
     target = output_folder(spark, target, "alerts-stream")
     outbox = outbox or f"{target}/outbox"
     rules = read_alert_rules(spark, data_dir, rules)
     recent = SnapshotTable(spark, f"{target}/recent_buckets")
-    closing = closing_visits(*(stream_log(spark, data_dir, log) for log in (FEED, MESSAGES)), allowed_delay, file_lag)
 
-    def remember(batch: DataFrame, batch_id: int) -> None:
-        closed = bucket_metrics(bucket_counters(batch)).withColumn("is_new", F.lit(True))
-        earlier = recent.read(_RECENT).orderBy(F.desc("ts")).limit(max(2 * DAY // BUCKET, history_needed(rules)))
-        recent.write(batch_id, closed.unionByName(earlier.withColumn("is_new", F.lit(False))))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        into_snapshots(recent, remember)(batch, batch_id)
-        buckets = recent.read(_RECENT)
-        if buckets.where("is_new").isEmpty():
+    def judge(closed: DataFrame, batch_id: int) -> None:
+        if closed.isEmpty():
             return
-        with cached(with_verdicts(as_series(buckets, ["is_new"]), rules)) as verdicts:
+        earlier = recent.read(_CLOSED).orderBy(F.desc("ts")).limit(max(2 * DAY // BUCKET, history_needed(rules)))
+        new, old = closed.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))
+        recent.write(batch_id, new.unionByName(old))
+        with cached(with_verdicts(as_series(recent.read(_RECENT), ["is_new"]), rules)) as verdicts:
             alerts = verdicts.where("fired AND is_new").select("metric", "ts", "value", "down", "up", "jump")
             together(
                 spark,
                 partial(append_new, alerts, f"{target}/alerts", ["metric", "ts"]),
-                partial(queue, alert_notifications(verdicts, F.col("is_new")), outbox),
+                partial(queue, alert_notifications(verdicts, F.col("is_new"), addressee, link), outbox),
             )
 
-    run(spark, {"alerts": closing.writeStream.foreachBatch(sink)}, target, every)
+    run(_arrivals(spark, data_dir), _closing(spark, target, allowed_delay, file_lag, judge), target, every)
     return read_stored(spark, f"{target}/alerts", _ALERT)
 
 
-def closing_visits(feed: DataFrame, messages: DataFrame, allowed_delay: timedelta, file_lag: timedelta) -> DataFrame:
-    """The `visits` of each bucket, emitted together and dropped from the state when the bucket closes.
-
-    A bucket's `deadline` is `allowed_delay` after its end. Rows that are loaded before it count, and the bucket
-    closes when any row of either log is loaded at or after it. Device clocks play no part in that.
-
-    The logs' files must appear in the order of `loaded_at`. If one log's can trail the other's, set `file_lag`
-    to cover that; it only holds the closing back, and changes no figure. Spark closes buckets in the batch after
-    the one that passes their deadline. If the job stops just between the two, they wait for the next file.
-    """
-    events = monitored_events(feed, messages, ["loaded_at"])
-    return visits(_until_deadline(events, allowed_delay, file_lag), ["deadline"])
-
-
-def _until_deadline(events: DataFrame, allowed_delay: timedelta, file_lag: timedelta) -> DataFrame:
-    """The events that are loaded before their `deadline`, with a watermark on it that follows the loading times."""
-    # Spark closes a group when the least of all watermarks passes it. That of the deadlines is never behind
-    # the loading times, so the second one decides. Its rows are there to be timed, and all are dropped.
-    timely = (
-        events.withColumn("deadline", F.greatest(_deadline("ts", allowed_delay), "loaded_at"))
-        .withWatermark("deadline", "0 seconds")
-        .where(F.col("loaded_at") < F.col("deadline"))
-    )
-    clock = (
-        events.select(F.col("loaded_at").alias("deadline"))
-        .withWatermark("deadline", f"{file_lag.total_seconds()} seconds")
-        .where(F.col("deadline").isNull())
-    )
-    return timely.unionByName(clock, allowMissingColumns=True)
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `monitored_events` of both logs, each with its `loaded_at` and the whole `row` that it stems from."""
 
+    def with_row(log: str) -> DataFrame:
+        fields = [
+            (F.col(name) if name in SCHEMAS[log] else F.lit(None).cast(kind)).alias(name)
+            for name, kind in (SCHEMAS[FEED] | SCHEMAS[MESSAGES]).items()
+        ]
+        row = F.struct(*fields, F.lit(LOG_NAMES[log]).alias("log_name"))
+        return stream_log(spark, data_dir, log).withColumn("row", row)
 
-def _deadline(bucket: Column | str, allowed_delay: timedelta) -> Column:
-    return shifted(bucket, BUCKET + allowed_delay)
+    return monitored_events(with_row(FEED), with_row(MESSAGES), ["loaded_at", "row"])
 
 
-def _first_sights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In update mode, each key once: in the batch that first brings it.
+def _closing(spark: SparkSession, target: str, allowed_delay: timedelta, file_lag: timedelta, publish: Sink) -> Sink:
+    """A sink for `_arrivals` that hands `publish` the metrics of the buckets which each batch closes.
 
-    Unlike `dropDuplicates` on a stream, this merges a key's rows before the shuffle, so a hot key is harmless.
-    `current_timestamp` is the batch's own time, and stays the same when the batch is replayed.
+    The table `open_buckets` carries the sums per user of the few open buckets, and the greatest `clock`. It is
+    written last, so after a stop the batch is done again from the same start; `publish` must allow for that.
     """
-    seen = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
-    return seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+    table, deadline = SnapshotTable(spark, f"{target}/open_buckets"), shifted("ts", BUCKET + allowed_delay)
+
+    def clock_of(rows: DataFrame) -> Column:
+        return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max("clock"))).first()[0]).cast("long"))
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("clock", shifted("loaded_at", -file_lag))
+        held = table.read(batch.drop("loaded_at", "row").schema)
+        is_late = deadline <= F.greatest("loaded_at", clock_of(held))
+        late = batch.where(is_late).select("row.*", F.lit(batch_id).alias("batch_id"))
+        replace_partitions(late, f"{target}/late_rows", "batch_id", layout=balanced)
+
+        # Late rows still move the clock, so they are summed under no bucket, which never closes.
+        counted = batch.withColumns({name: F.when(~is_late, F.col(name)) for name in ("ts", "user_id")})
+        sums = *totals("likes", "views", "messages"), F.max("clock").alias("clock")
+        with cached(counted.select(*held.columns).union(held).groupBy(*VISIT_KEY).agg(*sums)) as visits:
+            is_closed = (deadline <= clock_of(visits)).eqNullSafe(True)
+            publish(bucket_metrics(bucket_counters(visits.where(is_closed))), batch_id)
+            table.write(batch_id, visits.where(~is_closed).hint("rebalance"))
+
+    return into_snapshots(table, close)

@@ -6,18 +6,18 @@ Every streaming job takes these options:
 * `every`: how often to look for new files, until the job is stopped. Without it, the job works off what has
   arrived and returns, which suits a scheduler.
 * `files_per_batch`, where the order of rows does not matter: a limit for working off a backlog in steps.
+* `state_partitions`, where Spark keeps state: the number of state stores, which the first run fixes for good.
+  Adaptive execution cannot merge them, so it defaults to the cores and not to the session's shuffle partitions.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedscope.execution import session_defaults
+from feedscope.execution import session_defaults, session_overrides
 from feedscope.sources.tables import SnapshotTable
 
 Sink = Callable[[DataFrame, int], None]
@@ -31,27 +31,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-log = logging.getLogger(__name__)
 
-
-def run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], target: str, every: timedelta | None) -> None:
-    """Run the named queries side by side. If one fails, the others are stopped and its error is raised."""
+def run(
+    updates: DataFrame, sink: Sink, target: str, every: timedelta | None, state_partitions: int | None = None
+) -> None:
+    """Pass each batch of a stream in update mode to the sink, with the progress saved inside `target`."""
+    spark = updates.sparkSession
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    queries: dict[str, StreamingQuery] = {}
+    writer = updates.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or _fitted_partitions(spark))}
+    with session_defaults(spark, STATE_SETTINGS), session_overrides(spark, partitions):
+        query = writer.start(checkpointLocation=f"{target}/progress")
     try:
-        with session_defaults(spark, _state_settings(spark)):
-            for name, writer in writers.items():
-                queries[name] = writer.trigger(**trigger).start(checkpointLocation=f"{target}/progress/{name}")
-        checked_up_to = dict.fromkeys(queries, -1)
-        while checked_up_to:
-            for name in list(checked_up_to):
-                ended = queries[name].awaitTermination(5)
-                checked_up_to[name] = _warn_of_dropped_rows(name, queries[name], checked_up_to[name])
-                if ended:
-                    del checked_up_to[name]
+        query.awaitTermination()
     finally:
-        for query in queries.values():
-            query.stop()
+        query.stop()
 
 
 def into_snapshots(table: SnapshotTable, revise: Sink) -> Sink:
@@ -69,21 +63,7 @@ def into_snapshots(table: SnapshotTable, revise: Sink) -> Sink:
     return sink
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State keeps the partitions of its first batch, so they are fitted to the cores rather than left at 200.
-
-    A cluster may still be gaining executors when the query starts, so it never gets fewer than that.
-    """
+def _fitted_partitions(spark: SparkSession) -> int:
+    """One per core. A cluster may still be gaining executors when the query starts, so it gets 200 at least."""
     context = spark.sparkContext
-    partitions = max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
-    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-
-
-def _warn_of_dropped_rows(name: str, query: StreamingQuery, checked_up_to: int) -> int:
-    """Log the later batches in which the watermark dropped rows, and return the number of the last one seen."""
-    for progress in query.recentProgress:
-        if progress.batchId > checked_up_to and progress.numInputRows:
-            checked_up_to = progress.batchId
-            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                log.warning("%s, batch %d: rows came after their bucket closed; raise file_lag", name, checked_up_to)
-    return checked_up_to
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)

@@ -1,6 +1,7 @@
 """Loads write what they should, keep what they must, and are safe to repeat."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -25,7 +26,7 @@ from feedscope.plans.reports.kpis import daily_feed_metrics, weekly_kpis
 from feedscope.sources.jdbc import Database
 from feedscope.sources.logs import read_feed, read_log
 from feedscope.sources.schemas import LOG_NAMES
-from feedscope.sources.tables import balanced_if_scattered, read_stored
+from feedscope.sources.tables import SnapshotTable, read_stored
 from feedscope.streaming.audience import stream_daily_audience
 from tests.support import (
     action,
@@ -137,14 +138,30 @@ def test_a_load_refuses_to_write_over_its_input(spark, tmp_path):
             event_log_load(spark, folder, target=target)
 
 
-@pytest.mark.parametrize(
-    ("tasks", "key", "shuffled"),
-    [(20, "id % 8", True), (20, "id div 50000", False), (4, "id % 8", False), (20, "id * 0", False)],
-    ids=["scattered", "in order", "few files", "large files"],
-)
-def test_only_scattered_rows_are_shuffled_for_writing(spark, tasks, key, shuffled):
-    rows = spark.range(4_000_000, numPartitions=tasks).withColumn("key", F.expr(key))
-    assert (balanced_if_scattered(rows, "key") is not rows) == shuffled
+def test_reloading_a_corrected_log_leaves_nothing_stale(spark, tmp_path):
+    kept = action(3, "2023-09-05 12:00")
+    faulty = data_folder(tmp_path / "faulty", [action(None, "2023-09-01 12:00"), action(2, "2023-09-02 12:00"), kept])
+    mended = data_folder(tmp_path / "mended", [action(1, "2023-09-01 12:00"), action(2, "2023-09-01 13:00"), kept])
+    for job, table in ((event_log_load, "feed_actions.parquet"), (slice_report_backfill, "")):
+        target = str(tmp_path / job.__name__)
+        job(spark, faulty, target=target)
+        reloaded = job(spark, mended, last_day=day("2023-09-04"), target=target)
+        assert_same_rows(reloaded, sql(mended, f"FROM ({definition(job.__name__)}) WHERE event_date < '2023-09-05'"))
+        days = spark.read.parquet(f"{target}/{table}").select("event_date").distinct()
+        assert rows_of(days) == [(day("2023-09-01"),), (day("2023-09-05"),)]
+
+
+@pytest.mark.parametrize("options", [{}, {"file_lag": timedelta(0)}])
+def test_a_loading_second_that_two_files_share_loses_no_user(spark, tmp_path, options):
+    folder, target = data_folder(tmp_path, [action(1, "2023-09-01 12:00")]), str(tmp_path / "out")
+    user_lifecycle_upsert(spark, folder, target=target, **options)
+    for delivery in ([(2, "01 12:00")], [(1, "01 12:00"), (3, "02 12:00")]):
+        deliver(folder, [action(user, f"2023-09-{time}") for user, time in delivery])
+        merged = user_lifecycle_upsert(spark, folder, target=target, **options)
+        assert_as_defined(SnapshotTable(spark, target).read(merged.schema), folder, "user_lifecycle_upsert")
+    written = files_in(target)
+    user_lifecycle_upsert(spark, folder, target=target, **options)
+    assert files_in(target) == written
 
 
 def test_lifecycles_do_not_depend_on_cuts_or_replays(spark, awkward_dir, tmp_path):
@@ -201,10 +218,26 @@ def test_a_database_load_leaves_one_copy_of_each_day(spark, awkward_dir, databas
 def test_a_failed_swap_keeps_the_old_rows_and_staged_copies_are_dropped(spark, databases):
     database = databases[1]
     rows = spark.range(1).withColumn("note", F.lit("old"))
-    database.replace_rows(rows.union(rows), "notes", "id", text_length=3)
-    with pytest.raises(Py4JJavaError, match="truncation"):
-        database.replace_rows(rows.withColumn("note", F.lit("too long")), "notes", "id")
+    database.replace_rows(rows.union(rows), "notes", "id")
+    with pytest.raises(Py4JJavaError, match="is not a column"):
+        database.replace_rows(rows.withColumn("unknown", F.lit(1)), "notes", "id")
     assert rows_of(database.table(spark, "notes")) == [(0, "old")]
     assert rows_of(database.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("NOTES",)]
     with pytest.raises(ValueError, match="plain table name"):
         database.replace_rows(rows, "notes; DROP TABLE notes", "id")
+
+
+def test_text_columns_grow_with_the_data_and_an_emptied_day_is_cleared(spark, databases):
+    for note in ("short", "é" * 9_000):
+        rows = spark.range(1).select(F.lit(day("2023-09-01")).alias("day"), F.lit(note).alias("note"))
+        databases[1].replace_rows(rows, "notes", "day")
+        assert rows_of(databases[1].table(spark, "notes")) == [(day("2023-09-01"), note)]
+    databases[1].replace_rows(rows.limit(0), "notes", "day", [day("2023-09-01")])
+    assert databases[1].table(spark, "notes").isEmpty()
+
+
+def test_a_database_counts_only_the_days_around_a_period(spark, awkward_dir, databases, monkeypatch):
+    query, answers, period = Database.query, [], Period.days(day("2023-08-01"), day("2023-08-01"))
+    monkeypatch.setattr(Database, "query", lambda *arguments: answers.append(query(*arguments)) or answers[-1])
+    assert_same_rows(databases[0].read_log(spark, "feed_actions", period, 20), read_feed(spark, awkward_dir, period))
+    assert [counts.count() <= 4 for counts in answers] == [True]

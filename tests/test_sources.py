@@ -1,5 +1,6 @@
 """Schema checks, settings, and the ways of writing tables."""
 
+import re
 from datetime import date
 from functools import partial
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from feedscope.sources import settings
 from feedscope.sources.schemas import SchemaError
 from feedscope.sources.settings import Experiment, read_alert_rules, read_campaigns, read_experiments
 from feedscope.sources.storage import output_folder, shared_folder
-from feedscope.sources.tables import SnapshotTable, append_new, read_stored
+from feedscope.sources.tables import KEPT_VERSIONS, DailyTable, SnapshotTable, append_new, read_stored
 from tests.awkward import EXPERIMENTS, awkward_logs
 from tests.support import action, assert_as_defined, assert_same_rows, configured, data_folder, day, final_plan, rows_of
 
@@ -65,6 +66,20 @@ def test_unusable_experiments_and_campaigns_are_refused(spark):
         read_campaigns(spark, "", [("short", day("2023-01-01"), *[day("2023-01-03")] * 3)])
 
 
+def test_long_settings_are_checked_and_steer_the_scan_like_short_ones(spark, tmp_path):
+    many = [EXPERIMENTS[0]._replace(experiment=f"copy {number}") for number in range(settings.SMALL_TABLE_ROWS)]
+    for name, last in {"different groups": EXPERIMENTS[0]._replace(test_group=1), "same name": many[0]}.items():
+        with pytest.raises(ValueError, match=name):
+            read_experiments(spark, data_folder(tmp_path / name[:4], experiments=[*many, last]))
+
+    folder = data_folder(tmp_path / "valid", [action(1, "2023-07-30 12:00")], experiments=[*many, EXPERIMENTS[1]])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(JOBS["experiment_user_ctr"](spark, folder))
+    assert "LessThan(time," in plan and "LessThanOrEqual(exp_group,2)" in plan
+    by_arm = re.findall(r"hashpartitioning\(exp_group[^)]*", plan)
+    assert by_arm and all("salt" in keys for keys in by_arm)
+
+
 def test_a_cluster_needs_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -116,3 +131,19 @@ def test_snapshots_skip_replayed_batches_and_ignore_unfinished_ones(spark, tmp_p
     for version in (10, 10, 9):
         add(version, F.col("id") + 2)
     assert stored() == (10, [(3,)])
+
+
+def test_a_daily_table_survives_replays_and_removes_only_its_own_old_versions(spark, tmp_path):
+    def add(table, version):
+        batch = spark.range(1).select(F.lit(day("2023-09-01")).alias("event_date"), (F.col("id") + 1).alias("n"))
+        table.merge(version, batch, lambda rows: rows.groupBy("event_date").agg(F.sum("n").alias("n")))
+
+    add(DailyTable(spark, str(tmp_path)), 7)
+    table = DailyTable(spark, str(tmp_path))
+    for version in (8, 9, 10, 10, 11):
+        add(table, version)
+    assert rows_of(DailyTable(spark, str(tmp_path)).read("n bigint")) == [(5,)]
+    kept = {folder.name for folder in tmp_path.glob("*/version=*")}
+    assert kept == {f"version={version}" for version in (7, *range(12 - KEPT_VERSIONS, 12))}
+    with pytest.raises(RuntimeError, match="later batches"):
+        add(table, 0)

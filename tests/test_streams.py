@@ -5,19 +5,20 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedscope.definitions import definition
 from feedscope.jobs import JOBS
 from feedscope.sources.outbox import read_outbox
-from feedscope.sources.tables import SnapshotTable
+from feedscope.sources.tables import KEPT_VERSIONS, SnapshotTable
 from feedscope.streaming.audience import stream_daily_audience
-from feedscope.streaming.intraday import stream_alerts, stream_closed_buckets, stream_intraday_metrics
+from feedscope.streaming.intraday import stream_alerts, stream_closed_buckets
 from tests.awkward import EXPERIMENTS, awkward_logs
+from tests.event_log import recorded
 from tests.support import (
     action,
     assert_as_defined,
@@ -99,7 +100,7 @@ def test_closed_buckets_are_only_appended_and_late_rows_set_aside(spark, tmp_pat
     assert_same_rows(spark.read.parquet(f"{target}/late_rows").select(*expected.schema.names), expected)
 
 
-def test_only_loading_times_close_a_bucket(spark, tmp_path, caplog):
+def test_only_loading_times_close_a_bucket(spark, tmp_path):
     clock_ahead = action(2, "2023-09-01 18:00", loaded_at=at("2023-09-01 12:02"))
     folder = data_folder(tmp_path, [action(1, "2023-09-01 12:01"), clock_ahead])
 
@@ -114,33 +115,65 @@ def test_only_loading_times_close_a_bucket(spark, tmp_path, caplog):
     assert closed() == [(at("2023-09-01 12:00"), 2)]
     assert closed("patient", file_lag=timedelta(seconds=1)) == []
 
-    assert "file_lag" not in caplog.text
     deliver(folder, [action(5, "2023-09-01 12:03")], [message(4, 1, "2023-09-01 12:21")])
     assert closed("patient", file_lag=timedelta(seconds=1)) == [(at("2023-09-01 12:00"), 3)]
     assert closed() == [(at("2023-09-01 12:00"), 2)]
-    assert "raise file_lag" in caplog.text
+    late = spark.read.parquet(f"{tmp_path}/out/late_rows")
+    assert rows_of(late.select("user_id", "time")) == [(4, at("2023-09-01 12:14")), (5, at("2023-09-01 12:03"))]
 
 
-def test_buckets_that_a_stop_left_open_close_with_the_next_file(spark, tmp_path):
-    folder, target = data_folder(tmp_path, *awkward_logs()), str(tmp_path / "out")
+@pytest.mark.parametrize("name", ["stream_closed_buckets", "stream_alerts"])
+def test_a_resume_in_the_middle_of_closing_needs_no_new_file(spark, tmp_path, monkeypatch, name):
+    folder, target, write = data_folder(tmp_path, *awkward_logs()), str(tmp_path / "out"), SnapshotTable.write
+
+    def stop_before_the_open_buckets(table, *arguments):
+        if table.path.endswith("open_buckets"):
+            monkeypatch.undo()
+            raise ConnectionError("stopped by the test")
+        write(table, *arguments)
+
+    monkeypatch.setattr(SnapshotTable, "write", stop_before_the_open_buckets)
     with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        assert stream_closed_buckets(spark, folder, target=target).isEmpty()
-    deliver(folder)
-    assert_as_defined(stream_closed_buckets(spark, folder, target=target), folder, "stream_closed_buckets")
+        assert_as_defined(until_done(JOBS[name], spark, folder, target=target), folder, name)
+    assert SnapshotTable.write is write
 
 
-def test_an_allowed_delay_bounds_the_state_of_the_live_metrics(spark, tmp_path):
-    folder, target = data_folder(tmp_path), str(tmp_path / "out")
-    for delivery in deliveries():
-        deliver(folder, *delivery)
-        metrics = stream_intraday_metrics(spark, folder, target=target, allowed_delay=timedelta(hours=10))
-    timely = f"""
-        SELECT ts, {definition("bucket_columns")} FROM ({definition("bucketed_events")})
-        WHERE loaded_at < ts + INTERVAL 615 MINUTE GROUP BY ts HAVING bool_or(in_feed)
-    """
-    assert_same_rows(metrics, sql(folder, timely))
-    state = spark.read.format("statestore").load(f"{target}/progress/buckets")
-    assert state.where(F.col("key.ts") < at("2023-09-24")).isEmpty()
+@pytest.mark.parametrize("name", ["stream_daily_slices", "stream_intraday_metrics"])
+def test_one_more_row_shuffles_little_and_rewrites_only_its_day(spark, tmp_path, name):
+    feed = [action(user, f"2023-09-0{1 + user % 2} 12:00") for user in range(4_000)]
+    folder = data_folder(tmp_path, feed, [message(user, user + 1, "2023-09-02 12:00") for user in range(2_000)])
+    JOBS[name](spark, folder, target=f"{tmp_path}/out")
+    before = set(tmp_path.glob("out/**/part-*"))
+    deliver(folder, [action(2, "2023-09-02 12:01", os="Android")])
+    with recorded(spark, tmp_path) as run:
+        result = JOBS[name](spark, folder, target=f"{tmp_path}/out")
+    assert run.shuffled_rows() < 100
+    assert {file.parents[1].name for file in before ^ set(tmp_path.glob("out/**/part-*"))} == {"event_date=2023-09-02"}
+    assert_as_defined(result, folder, name)
+
+
+def test_a_slice_goes_when_its_last_user_turns_up_in_the_feed(spark, tmp_path):
+    folder = data_folder(tmp_path, [], [message(1, 1, "2023-09-01 12:00")])
+    for os in ("unknown", "iOS"):
+        slices = JOBS["stream_daily_slices"](spark, folder, target=f"{tmp_path}/out", state_partitions=1)
+        assert [row[2:] for row in rows_of(slices.where("dimension = 'os'"))] == [(os, 0, 0, 1, 1, 1, 1)]
+        deliver(folder, [action(1, "2023-09-01 13:00", "share")])
+
+
+def test_state_and_old_versions_do_not_grow_with_the_batches(spark, tmp_path):
+    folder, target = data_folder(tmp_path, [action(1, "2023-09-01 12:00")]), str(tmp_path / "out")
+
+    def state_size():
+        stream_daily_audience(spark, folder, target=target, files_per_batch=1, state_partitions=1)
+        state = spark.read.format("statestore").load(f"{target}/progress")
+        return state.selectExpr("count(*)", "sum(length(to_json(value)))").first()
+
+    after_one = state_size()
+    for minute in range(1, 20):
+        deliver(folder, [action(1, f"2023-09-01 12:{minute:02}")])
+    assert state_size() == after_one
+    assert len(list(Path(target, "audience").iterdir())) == 1 + KEPT_VERSIONS
+    assert [store.name for store in Path(target, "progress/state/0").glob("[0-9]*")] == ["0"]
 
 
 def test_alerts_are_queued_once_with_a_stop_in_every_batch(spark, tmp_path, monkeypatch):
@@ -151,6 +184,8 @@ def test_alerts_are_queued_once_with_a_stop_in_every_batch(spark, tmp_path, monk
             deliver(folder, *delivery)
             alerts = until_done(stream_alerts, spark, folder, target=target)
             assert_as_defined(alerts, folder, "stream_alerts")
+    late = f"FROM ({definition('bucketed_events')}) WHERE loaded_at >= ts + INTERVAL 20 MINUTE"
+    assert spark.read.parquet(f"{target}/late_rows").count() == sql(folder, late).num_rows
     outbox = read_outbox(spark, f"{target}/outbox")
     assert_same_rows(outbox.select("metric", "ts"), alerts.select("metric", "ts"))
     stream_alerts(spark, folder, outbox=f"{tmp_path}/in_one_go")
