@@ -17,7 +17,7 @@ LEVEL_DAYS = 14
 
 
 def seasonal_forecast(series: DataFrame, first_day: date, level: float = 0.95) -> DataFrame:
-    """`expected`, `down` and `up` for the rows of gap-free series from `first_day` on, learned from earlier rows.
+    """`expected`, `down` and `up` for the rows of series of whole days from `first_day` on, learned from the rest.
 
     A count is modelled as the recent daily total, times a factor for the weekday, times the share of the day
     that falls on its quarter hour. The past shares of that quarter hour and its neighbours give the expected
@@ -32,7 +32,7 @@ def seasonal_forecast(series: DataFrame, first_day: date, level: float = 0.95) -
     share = ratio("known", F.col("week_level") * F.col("weekday_factor"))
     scale = F.col("recent_level") * F.col("weekday_factor")
     bounds = {name: F.zeroifnull(scale * F.col("shares")[i]) for i, name in enumerate(["down", "expected", "up"])}
-    # A series is a few thousand rows. With each in one partition, the windows need no further shuffle.
+    # A series has 35,000 rows a year. With each in one partition, the windows need no further shuffle.
     return (
         spread(series, "metric")
         .withColumn("day", F.date_diff(utc_date("ts"), F.lit(first_day)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.actions import action_flags
-from feedscope.functions.clock import bucket_start, shifted
+from feedscope.functions.clock import bucket_start, day_start, shifted, utc_date
 from feedscope.functions.numeric import percent, totals
 from feedscope.operators.daily import metrics_long
 from feedscope.periods import BUCKET, DAY, EPOCH, TICK, Period, as_utc, floor_to
@@ -103,6 +103,18 @@ def gap_free_buckets(feed: DataFrame, messages: DataFrame, period: Period) -> Da
     return bucket_metrics(bucket_counters(visits(events).unionByName(empty, allowMissingColumns=True)))
 
 
+def whole_days(counters: DataFrame, days: DataFrame) -> DataFrame:
+    """`bucket_counters` with zeros for the other buckets of their days, and of each `event_date` of `days`."""
+    start, step = F.unix_micros(day_start("event_date")), F.lit(BUCKET // TICK).cast("long")
+    empty = (
+        days.union(counters.select(utc_date("ts")))
+        .distinct()
+        .select(F.explode(F.sequence(start, start + (DAY - BUCKET) // TICK, step)).alias("start"))
+        .select(F.timestamp_micros("start").alias("ts"))
+    )
+    return add_counters(counters.unionByName(empty, allowMissingColumns=True))
+
+
 def every_bucket(spark: SparkSession, period: Period) -> DataFrame:
     """The start `ts` of each bucket that overlaps a closed period."""
     start, end = ((moment - EPOCH) // TICK for moment in (floor_to(period.start, BUCKET), as_utc(period.end)))

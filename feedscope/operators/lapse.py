@@ -2,6 +2,9 @@
 
 A user's recent days are packed into the bits of one integer. Shifting it shows the user as they looked at an
 earlier cutoff, together with what they did next, so one aggregation yields training and scoring rows alike.
+
+A surge, such as a message pushed to everyone, brings back people who have long left. It says nothing of habits, so
+the model sees no such day, neither in a user's past nor in the outcomes that it learns from.
 """
 
 from __future__ import annotations
@@ -19,24 +22,32 @@ from feedscope.operators.audience import LAPSE_DAYS
 # Users count as recently active for this many days, and their habits are measured over HABIT_DAYS.
 RECENT_DAYS = 14
 HABIT_DAYS = 28
-# The model learns from cutoffs this many days before the real one, whose outcomes are all complete by then.
-TRAINING_OFFSETS = (LAPSE_DAYS, LAPSE_DAYS + 7, LAPSE_DAYS + 14)
-RIDGE = 1.0
-NEWTON_STEPS = 50
+# The days that fit into the bits of a long leave room for so many cutoffs with complete habits and outcomes.
+HISTORY_DAYS = 63
+MOST_TRAINING_CUTOFFS = HISTORY_DAYS - HABIT_DAYS - LAPSE_DAYS + 1
+# A day is a surge if it has so many times the median users of the days within a week of it.
+SURGE = 2
+# The ridge is that of each training cutoff, since the same users come up in all of them.
+RIDGE = 0.3
+NEWTON_STEPS = 100
 
 
-def predict_lapses(feed: DataFrame, cutoff: date) -> DataFrame:
+def predict_lapses(feed: DataFrame, cutoff: date, training_cutoffs: int = MOST_TRAINING_CUTOFFS) -> DataFrame:
     """Each recently active user's `idle_days` and `lapse_probability` as of the start of `cutoff`.
 
-    `lapsed` says whether the user then stayed away for 15 days. It is there to assess the model; rows from
-    the cutoff on have no other effect.
+    The model learns from the latest `training_cutoffs` days whose outcomes are complete. `lapsed` says whether the
+    user then stayed away for 15 days. It is there to assess the model; rows from the cutoff on have no other effect.
     """
+    if not 1 <= training_cutoffs <= MOST_TRAINING_CUTOFFS:
+        raise ValueError(f"training_cutoffs must be from 1 to {MOST_TRAINING_CUTOFFS}")
     histories = materialize(_histories(feed, cutoff))
-    weights = _fit_logistic(*_training_cells(histories))
+    histories = histories.withColumn("usual_days", F.col("days").bitwiseAND(~_surges(histories)))
+    weights = _fit_logistic(*_training_cells(histories, training_cutoffs), RIDGE * training_cutoffs)
     score = sum((float(weight) * feature for weight, feature in zip(weights, _features(), strict=True)), F.lit(0.0))
-    return _seen_from(histories.withColumn("offset", F.lit(0))).select(
+    recent = histories.where(_last(F.col("days"), RECENT_DAYS) != 0)
+    return _seen_from(recent.withColumn("offset", F.lit(0))).select(
         "user_id",
-        "idle_days",
+        _days_since(F.col("days")).alias("idle_days"),
         (~F.col("came_back")).alias("lapsed"),
         (1 / (1 + F.exp(-score))).alias("lapse_probability"),
     )
@@ -45,7 +56,7 @@ def predict_lapses(feed: DataFrame, cutoff: date) -> DataFrame:
 def _histories(feed: DataFrame, cutoff: date) -> DataFrame:
     """Per user, `days` with bit i set if active i + 1 days before the cutoff, and their `tenure` in days."""
     ago = F.col("ago")
-    bit = F.when(ago.between(1, max(TRAINING_OFFSETS) + HABIT_DAYS), F.expr("shiftleft(1L, ago - 1)")).otherwise(0)
+    bit = F.when(ago.between(1, HISTORY_DAYS), F.expr("shiftleft(1L, ago - 1)")).otherwise(0)
     return (
         feed.where(F.col("user_id").isNotNull())
         .select("user_id", F.date_diff(F.lit(cutoff), utc_date("time")).alias("ago"))
@@ -59,38 +70,47 @@ def _histories(feed: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _surges(histories: DataFrame) -> int:
+    """The bits of the days that had a surge."""
+    counts = [F.count_if(F.bit_get("days", F.lit(bit)) == 1) for bit in range(HISTORY_DAYS)]
+    users = np.array(histories.agg(*counts).first())
+    days = np.flatnonzero(users)
+    return sum(1 << day for day in days.tolist() if users[day] > SURGE * np.median(users[days[abs(days - day) <= 7]]))
+
+
 def _seen_from(histories: DataFrame) -> DataFrame:
-    """The users who were recently active `offset` days before the cutoff, as they looked then."""
-    past = F.expr("shiftright(days, offset)")
-    return histories.where(_last(past, RECENT_DAYS) != 0).withColumns(
-        {
-            "idle_days": F.bit_count(past.bitwiseXOR(past - 1)),
-            "active_days": F.bit_count(_last(past, HABIT_DAYS)),
-            "tenure": F.least(F.col("tenure") - F.col("offset"), F.lit(HABIT_DAYS + 1)),
-        }
-    )
+    """The users as they looked `offset` days before the cutoff. A longer `pause` than HABIT_DAYS counts as one more."""
+    past = _last(F.expr("shiftright(usual_days, offset)"), HABIT_DAYS)
+    pause = F.least(_days_since(past), F.lit(HABIT_DAYS + 1))
+    tenure = F.greatest(F.least(F.col("tenure") - F.col("offset"), F.lit(HABIT_DAYS + 1)), pause)
+    return histories.withColumns({"pause": pause, "active_days": F.bit_count(past), "tenure": tenure})
 
 
 def _last(days: Column, count: int) -> Column:
     return days.bitwiseAND(2**count - 1)
 
 
+def _days_since(days: Column) -> Column:
+    return F.bit_count(days.bitwiseXOR(days - 1))
+
+
 def _features() -> list[Column]:
-    idle, active, tenure = F.col("idle_days"), F.col("active_days"), F.col("tenure")
+    pause, active, tenure = F.col("pause"), F.greatest("active_days", F.lit(1)), F.col("tenure")
     # How often the user came before the present pause, drawn towards a quarter when there is little to go by.
-    habit = (active - 0.5) / (F.least(tenure, F.lit(HABIT_DAYS)) - idle + 2)
-    unusual_pause = -(idle - 1) * F.log1p(-habit)
-    newcomer = (tenure <= HABIT_DAYS).cast("double")
-    return [F.lit(1.0), idle / 7, F.ln(idle), F.ln(active), F.ln(habit), unusual_pause / 3, newcomer]
+    habit = (active - 0.5) / (F.least(tenure, F.lit(HABIT_DAYS)) - pause + 2)
+    unusual_pause = -(F.least(pause, F.lit(RECENT_DAYS)) - 1) * F.log1p(-habit)
+    newcomer, gone = (tenure <= HABIT_DAYS).cast("double"), (pause > RECENT_DAYS).cast("double")
+    return [F.lit(1.0), pause / 7, F.ln(pause), F.ln(active), F.ln(habit), unusual_pause / 3, newcomer, gone]
 
 
-def _training_cells(histories: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, users and lapses per kind of user. There are at most 14 * 28 * 29 kinds, whatever the audience."""
-    stayed_away = _last(F.expr(f"shiftright(days, offset - {LAPSE_DAYS})"), LAPSE_DAYS) == 0
+def _training_cells(histories: DataFrame, cutoffs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, users and lapses per kind of user. There are fewer than 29 ** 3 kinds, whatever the audience."""
+    stayed_away = _last(F.expr(f"shiftright(usual_days, offset - {LAPSE_DAYS})"), LAPSE_DAYS) == 0
+    offsets = F.explode(F.lit(list(range(LAPSE_DAYS, LAPSE_DAYS + cutoffs))))
     features = _features()
     cells = (
-        _seen_from(histories.withColumn("offset", F.explode(F.lit(list(TRAINING_OFFSETS)))))
-        .groupBy("idle_days", "active_days", "tenure")
+        _seen_from(histories.withColumn("offset", offsets).where("shiftright(days, offset) <> 0"))
+        .groupBy("pause", "active_days", "tenure")
         .agg(F.count("*").alias("users"), F.count_if(stayed_away).alias("lapses"))
         .select(*features, "users", "lapses")
     )
@@ -98,15 +118,15 @@ def _training_cells(histories: DataFrame) -> tuple[np.ndarray, np.ndarray, np.nd
     return table[:, :-2], table[:, -2], table[:, -1]
 
 
-def _fit_logistic(features: np.ndarray, users: np.ndarray, lapses: np.ndarray) -> np.ndarray:
+def _fit_logistic(features: np.ndarray, users: np.ndarray, lapses: np.ndarray, ridge: float) -> np.ndarray:
     """Logistic regression by Newton's method. The ridge keeps it defined on few or one-sided outcomes."""
     weights = np.zeros(features.shape[1])
     for _ in range(NEWTON_STEPS):
         chance = (1 + np.tanh(features @ weights / 2)) / 2
-        gradient = features.T @ (lapses - users * chance) - RIDGE * weights
-        curvature = (features.T * (users * chance * (1 - chance))) @ features + RIDGE * np.eye(len(weights))
+        gradient = features.T @ (lapses - users * chance) - ridge * weights
+        curvature = (features.T * (users * chance * (1 - chance))) @ features + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights += step
-        if np.abs(step).max() < 1e-10:
-            break
-    return weights
+        if np.abs(step).max() < 1e-6:
+            return weights
+    raise ArithmeticError(f"the lapse model did not converge in {NEWTON_STEPS} steps")

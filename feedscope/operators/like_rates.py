@@ -16,20 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedscope.execution import materialize, spread
+from feedscope.execution import materialize, spread, write_through
 from feedscope.functions.distributions import log_gamma
+from feedscope.functions.numeric import ratio
 
 ALPHA_RANGE = (0.1, 10_000.0)
 # Each search for alpha tries this many steps to either side of the best value so far.
 ALPHA_STEPS = 32
 ALPHA_SEARCHES = 2
 
-# The mixture is fitted on a grid on which counts up to this are exact and larger ones are within 1/64.
+# Starting points are sought on a grid on which counts up to this are exact and larger ones are within 1/64.
 EXACT_COUNTS = 64
 # The shares of units, and of views, that the starting points of the mixture put in the low subgroup.
 START_SHARES = (0.001, 0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.98, 0.999)
-EM_STEPS = 2_000
-EM_TOLERANCE = 1e-9
+START_STEPS, START_TOLERANCE = 2_000, 1e-9
+# The fit itself ends when a step gains less than this share of the likelihood. It fails if that takes more steps.
+EM_STEPS, EM_TOLERANCE = 200, 1e-7
 _TINY = 1e-12
 
 # Tasks receive the NumPy helpers below with the job, so executors need no copy of this package.
@@ -90,12 +92,38 @@ def fit_smoothing(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def fit_mixture(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Two subgroups of each group of `trials`: `low_share` like at `low_ctr`, and the rest at `high_ctr`.
 
-    Spark sums all units onto a logarithmic grid, whose size depends on the greatest count and not on the
-    number of users. Expectation-maximisation runs on that grid, one task per group. Spark then computes the
-    exact `log_likelihood` of the result, and the `single_log_likelihood` of one common rate to compare it with.
+    Each step of expectation-maximisation is one aggregation of the exact tally, for all groups at once. It
+    takes few of them, since they start from the best of several fits to a coarse grid of the counts. The result has
+    its `log_likelihood`, and the `single_log_likelihood` of one common rate to compare it with.
     """
-    keys = list(by)
-    cells = materialize(cells)
+    keys, cells = list(by), materialize(cells)
+    hits, misses, units = F.col("hits"), F.col("misses"), F.col("units")
+    low = F.ln("low_share") + _log_binomial(F.col("low_ctr"))
+    high = F.ln(1 - F.col("low_share")) + _log_binomial(F.col("high_ctr"))
+    either = F.greatest(low, high) + F.log1p(F.exp(-F.abs(low - high)))
+    in_low, in_high = units * F.exp(low - either), units * F.exp(high - either)
+    better = {
+        "low_share": F.sum(in_low) / F.sum(units),
+        "low_ctr": ratio(F.sum(in_low * hits), F.sum(in_low * (hits + misses))),
+        "high_ctr": ratio(F.sum(in_high * hits), F.sum(in_high * (hits + misses))),
+    }
+    fits = _starting_points(cells, keys).withColumn("reached", F.lit(-math.inf))
+    for _ in range(EM_STEPS):
+        scored = cells.join(fits, keys).groupBy(*fits.columns).agg(
+            F.sum(units).alias("units"),
+            F.sum(units * either).alias("log_likelihood"),
+            F.sum(units * _log_binomial(F.col("overall_ctr"))).alias("single_log_likelihood"),
+            F.struct(*[_inside(value).alias(name) for name, value in better.items()]).alias("next"),
+        )
+        scored, likelihood = write_through(scored), F.col("log_likelihood")
+        if scored.where(likelihood - F.col("reached") > EM_TOLERANCE * (1 - likelihood)).isEmpty():
+            return _in_order(scored).select(*keys, "units", *better, likelihood, "single_log_likelihood")
+        fits = scored.select(*keys, "next.*", "overall_ctr", likelihood.alias("reached"))
+    raise ArithmeticError(f"the mixture did not converge in {EM_STEPS} steps")
+
+
+def _starting_points(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A mixture for each group, from a grid whose size depends on the greatest count and not on the number of users."""
     hits, misses, units = F.col("hits"), F.col("misses"), F.col("units")
     grid = cells.groupBy(*keys, _grid_step(hits).alias("row"), _grid_step(misses).alias("column")).agg(
         F.sum(units).alias("units"), F.sum(units * hits).alias("hits"), F.sum(units * misses).alias("misses")
@@ -109,19 +137,17 @@ def fit_mixture(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     schema = StructType(cells.select(*keys).schema.fields)
     for name in ("low_share", "low_ctr", "high_ctr", "overall_ctr"):
         schema = schema.add(name, "double")
-    low = F.ln("low_share") + _log_binomial(F.col("low_ctr"))
-    high = F.ln(1 - F.col("low_share")) + _log_binomial(F.col("high_ctr"))
-    either = F.greatest(low, high) + F.log1p(F.exp(-F.abs(low - high)))
-    return (
-        cells.join(spread(grid, *keys).groupBy(*keys).applyInPandas(fit_group, schema), keys)
-        .groupBy(*keys, "low_share", "low_ctr", "high_ctr")
-        .agg(
-            F.sum(units).alias("units"),
-            F.sum(units * either).alias("log_likelihood"),
-            F.sum(units * _log_binomial(F.col("overall_ctr"))).alias("single_log_likelihood"),
-        )
-        .select(*keys, "units", "low_share", "low_ctr", "high_ctr", "log_likelihood", "single_log_likelihood")
-    )
+    return spread(grid, *keys).groupBy(*keys).applyInPandas(fit_group, schema)
+
+
+def _inside(chance: Column) -> Column:
+    return F.least(F.greatest(chance, F.lit(_TINY)), F.lit(1 - _TINY))
+
+
+def _in_order(fits: DataFrame) -> DataFrame:
+    share = F.when(F.col("low_ctr") <= F.col("high_ctr"), F.col("low_share")).otherwise(1 - F.col("low_share"))
+    rates = "low_ctr", "high_ctr"
+    return fits.withColumns({"low_share": share, "low_ctr": F.least(*rates), "high_ctr": F.greatest(*rates)})
 
 
 def _overall_rate() -> Column:
@@ -154,7 +180,7 @@ def _climb(weight: np.ndarray, hits: np.ndarray, misses: np.ndarray, membership:
     """EM from each point's `membership` of the first subgroup to (log-likelihood, its share, both rates)."""
     counts = np.stack([np.ones_like(hits), hits, misses])
     reached = -np.inf
-    for _ in range(EM_STEPS):
+    for _ in range(START_STEPS):
         members, liked, passed = counts @ (weight * np.stack([membership, 1 - membership])).T
         share = np.clip(members[0] / members.sum(), _TINY, 1 - _TINY)
         rates = np.clip(liked / np.maximum(liked + passed, _TINY), _TINY, 1 - _TINY)
@@ -162,6 +188,6 @@ def _climb(weight: np.ndarray, hits: np.ndarray, misses: np.ndarray, membership:
         either = np.logaddexp(*joint)
         membership = np.exp(joint[0] - either)
         before, reached = reached, weight @ either
-        if reached - before <= EM_TOLERANCE * abs(reached):
+        if reached - before <= START_TOLERANCE * abs(reached):
             break
     return float(reached), float(share), float(rates[0]), float(rates[1])

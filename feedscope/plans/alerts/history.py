@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedscope.execution import materialize
 from feedscope.functions.numeric import totals
 from feedscope.operators.anomalies import biggest_movers, incidents, with_bands, with_verdicts
+from feedscope.operators.daily import calendar
 from feedscope.operators.forecast import seasonal_forecast
 from feedscope.operators.intraday import (
     COUNTERS,
@@ -21,7 +22,9 @@ from feedscope.operators.intraday import (
     feed_events,
     gap_free_buckets,
     intraday_buckets,
+    monitored_events,
     visits,
+    whole_days,
 )
 from feedscope.operators.slices import DIMENSIONS, by_dimension, profile_totals
 from feedscope.periods import DAY, Period
@@ -33,7 +36,6 @@ from feedscope.sources.settings import MONITORED_METRICS, AlertRule, local_table
 FEED_METRICS = ("active_users_feed", "likes", "views", "ctr")
 SWEEP_LENGTHS = (5, 7, 11, 16)
 SWEEP_WIDTHS = (1.5, 2.0, 3.0, 5.0)
-TRAINING_WEEKS = 8
 
 _VERDICT = ("metric", "ts", "value", "down", "up", "jump", "fired")
 
@@ -111,12 +113,16 @@ def alert_rule_sweep(
     )
 
 
-def intraday_baseline_forecast(
-    spark: SparkSession, data_dir: str, *, first_day: date = FORECAST_FROM, training_weeks: int = TRAINING_WEEKS
-) -> DataFrame:
-    """A week of expected values and 95% bands for the monitored counts, beside what actually happened."""
-    period = Period.days(first_day - 7 * training_weeks * DAY, first_day + 6 * DAY)
-    forecast = seasonal_forecast(as_series(_gap_free(spark, data_dir, period), metrics=COUNTERS), first_day)
+def intraday_baseline_forecast(spark: SparkSession, data_dir: str, *, first_day: date = FORECAST_FROM) -> DataFrame:
+    """A week of expected values and 95% bands for the monitored counts, beside what actually happened.
+
+    The rhythm is learned from all days before `first_day` on which either log has rows.
+    """
+    last_day = first_day + 6 * DAY
+    known = Period.days(None, last_day)
+    events = monitored_events(read_feed(spark, data_dir, known), read_messages(spark, data_dir, known))
+    buckets = whole_days(materialize(bucket_counters(visits(events))), calendar(spark, first_day, last_day))
+    forecast = seasonal_forecast(as_series(buckets, metrics=COUNTERS), first_day)
     outside = ~F.col("value").between(F.col("down"), F.col("up"))
     return forecast.select(
         "metric", "ts", F.col("value").cast("long").alias("actual"), "expected", "down", "up", outside.alias("outside")

@@ -16,7 +16,7 @@ from feedscope.operators.audience import (
     service_overlap,
     weekly_cohorts,
 )
-from feedscope.operators.lapse import predict_lapses
+from feedscope.operators.lapse import MOST_TRAINING_CUTOFFS, predict_lapses
 from feedscope.operators.reports import FULL_REPORT_DAYS
 from feedscope.operators.sketches import SKETCH_SETTINGS, daily_user_sketches, rolling_estimates, weekly_slice_reach
 from feedscope.periods import DAY, Period
@@ -24,7 +24,7 @@ from feedscope.plans.defaults import LAPSE_CUTOFF, REPORT_TIME
 from feedscope.plans.reports.inputs import read_history
 from feedscope.sources.logs import read_feed, read_messages
 from feedscope.sources.storage import output_folder
-from feedscope.sources.tables import read_stored, replace_partitions
+from feedscope.sources.tables import read_stored, replace_days
 
 ACTIVE_USER_RANGES = {"dau": 1, "wau": 7, "mau": 30}
 
@@ -40,7 +40,7 @@ def audience_dynamics(
     """Growth against churn over the past fortnight: how many users were there, came first, and left each day.
 
     A day on which one of the three is 0 is left out, unless `keep_zeros` is set. With `lifecycles`, the table of
-    `user_lifecycle_upsert`, a month of the log is read instead of all.
+    `user_lifecycle_upsert`, only a month of the log is processed instead of all.
     """
     feed = read_history(spark, data_dir, run_time, lifecycles)
     days = audience_as_reported(feed, run_time, run_time, FULL_REPORT_DAYS)
@@ -81,10 +81,10 @@ def approx_active_users(
     The sketches of the given days are renewed in `target`, and the answer is made from the stored sketches
     alone. So a daily run reads one day of the log, however long the ranges are.
     """
-    target = output_folder(spark, target, "user-sketches")
-    sketches = daily_user_sketches(read_feed(spark, data_dir, Period.days(first_day, last_day)))
+    target, days = output_folder(spark, target, "user-sketches"), Period.days(first_day, last_day)
+    sketches = daily_user_sketches(read_feed(spark, data_dir, days))
     with session_defaults(spark, SKETCH_SETTINGS):
-        replace_partitions(sketches, target, "event_date")
+        replace_days(sketches, target, days)
     return rolling_estimates(read_stored(spark, target, sketches.schema), ACTIVE_USER_RANGES)
 
 
@@ -94,7 +94,13 @@ def approx_slice_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(weekly_slice_reach(read_feed(spark, data_dir)))
 
 
-def lapse_prediction(spark: SparkSession, data_dir: str, *, cutoff: date = LAPSE_CUTOFF) -> DataFrame:
-    """The chance that each user of the 14 days before `cutoff` stays away for the 15 days from it."""
+def lapse_prediction(
+    spark: SparkSession, data_dir: str, *, cutoff: date = LAPSE_CUTOFF, training_cutoffs: int = MOST_TRAINING_CUTOFFS
+) -> DataFrame:
+    """The chance that each user of the 14 days before `cutoff` stays away for the 15 days from it.
+
+    `training_cutoffs`, up to 21, bounds what the model learns from: all users as they looked on each of so many
+    days, which are the latest whose outcomes were complete by `cutoff`.
+    """
     feed = read_feed(spark, data_dir, Period.days(None, cutoff + (LAPSE_DAYS - 1) * DAY))
-    return predict_lapses(feed, cutoff)
+    return predict_lapses(feed, cutoff, training_cutoffs)

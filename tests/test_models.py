@@ -4,9 +4,11 @@ import math
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedscope.operators import lapse, like_rates
 from feedscope.operators.like_rates import fit_mixture, fit_smoothing
 from feedscope.operators.local_level import with_best_fit, with_effect, with_posterior
 from feedscope.plans.alerts.history import intraday_baseline_forecast
@@ -79,6 +81,20 @@ def test_mixtures_of_extreme_arms(spark, tmp_path, control, test):
     assert_mixtures_are_best(spark, experiment_folder(tmp_path, control, test))
 
 
+def test_the_mixture_ends_on_the_exact_counts_however_coarse_its_start(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(like_rates, "EXACT_COUNTS", 1)
+    units = [(likes, 100) for likes in (10, 12, 14, 18, 22, 24, 40, 42, 44)]
+    assert_mixtures_are_best(spark, experiment_folder(tmp_path, units, units[1:]))
+
+
+def test_fits_that_do_not_converge_say_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(like_rates, "EM_STEPS", 1)
+    monkeypatch.setattr(lapse, "NEWTON_STEPS", 1)
+    for job in (ctr_mixture_fit, lapse_prediction):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            job(spark, awkward_dir)
+
+
 def test_planted_like_rates_are_recovered(spark):
     rng = np.random.default_rng(5)
     views = rng.integers(20, 400, 20_000)
@@ -165,6 +181,11 @@ def test_planted_effects_get_their_verdicts(spark, tmp_path):
         ("likes", "no clear effect"),
         ("views", "increase"),
     ]
+    views = campaign_impact_posterior(spark, folder, campaigns=[campaign]).where("metric = 'views'").first()
+    for end in ("_low", "", "_high"):
+        effect = views[f"effect{end}"]
+        expected = effect / 7, 100 * effect / (sum(OBSERVED) - effect)
+        assert (views[f"average_effect{end}"], views[f"relative_pct{end}"]) == pytest.approx(expected)
     report = campaign_impact_report(spark, folder, campaigns=[campaign], metrics=["views"], charts=f"{tmp_path}/charts")
     chart = to_pandas(spark.read.parquet(f"{tmp_path}/charts/daily_effects"))
     assert list(chart.actual) == OBSERVED
@@ -176,14 +197,24 @@ def cut_off(data_dir, folder, moment):
     return data_folder(folder, *logs)
 
 
+def area_under_curve(users, score):
+    return (users[score].rank()[users.lapsed].mean() - (users.lapsed.sum() + 1) / 2) / (~users.lapsed).sum()
+
+
+@pytest.mark.parametrize("surge", ["2023-09-09", "2023-09-05", "2023-08-28", "2023-08-21"])
+def test_a_surge_of_returning_users_does_not_mislead_the_lapse_model(spark, sample_dir, tmp_path, surge):
+    time = f"if(row_number() OVER () % 3 = 0, TIMESTAMPTZ '{surge} 12:00', time)"
+    feed = sql(sample_dir, f"SELECT * REPLACE ({time} AS time) FROM feed_actions")
+    pq.write_table(feed, tmp_path / "feed_actions.parquet")
+    users = to_pandas(lapse_prediction(spark, str(tmp_path)))
+    assert area_under_curve(users, "lapse_probability") > area_under_curve(users, "idle_days")
+    assert ((users.lapse_probability - users.lapsed) ** 2).mean() < 0.9 * users.lapsed.var(ddof=0)
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "sample_dir"])
 def test_lapses_are_predicted_better_than_by_idle_days(spark, request, folder):
     users = to_pandas(lapse_prediction(spark, request.getfixturevalue(folder)))
-
-    def area_under_curve(score):
-        return (score.rank()[users.lapsed].mean() - (users.lapsed.sum() + 1) / 2) / (~users.lapsed).sum()
-
-    assert area_under_curve(users.lapse_probability) > area_under_curve(users.idle_days) + 0.05
+    assert area_under_curve(users, "lapse_probability") > area_under_curve(users, "idle_days") + 0.05
     assert ((users.lapse_probability - users.lapsed) ** 2).mean() < 0.8 * users.lapsed.var(ddof=0)
 
 
@@ -220,3 +251,10 @@ def test_the_forecast_is_ordered_and_ignores_the_future(spark, awkward_dir, tmp_
     assert seeing.eval("0 <= down <= expected <= up").all() and seeing.up.max() > 0
     assert list(seeing.outside) == list(seeing.eval("actual < down or actual > up"))
     assert seeing[["down", "expected", "up"]].equals(blind[["down", "expected", "up"]])
+
+
+def test_the_forecast_learns_from_all_earlier_days(spark, tmp_path):
+    mornings = [action(1, at("2023-09-17 08:00") - timedelta(days=days)) for days in range(14)]
+    long_ago = [action(1, at("2022-01-01 20:00") + timedelta(days=days)) for days in range(14)]
+    forecast = intraday_baseline_forecast(spark, data_folder(tmp_path, mornings + long_ago))
+    assert forecast.where((F.col("ts") == at("2023-09-18 20:00")) & (F.col("metric") == "views")).first().up == 1
