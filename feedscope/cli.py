@@ -20,6 +20,8 @@ from feedscope.sources.jdbc import Database
 _CONVENTIONS = """\
 Dates and times are ISO 8601 and UTC unless they name a zone; 'now' and 'today' are allowed.
 Durations are in seconds. Lists, pairs and mappings are JSON, such as --arms '[0, 3]'."""
+# The options that say when a scheduled job runs.
+_CLOCK_OPTIONS = ("run_time", "poll_time")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -74,8 +76,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     kinds = get_type_hints(job)
     group = command.add_argument_group("job options")
     for name, default in (job.__kwdefaults__ or {}).items():
-        described = "" if default is None or "\n" in str(default) else f"default: {default}"
-        add = partial(group.add_argument, f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=described)
+        shown, passed = ("now", "now") if name in _CLOCK_OPTIONS else (default, argparse.SUPPRESS)
+        described = "" if shown is None or "\n" in str(shown) else f"default: {shown}"
+        add = partial(group.add_argument, f"--{name.replace('_', '-')}", default=passed, help=described)
         if kinds[name] is bool:
             add(action=argparse.BooleanOptionalAction)
         else:

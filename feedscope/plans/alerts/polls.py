@@ -44,12 +44,15 @@ def alert_report(
     poll_time: datetime = POLL_TIME,
     rules: Sequence[AlertRule] | None = None,
     outbox: str | None = None,
+    addressee: str | None = None,
+    link: str | None = None,
     jump_limit: float = JUMP_LIMIT,
     jump_lag: int = JUMP_LAG,
 ) -> DataFrame:
     """One poll: the verdict on each metric's last closed bucket, with an alert queued for each that fires.
 
-    Alerts are keyed by their bucket, so polling again, or polling while no new bucket comes, adds none.
+    Alerts are keyed by their bucket, so polling again, or polling while no new bucket comes, adds none. Their
+    messages call on the `addressee` and end with the `link` to details, if these are given.
     """
     period = poll_period(poll_time)
     series = as_series(intraday_buckets(read_feed(spark, data_dir, period), read_messages(spark, data_dir, period)))
@@ -57,7 +60,7 @@ def alert_report(
     verdicts = with_verdicts(series, rules, jump_limit=jump_limit, jump_lag=jump_lag)
     in_order = Window.partitionBy("metric", "n").orderBy("ts")
     verdicts = materialize(verdicts.withColumn("newest", F.lead("ts").over(in_order).isNull()))
-    queue(alert_notifications(verdicts, F.col("newest")), output_folder(spark, outbox, "outbox"))
+    queue(alert_notifications(verdicts, F.col("newest"), addressee, link), output_folder(spark, outbox, "outbox"))
     return verdicts.where("newest").select(
         "metric",
         "ts",
@@ -68,7 +71,7 @@ def alert_report(
         "deviation_pct",
         "jump",
         "fired",
-        alert_message(),
+        alert_message(addressee, link),
     )
 
 

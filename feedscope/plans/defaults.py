@@ -1,7 +1,7 @@
 """The schedule of the jobs, and the times that a job assumes when it is given none.
 
 The default times are fixed, so a job that is called with a data folder alone always gives the same
-result. A scheduler passes the time of its own run instead.
+result. The command line passes the present time instead.
 """
 
 from datetime import UTC, date, datetime, timedelta
@@ -14,6 +14,7 @@ RUN_DAY = datetime(2023, 9, 22, tzinfo=UTC)
 LOAD_TIME = RUN_DAY + LOAD_AT
 REPORT_TIME = RUN_DAY + REPORT_AT
 POLL_TIME = RUN_DAY + timedelta(hours=14, minutes=5)
+WATCH_TIME = datetime(2023, 9, 25, tzinfo=UTC) + LOAD_AT
 
 MONITORED_FROM, MONITORED_TO = date(2023, 7, 17), date(2023, 9, 24)
 REPORTS_FROM = date(2023, 9, 14)

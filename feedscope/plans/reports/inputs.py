@@ -21,6 +21,7 @@ def read_history(spark: SparkSession, data_dir: str, run_time: datetime, lifecyc
     Of anything older than a month, it only matters who was there. If `lifecycles` names the table that
     `user_lifecycle_upsert` keeps, one row per user from it stands in for that part of the log, which is then
     skipped. Rows that the table has not taken in yet are still read, so the report is the same either way.
+    As those can lie in any day's partition, old files are still opened, and skipped by their statistics.
     """
     feed = read_feed(spark, data_dir, Period(end=run_time))
     if lifecycles is None:

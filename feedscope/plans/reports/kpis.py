@@ -56,10 +56,10 @@ def weekly_kpis(spark: SparkSession, data_dir: str, *, run_time: datetime = REPO
 def daily_engagement(spark: SparkSession, data_dir: str, *, run_time: datetime = REPORT_TIME) -> DataFrame:
     """How much the average user viewed, liked and wrote on each day of the past fortnight.
 
-    Only rows of known users count, and a day without any has no row.
+    Only rows of known users count. A day that has other feed rows only shows zeros, and no rates.
     """
     days = Period.trailing_days(run_time, FULL_REPORT_DAYS)
-    feed = read_feed(spark, data_dir, days).where(F.col("user_id").isNotNull())
+    feed = read_feed(spark, data_dir, days).withColumn("action", F.when(F.col("user_id").isNotNull(), F.col("action")))
     daily = with_messages(daily_traffic(feed, on_posts=False), read_messages(spark, data_dir, days))
     return daily.withColumns(engagement_rates()).drop("dau", "messages")
 
@@ -118,7 +118,7 @@ def full_daily_report(
     """Queue yesterday's audience, engagement, their changes and the top post as a message with a two-week chart.
 
     The report is returned too. Running it again for the same day queues nothing more. With `lifecycles`, the
-    table of `user_lifecycle_upsert`, it reads a month of the log instead of all. See `full_reports` for the rest.
+    table of `user_lifecycle_upsert`, it needs only a month of the log. See `full_reports` for the rest.
     """
     report = full_reports(
         read_history(spark, data_dir, run_time, lifecycles),

@@ -49,6 +49,8 @@ def notification_outbox(
     alerts_from: datetime = _ALERTS_FROM,
     until: datetime = _UNTIL,
     outbox: str | None = None,
+    addressee: str | None = None,
+    link: str | None = None,
     retries: int = RETRIES,
     retry_delay: timedelta = RETRY_DELAY,
 ) -> DataFrame:
@@ -67,7 +69,7 @@ def notification_outbox(
     def alerts() -> DataFrame:
         verdicts = with_verdicts(as_series(intraday_buckets(feed, messages)), rules)
         charted = materialize(verdicts.where(F.col("ts") >= poll_period(alerts_from).start))
-        return alert_notifications(charted, F.col("ts") >= as_utc(alerts_from))
+        return alert_notifications(charted, F.col("ts") >= as_utc(alerts_from), addressee, link)
 
     def short() -> DataFrame:
         return report_notifications(materialize(short_reports(feed, first_run, last_run)), SHORT_REPORT)

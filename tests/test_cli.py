@@ -1,12 +1,15 @@
 """The command line."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from feedscope import cli
 from feedscope.jobs import JOBS
 from feedscope.plans.experiments.diagnostics import split_balance_check
+from feedscope.sources.outbox import read_outbox
 from feedscope.sources.settings import Experiment
-from tests.support import assert_same_rows, day
+from tests.support import action, assert_same_rows, data_folder, day
 
 
 @pytest.fixture(autouse=True)
@@ -20,6 +23,14 @@ def test_options_reach_the_job_and_the_result_is_shown(awkward_dir, capsys):
     assert "2023-07-05" in shown and "2023-07-18" in shown and "2023-07-19" not in shown
 
 
+def test_a_poll_runs_on_the_wall_clock_and_calls_on_its_addressee(spark, tmp_path):
+    feed = [action(1, datetime.now(UTC) - timedelta(hours=hours)) for hours in (3, 2, 1, 1, 1)]
+    options = ["--outbox", f"{tmp_path}/outbox", "--addressee", "@on-duty", "--link", "https://charts.example/a%20b"]
+    cli.main(["alert_report", data_folder(tmp_path, feed), *options])
+    (alert,) = read_outbox(spark, f"{tmp_path}/outbox").collect()
+    assert alert.message.startswith("@on-duty Alert: views") and alert.message.endswith(options[-1])
+
+
 def test_settings_are_given_as_json_and_an_output_is_never_overwritten(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     experiments = '[["mine", 0, 3, "2023-08-01", "2023-08-09"]]'
