@@ -8,9 +8,9 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from feedscope.plans.alerts import history, polls
-from feedscope.plans.etl import adhoc, logs, slices, users
-from feedscope.plans.experiments import aa, describe, diagnostics, readouts, significance
+from feedscope.plans.alerts import deliveries, history, polls
+from feedscope.plans.etl import adhoc, impressions, logs, slices, users
+from feedscope.plans.experiments import aa, decisions, describe, diagnostics, readouts, significance
 from feedscope.plans.impact import campaigns
 from feedscope.plans.reports import audience, kpis, notifications
 from feedscope.streaming import audience as live_audience
@@ -36,9 +36,9 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 AREAS = {
     "reports": _jobs_in(kpis, audience, notifications),
-    "loads": _jobs_in(slices, logs, users, adhoc),
-    "experiments": _jobs_in(readouts, aa, describe, significance, diagnostics),
-    "alerts": _jobs_in(polls, history),
+    "loads": _jobs_in(slices, logs, users, impressions, adhoc),
+    "experiments": _jobs_in(readouts, decisions, aa, describe, significance, diagnostics),
+    "alerts": _jobs_in(polls, history, deliveries),
     "campaigns": _jobs_in(campaigns),
     "streams": _jobs_in(live_intraday, live_slices, live_audience, live_experiments),
 }

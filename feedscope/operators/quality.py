@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.actions import ACTIONS
-from feedscope.functions.clock import SECOND_MICROS, bucket_start, event_date, shifted
+from feedscope.functions.clock import SECOND_MICROS, bucket_start, day_start, event_date, shifted, utc_date
+from feedscope.functions.numeric import percent, total, totals
+from feedscope.operators.anomalies import exceeds
+from feedscope.operators.daily import metrics_long
 from feedscope.periods import BUCKET, DAY, EPOCH, Period, as_utc
+from feedscope.sources.outbox import chart_line
 from feedscope.sources.schemas import LOG_NAMES
 
 OK = "ok"
+# A day's deliveries are held against the quartiles of so many days before, widened by so many interquartile ranges.
+WATCHED_DAYS, WATCH_RANGES = 7, 3
+
+_SHARES = {"invalid_pct": "invalid", "repeated_pct": "repeated", "top_user_pct": "top_user"}
 
 
 def feed_status() -> Column:
     """The first fault of a feed row, or 'ok'."""
-    known_action = F.coalesce(F.col("action").isin(*ACTIONS.values()), F.lit(False))
-    return _status({"no_post": F.col("post_id").isNull(), "bad_action": ~known_action})
+    return _status({"no_post": F.col("post_id").isNull(), "bad_action": _bad_action()})
 
 
 def message_status() -> Column:
@@ -48,6 +55,60 @@ def delivery_audit(log: DataFrame, daily_run_at: timedelta) -> DataFrame:
     )
 
 
+def delivery_counts(log: DataFrame) -> DataFrame:
+    """Per `load_date`, the `row_count`, and the rows that are `invalid`, `repeated`, or from the `top_user`.
+
+    A row is invalid if it lacks an id or a known action. Rows of one day that differ only in `loaded_at` are repeats.
+    """
+    content, copies = [name for name in log.columns if name != "loaded_at"], F.col("count")
+    faults = [F.col(name).isNull() for name in content if name.endswith("_id")]
+    is_invalid = F.greatest(*faults, _bad_action() if "action" in content else F.lit(False))
+    top_user = F.zeroifnull(F.max(F.when(F.col("user_id").isNotNull(), F.col("row_count")))).alias("top_user")
+    return (
+        log.groupBy(utc_date("loaded_at").alias("load_date"), *content)
+        .count()
+        .groupBy("load_date", "user_id")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            total(F.when(is_invalid, copies)).alias("invalid"),
+            F.sum(copies - 1).alias("repeated"),
+        )
+        .groupBy("load_date")
+        .agg(*totals("row_count", "invalid", "repeated"), top_user)
+    )
+
+
+def delivery_verdicts(counts: DataFrame, last_day: date) -> DataFrame:
+    """Each `measure` of each `log_name`'s `delivery_counts`, with its band, whether it `fired`, and a `chart`.
+
+    Every day from the first of any log to `last_day` has its rows, so a day without deliveries can fire too.
+    """
+    days = (
+        counts.agg(F.min("load_date").alias("first_day"))
+        .select(F.explode(F.sequence("first_day", F.lit(last_day))).alias("load_date"))
+        .withColumn("log_name", F.explode(F.lit(list(LOG_NAMES.values()))))
+    )
+    daily = (
+        counts.unionByName(days, allowMissingColumns=True)
+        .groupBy(*days.columns)
+        .agg(*totals("row_count", *_SHARES.values()))
+        .withColumns({share: percent(part, "row_count") for share, part in _SHARES.items()})
+    )
+    series = metrics_long(daily, days.columns, ["row_count", *_SHARES]).withColumnRenamed("metric", "measure")
+    order, value = Window.partitionBy("log_name", "measure").orderBy("load_date"), F.col("value")
+    before, shown = order.rowsBetween(-WATCHED_DAYS, -1), order.rowsBetween(-WATCHED_DAYS, 0)
+    quartiles = F.when(F.count(value).over(before) == WATCHED_DAYS, F.percentile(value, [0.25, 0.75]).over(before))
+    q25, q75 = F.col("quartiles")[0], F.col("quartiles")[1]
+    points = F.collect_list(F.struct(day_start("load_date").alias("x"), value.alias("y"))).over(shown)
+    return (
+        series.withColumns({"quartiles": quartiles, "points": points})
+        .withColumns({"down": q25 - WATCH_RANGES * (q75 - q25), "up": q75 + WATCH_RANGES * (q75 - q25)})
+        .withColumn("fired", exceeds(F.col("down"), value) | exceeds(value, F.col("up")))
+        .withColumn("chart", F.array(chart_line(F.col("measure"), F.col("points.x"), F.col("points.y"))))
+        .select("log_name", "measure", "load_date", "value", "down", "up", "fired", "chart")
+    )
+
+
 def silences(log: DataFrame, period: Period, shortest: timedelta) -> DataFrame:
     """The runs of empty 15-minute buckets in a closed period that last `shortest` or longer.
 
@@ -71,6 +132,10 @@ def silences(log: DataFrame, period: Period, shortest: timedelta) -> DataFrame:
     )
 
 
+def _bad_action() -> Column:
+    return ~F.coalesce(F.col("action").isin(*ACTIONS.values()), F.lit(False))
+
+
 def _status(own_faults: dict[str, Column]) -> Column:
     status = F.when(F.col("user_id").isNull(), "no_user")
     for name, applies in own_faults.items():

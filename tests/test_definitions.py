@@ -16,6 +16,8 @@ FIXED_ROWS = {
     "ab_test_readout": 1,
     "bootstrap_ctr_difference": 6,
     "campaign_impact_posterior": 12,
+    "experiment_power_study": 24,
+    "experiment_rollout_decision": 6,
     "intraday_baseline_forecast": 5 * 672,
     "notification_outbox": 22,
 }
