@@ -14,6 +14,12 @@ from tests.awkward import CAMPAIGNS, EXPERIMENTS, awkward_logs
 from tests.support import data_folder
 
 
+def realistic_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = create_session(
@@ -39,13 +45,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic logs of about 100,000 feed rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return realistic_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Realistic logs of about a million feed rows, for the accuracy of estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return realistic_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

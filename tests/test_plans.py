@@ -6,11 +6,22 @@ import pytest
 
 from feedscope.jobs import AREAS, JOBS
 from feedscope.plans.reports.kpis import daily_top_posts
+from tests.event_log import below, recorded
 from tests.support import assert_same_rows, final_plan
 
 BATCH_JOBS = [name for name in JOBS if name not in AREAS["streams"]]
-# Jobs that read a log twice, for different days or different columns.
-MORE_SCANS = {"alert_poll_replay": 4, "pre_period_adjusted_test": 2}
+# The scans of the feed and of the messages by jobs that read one more than once, for other times or columns.
+MORE_SCANS = {
+    "alert_poll_replay": (2, 2),
+    "daily_slice_report": (1, 2),
+    "event_log_load": (2, 2),
+    "full_daily_report": (2, 1),
+    "like_attribution": (2, 0),
+    "notification_outbox": (4, 2),
+    "pre_period_adjusted_test": (2, 0),
+    "slice_report_backfill": (1, 3),
+    "user_lifecycle_upsert": (7, 0),
+}
 
 
 def log_scans(plan):
@@ -18,12 +29,17 @@ def log_scans(plan):
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_pairs_no_global_window_and_one_scan_per_log(spark, awkward_dir, name):
-    plan = final_plan(JOBS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n(.*Shuffle.*\n)+.*SinglePartition", plan)
-    scans = log_scans(plan)
-    assert len(scans) <= MORE_SCANS.get(name, len({"feed_actions" in scan for scan in scans}))
+def test_no_pairs_no_global_window_and_one_scan_per_log(spark, awkward_dir, tmp_path, name):
+    with recorded(spark, tmp_path) as run:
+        JOBS[name](spark, awkward_dir).collect()
+    for node in run.nodes():
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", node["nodeName"])
+        if node["nodeName"] == "Window":
+            shuffles = (part["simpleString"] for part in below(node) if part["nodeName"] == "Exchange")
+            assert "SinglePartition" not in next(shuffles, "")
+    scans = log_scans("\n".join(node["simpleString"] for node in run.nodes() if awkward_dir in node["simpleString"]))
+    of_feed, most = sum("feed_actions" in scan for scan in scans), MORE_SCANS.get(name, (1, 1))
+    assert scans and of_feed <= most[0] and len(scans) - of_feed <= most[1]
 
 
 @pytest.mark.parametrize(
