@@ -22,7 +22,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each value, the item that it belongs to."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return np.arange(len(offsets) - 1).repeat(offsets[1:] - offsets[:-1])
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
@@ -38,14 +38,12 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Marks the first row of each run of equal rows."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return changed
+    return _run_edges(columns)[:-1]
 
 
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal rows."""
-    return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
+    return _run_edges(columns).nonzero()[0]
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
@@ -129,3 +127,11 @@ def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
         while (labels != (jumped := labels[labels])).any():
             labels[:] = jumped
+
+
+def _run_edges(columns: tuple[np.ndarray, ...]) -> np.ndarray:
+    edges = np.zeros(len(columns[0]) + 1, bool)
+    edges[0] = edges[-1] = True
+    for column in columns:
+        edges[1:-1] |= column[1:] != column[:-1]
+    return edges

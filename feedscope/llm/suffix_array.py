@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from feedscope.llm.arrays import offsets_of, owners, run_offsets, stable_order
+from feedscope.llm.arrays import offsets_of, run_offsets, stable_order
 from feedscope.llm.texts import Texts
 
 
@@ -30,11 +30,11 @@ def suffix_array(texts: Texts) -> np.ndarray:
     while top > terminators:
         bottom = grouping.independent_from(max(top - reach, terminators), top)
         steps.append((bottom, top, *grouping.append_to_previous(bottom, top, terminators)))
-        top, reach = bottom, 2 * (top - bottom) + 256
+        top, reach = bottom, (reach + 3 * (top - bottom)) // 2 + 64
 
     order, slot = grouping.order, grouping.slot
-    for bottom, top, members, run_rank, follower in reversed(steps):
-        members = members[np.argsort(run_rank << 32 | slot[follower])]
+    for bottom, top, run_rank, follower in reversed(steps):
+        members = _sorted_by(run_rank, slot[follower], order[bottom:top], len(symbols))[1]
         order[bottom:top], slot[members] = members, np.arange(bottom, top)
     return (np.cumsum(symbols > 0) - 1)[order[terminators:]]
 
@@ -54,40 +54,44 @@ class _Grouping:
         self.before, self.after = np.roll(positions, 1), positions + 1
 
     def independent_from(self, wanted: int, top: int) -> int:
-        """The lowest slot, down to the group at `wanted`, above which no two different groups are neighbours."""
-        bottom = self.group[self.order[wanted]]
+        """Where the next step begins: at the top group, or at as many above `wanted` as are not neighbours."""
+        lowest = self.group[self.order[wanted]]
+        if (bottom := self.ends[lowest]) == top:
+            return int(lowest)
         members = self.order[bottom:top]
         own, previous = self.group[members], self.group[self.before[members]]
-        waiting = np.minimum(own, previous).max(where=own != previous, initial=-1)
+        waiting = np.where(own == previous, -1, np.minimum(own, previous)).max()
         return int(self.ends[waiting] if waiting >= bottom else bottom)
 
-    def append_to_previous(self, bottom: int, top: int, terminators: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Take the suffixes of these slots, and return them with the two keys that will order them.
+    def append_to_previous(self, bottom: int, top: int, terminators: int) -> tuple[np.ndarray, np.ndarray]:
+        """Take the suffixes of these slots, leave them in text order, and return the two keys that will sort them.
 
         Neighbours in one group repeat its prefix, and are appended together. Among its members, one with fewer
         repeats ahead of it is smaller; with as many, the suffix that follows the run decides.
         """
-        members = np.sort(self.order[bottom:top])
-        own, previous = self.group[members], self.before[members]
-        opens_run = self.group[previous] != own
-        heads, run = np.flatnonzero(opens_run), np.cumsum(opens_run) - 1
-        tails = np.append(heads[1:], len(members)) - 1
-        parents, followers = previous[heads], self.after[members[tails]]
-        self.after[parents], self.before[followers] = followers, parents
-        run_rank = own + tails[run] - np.arange(len(members))
-        growing = self.group[parents] >= terminators
-        self._regroup(parents[growing], run_rank[heads][growing])
-        return members, run_rank, followers[run]
-
-    def _regroup(self, parents: np.ndarray, appended: np.ndarray) -> None:
-        """Move suffixes to the top of their groups, into a new group for each rank of what was `appended`."""
-        keys = self.group[parents] << 32 | appended
-        by_key = np.argsort(keys)
-        parents, keys = parents[by_key], keys[by_key]
-        old = keys >> 32
-        same_old, same_new = run_offsets(old), run_offsets(keys)
-        targets = self.ends[old] - same_old[1:][owners(same_old)] + np.arange(len(keys))
-        self.ends[old[same_old[:-1]]] = targets[same_old[:-1]]
+        members = self.order[bottom:top]
+        members.sort()
+        run_rank, parents, followers = self.group[members], self.before[members], self.after[members]
+        parent_groups, heads = self.group[parents], slice(None)
+        if np.count_nonzero(repeats := parent_groups == run_rank):
+            heads = np.flatnonzero(~repeats)
+            last_of_run = np.append(heads[1:], len(members))[np.cumsum(~repeats) - 1] - 1
+            run_rank, followers = run_rank + last_of_run - np.arange(len(members)), followers[last_of_run]
+        parents, parent_groups = parents[heads], parent_groups[heads]
+        self.after[parents], self.before[followers[heads]] = followers[heads], parents
+
+        keys, parents = _sorted_by(parent_groups, run_rank[heads], parents, len(self.order))
+        fixed = np.count_nonzero(parent_groups < terminators)
+        self._regroup(parents[fixed:], run_offsets(keys[fixed:]))
+        return run_rank, followers
+
+    def _regroup(self, parents: np.ndarray, same_new: np.ndarray) -> None:
+        """Move sorted suffixes to the top of their groups, into a new group for each run of `same_new`."""
+        old = self.group[parents]
+        same_old = run_offsets(old)
+        first_old = same_old[:-1]
+        targets = self.ends[old] - same_old[1:].repeat(same_old[1:] - first_old) + np.arange(len(old))
+        self.ends[old[first_old]] = targets[first_old]
 
         sources = self.slot[parents]
         self.order[sources] = -1
@@ -96,5 +100,18 @@ class _Grouping:
         self.order[vacated], self.slot[displaced] = displaced, vacated
         self.order[targets], self.slot[parents] = parents, targets
 
-        new = targets[same_new[:-1]]
-        self.group[parents], self.ends[new] = new[owners(same_new)], targets[same_new[1:] - 1] + 1
+        new, sizes = targets[same_new[:-1]], same_new[1:] - same_new[:-1]
+        self.group[parents], self.ends[new] = new.repeat(sizes), new + sizes
+
+
+def _sorted_by(major: np.ndarray, minor: np.ndarray, values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two keys as one, and the values, both in the order of the keys. All three are below `limit`."""
+    bits = limit.bit_length()
+    keys = major << bits | minor
+    if 3 * bits > 63:
+        by_key = keys.argsort()
+        return keys[by_key], values[by_key]
+    # Values that fit beside their keys are sorted along with them, which is several times faster.
+    packed = keys << bits | values
+    packed.sort()
+    return packed >> bits, packed & ((1 << bits) - 1)

@@ -28,6 +28,12 @@ def test_suffixes_of_near_copies():
     assert_sorted([utf8(text)[:500] for _, text in ROWS])
 
 
+def test_suffixes_of_a_text_too_long_for_packed_keys():
+    pairs = 1 << 20
+    expected = [*range(2 * pairs - 2, -1, -2), *range(2 * pairs - 1, 0, -2)]
+    assert suffix_array(Texts.of(pa.array([b"ab" * pairs]))).tolist() == expected
+
+
 @pytest.mark.parametrize(("width", "max_shard_bytes"), [(50, suffix_dedup.MAX_SHARD_BYTES), (13, 2000)])
 def test_awkward_rows(docs, monkeypatch, width, max_shard_bytes):
     monkeypatch.setattr(suffix_dedup, "MAX_SHARD_BYTES", max_shard_bytes)
