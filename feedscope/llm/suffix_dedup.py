@@ -2,7 +2,7 @@
 
 No machine can sort the suffixes of a whole corpus, so the text is first dealt into shards such that equal windows
 meet. A window's anchor is the least hash of the shorter strings inside it; equal windows have equal anchors, and a
-dozen neighbouring windows share one. Windows whose anchor occurs only once cannot be repeats, and go nowhere. The
+dozen neighbouring windows share one. Windows whose anchor no other document has cannot be repeats. The
 others go to the shard of the stretch of text in which their anchor first occurs, so a copied passage stays in one
 piece. A suffix array of each shard then lists equal windows side by side. Anchors only route: bytes decide.
 """
@@ -21,6 +21,7 @@ from feedscope.llm.arrays import (
     changes,
     factorize,
     first_rows,
+    lists,
     offsets_of,
     owners,
     ranges,
@@ -28,12 +29,14 @@ from feedscope.llm.arrays import (
     run_offsets,
     unlisted,
 )
-from feedscope.llm.corpus import KEY, KEY_SCHEMA, Corpus, covered, growing, merge_spans, or_empty, span_lists
+from feedscope.llm.corpus import KEY, KEY_SCHEMA, Corpus, covered, growing, or_empty, span_lists
 from feedscope.llm.dataflow import (
     RECORDS_PER_BUCKET,
+    Batches,
     Columns,
     map_blocks,
     map_buckets,
+    map_tasks,
     parcel_schema,
     parcels,
     stored,
@@ -49,10 +52,11 @@ MAX_SHARD_BYTES = 2 << 20
 _ARRAY_BYTES = 1 << 19
 _TASK_BYTES = 4 << 20
 _CACHED_WINDOWS = 1 << 14
-# What an occurrence of an anchor is in its block: the only one, the first of several, or one of the others.
+# An anchor is alone in its block if one document has it. Otherwise its first occurrence leads, and the rest follow.
 _ALONE, _LEADER, _FOLLOWER = range(3)
 _ANCHORS = parcel_schema(anchor="long", doc_id="long", version="long", start="int", windows="int", role="byte")
 _SHARED = f"{KEY_SCHEMA}, start int, end int, anchor long, shard long"
+_RANGES = f"{KEY_SCHEMA}, ranges array<struct<shard: long, start: int, end: int>>"
 _PASSAGE = f"{KEY_SCHEMA}, place int, shard long, text binary"
 _OWNED = "passage binary, start int, end int, owner long"
 
@@ -107,9 +111,9 @@ def _repeated_windows(texts: DataFrame, n_bytes: int, width: int, anchor_bytes:
 
 
 def _shared_ranges(texts: DataFrame, n_bytes: int, width: int, anchor_bytes: int) -> DataFrame:
-    """Keys with the maximal ranges of windows that go to one `shard`.
+    """Keys with the maximal `ranges` of their windows that go to one shard.
 
-    Only a block's first occurrence of an anchor travels to the anchor's bucket. The others learn their shard from
+    Only one document of a block sends an anchor to the anchor's bucket. The others learn their shard from
     a join, which adaptive execution splits if one anchor is everywhere.
     """
     buckets = task_count(texts, 2 * n_bytes / (width - anchor_bytes + 2), RECORDS_PER_BUCKET)
@@ -117,7 +121,8 @@ def _shared_ranges(texts: DataFrame, n_bytes: int, width: int, anchor_bytes: int
     shared = stored(map_buckets(anchors, buckets, _shared_anchors, _SHARED))
     placed, waiting = shared.where("shard IS NOT NULL"), shared.where("shard IS NULL").drop("shard")
     homes = stored(placed.where("anchor IS NOT NULL").select("anchor", "shard").distinct())
-    return merge_spans(placed.unionByName(waiting.join(homes, "anchor")).repartition(*KEY), *KEY, "shard")
+    runs = placed.unionByName(waiting.join(homes, "anchor")).select(*KEY, "shard", "start", "end")
+    return map_tasks(runs.repartition(buckets, *KEY), _join_runs, _RANGES)
 
 
 def _anchors(block: pa.RecordBatch, width: int, anchor_bytes: int, buckets: int) -> Iterator[Columns]:
@@ -133,7 +138,8 @@ def _anchors(block: pa.RecordBatch, width: int, anchor_bytes: int, buckets: int)
 
     anchor, doc_id = least[starts].view(np.int64), block["doc_id"].to_numpy()[text]
     codes, role = factorize(anchor)[0], np.full(len(anchor), _FOLLOWER, np.int8)
-    role[first_rows(codes)] = np.where(np.bincount(codes) > 1, _LEADER, _ALONE)
+    role[first_rows(codes)] = _LEADER
+    role[~_is_shared(codes, doc_id)] = _ALONE
     yield parcels(
         np.where(role == _FOLLOWER, doc_id, anchor),
         buckets,
@@ -162,10 +168,17 @@ def _least_hashes(data: np.ndarray, width: int, anchor_bytes: int) -> np.ndarray
     return least
 
 
+def _is_shared(codes: np.ndarray, doc_id: np.ndarray, known: np.ndarray | bool = False) -> np.ndarray:
+    """Marks all occurrences of the anchors that several documents have, or that one row is `known` to share."""
+    shared = np.zeros(len(codes), bool)
+    shared[codes[known | (doc_id != doc_id[first_rows(codes)][codes])]] = True
+    return shared[codes]
+
+
 def _shared_anchors(anchor: np.ndarray, role: np.ndarray, **places: np.ndarray) -> Columns:
-    """The occurrences of anchors that occur more than once. Followers lack the shard, and loners the anchor."""
+    """The occurrences of anchors that documents share. Followers lack the shard, and loners the anchor."""
     codes, _ = factorize(anchor)
-    rows = np.flatnonzero((np.bincount(codes) > 1)[codes] | (role != _ALONE))
+    rows = np.flatnonzero(_is_shared(codes, places["doc_id"], role != _ALONE))
     rows = rows[np.lexsort([column[rows] for column in (places["start"], places["version"], places["doc_id"], codes)])]
     doc_id, version, start, windows = (places[name][rows] for name in (*KEY, "start", "windows"))
     same_anchor, stretch = run_offsets(codes[rows]), row_hashes(doc_id, version, start // STRETCH_BYTES)
@@ -179,6 +192,20 @@ def _shared_anchors(anchor: np.ndarray, role: np.ndarray, **places: np.ndarray)
     }
 
 
+def _join_runs(batches: Batches) -> Iterator[Columns]:
+    """For each key, its runs of windows in order, with neighbours that go to the same shard joined."""
+    if batches := list(batches):
+        doc_id, version, shard, start, end = columns = [part.to_numpy() for part in pa.concat_batches(batches).columns]
+        order = np.lexsort((start, version, doc_id))
+        doc_id, version, shard, start, end = (column[order] for column in columns)
+        joined = run_offsets(doc_id, version, shard, start - offsets_of(end - start)[:-1])
+        heads, tails = joined[:-1], joined[1:] - 1
+        listed = pa.StructArray.from_arrays([shard[heads], start[heads], end[tails]], ["shard", "start", "end"])
+        per_text = run_offsets(doc_id[heads], version[heads])
+        firsts = heads[per_text[:-1]]
+        yield {"doc_id": doc_id[firsts], "version": version[firsts], "ranges": lists(per_text, listed)}
+
+
 def _passages(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
     """The `text` of each range of windows and its `place` in the document. Long ranges are cut up."""
 
@@ -193,8 +220,7 @@ def _passages(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
         keys = {name: block[name].take(text) for name in KEY}
         yield {**keys, "place": place, "shard": shard[row], "text": excerpts.column()}
 
-    listed = shared.groupBy(*KEY).agg(F.collect_list(F.struct("shard", "start", "end")).alias("ranges"))
-    return map_blocks(texts.join(growing(listed), list(KEY)), excerpt, _PASSAGE, block_bytes=_ARRAY_BYTES)
+    return map_blocks(texts.join(growing(shared), list(KEY)), excerpt, _PASSAGE, block_bytes=_ARRAY_BYTES)
 
 
 def _window_owners(passages: pa.RecordBatch, width: int) -> Iterator[Columns]:
