@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ Batches = Iterable[pa.RecordBatch]
 
 BLOCK_BYTES = 2 << 20
 RECORDS_PER_BUCKET = 1_500_000
+# A block's records are cut into at most so many parcels, and a shuffle has at most so many tasks.
+MAX_PARCELS = 8_192
+MAX_TASKS = 100_000
 
 _ROW_BYTES = 64
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -95,33 +99,63 @@ def blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Reco
 
 def parcel_schema(**fields: str) -> str:
     """The schema of the `parcels` of records with these fields."""
-    return ", ".join(["bucket int", *(f"`{name}` array<{kind}>" for name, kind in fields.items())])
+    return ", ".join(["bucket int, onward array<int>", *(f"`{name}` array<{kind}>" for name, kind in fields.items())])
 
 
 def parcels(keys: np.ndarray, buckets: int, **fields: np.ndarray) -> Columns:
     """Records as one row of arrays for each bucket that their keys hash to.
 
     Spark spends a microsecond and some twenty bytes on every row that it shuffles, which is too much for a
-    record per word. In parcels, a record costs little more than its own bytes.
+    record per word. In parcels, a record costs little more than its own bytes. To keep it so with very many buckets,
+    a parcel then serves a range of them, and says how far `onward` in that range each record has to go.
     """
-    bucket = (mix(keys) >> 32) * buckets >> 32
-    order = stable_order(bucket)
-    offsets = run_offsets(bucket[order])
-    packed = {name: lists(offsets, values[order]) for name, values in fields.items()}
-    return {"bucket": bucket[order[offsets[:-1]]], **packed}
+    bucket, span = ((mix(keys) >> 32) * buckets >> 32).view(np.int64), _span(buckets)
+    if span > 1:
+        bucket, fields = bucket - bucket % span, {**fields, "onward": bucket % span}
+    return _packed(bucket, fields)
 
 
 def map_buckets(frame: DataFrame, buckets: int, function: Callable[..., Columns], schema: str) -> DataFrame:
-    """Shuffle parcels to one task per bucket, which passes the fields of all its records to `function`."""
+    """Shuffle `parcels`, and pass `function` the fields of all the records of one bucket at a time."""
+    span = _span(buckets)
+
+    def send_on(rows: pa.Table) -> Columns:
+        first = rows["bucket"][0].as_py() // span * span
+        return _packed(first + pc.list_flatten(rows["onward"]).to_numpy(), _unpacked(rows))
+
+    if span > 1:
+        # The parcels of a range are first dealt evenly over its buckets, which sort their records into new ones.
+        dealt = frame.withColumn("bucket", F.col("bucket") + F.pmod(F.hash(*frame.columns), F.lit(span)))
+        frame = map_by_bucket(dealt, buckets + span, send_on, frame.schema.toDDL())
+    return map_by_bucket(frame, buckets, lambda rows: function(**_unpacked(rows)), schema)
+
+
+def map_by_bucket(frame: DataFrame, buckets: int, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Pass `function` all the rows of one `bucket` at a time. Buckets are numbered from 0, and dealt out evenly."""
 
     def run(batches: Batches) -> Iterator[Columns]:
-        if batches := list(batches):
-            table = pa.Table.from_batches(batches).drop_columns("bucket")
-            fields = {name: pc.list_flatten(table[name]).to_numpy() for name in table.column_names}
-            del batches, table
-            yield function(**fields)
+        runs = (rows[start:end] for rows in batches for start, end in pairwise(run_offsets(rows["bucket"].to_numpy())))
+        for _, parts in groupby(runs, lambda rows: rows["bucket"][0].as_py()):
+            yield function(pa.Table.from_batches(parts))
+
+    dealt = frame.repartitionById(min(buckets, MAX_TASKS), "bucket")
+    return map_tasks(dealt if buckets <= MAX_TASKS else dealt.sortWithinPartitions("bucket"), run, schema)
+
+
+def _span(buckets: int) -> int:
+    return -(-buckets // MAX_PARCELS)
+
+
+def _packed(bucket: np.ndarray, fields: Mapping[str, np.ndarray]) -> Columns:
+    order = stable_order(bucket)
+    offsets = run_offsets(bucket[order])
+    packed = {name: lists(offsets, values[order]) for name, values in fields.items()}
+    return {"bucket": bucket[order[offsets[:-1]]], "onward": pa.nulls(len(offsets) - 1), **packed}
+
 
-    return map_tasks(frame.repartitionById(buckets, "bucket"), run, schema)
+def _unpacked(rows: pa.Table) -> dict[str, np.ndarray]:
+    fields = rows.drop_columns(["bucket", "onward"])
+    return {name: pc.list_flatten(fields[name]).to_numpy() for name in fields.column_names}
 
 
 def _weights(batch: pa.RecordBatch) -> np.ndarray:

@@ -31,12 +31,12 @@ from feedscope.llm.arrays import (
 )
 from feedscope.llm.corpus import KEY, KEY_SCHEMA, Corpus, covered, growing, or_empty, span_lists
 from feedscope.llm.dataflow import (
+    MAX_TASKS,
     RECORDS_PER_BUCKET,
-    Batches,
     Columns,
     map_blocks,
     map_buckets,
-    map_tasks,
+    map_by_bucket,
     parcel_schema,
     parcels,
     stored,
@@ -93,7 +93,7 @@ def _repeated_windows(texts: DataFrame, n_bytes: int, width: int, anchor_bytes:
     all_bytes, crowded_bytes = sizes.agg(F.sum("size"), F.sum(F.when(is_crowded, F.col("size")))).first()
 
     def sort_suffixes(shards: DataFrame) -> DataFrame:
-        dealt = shards.repartition(task_count(texts, all_bytes or 0, _TASK_BYTES), "shard")
+        dealt = shards.repartition(min(task_count(texts, all_bytes or 0, _TASK_BYTES), MAX_TASKS), "shard")
         own = partial(_window_owners, width=width)
         return map_blocks(dealt.sortWithinPartitions("shard"), own, _OWNED, block_bytes=_ARRAY_BYTES, whole="shard")
 
@@ -122,7 +122,7 @@ def _shared_ranges(texts: DataFrame, n_bytes: int, width: int, anchor_bytes: int
     placed, waiting = shared.where("shard IS NOT NULL"), shared.where("shard IS NULL").drop("shard")
     homes = stored(placed.where("anchor IS NOT NULL").select("anchor", "shard").distinct())
     runs = placed.unionByName(waiting.join(homes, "anchor")).select(*KEY, "shard", "start", "end")
-    return map_tasks(runs.repartition(buckets, *KEY), _join_runs, _RANGES)
+    return map_by_bucket(runs.withColumn("bucket", F.pmod(F.hash(*KEY), F.lit(buckets))), buckets, _join_runs, _RANGES)
 
 
 def _anchors(block: pa.RecordBatch, width: int, anchor_bytes: int, buckets: int) -> Iterator[Columns]:
@@ -192,18 +192,17 @@ def _shared_anchors(anchor: np.ndarray, role: np.ndarray, **places: np.ndarray)
     }
 
 
-def _join_runs(batches: Batches) -> Iterator[Columns]:
+def _join_runs(runs: pa.Table) -> Columns:
     """For each key, its runs of windows in order, with neighbours that go to the same shard joined."""
-    if batches := list(batches):
-        doc_id, version, shard, start, end = columns = [part.to_numpy() for part in pa.concat_batches(batches).columns]
-        order = np.lexsort((start, version, doc_id))
-        doc_id, version, shard, start, end = (column[order] for column in columns)
-        joined = run_offsets(doc_id, version, shard, start - offsets_of(end - start)[:-1])
-        heads, tails = joined[:-1], joined[1:] - 1
-        listed = pa.StructArray.from_arrays([shard[heads], start[heads], end[tails]], ["shard", "start", "end"])
-        per_text = run_offsets(doc_id[heads], version[heads])
-        firsts = heads[per_text[:-1]]
-        yield {"doc_id": doc_id[firsts], "version": version[firsts], "ranges": lists(per_text, listed)}
+    order = np.lexsort([runs[name].to_numpy() for name in ("start", "version", "doc_id")])
+    doc_id, version, shard, start, end = (runs[name].to_numpy()[order] for name in (*KEY, "shard", "start", "end"))
+    # A start less the lengths of all runs before it stays the same until there is a gap.
+    joined = run_offsets(doc_id, version, shard, start - offsets_of(end - start)[:-1])
+    heads, tails = joined[:-1], joined[1:] - 1
+    listed = pa.StructArray.from_arrays([shard[heads], start[heads], end[tails]], ["shard", "start", "end"])
+    per_text = run_offsets(doc_id[heads], version[heads])
+    firsts = heads[per_text[:-1]]
+    return {"doc_id": doc_id[firsts], "version": version[firsts], "ranges": lists(per_text, listed)}
 
 
 def _passages(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:

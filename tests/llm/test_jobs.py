@@ -46,7 +46,8 @@ def test_exact_copies_lose_all_bytes_and_join_their_original(spark, sample_dir):
     rows = with_texts(jobs.repeated_bytes(spark, sample_dir), sample_dir)
     rows = rows.merge(jobs.near_duplicate_classes(spark, sample_dir).toPandas()).sort_values("doc_id")
     copies = rows[rows.text.duplicated() & (rows.n_bytes >= 50)]
-    assert len(copies) > 20 and (copies.n_removed == copies.n_bytes).all() and (copies.component_id < copies.doc_id).all()
+    assert len(copies) > 20 and (copies.n_removed == copies.n_bytes).all()
+    assert (copies.component_id < copies.doc_id).all()
     assert set(copies.kept_sha256) == {hashlib.sha256().hexdigest()}
     assert rows.fingerprint.str.fullmatch("[0-9a-f]{16}").all()
 

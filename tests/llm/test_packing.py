@@ -18,7 +18,8 @@ def histogram(capacity, counts):
 
 def padding_after_round_trip(packed, rows, tokenizer, capacity):
     pieces = packed.toArrow().sort_by("offset").to_pylist()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed, capacity).collect()}
+    assembled = assemble_sequences(packed, capacity).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     assert sorted(sequences) == list(range(len(sequences))) and {len(ids) for ids in sequences.values()} == {capacity}
     found, filled = Counter(), Counter()
     for piece in pieces:

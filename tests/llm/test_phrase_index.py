@@ -52,8 +52,8 @@ def items(spark):
 def test_contamination_of_awkward_rows(docs, items):
     rows = records(with_contamination(docs, items))
     for row in rows:
-        matches = list(scan(row["text"], 0))
-        hit, n_words = sorted({at for *_, start, end in matches for at in range(start, end)}), len(words_of(row["text"]))
+        matches, n_words = list(scan(row["text"], 0)), len(words_of(row["text"]))
+        hit = sorted({at for *_, start, end in matches for at in range(start, end)})
         assert (row["n_words"], row["n_hit"], positions(row["hit_spans"])) == (n_words, len(hit), hit)
         assert row["item_ids"] == sorted({str(match[0]) for match in matches if match[0] is not None})
         assert row["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= n_words)
@@ -65,7 +65,8 @@ def test_proximity_matches_with_many_segments_and_shuffled_items(docs, items, mo
         monkeypatch.setattr(phrase_index, name, value)
     found = find_phrases(build_index(Corpus(docs)), items, slop=2).collect()
     expected = [(id_of(doc_id), str(item), *rest) for doc_id, text in set(ROWS) for item, *rest in scan(text, 2)]
-    assert sorted((row.doc_id, str(row.item_id), row.item_start, row.start, row.end) for row in found) == sorted(expected)
+    matches = [(row.doc_id, str(row.item_id), row.item_start, row.start, row.end) for row in found]
+    assert sorted(matches) == sorted(expected)
     assert {row.gaps for row in found} == {0, 1, 2}
 
 

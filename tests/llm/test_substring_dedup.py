@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedscope.llm import dataflow, substring_dedup
 from feedscope.llm.substring_dedup import remove_repeated_words, rolling_hashes
 from tests.llm.samples import positions, records, repeated_positions, table, utf8
 
@@ -12,8 +13,12 @@ def words_of(text):
     return tuple(utf8(text).split())
 
 
-@pytest.mark.parametrize("width", [13, 2])
-def test_awkward_rows(docs, width):
+@pytest.mark.parametrize(("width", "many_buckets"), [(13, False), (2, False), (13, True)])
+def test_awkward_rows(docs, monkeypatch, width, many_buckets):
+    if many_buckets:
+        monkeypatch.setattr(substring_dedup, "RECORDS_PER_BUCKET", 1000)
+        monkeypatch.setattr(dataflow, "MAX_PARCELS", 7)
+        monkeypatch.setattr(dataflow, "MAX_TASKS", 3)
     expected = repeated_positions(words_of, width)
     for row in records(remove_repeated_words(docs.withColumn("original", F.col("text")), width=width)):
         words, removed = words_of(row["original"]), expected(row["doc_id"], row["original"])

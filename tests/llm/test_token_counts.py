@@ -13,8 +13,9 @@ from feedscope.llm.bpe import by_chunks, token_ids
 from feedscope.llm.token_counts import PrefixCounter, tokens_in_prefix, truncate, with_prefix_counts
 from tests.llm.samples import ROWS, records, table
 
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x85", " ", " ", "　", "\x1c", "'", "'re", "'ll", "s"]
-FRAGMENTS += ["r", "the", "ing", "Un", "é", "à", "語", "🙂", "12", ".", ",", "...", "!", "<|endoftext|>", "<|end", "|>"]
+FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1c"]
+FRAGMENTS += ["'", "'re", "'ll", "s", "r", "the", "ing", "Un", "é", "à", "語", "🙂", "12", ".", ",", "...", "!"]
+FRAGMENTS += ["<|endoftext|>", "<|end", "|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 

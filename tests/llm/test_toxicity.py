@@ -20,7 +20,8 @@ def by_definition(scores, base=0):
     score, _, i, j = max(options, default=(0, 0, 0, 0))
     if score <= 0:
         return []
-    return [*by_definition(scores[:i], base), (base + i, base + j, score), *by_definition(scores[j + 1 :], base + j + 1)]
+    left, right = by_definition(scores[:i], base), by_definition(scores[j + 1 :], base + j + 1)
+    return [*left, (base + i, base + j, score), *right]
 
 
 @settings(database=None, deadline=None, max_examples=300)
