@@ -34,7 +34,7 @@ def test_every_kind_of_decision(spark, tmp_path):
         for user in range(12)
         for kind in ["view"] * 10 + ["like"] * (least + user % 3)
     ]
-    arms = {"roll_out": (1, 2), "keep_control": (2, 1), "bad_split": (1, 3), "no_difference": (1, 4), "undecided": (1, 5)}
+    arms = dict(roll_out=(1, 2), keep_control=(2, 1), bad_split=(1, 3), no_difference=(1, 4), undecided=(1, 5))
     experiments = [Experiment(name, *arms[name], day("2023-08-01"), day("2023-08-01")) for name in arms]
     reviews = experiment_rollout_decision(spark, data_folder(tmp_path, feed), experiments=experiments).collect()
     assert {row.experiment: row.decision for row in reviews} == {name: name for name in arms}
@@ -54,7 +54,8 @@ def test_the_review_agrees_with_the_single_tests(spark, sample_dir):
     arms = to_pandas(experiment_arm_summary(spark, sample_dir)).merge(sql(sample_dir, "FROM experiments").to_pandas())
     test, control = (by_name(arms.query(f"exp_group == {side}_group")) for side in ("test", "control"))
     for name in ("mean", "median"):
-        np.testing.assert_allclose(review[f"{name}_difference"], test[f"{name}_ctr"] - control[f"{name}_ctr"], atol=1e-12)
+        difference = test[f"{name}_ctr"] - control[f"{name}_ctr"]
+        np.testing.assert_allclose(review[f"{name}_difference"], difference, atol=1e-12)
 
 
 def simulated_rejections(likes, views, drop_pct, replicates):
@@ -102,7 +103,8 @@ def units_dir(tmp_path_factory):
 
 
 def test_power_equals_that_of_a_plain_simulation(spark, units_dir):
-    study, units = to_pandas(experiment_power_study(spark, units_dir, **WEEK)), defined(units_dir, "experiment_user_ctr")
+    study = to_pandas(experiment_power_study(spark, units_dir, **WEEK))
+    units = defined(units_dir, "experiment_user_ctr")
     assert len(study) == 24 and set(study.units) == {600}
     for drop_pct, rows in study.groupby("drop_pct"):
         expected = simulated_rejections(units.likes.to_numpy(), units.views.to_numpy(), drop_pct, 1000)[rows.method]

@@ -26,7 +26,7 @@ def assert_rows(result, expected):
     found = rows_of(result)
     assert len(found) == len(expected)
     for got, wanted in zip(found, expected, strict=True):
-        assert got == tuple(pytest.approx(value, abs=1e-6) if isinstance(value, int | float) else value for value in wanted)
+        assert got == tuple(pytest.approx(x, abs=1e-6) if isinstance(x, int | float) else x for x in wanted)
 
 
 @pytest.fixture(scope="module")
