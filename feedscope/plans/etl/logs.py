@@ -37,8 +37,9 @@ def event_log_load(
     """Copy the usable log rows into day partitions, and quarantine the rest under the name of their first fault.
 
     The result counts the stored rows by log, day and status. Loading a day again replaces it, also with nothing,
-    so neither a restart nor a corrected log loses or doubles rows. `target` can then serve as the data folder of
-    other jobs, which open only the days they need.
+    so neither a restart nor a corrected log loses or doubles rows. If old days are expired from the raw logs, give
+    `first_day`, or they are emptied in `target` too. `target` can serve as the data folder of other jobs, which then
+    open only the days they need.
 
     Each log is read twice: for its usable rows and for the rest. The former are copied without a shuffle, since in
     order of arrival each task meets only a few days. For a log in any other order, `regroup` avoids small files.

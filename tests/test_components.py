@@ -44,8 +44,8 @@ GRAPHS = {
 
 @pytest.mark.parametrize(("edges", "most_passes"), GRAPHS.values(), ids=GRAPHS)
 def test_components_are_exact_and_take_few_passes(spark, monkeypatch, edges, most_passes):
-    passes, contracted = [], components._contracted
-    monkeypatch.setattr(components, "_contracted", lambda *frames: passes.append(1) or contracted(*frames))
+    passes, contracted = [], components.contracted
+    monkeypatch.setattr(components, "contracted", lambda *frames: passes.append(1) or contracted(*frames))
     assert rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))) == searched(edges)
     assert len(passes) <= most_passes
 
