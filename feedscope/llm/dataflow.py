@@ -86,8 +86,9 @@ def with_block_columns(
         for block in blocks(map(pa.RecordBatch.from_struct_array, structs), block_bytes):
             yield pa.RecordBatch.from_pydict(function(block), arrow_schema).to_struct_array()
 
-    computed = F.arrow_udf(run, kind)(F.struct(*inputs))
-    return frame.withColumns({name: computed[name] for name in kind.names})
+    # Unless it is marked like this, a filter on a result makes Spark run the function twice, in two workers.
+    computed, holder = F.arrow_udf(run, kind).asNondeterministic()(F.struct(*inputs)), kind.names[0]
+    return frame.withColumn(holder, computed).withColumns({name: F.col(holder)[name] for name in kind.names})
 
 
 def blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from feedscope.llm.toxicity import fit_toxicity, maximal_segments, with_toxicity
 from tests.llm.samples import ROWS, prose, records, table
+from tests.support import final_plan
 
 # These stand for insults, and are made up for the test.
 RUDE = [f"grumble{ending}" for ending in ("r", "s", "d", "ish", "ful")]
@@ -57,6 +58,10 @@ def test_short_passages_are_found_in_a_long_text(spark, model):
     assert long["toxicity"] > 0.7 and bystander["toxicity"] < 0.1
 
 
+def test_filtering_on_the_score_does_not_score_twice(docs, model):
+    assert final_plan(with_toxicity(docs, model).where("toxicity < 0.7")).count("ArrowEvalPython") == 1
+
+
 def test_without_labels_or_documents(spark, docs):
     model = fit_toxicity(table(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     assert {row["toxicity"] for row in records(with_toxicity(docs, model))} == {0.5}
