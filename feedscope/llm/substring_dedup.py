@@ -44,7 +44,7 @@ def remove_repeated_words(docs: DataFrame, *, width: int = 13) -> DataFrame:
     if width < 1:
         raise ValueError("width must be positive")
     corpus = Corpus(docs)
-    buckets = task_count(docs, corpus.n_bytes / _USUAL_WORD_BYTES, RECORDS_PER_BUCKET)
+    buckets = task_count(docs, corpus.n_bytes / _USUAL_WORD_BYTES, RECORDS_PER_BUCKET // 2)
     windows = map_blocks(corpus.texts(), partial(_windows, width=width, buckets=buckets), _WINDOWS)
     repeats = stored(map_buckets(windows, buckets, _later_occurrences, f"{KEY_SCHEMA}, start int"))
     spans = stored(span_lists(repeats.withColumn("end", F.col("start") + width), "removed_spans"))
