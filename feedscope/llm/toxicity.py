@@ -24,11 +24,13 @@ from feedscope.llm.texts import ALPHANUMERIC, Texts, Words, stretch_hashes
 
 # A word is known by itself and by its shorter beginnings of so many bytes, so that unseen inflections score too.
 STEM_BYTES = (4, 5, 6, 7, 8)
+# A text votes for a stem with each different word that has it, but its weight levels off at so many votes.
+FULL_VOTES = 4
 # The prior of a term's split between toxic and clean texts is a mixture of two Dirichlet laws. Nearly all terms
 # split as the corpus does. This share are markers instead, whose odds are so many times higher, with the weight
-# of so many texts.
-MARKER_SHARE, MARKER_ODDS, MARKER_WEIGHT = 0.01, 25, 4
-MIN_LOG_ODDS = 1.5
+# of so many votes.
+MARKER_SHARE, MARKER_ODDS, MARKER_WEIGHT = 0.01, 100, 4
+MIN_LOG_ODDS = 3.0
 FOLDS = 5
 
 _CELLS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
@@ -185,13 +187,16 @@ def _families(block: pa.RecordBatch) -> Columns:
 
 
 def _term_counts(block: pa.RecordBatch) -> Iterator[Columns]:
-    """In how many texts of each class and fold each term occurs. A word that one text repeats proves little."""
+    """Each term's votes by class and fold. A word that one text repeats proves little, and its inflections more."""
     words, codes, terms = _terms(block["text"])
     term_codes, distinct = factorize(terms.ravel())
     uses = sorted_distinct(owners(words.offsets) << 32 | codes)
-    uses = sorted_distinct((uses >> 32 << 32)[:, None] | term_codes.reshape(terms.shape)[uses & 0xFFFFFFFF])
+    uses = (uses >> 32 << 32)[:, None] | term_codes.reshape(terms.shape)[uses & 0xFFFFFFFF]
+    # A short word stands in for the stems that it lacks, and must not vote again for each of them.
+    uses, votes = np.unique(np.append(uses[:, 0], uses[uses != uses[:, :1]]), return_counts=True)
     cell = (FOLDS * block["toxic"].to_numpy() + block["fold"].to_numpy())[uses >> 32]
-    counts = np.bincount(cell * len(distinct) + (uses & 0xFFFFFFFF), minlength=len(_CELLS) * len(distinct))
+    counts = np.zeros(len(_CELLS) * len(distinct), np.int64)
+    np.add.at(counts, cell * len(distinct) + (uses & 0xFFFFFFFF), np.minimum(votes, FULL_VOTES))
     yield {"term": distinct, **dict(zip(_CELLS, counts.reshape(len(_CELLS), -1), strict=True))}
 
 

@@ -57,3 +57,9 @@ def test_toxicity_on_held_out_labels(spark, large_dir):
     assert rows.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in rows.doc_id]
     unseen = rows[rows.held_out]
     assert unseen.predicted[unseen.toxic == 1].mean() > 0.85 and unseen.predicted[unseen.toxic == 0].mean() < 0.005
+
+
+def test_toxicity_from_a_few_hundred_labels(spark, sample_dir):
+    rows = jobs.toxicity_scores(spark, sample_dir).toPandas().merge(pd.read_parquet(Path(sample_dir, "labels.parquet")))
+    unseen = rows[rows.held_out]
+    assert unseen.predicted[unseen.toxic == 1].mean() > 0.75 and unseen.predicted[unseen.toxic == 0].mean() < 0.02

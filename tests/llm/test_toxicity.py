@@ -58,6 +58,17 @@ def test_short_passages_are_found_in_a_long_text(spark, model):
     assert long["toxicity"] > 0.7 and bystander["toxicity"] < 0.1
 
 
+def test_two_texts_with_several_inflections_teach_a_stem(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(prose(rng, 40) + rng.sample(RUDE, 3 * (i % 5 == 0)))) for i in range(100)]
+    # A rarer insult, also made up for the test.
+    rows += [(i, " ".join(prose(rng, 40)) + " snarkler snarkles snarkled snarkling") for i in (100, 105)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    unseen = [(1, "you snarklefish, you snarklewort")]
+    (row,) = records(with_toxicity(table(spark, unseen), fit_toxicity(table(spark, rows), labels)), unseen)
+    assert row["toxicity"] > 0.7
+
+
 def test_filtering_on_the_score_does_not_score_twice(docs, model):
     assert final_plan(with_toxicity(docs, model).where("toxicity < 0.7")).count("ArrowEvalPython") == 1
 
