@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedscope.llm.arrays import factorize
-from feedscope.llm.texts import NON_SPACE, Texts
+from feedscope.llm.arrays import factorize, offsets_of
+from feedscope.llm.texts import NON_SPACE, Texts, stretch_hashes
 
 # Maps chunks to a ragged array of 32-bit integers, as offsets and values.
 ChunkFunction = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
@@ -28,10 +31,42 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 BLOCK_BYTES = 4 << 20
 
 _MAX_FILE_BYTES = 64 << 20
-_REMEMBERED_CHUNKS = 650_000
-_REMEMBERED_BYTES = 32
+_MEMORY_SLOTS, _MEMORY_BYTES = 1 << 23, 48 << 20
+_CHUNKS_AT_ONCE = 512
 _ASCII_LETTER = bytes(byte < 128 and chr(byte).isalpha() for byte in range(256))
-_STOP = bytes(byte in b".,;:!?" for byte in range(256))
+_MARK = bytes(byte in b'.,;:!?"#$%&()*' for byte in range(256))
+# Latin letters after at most one space, which the pattern never splits.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]*")
+# A vocabulary spells the bytes that Latin-1 does not show by the characters from U+0100 on.
+_UNSEEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = [256 + _UNSEEN_BYTES.index(byte) if byte in _UNSEEN_BYTES else byte for byte in range(256)]
+
+
+class ChunkMemory:
+    """What has been computed for the first so many megabytes of chunks. Common ones come early, and so are among them.
+
+    A chunk's hash picks a slot, which names the one entry that may be its own. Their bytes decide whether it is.
+    """
+
+    def __init__(self) -> None:
+        # Free slots name entry 0, which is empty as no chunk is.
+        self._slots = np.zeros(_MEMORY_SLOTS, np.int32)
+        self._chunks = self._results = pa.array([b""], pa.large_binary())
+
+    def recall(self, chunks: pa.Array, compute: ChunkFunction) -> pa.Array:
+        """Each chunk's integers as bytes. Only those that are not remembered are computed."""
+        data, offsets = Texts.of(chunks)
+        slots = stretch_hashes(data, offsets[:-1], np.diff(offsets)) % _MEMORY_SLOTS
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._chunks.take(entries), chunks))
+        entries[missing], new = len(self._chunks) + np.arange(len(missing)), chunks.take(missing)
+        parts = (_computed(new.slice(at, _CHUNKS_AT_ONCE), compute) for at in range(0, len(new), _CHUNKS_AT_ONCE))
+        results = pa.concat_arrays([self._results, *parts])
+        if self._chunks.nbytes + new.nbytes + results.nbytes <= _MEMORY_BYTES:
+            self._chunks, self._results = pa.concat_arrays([self._chunks, new]), results
+            free = missing[self._slots[slots[missing]] == 0]
+            self._slots[slots[free]] = entries[free]
+        return results.take(entries)
 
 
 class SharedTokenizer:
@@ -50,16 +85,16 @@ class SharedTokenizer:
         # A worker keeps a broadcast's value from task to task, and with it what is added here.
         state = self._shared.value
         if "compute" not in state:
-            state.update(compute=self._prepare(Tokenizer.from_buffer(state["definition"])), known={})
+            state.update(compute=self._prepare(Tokenizer.from_buffer(state["definition"])), known=ChunkMemory())
         return by_chunks(column, state["compute"], state["known"])
 
 
-def by_chunks(column: pa.Array, compute: ChunkFunction, known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def by_chunks(column: pa.Array, compute: ChunkFunction, known: ChunkMemory) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the integers of its chunks one after the other, as offsets and values."""
     texts = Texts.of(column)
     cuts = _chunk_offsets(texts)
     codes, distinct = factorize(Texts(texts.data, cuts).column())
-    joined = Texts.of(_recall(distinct.to_numpy(zero_copy_only=False), compute, known).take(codes))
+    joined = Texts.of(known.recall(distinct, compute).take(codes))
     return joined.offsets[np.searchsorted(cuts, texts.offsets)] // 4, joined.data.view(np.int32)
 
 
@@ -68,42 +103,46 @@ def valid_text() -> Column:
     return F.make_valid_utf8("text").alias("text")
 
 
+def plain_spelling(chunk: str) -> str | None:
+    """The chunk in the vocabulary's alphabet if it is plainly one word. That spares it the slow pattern."""
+    return chunk.encode().decode("latin-1").translate(_SPELLING) if _PLAIN_WORD.fullmatch(chunk) else None
+
+
 def token_ids(tokenizer: Tokenizer) -> ChunkFunction:
     """Gives the ids of chunks, without any special tokens being added."""
+    merge, specials = tokenizer.model.tokenize, tokenizer.get_added_tokens_decoder().values()
+    specials_in_words = any(plain_spelling(token.content) for token in specials)
+
+    def ids_of(chunk: str) -> list[int]:
+        if not specials_in_words and (word := plain_spelling(chunk)):
+            return [token.id for token in merge(word)]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
     def encode(chunks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        return np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1)), np.array(encoding.ids, np.int32)
+        ids = list(map(ids_of, chunks))
+        return offsets_of(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.int32)
 
     return encode
 
 
 def _chunk_offsets(texts: Texts) -> np.ndarray:
-    """Places that the pattern splits whatever follows: where white space begins, and between a letter and a stop."""
-    solid = texts.flags(NON_SPACE)
+    """Places that the pattern splits whatever follows: where white space begins, and between a letter and a mark."""
+    solid, is_letter = texts.flags(NON_SPACE), texts.flags(_ASCII_LETTER)
     cut = np.zeros(len(solid) + 1, bool)
     cut[1:-1] = solid[:-1] & ~solid[1:]
     # White space outside ASCII has the lead byte C2, or E1 to E3. Next to it, a run of white space may go on.
     cut[2:] &= texts.data[:-1] != 0xC2
     cut[3:] &= (texts.data[:-2] < 0xE1) | (texts.data[:-2] > 0xE3)
-    cut[1:-1] |= texts.flags(_ASCII_LETTER)[:-1] & texts.flags(_STOP)[1:]
+    cut[1:-1] |= is_letter[:-1] & texts.flags(_MARK)[1:]
+    # A line feed that is all the white space before a letter is split off too.
+    cut[1:-1] |= cut[:-2] & (texts.data[:-1] == ord("\n")) & is_letter[1:]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
 
 
-def _recall(chunks: np.ndarray, compute: ChunkFunction, known: dict[bytes, bytes]) -> pa.Array:
-    """Each chunk's integers as bytes. Short chunks are remembered while there is room; common ones come early."""
-    results = list(map(known.get, chunks))
-    missing = [number for number, result in enumerate(results) if result is None]
-    for first in range(0, len(missing), 1024):
-        numbers = missing[first : first + 1024]
-        offsets, values = compute([chunk.decode() for chunk in chunks[numbers]])
-        computed = Texts(values.view(np.uint8), 4 * offsets).column().to_numpy(zero_copy_only=False)
-        for number, chunk, result in zip(numbers, chunks[numbers], computed, strict=True):
-            results[number] = result
-            if len(chunk) <= _REMEMBERED_BYTES and len(known) < _REMEMBERED_CHUNKS:
-                known[chunk] = result
-    return pa.array(results, pa.large_binary())
+def _computed(chunks: pa.Array, compute: ChunkFunction) -> pa.Array:
+    offsets, values = compute(chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False))
+    return Texts(values.view(np.uint8), 4 * offsets).column()
 
 
 def _splits_as_expected(definition: dict) -> bool:

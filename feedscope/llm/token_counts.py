@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedscope.llm.arrays import lists, offsets_of
-from feedscope.llm.bpe import SharedTokenizer, valid_text
+from feedscope.llm.bpe import SharedTokenizer, plain_spelling, valid_text
 from feedscope.llm.dataflow import Columns, with_block_columns
 
 _BEGINS_CHARACTER = bytes(byte >> 6 != 2 for byte in range(256))
@@ -102,7 +102,8 @@ class PrefixCounter:
 
     def _plain_counts(self, text: str) -> list[int]:
         counts, done, previous, done_before_previous = [], 0, 0, 0
-        for word, (start, end) in self.split(text):
+        words = [(word, (0, len(text)))] if (word := plain_spelling(text)) else self.split(text)
+        for word, (start, end) in words:
             by_byte = self._word_counts(word, done)
             counts += compress(by_byte[1:], text[start:end].encode()[1:].translate(_BEGINS_CHARACTER) + b"\1")
             if start or word[0] == "'":

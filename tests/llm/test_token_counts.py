@@ -8,14 +8,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from feedscope.llm.bpe import by_chunks, token_ids
+from feedscope.llm import bpe
+from feedscope.llm.bpe import ChunkMemory, by_chunks, token_ids
 from feedscope.llm.token_counts import PrefixCounter, tokens_in_prefix, truncate, with_prefix_counts
 from tests.llm.samples import ROWS, records, table
 
 FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1c"]
 FRAGMENTS += ["'", "'re", "'ll", "s", "r", "the", "ing", "Un", "é", "à", "語", "🙂", "12", ".", ",", "...", "!"]
-FRAGMENTS += ["<|endoftext|>", "<|end", "|>"]
+FRAGMENTS += ["<|endoftext|>", "<|end", "|>", "&&", "(", '"', "*"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 
@@ -35,13 +37,37 @@ def counter(tokenizer):
 @settings(database=None, deadline=None, max_examples=400)
 @given(st.lists(TEXTS, min_size=1, max_size=6))
 def test_every_prefix_of_hard_texts(tokenizer, counter, texts):
-    offsets, steps = by_chunks(pa.array(texts), counter, {})
+    offsets, steps = by_chunks(pa.array(texts), counter, ChunkMemory())
     found = [np.cumsum(own).tolist() for own in np.split(steps, offsets[1:-1])]
     assert found == [prefix_counts(tokenizer, text) for text in texts]
-    offsets, ids = by_chunks(pa.array(texts), token_ids(tokenizer), {})
+    offsets, ids = by_chunks(pa.array(texts), token_ids(tokenizer), ChunkMemory())
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(tokenizer, text) for text in texts]
 
 
+def assert_encodes(tokenizer, texts, memory):
+    offsets, ids = by_chunks(pa.array(texts, pa.string()), token_ids(tokenizer), memory)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(tokenizer, text) for text in texts]
+
+
+@pytest.mark.parametrize(("slots", "room"), [(1, 1 << 20), (64, 1 << 20), (1 << 16, 20_000), (1 << 16, 0)])
+def test_a_crowded_or_full_memory_changes_no_id(tokenizer, monkeypatch, slots, room):
+    monkeypatch.setattr(bpe, "_MEMORY_SLOTS", slots)
+    monkeypatch.setattr(bpe, "_MEMORY_BYTES", room)
+    memory = ChunkMemory()
+    for _, text in ROWS:
+        assert_encodes(tokenizer, [text], memory)
+
+
+def test_every_latin_character_inside_a_word(tokenizer):
+    assert_encodes(tokenizer, [f"a{char}b {char}e\n{char}s" for char in map(chr, range(0x300))], ChunkMemory())
+
+
+def test_an_added_token_of_letters_is_found_inside_a_word(tokenizer):
+    extended = Tokenizer.from_str(tokenizer.to_str())
+    extended.add_tokens(["tomiku"])
+    assert_encodes(extended, ["batomikusel tomiku"], ChunkMemory())
+
+
 def test_awkward_rows(docs, tokenizer):
     for row in records(with_prefix_counts(docs).withColumn("in_100", tokens_in_prefix(100))):
         text = row["text"] or ""
