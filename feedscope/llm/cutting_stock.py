@@ -57,7 +57,7 @@ def relaxed_plan(demand: np.ndarray, gap: float) -> list[tuple[np.ndarray, float
     if not len(lengths):
         return []
     patterns, amounts = map(np.array, zip(*greedy_plan(demand, whole=False), strict=True))
-    inverse = np.linalg.inv(patterns[:, lengths].T)
+    inverse = _greedy_inverse(patterns[:, lengths].T)
     prices, bound, pivots = inverse.sum(0), lengths @ demand[lengths] / capacity, 0
     while pivots < _PIVOTS_PER_LENGTH * len(lengths) + _COLUMNS_PER_ROUND:
         columns = _best_patterns(lengths, prices, capacity)
@@ -79,6 +79,19 @@ def relaxed_plan(demand: np.ndarray, gap: float) -> list[tuple[np.ndarray, float
     return list(zip(patterns, amounts, strict=True))
 
 
+def _greedy_inverse(basis: np.ndarray) -> np.ndarray:
+    """The inverse by substitution: each greedy pattern is the last to hold one length, so the basis is triangular.
+
+    `np.linalg.inv` can hang in its threads once the process has forked, as it does to start Spark.
+    """
+    holders, inverse = list(map(np.flatnonzero, basis)), np.zeros(basis.shape)
+    for row in np.argsort([patterns[-1] for patterns in holders]):
+        earlier, last = holders[row][:-1], holders[row][-1]
+        inverse[last, row] = 1
+        inverse[last] = (inverse[last] - (basis[row, earlier, None] * inverse[earlier]).sum(0)) / basis[row, last]
+    return inverse
+
+
 def _leaving_row(amounts: np.ndarray, direction: np.ndarray) -> int:
     """The pattern that runs out first. The slack decides near ties for the largest pivot, which is the most stable."""
     shrinking = np.flatnonzero(direction > _EPSILON)
