@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -205,30 +205,51 @@ def _with_line_texts(grouped: DataFrame, texts: DataFrame) -> DataFrame:
 def _matched_lines(members: DataFrame, similarity: Fraction) -> DataFrame:
     """The lines that are similar to an earlier line of one of their groups.
 
-    A large group is cut into parts. In a crowd of near copies almost every line finds a match in its own part,
-    and only those that do not are then sent to the other parts.
+    A large group is cut into parts, and a line without a match in its own part must visit all the others. Even in
+    a crowd of near copies each part leaves one such line, so visits would grow with the square of the crowd. These
+    lines therefore first meet each other, again and again while that halves the visits, and only the rest travel.
     """
+    large = _large_groups(members)
+    if large.isEmpty():
+        return _matches(members.withColumns({"part": F.lit(0), "is_open": F.lit(True)}), similarity)
+    dealt = _in_parts(members, large)
+    found, hosts = [stored(_matches(dealt, similarity))], dealt.where("parts > 1")
+    n_hosts, visits = large.agg(F.sum("lines"), F.sum(F.col("lines") * (F.col("parts") - 1.0))).first()
+    unmatched = hosts
+    while True:
+        unmatched = stored(unmatched.join(growing(found[-1]), list(_LINE), "anti"))
+        before, visits = visits, unmatched.agg(F.sum(F.col("parts") - 1.0)).first()[0] or 0
+        if not n_hosts < visits <= before / 2:
+            break
+        rivals = unmatched.select(*members.columns)
+        found.append(stored(_matches(_in_parts(rivals, _large_groups(rivals)), similarity)))
+    elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.col("part")))
+    meetings = unmatched.withColumn("part", elsewhere).unionByName(hosts.withColumn("is_open", F.lit(False)))
+    return reduce(DataFrame.union, found, _matches(meetings, similarity))
+
+
+def _large_groups(members: DataFrame) -> DataFrame:
+    """The groups that need several `parts`, with their number of `lines`."""
+    weight = F.sum(F.least(F.octet_length("text") + 64, F.lit(PART_BYTES // 16)))
+    sizes = members.groupBy("group").agg(F.ceil(weight / PART_BYTES).alias("parts"), F.count("*").alias("lines"))
+    return stored(sizes.where("parts > 1"))
+
+
+def _in_parts(members: DataFrame, large: DataFrame) -> DataFrame:
+    part = F.pmod(F.xxhash64(*_LINE), F.coalesce("parts", F.lit(1)))
+    return members.join(large.drop("lines"), "group", "left").withColumns({"part": part, "is_open": F.lit(True)})
+
+
+def _matches(rows: DataFrame, similarity: Fraction) -> DataFrame:
+    """The open lines that are similar to an earlier line in the same part of a group."""
 
     def verify(block: pa.RecordBatch) -> Iterator[Columns]:
         tiles, is_open = block["tile"].to_numpy(), block["is_open"].to_numpy(zero_copy_only=False)
         found = has_earlier_match(_words(block["text"]), tiles, is_open, similarity)
         yield {name: block[name].filter(found) for name in _LINE}
 
-    def matches(rows: DataFrame) -> DataFrame:
-        tiles = rows.select(F.xxhash64("group", "part").alias("tile"), *_LINE, "text", "is_open").repartition("tile")
-        return map_blocks(tiles.sortWithinPartitions("tile", *_LINE), verify, _LINE_SCHEMA, whole="tile")
-
-    weight = F.sum(F.least(F.octet_length("text") + 64, F.lit(PART_BYTES // 16)))
-    large = stored(members.groupBy("group").agg(F.ceil(weight / PART_BYTES).alias("parts")).where("parts > 1"))
-    if large.isEmpty():
-        return matches(members.withColumns({"part": F.lit(0), "is_open": F.lit(True)}))
-    part = F.pmod(F.xxhash64(*_LINE), F.coalesce("parts", F.lit(1)))
-    dealt = members.join(large, "group", "left").withColumns({"part": part, "is_open": F.lit(True)})
-    at_home = stored(matches(dealt))
-    hosts = dealt.where("parts > 1")
-    elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.col("part")))
-    guests = hosts.join(at_home, list(_LINE), "anti").withColumn("part", elsewhere)
-    return at_home.union(matches(guests.unionByName(hosts.withColumn("is_open", F.lit(False)))))
+    tiles = rows.select(F.xxhash64("group", "part").alias("tile"), *_LINE, "text", "is_open").repartition("tile")
+    return map_blocks(tiles.sortWithinPartitions("tile", *_LINE), verify, _LINE_SCHEMA, whole="tile")
 
 
 def _cut(block: pa.RecordBatch) -> Columns:

@@ -45,6 +45,21 @@ def test_crowded_words_long_ranges_and_split_groups(spark, monkeypatch):
     assert_as_brute_force(table(spark, rows), rows, 0.8)
 
 
+def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
+    verified, matches = [], line_dedup._matches
+
+    def counting(lines, similarity):
+        verified.append(lines.count())
+        return matches(lines, similarity)
+
+    monkeypatch.setattr(line_dedup, "PART_BYTES", 1600)
+    monkeypatch.setattr(line_dedup, "_matches", counting)
+    rows = [(doc_id, f"a b c d e f g h i j k l m n {doc_id}") for doc_id in range(3000)]
+    assert_as_brute_force(table(spark, rows), rows, 0.8)
+    # Sending the first line of each of the 188 parts to all the others would take twelve times the rows.
+    assert sum(verified) < 4 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n")]])
 def test_tables_without_words(spark, rows):
     assert_as_brute_force(table(spark, rows), rows, 0.8)
