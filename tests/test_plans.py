@@ -19,7 +19,6 @@ MORE_SCANS = {
     "like_attribution": (2, 0),
     "notification_outbox": (4, 2),
     "pre_period_adjusted_test": (2, 0),
-    "slice_report_backfill": (1, 3),
     "user_lifecycle_upsert": (7, 0),
 }
 
