@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from feedscope.sources.storage import output_folder, shared_folder
+from feedscope.sources.storage import output_folder, remove, shared_folder
+
+# The step tables that the innermost `settled` computation of this thread has written so far.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -24,11 +28,36 @@ def write_through(frame: DataFrame) -> DataFrame:
 
     Loops need this. A checkpoint keeps the estimated size of its plan, which each further join multiplies.
     """
-    path = output_folder(frame.sparkSession, None, "step")
+    path = step_folder(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new place for a table in the shared folder. Inside a `settled` computation, it lasts only as long as that."""
+    folder = output_folder(spark, None, "step")
+    _STEPS.get([]).append(folder)
+    return folder
+
+
+def settled(compute: Callable[[], DataFrame], write: Callable[[DataFrame], DataFrame] = write_through) -> DataFrame:
+    """Write the result of a computation as a table, and then remove the step tables that it made on the way.
+
+    No other frame of the computation may be used afterwards. Tables that were there before it, and those at a path
+    that a caller named, are never removed. If the computation or the write fails, nothing is.
+    """
+    steps = []
+    outer = _STEPS.set(steps)
+    try:
+        frame = compute()
+    finally:
+        _STEPS.reset(outer)
+    result = write(frame)
+    for folder in steps:
+        remove(frame.sparkSession, folder)
+    return result
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the length of a block. This suits a stream's batches, as it leaves no files behind."""

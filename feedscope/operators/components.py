@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.execution import write_through
+from feedscope.execution import settled, write_through
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,22 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Neighbours are never listed. A hub or a giant component meets only partial aggregates, and joins whose
     sides are both read from tables, which is the form that adaptive execution splits when it is skewed.
     """
-    edges = write_through(edges.select("a", "b"))
-    passes = []
-    for seed in count():
-        passes.append(write_through(nearby_groups(edges, seed)))
-        edges = write_through(contracted(edges, passes[-1]))
-        if edges.isEmpty():
-            break
-
-    # Going backwards joins the small, late passes first, and touches the full list of nodes only once.
-    nodes = passes.pop()
-    while passes:
-        later = nodes.select(F.col("node").alias("group"), F.col("group").alias("final_group"))
-        joined = passes.pop().join(later, "group", "left")
-        nodes = joined.select("node", "degree", F.coalesce("final_group", "group").alias("group"))
-
-    nodes = write_through(nodes)
+    nodes = settled(lambda: _final_groups(edges))
     names = nodes.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return nodes.join(write_through(names), "group").drop("group")
 
@@ -74,3 +59,22 @@ def contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:
         .select(F.least("group_a", "group_b").alias("a"), F.greatest("group_a", "group_b").alias("b"))
         .distinct()
     )
+
+
+def _final_groups(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `degree`, and the `group` that holds it when no links are left."""
+    edges = write_through(edges.select("a", "b"))
+    passes = []
+    for seed in count():
+        passes.append(write_through(nearby_groups(edges, seed)))
+        edges = write_through(contracted(edges, passes[-1]))
+        if edges.isEmpty():
+            break
+
+    # Going backwards joins the small, late passes first, and touches the full list of nodes only once.
+    nodes = passes.pop()
+    while passes:
+        later = nodes.select(F.col("node").alias("group"), F.col("group").alias("final_group"))
+        joined = passes.pop().join(later, "group", "left")
+        nodes = joined.select("node", "degree", F.coalesce("final_group", "group").alias("group"))
+    return nodes

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedscope.session import create_session
+from feedscope.sources import storage
 from tests.awkward import CAMPAIGNS, EXPERIMENTS, awkward_logs
 from tests.support import data_folder
 
@@ -42,6 +43,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def steps(tmp_path_factory: pytest.TempPathFactory, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A folder for the step tables of this test alone, as other sessions may write to the shared one."""
+    folder = tmp_path_factory.mktemp("steps")
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic logs of about 100,000 feed rows."""
