@@ -5,9 +5,11 @@ Rules that hold for every operator on documents, unless its docstring says other
 * It needs an integer `doc_id` and a string `text`, and returns each input row once with its results as new columns.
   Other columns pass through untouched; one that bears the name of a result is replaced by it.
 * A null text counts as empty, an empty table gives an empty result, and texts of any length are read whole.
+* Bytes that are not UTF-8 are compared as they are. Only the tokenizer and the toxicity model read them as U+FFFD.
 * A null `doc_id` counts as the greatest. Repeated rows get the same result and do not count against each other.
   Rows that share an id but differ in text are judged apart.
-* The input is read more than once, so it should be a table. Steps are kept in the session's shared folder.
+* The input is read more than once, so it should be a table. Steps are kept in the session's shared folder,
+  from where `feedscope.execution.settled` removes them once the result is written.
 """
 
 import sys

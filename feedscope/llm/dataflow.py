@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedscope.execution import session_defaults
+from feedscope.execution import session_defaults, step_folder
 from feedscope.llm.arrays import lists, mix, run_offsets, slices, stable_order, sums
-from feedscope.sources.storage import output_folder
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 Batches = Iterable[pa.RecordBatch]
@@ -36,7 +35,7 @@ _PARQUET = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet
 def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a step as a new table, by default in the shared folder, and free the shuffle files that led to it."""
     spark = frame.sparkSession
-    path = output_folder(spark, path, "step")
+    path = step_folder(spark) if path is None else str(path)
     with session_defaults(spark, _RELEASE_SHUFFLES):
         frame.write.options(**_PARQUET).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
