@@ -8,15 +8,22 @@ a null id is the greatest, and repeated rows share their fate until the near-dup
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.execution import settled
 from feedscope.llm.dataflow import stored
-from feedscope.llm.jobs import TOXIC_FROM, for_training, layout_of, read
+from feedscope.llm.jobs import SEQUENCE_TOKENS, TOXIC_FROM, for_training, layout_of, read
 from feedscope.llm.line_dedup import remove_similar_lines
+from feedscope.llm.packing import assemble_sequences, pack_documents
 from feedscope.llm.phrase_index import with_contamination
 from feedscope.llm.simhash import drop_near_duplicates
 from feedscope.llm.toxicity import fit_toxicity, with_toxicity
+from feedscope.session import create_session
+from feedscope.sources.storage import exists
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +73,41 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written to the shared folder and read again, and the step tables that led to it are removed.
+    """
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Store the sequences that `run` lays out, with their padded token ids, as a new table for a trainer to read.
+
+    A `target` that exists already is refused before any work is done.
+    """
+    if exists(spark, target):
+        raise FileExistsError(target)
+    docs = _apply(STAGES[:-1], spark, sf_dir)
+
+    def sequences() -> DataFrame:
+        return assemble_sequences(pack_documents(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+    return settled(sequences, partial(stored, path=target))
+
+
+def main() -> None:
+    """Run `write_sequences` from the command line, and print how many there are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    print(write_sequences(create_session(), arguments.data_dir, arguments.target).count(), "sequences")
+
+
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for _, stage in stages:
+        docs = settled(partial(stage, spark, docs, sf_dir), stored)
     return docs
 
 
@@ -85,3 +123,7 @@ def _unboxed(boxed: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+if __name__ == "__main__":
+    main()
