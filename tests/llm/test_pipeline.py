@@ -1,12 +1,13 @@
 """Each stage's decisions take effect, and awkward tables pass through all of them."""
 
 import random
+import zlib
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, write_sequences
 from feedscope.llm.dataflow import stored
 from tests.llm.samples import CLASHING, ROWS, prose, table
 
@@ -51,6 +52,22 @@ def test_each_stage_removes_its_own_cases(spark, data_dir):
     assert STAGES[-1][1](spark, docs, data_dir).where("start = 0").count() == len(rows)
 
 
+def test_the_written_sequences_are_those_that_a_run_lays_out(spark, sample_dir, steps, tmp_path):
+    layout = run(spark, sample_dir).collect()
+    assert len(list(steps.iterdir())) == len(STAGES)
+    sequences = {row.sequence_id: row for row in write_sequences(spark, sample_dir, f"{tmp_path}/out").collect()}
+    assert sum(len(row.doc_ids) for row in sequences.values()) == len(layout) > 500
+    assert {len(row.ids) for row in sequences.values()} == {4 * 1024}
+    for piece in layout:
+        ids = sequences[piece.sequence_id].ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
+def test_sequences_never_replace_a_folder(spark, sample_dir, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_sequences(spark, sample_dir, str(tmp_path))
+
+
 def test_an_empty_table(spark, data_dir):
     table(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert run(spark, data_dir).collect() == []
