@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -13,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.sources.storage import output_folder, remove, shared_folder
 
+# So much Parquet holds one or two million log rows, which one task can sort or group in memory.
+TASK_BYTES = 16 * 2**20
+
 # The step tables that the innermost `settled` computation of this thread has written so far.
 _STEPS: ContextVar[list[str]] = ContextVar("steps")
+# What Spark reports for a source without statistics, such as a database.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -96,6 +102,20 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def spread_by_size(frame: DataFrame, *keys: str) -> DataFrame:
+    """Like `spread`, but with a task for every `TASK_BYTES` of the files behind the frame, if those are more.
+
+    This is for rows that are about as many as a log's, so that a longer log makes more tasks and not larger ones.
+    """
+    spark = frame.sparkSession
+    if not frame.inputFiles():
+        return frame.repartition(*keys)
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    tasks = math.ceil(sum(size for size in sizes if size < _UNKNOWN_SIZE) / TASK_BYTES)
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, tasks), *keys)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

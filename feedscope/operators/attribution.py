@@ -1,39 +1,87 @@
 """Tying each like to the view behind it.
 
-One account can keep returning to one post, so windows run over a day of such a pair at most. What earlier days
-contribute is found from one summary row per day.
+Nearly all pairs of a user and a post have few rows, which one shuffle brings together. But one account can keep
+returning to one post, so windows run over a day of such a pair at most. What earlier days contribute is found from
+one summary row per day.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.execution import spread_by_size
 from feedscope.functions.actions import ACTIONS, is_action
 from feedscope.functions.clock import SECOND_MICROS, event_date, shifted
 from feedscope.functions.numeric import totals
 
 LIKE_WINDOW = timedelta(minutes=30)
+# A pair with more rows than this is worked off day by day.
+BUSY_ROWS = 500_000
 
 _PAIR = ("user_id", "post_id")
+_SLOTS = 2**16
 
 
 def attributed_moments(feed: DataFrame, window: timedelta = LIKE_WINDOW) -> DataFrame:
-    """Each `time` at which a user viewed or liked a post, with its `likes` and the view that it belongs to.
+    """Each `time` at which a user viewed a post, or liked it without a view, with the `likes` that belong to it.
 
-    That is the latest view up to then, given as `view_time` and as the user's `exposure` to the post, from 1.
-    `view_time` is null if no view lies within `window`. `exp_group` is the least on the moment's own view rows.
+    A like belongs to the latest view up to then, if that lies within `window`. A view has the user's `exposure` to
+    the post, from 1, the least `exp_group` on its rows, and the `seconds_to_like` of its first like. For likes
+    without a view, all three are null.
     """
-    viewed, day = is_action("views"), [*_PAIR, "event_date"]
-    moments = (
+    viewed = is_action("views")
+    rows = (
         feed.dropna(subset=list(_PAIR))
         .where(F.col("action").isin(*ACTIONS.values()))
-        .groupBy(*_PAIR, "time")
+        .select(*_PAIR, "time", viewed.alias("viewed"), F.when(viewed, F.col("exp_group")).alias("exp_group"))
+    )
+    is_busy = _is_busy(rows)
+    quiet, busy = _traced_at_once(rows.where(~is_busy)), _traced_by_day(rows.where(is_busy))
+    return _folded(quiet, window).unionByName(_folded(busy, window))
+
+
+def impressions(moments: DataFrame) -> DataFrame:
+    """One row per distinct view of `attributed_moments`, with its `likes` and the `seconds_to_like` of the first."""
+    views = moments.where(F.col("exposure").isNotNull()).withColumnRenamed("time", "view_time")
+    return views.select(*_PAIR, "view_time", "exp_group", "exposure", "likes", "seconds_to_like")
+
+
+def unmatched_likes(moments: DataFrame) -> DataFrame:
+    """The `likes` of `attributed_moments` that no view accounts for, by user, post and `time`."""
+    return moments.where(F.col("exposure").isNull()).select(*_PAIR, "time", "likes")
+
+
+def _is_busy(rows: DataFrame) -> Column:
+    """Whether a row's pair may have over `BUSY_ROWS`. Pairs are counted in hashed slots, which misses no such pair."""
+    slot = F.pmod(F.xxhash64(*_PAIR), F.lit(_SLOTS))
+    full = rows.groupBy(slot.alias("slot")).count().where(F.col("count") > BUSY_ROWS).collect()
+    return slot.isin([row.slot for row in full]) if full else F.lit(False)
+
+
+def _traced_at_once(rows: DataFrame) -> DataFrame:
+    """The rows with their `likes`, the time of the `latest` view up to them, and the `exposure` of that view."""
+    order = Window.partitionBy(*_PAIR).orderBy("time", F.desc("viewed"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    is_new_view = F.col("viewed") & ~F.lag("time").over(order).eqNullSafe(F.col("time"))
+    return (
+        spread_by_size(rows, *_PAIR)
+        .withColumn("own_view", F.when(is_new_view, F.col("time")))
+        .withColumns({"exposure": F.count("own_view").over(so_far), "latest": F.max("own_view").over(so_far)})
+        .withColumn("likes", (~F.col("viewed")).cast("long"))
+    )
+
+
+def _traced_by_day(rows: DataFrame) -> DataFrame:
+    """Like `_traced_at_once`, with more shuffles, but no task gets more of a pair than a day's distinct times."""
+    viewed, day = F.col("viewed"), [*_PAIR, "event_date"]
+    moments = (
+        rows.groupBy(*_PAIR, "time")
         .agg(
             F.max(F.when(viewed, F.col("time"))).alias("own_view"),
-            F.min(F.when(viewed, F.col("exp_group"))).alias("exp_group"),
+            F.min("exp_group").alias("exp_group"),
             F.count_if(~viewed).alias("likes"),
         )
         .select("*", event_date())
@@ -50,25 +98,20 @@ def attributed_moments(feed: DataFrame, window: timedelta = LIKE_WINDOW) -> Data
         moments.join(carried, day, "left")
         .withColumn("exposure", F.zeroifnull("views") + F.count("own_view").over(so_far))
         .withColumn("latest", F.coalesce(F.max("own_view").over(so_far), "last_view"))
-        .withColumn("view_time", F.when(F.col("time") <= shifted("latest", window), F.col("latest")))
-        .select(*_PAIR, "time", "likes", "view_time", "exposure", "exp_group")
     )
 
 
-def impressions(moments: DataFrame) -> DataFrame:
-    """One row per distinct view of `attributed_moments`, with its `likes` and the `seconds_to_like` of the first."""
-    waited = (F.unix_micros("time") - F.unix_micros("view_time")) / SECOND_MICROS
+def _folded(traced: DataFrame, window: timedelta) -> DataFrame:
+    """Sum up the rows under the time of the view that they belong to, or else under their own."""
+    is_matched = F.col("time") <= shifted("latest", window)
+    waited = (F.unix_micros("time") - F.unix_micros("latest")) / SECOND_MICROS
     return (
-        moments.where(F.col("view_time").isNotNull())
-        .groupBy(*_PAIR, "view_time")
+        traced.groupBy(*_PAIR, F.when(is_matched, F.col("latest")).otherwise(F.col("time")).alias("moment"))
         .agg(
-            *[F.min(name).alias(name) for name in ("exp_group", "exposure")],
+            F.min("exp_group").alias("exp_group"),
+            F.min(F.when(is_matched, F.col("exposure"))).alias("exposure"),
             *totals("likes"),
-            F.min(F.when(F.col("likes") > 0, waited)).alias("seconds_to_like"),
+            F.min(F.when(is_matched & (F.col("likes") > 0), waited)).alias("seconds_to_like"),
         )
+        .withColumnRenamed("moment", "time")
     )
-
-
-def unmatched_likes(moments: DataFrame) -> DataFrame:
-    """The `likes` of `attributed_moments` that no view accounts for, by user, post and `time`."""
-    return moments.where(F.col("view_time").isNull()).select(*_PAIR, "time", "likes")

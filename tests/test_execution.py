@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedscope.execution import settled, write_through
+from feedscope import execution
+from feedscope.execution import settled, spread_by_size, write_through
 from feedscope.operators.components import connected_components
 from tests.support import rows_of
 
@@ -35,6 +36,15 @@ def test_a_failed_computation_leaves_its_steps_and_claims_no_later_ones(spark, s
     assert rows_of(made[0]) == [(0,), (2,)] and len(list(steps.iterdir())) == 2
 
 
+def test_larger_files_make_more_tasks(spark, tmp_path, monkeypatch):
+    spark.range(5_000).write.parquet(path := str(tmp_path / "numbers"))
+    numbers, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    assert spread_by_size(numbers, "id").rdd.getNumPartitions() == cores
+    size = sum(file.stat().st_size for file in tmp_path.glob("numbers/part-*"))
+    monkeypatch.setattr(execution, "TASK_BYTES", size / (3 * cores - 0.5))
+    assert spread_by_size(numbers, "id").rdd.getNumPartitions() == 3 * cores
+
+
 def test_the_passes_of_a_contraction_are_removed(spark, steps):
     chain = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
     assert len(list(steps.iterdir())) == 2
