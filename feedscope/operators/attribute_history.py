@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.execution import spread_by_size
 from feedscope.functions.clock import event_date
+from feedscope.grouping import one_per_key
 from feedscope.operators.slices import by_dimension
 
 ATTRIBUTES = ("age", "gender", "os", "exp_group")
 
 _SERIES = ("user_id", "attribute")
+_USER_DAY = ("user_id", "event_date")
 
 
 def attribute_runs(feed: DataFrame) -> DataFrame:
@@ -20,21 +23,24 @@ def attribute_runs(feed: DataFrame) -> DataFrame:
     run, and null for the last. Runs are first found within each day. Only a day's first and last can go on in
     another, so just these meet in one window, however often a shared account changes.
     """
-    observed = (
-        feed.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "time")
-        .agg(*[F.min(name).alias(name) for name in ATTRIBUTES])
-        .select("*", event_date())
-        .repartition("user_id", "event_date")
-    )
+    rows = feed.where(F.col("user_id").isNotNull()).select("user_id", event_date(), "time", *ATTRIBUTES)
+    observed = one_per_key(rows, [*_USER_DAY, "time"], _USER_DAY, **dict.fromkeys(ATTRIBUTES, "min"))
     instants = (
-        by_dimension(observed, ATTRIBUTES)
+        by_dimension(observed.withColumns({name: _at_edges(name) for name in ATTRIBUTES}), ATTRIBUTES)
         .withColumnsRenamed({"dimension": "attribute", "dimension_value": "value", "time": "valid_from"})
         .withColumns({"last_seen": F.col("valid_from"), "valid_to": F.lit(None).cast("timestamp")})
     )
     daily = _joined(instants, "event_date")
     apart = daily.withColumn("alone", F.when(F.col("is_inner"), F.col("valid_from")))
-    return _joined(apart, "alone").select(*_SERIES, "value", "valid_from", "last_seen", "valid_to")
+    runs = _joined(spread_by_size(apart, *_SERIES, "alone"), "alone")
+    return runs.select(*_SERIES, "value", "valid_from", "last_seen", "valid_to")
+
+
+def _at_edges(attribute: str) -> Column:
+    """An attribute's value, or null between two equal ones, where it can neither begin nor end a run."""
+    order, value = Window.partitionBy(*_USER_DAY).orderBy("time"), F.col(attribute)
+    is_inside = F.lag(value).over(order).eqNullSafe(value) & F.lead(value).over(order).eqNullSafe(value)
+    return F.when(~is_inside, value)
 
 
 def _joined(pieces: DataFrame, within: str) -> DataFrame:

@@ -25,6 +25,17 @@ class Recording:
         metrics = (event.get("Task Metrics") for event in self.events)
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in metrics if task)
 
+    def rows_from(self, operator: str) -> list[int]:
+        """How many rows each operator of that name put out."""
+        metrics = (metric for node in self.nodes() if node["nodeName"] == operator for metric in node["metrics"])
+        rows = {metric["accumulatorId"]: 0 for metric in metrics if metric["name"] == "number of output rows"}
+        for event in self.events:
+            if event["Event"] == "SparkListenerTaskEnd":
+                for update in event["Task Info"]["Accumulables"]:
+                    if update["ID"] in rows:
+                        rows[update["ID"]] += int(update["Update"])
+        return list(rows.values())
+
 
 def below(node: dict) -> Iterator[dict]:
     yield node

@@ -6,6 +6,7 @@ from feedscope.plans.alerts.deliveries import log_quality_alerts, watch_log_qual
 from feedscope.plans.etl.impressions import like_attribution
 from feedscope.plans.etl.users import user_attribute_history
 from feedscope.sources.outbox import read_outbox
+from tests.event_log import recorded
 from tests.support import action, assert_as_defined, at, data_folder, day, deliver, message, rows_of, sql
 
 
@@ -35,6 +36,17 @@ def test_a_value_that_returns_is_a_new_run_and_late_rows_leave_no_old_run(spark,
     assert_as_defined(spark.read.parquet(target).drop("event_date"), folder, "user_attribute_history")
 
 
+def test_steady_attributes_are_shuffled_once_and_not_repeated_per_attribute(spark, tmp_path):
+    times = [at("2023-09-01 20:00") + timedelta(minutes=step) for step in range(500)]
+    ages = [30 if step == 100 else None if step % 97 == 0 else 25 for step in range(500)]
+    feed = [action(user, time, age=age) for user in range(4) for time, age in zip(times, ages, strict=True)]
+    folder = data_folder(tmp_path, feed)
+    with recorded(spark, tmp_path) as run:
+        result = user_attribute_history(spark, folder)
+    assert run.shuffled_rows() < 1.1 * len(feed) and max(run.rows_from("Filter")) <= len(feed)
+    assert_as_defined(result, folder, "user_attribute_history")
+
+
 def test_a_faulty_day_and_an_empty_one_are_alerted_once(spark, tmp_path):
     feed = [action(user, f"2023-09-{16 + days} 12:00") for days in range(7) for user in range(10 + days % 2)]
     feed += [action(1, "2023-09-23 12:00")] * 6 + [action(user, "2023-09-23 12:00", "View") for user in (2, 3, 4, None)]
