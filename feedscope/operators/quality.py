@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedscope.functions.actions import ACTIONS
 from feedscope.functions.clock import SECOND_MICROS, bucket_start, day_start, event_date, shifted, utc_date
 from feedscope.functions.numeric import percent, total, totals
+from feedscope.grouping import one_per_key
 from feedscope.operators.anomalies import exceeds
 from feedscope.operators.daily import metrics_long
 from feedscope.periods import BUCKET, DAY, EPOCH, Period, as_utc
@@ -40,17 +41,18 @@ def delivery_audit(log: DataFrame, daily_run_at: timedelta) -> DataFrame:
     """
     content = [name for name in log.columns if name != "loaded_at"]
     loaded_at = F.col("loaded_at")
-    copies = log.groupBy(*content).agg(
-        F.count("*").alias("copies"),
-        F.count_if(F.col("time") > loaded_at).alias("clock_ahead"),
-        F.count_if(loaded_at >= shifted(bucket_start("time"), BUCKET)).alias("missed_poll"),
-        F.count_if(loaded_at >= shifted(bucket_start("time", DAY), DAY + daily_run_at)).alias("missed_daily_run"),
-        F.max(F.unix_micros(loaded_at) - F.unix_micros("time")).alias("delay"),
-    )
+    faults = {
+        "clock_ahead": F.col("time") > loaded_at,
+        "missed_poll": loaded_at >= shifted(bucket_start("time"), BUCKET),
+        "missed_daily_run": loaded_at >= shifted(bucket_start("time", DAY), DAY + daily_run_at),
+    }
+    flags = {name: applies.eqNullSafe(True).cast("long") for name, applies in faults.items()}
+    rows = log.withColumns({**flags, "delay": F.unix_micros(loaded_at) - F.unix_micros("time")})
+    copies = _copies(rows, content, **dict.fromkeys(faults, "sum"), delay="max")
     return copies.groupBy(event_date()).agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        *[F.sum(name).alias(name) for name in ("clock_ahead", "missed_poll", "missed_daily_run")],
+        *[F.sum(name).alias(name) for name in faults],
         (F.max("delay") / SECOND_MICROS).alias("max_delay_seconds"),
     )
 
@@ -60,13 +62,12 @@ def delivery_counts(log: DataFrame) -> DataFrame:
 
     A row is invalid if it lacks an id or a known action. Rows of one day that differ only in `loaded_at` are repeats.
     """
-    content, copies = [name for name in log.columns if name != "loaded_at"], F.col("count")
+    content, copies = [name for name in log.columns if name != "loaded_at"], F.col("copies")
     faults = [F.col(name).isNull() for name in content if name.endswith("_id")]
     is_invalid = F.greatest(*faults, _bad_action() if "action" in content else F.lit(False))
     top_user = F.zeroifnull(F.max(F.when(F.col("user_id").isNotNull(), F.col("row_count")))).alias("top_user")
     return (
-        log.groupBy(utc_date("loaded_at").alias("load_date"), *content)
-        .count()
+        _copies(log.withColumn("load_date", utc_date("loaded_at")), ["load_date", *content])
         .groupBy("load_date", "user_id")
         .agg(
             F.sum(copies).alias("row_count"),
@@ -132,6 +133,11 @@ def silences(log: DataFrame, period: Period, shortest: timedelta) -> DataFrame:
     )
 
 
+def _copies(rows: DataFrame, content: list[str], **merges: str) -> DataFrame:
+    """Each distinct `content` with the number of its `copies`. These are nearly as many as the rows."""
+    return one_per_key(rows.withColumn("copies", F.lit(1).cast("long")), content, copies="sum", **merges)
+
+
 def _bad_action() -> Column:
     return ~F.coalesce(F.col("action").isin(*ACTIONS.values()), F.lit(False))
 
