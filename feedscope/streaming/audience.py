@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date
 from feedscope.functions.numeric import totals
+from feedscope.grouping import thinned
 from feedscope.operators.audience import with_left_users
 from feedscope.sources.logs import stream_log
 from feedscope.sources.schemas import FEED
@@ -38,7 +39,8 @@ def stream_daily_audience(
     target = output_folder(spark, target, "audience-stream")
     table = SnapshotTable(spark, f"{target}/audience")
     feed = stream_log(spark, data_dir, FEED, files_per_batch).where(F.col("user_id").isNotNull())
-    users = growing_sets(feed.select("user_id", event_date()), ["user_id"], "event_date")
+    visits = thinned(feed.select("user_id", event_date()), ["user_id", "event_date"])
+    users = growing_sets(visits, ["user_id"], "event_date")
     sink = into_snapshots(table, lambda batch, batch_id: table.merge(batch_id, _changes(batch), with_left_users))
     run(users, sink, target, every, state_partitions)
     return table.read("event_date date, dau bigint, new_users bigint, left_users bigint")

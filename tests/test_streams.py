@@ -152,6 +152,17 @@ def test_one_more_row_shuffles_little_and_rewrites_only_its_day(spark, tmp_path,
     assert_as_defined(result, folder, name)
 
 
+@pytest.mark.parametrize("name", ["stream_daily_slices", "stream_daily_audience"])
+def test_events_are_merged_before_they_reach_the_sets(spark, tmp_path, name):
+    times = [at("2023-09-01 12:00") + timedelta(seconds=step) for step in range(1_000)]
+    feed = [action(user, time) for user in range(3) for time in times]
+    folder = data_folder(tmp_path, feed, [message(1, 5, times[0])])
+    with recorded(spark, tmp_path) as run:
+        result = JOBS[name](spark, folder, state_partitions=1)
+    assert 0 < max(run.rows_from("Generate") + run.rows_from("InMemoryTableScan")) < 100
+    assert_as_defined(result, folder, name)
+
+
 def test_a_slice_goes_when_its_last_user_turns_up_in_the_feed(spark, tmp_path):
     folder = data_folder(tmp_path, [], [message(1, 1, "2023-09-01 12:00")])
     for os in ("unknown", "iOS"):
