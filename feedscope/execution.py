@@ -29,13 +29,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_through(frame: DataFrame) -> DataFrame:
+def write_through(frame: DataFrame, split_by: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table, so that the optimizer learns its true size.
 
     Loops need this. A checkpoint keeps the estimated size of its plan, which each further join multiplies.
+    With `split_by`, each value of that column gets its own files, so a filter on it reads no other rows.
     """
     path = step_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=split_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

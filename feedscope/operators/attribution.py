@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.execution import spread_by_size
+from feedscope.execution import spread_by_size, write_through
 from feedscope.functions.actions import ACTIONS, is_action
 from feedscope.functions.clock import SECOND_MICROS, event_date, shifted
 from feedscope.functions.numeric import totals
@@ -30,7 +30,7 @@ def attributed_moments(feed: DataFrame, window: timedelta = LIKE_WINDOW) -> Data
 
     A like belongs to the latest view up to then, if that lies within `window`. A view has the user's `exposure` to
     the post, from 1, the least `exp_group` on its rows, and the `seconds_to_like` of its first like. For likes
-    without a view, all three are null.
+    without a view, all three are null and `is_view` is false.
     """
     viewed = is_action("views")
     rows = (
@@ -40,18 +40,19 @@ def attributed_moments(feed: DataFrame, window: timedelta = LIKE_WINDOW) -> Data
     )
     is_busy = _is_busy(rows)
     quiet, busy = _traced_at_once(rows.where(~is_busy)), _traced_by_day(rows.where(is_busy))
-    return _folded(quiet, window).unionByName(_folded(busy, window))
+    moments = _folded(quiet, window).unionByName(_folded(busy, window))
+    return moments.withColumn("is_view", F.col("exposure").isNotNull())
 
 
 def impressions(moments: DataFrame) -> DataFrame:
     """One row per distinct view of `attributed_moments`, with its `likes` and the `seconds_to_like` of the first."""
-    views = moments.where(F.col("exposure").isNotNull()).withColumnRenamed("time", "view_time")
+    views = moments.where(F.col("is_view")).withColumnRenamed("time", "view_time")
     return views.select(*_PAIR, "view_time", "exp_group", "exposure", "likes", "seconds_to_like")
 
 
 def unmatched_likes(moments: DataFrame) -> DataFrame:
     """The `likes` of `attributed_moments` that no view accounts for, by user, post and `time`."""
-    return moments.where(F.col("exposure").isNull()).select(*_PAIR, "time", "likes")
+    return moments.where(~F.col("is_view")).select(*_PAIR, "time", "likes")
 
 
 def _is_busy(rows: DataFrame) -> Column:
@@ -86,6 +87,9 @@ def _traced_by_day(rows: DataFrame) -> DataFrame:
         )
         .select("*", event_date())
     )
+    # Both sides of the join below would scan the log for these. Without busy pairs, no file is behind them.
+    if moments.inputFiles():
+        moments = write_through(moments)
     earlier_days = Window.partitionBy(*_PAIR).orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         moments.groupBy(*day)

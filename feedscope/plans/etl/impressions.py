@@ -6,13 +6,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedscope.execution import write_through
+from feedscope.execution import session_defaults, write_through
 from feedscope.functions.clock import utc_date
 from feedscope.operators.attribution import LIKE_WINDOW, attributed_moments, impressions, unmatched_likes
 from feedscope.sources.logs import ALL_TIME, read_feed
 from feedscope.sources.storage import output_folder
 from feedscope.sources.tables import balanced, read_stored, replace_days
 
+# A task writes views and unmatched likes to two open files. Spark would sort its rows if those reached this limit.
+SPLIT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def like_attribution(
     spark: SparkSession, data_dir: str, *, window: timedelta = LIKE_WINDOW, target: str | None = None
@@ -23,7 +26,8 @@ def like_attribution(
     `impressions` and `unmatched_likes`, laid out by day, which hold every like once. A rerun replaces both.
     """
     target = output_folder(spark, target, "impressions")
-    moments = write_through(attributed_moments(read_feed(spark, data_dir), window))
+    with session_defaults(spark, SPLIT_SETTINGS):
+        moments = write_through(attributed_moments(read_feed(spark, data_dir), window), split_by="is_view")
     viewed = impressions(moments)
     tables = {"impressions": (viewed, "view_time"), "unmatched_likes": (unmatched_likes(moments), "time")}
     for name, (rows, time) in tables.items():

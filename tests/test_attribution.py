@@ -6,6 +6,7 @@ import pytest
 
 from feedscope.operators import attribution
 from feedscope.plans.etl.impressions import like_attribution
+from feedscope.sources.tables import read_stored
 from tests.event_log import recorded
 from tests.support import action, assert_as_defined, at, data_folder, rows_of, sql
 
@@ -28,3 +29,34 @@ def test_busy_pairs_lose_no_view_and_no_like(spark, awkward_dir, tmp_path, monke
     stored = result.select("likes").union(spark.read.parquet(f"{tmp_path}/unmatched_likes").select("likes"))
     likes = "SELECT count(*) FROM feed_actions WHERE action = 'like' AND user_id IS NOT NULL AND post_id IS NOT NULL"
     assert rows_of(stored.groupBy().sum()) == rows_of(sql(awkward_dir, likes))
+
+
+def test_each_table_reads_only_its_own_rows_and_no_sort_splits_them(spark, tmp_path):
+    feed = [action(user, "2023-09-01 12:00", "view" if user % 10 else "like") for user in range(2000)]
+    folder = data_folder(tmp_path, feed)
+    with recorded(spark, tmp_path) as run:
+        like_attribution(spark, folder)
+    # Once to look for busy pairs, once to attribute, and once on the way to its table.
+    assert run.rows_read() == 3 * len(feed)
+    assert not any(node["nodeName"] == "Sort" and "is_view" in node["simpleString"] for node in run.nodes())
+
+
+def test_the_rows_of_busy_pairs_are_fetched_from_the_log_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(attribution, "BUSY_ROWS", 3)
+    feed = [action(1, f"2023-09-0{day} 12:00") for day in range(1, 6)] + [action(2, "2023-09-01 12:00")]
+    folder = data_folder(tmp_path, feed)
+    with recorded(spark, tmp_path) as run:
+        result = like_attribution(spark, folder)
+    scans = [node["simpleString"] for node in run.nodes() if node["nodeName"].startswith("Scan parquet")]
+    assert sum("feed_actions" in scan for scan in scans) == 3
+    assert_as_defined(result, folder, "like_attribution")
+
+
+@pytest.mark.parametrize("kind", ["view", "like", None])
+def test_either_table_may_be_empty_and_rows_without_ids_are_in_neither(spark, tmp_path, kind):
+    time, target = at("2023-09-01 12:00"), str(tmp_path / "out")
+    feed = [action(1, time, kind), action(None, time, kind), action(1, time, kind, post_id=None)] * 2
+    result = like_attribution(spark, data_folder(tmp_path, feed), target=target)
+    unmatched = read_stored(spark, f"{target}/unmatched_likes", "user_id bigint, time timestamp, likes bigint")
+    assert rows_of(result) == ([(1, 1, time, 1, 1, 0, None)] if kind == "view" else [])
+    assert rows_of(unmatched) == ([(1, time, 2)] if kind == "like" else [])
