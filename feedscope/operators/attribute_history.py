Shuffle a user's attributes together in user_attribute_history

Symptom: user_attribute_history shuffled three times the size of its input.
Evidence: On 0.10 GB it wrote and read 300 MB of shuffle. Of these, 119 MB were 4,402,873 daily runs, because each user's day was split into a row per attribute before the days were joined up.
Fix: Find the daily runs of all four attributes in the sort order that is already there, let runs that begin together share a row, and split by attribute after the shuffle. A restless account's finished runs are still spread over all tasks.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1120 -> 993 s, shuffle 2.89 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.89 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 872 -> 268 MB; at 6 GB of input CPU 5174 -> 4228 s, shuffle 16.69 -> 9.81 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 5.11 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 1007 -> 570 MB; with hot keys, at 1 GB of input CPU 1136 -> 1094 s, shuffle 3.58 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.05 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 1174 -> 268 MB.

@@ -21,38 +21,84 @@ def attribute_runs(feed: DataFrame) -> DataFrame:
 
     Nulls never end a run, and of several values at one time the least counts. `valid_to` is the start of the next
     run, and null for the last. Runs are first found within each day. Only a day's first and last can go on in
-    another, so just these meet in one window, however often a shared account changes.
+    another, so just a few per day meet in one window, however often a shared account changes. Rows are repeated
+    per attribute only after the last shuffle.
     """
     rows = feed.where(F.col("user_id").isNotNull()).select("user_id", event_date(), "time", *ATTRIBUTES)
     observed = one_per_key(rows, [*_USER_DAY, "time"], _USER_DAY, **dict.fromkeys(ATTRIBUTES, "min"))
-    instants = (
-        by_dimension(observed.withColumns({name: _at_edges(name) for name in ATTRIBUTES}), ATTRIBUTES)
-        .withColumnsRenamed({"dimension": "attribute", "dimension_value": "value", "time": "valid_from"})
-        .withColumns({"last_seen": F.col("valid_from"), "valid_to": F.lit(None).cast("timestamp")})
+    edges = observed.withColumns({name: _at_edges(name) for name in ATTRIBUTES}).dropna("all", subset=ATTRIBUTES)
+    pieces = (
+        by_dimension(spread_by_size(_daily_runs(edges), "user_id", "alone"), ATTRIBUTES)
+        .withColumnsRenamed({"dimension": "attribute", "dimension_value": "value"})
+        .withColumns({end: _of_attribute(end) for end in ("last_seen", "valid_to")})
     )
-    daily = _joined(instants, "event_date")
-    apart = daily.withColumn("alone", F.when(F.col("is_inner"), F.col("valid_from")))
-    runs = _joined(spread_by_size(apart, *_SERIES, "alone"), "alone")
-    return runs.select(*_SERIES, "value", "valid_from", "last_seen", "valid_to")
+    return _joined(pieces).select(*_SERIES, "value", "valid_from", "last_seen", "valid_to")
 
 
 def _at_edges(attribute: str) -> Column:
     """An attribute's value, or null between two equal ones, where it can neither begin nor end a run."""
-    order, value = Window.partitionBy(*_USER_DAY).orderBy("time"), F.col(attribute)
-    is_inside = F.lag(value).over(order).eqNullSafe(value) & F.lead(value).over(order).eqNullSafe(value)
+    value = F.col(attribute)
+    is_inside = _known("lag", attribute).eqNullSafe(value) & _known("lead", attribute).eqNullSafe(value)
     return F.when(~is_inside, value)
 
 
-def _joined(pieces: DataFrame, within: str) -> DataFrame:
+def _daily_runs(edges: DataFrame) -> DataFrame:
+    """The runs within each day. Those that begin together share a row, with a value and both ends per attribute.
+
+    A row that holds none of its day's first or last runs is finished, and gets a key `alone` of its own.
+    """
+    time, may_go_on = F.col("time"), F.lit(False)
+    values, last_seen, valid_to = [], [], []
+    for name in ATTRIBUTES:
+        value, before, next_time = F.col(name), F.col(f"{name}_before"), F.col(f"{name}_next_time")
+        begins = value.isNotNull() & ~before.eqNullSafe(value)
+        # A run has two edges, or one if it was seen only once. The edge after those begins the next run.
+        has_two_edges = F.col(f"{name}_after") == value
+        last = F.when(has_two_edges, next_time).otherwise(time)
+        end = F.when(has_two_edges, F.col(f"{name}_time_after_next")).otherwise(next_time)
+        values.append(F.when(begins, value).alias(name))
+        last_seen.append(F.when(begins, last).alias(f"{name}_last_seen"))
+        valid_to.append(F.when(begins, end).alias(f"{name}_valid_to"))
+        may_go_on |= begins & (before.isNull() | end.isNull())
+    alone = F.when(~may_go_on, time).alias("alone")
+    return (
+        edges.select("*", *[column for name in ATTRIBUTES for column in _neighbours(name)])
+        .select("user_id", alone, *values, *valid_to, time.alias("valid_from"), *last_seen)
+        .dropna("all", subset=ATTRIBUTES)
+    )
+
+
+def _neighbours(attribute: str) -> list[Column]:
+    """An attribute's values before and after a row, and the next two times at which it has one."""
+    seen = f"IF({attribute} IS NULL, NULL, time)"
+    return [
+        _known("lag", attribute).alias(f"{attribute}_before"),
+        _known("lead", attribute).alias(f"{attribute}_after"),
+        _known("lead", seen).alias(f"{attribute}_next_time"),
+        _known("lead", seen, 2).alias(f"{attribute}_time_after_next"),
+    ]
+
+
+def _known(direction: str, expression: str, steps: int = 1) -> Column:
+    """The 'lag' or 'lead' of an expression within a user's day, skipping nulls."""
+    order = Window.partitionBy(*_USER_DAY).orderBy("time")
+    return F.expr(f"{direction}({expression}, {steps}) IGNORE NULLS").over(order)
+
+
+def _of_attribute(end: str) -> Column:
+    """Of a shared row's columns for one end of a run, that of the row's `attribute`."""
+    return F.coalesce(*[F.when(F.col("attribute") == name, F.col(f"{name}_{end}")) for name in ATTRIBUTES])
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
     """Join neighbouring pieces of equal value unless the first is known to have ended, and close all but the last."""
-    order = Window.partitionBy(*_SERIES, within).orderBy("valid_from")
+    order = Window.partitionBy(*_SERIES, "alone").orderBy("valid_from")
     goes_on = F.lag("value").over(order).eqNullSafe(F.col("value")) & F.lag("valid_to").over(order).isNull()
     run_start = F.max("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    following, is_first = F.lead("valid_from").over(order), F.lag("valid_from").over(order).isNull()
     return (
         pieces.withColumn("opens", F.when(~goes_on, F.col("valid_from")))
         .withColumn("valid_from", run_start)
-        .groupBy(*_SERIES, within, "valid_from", "value")
+        .groupBy(*_SERIES, "alone", "valid_from", "value")
         .agg(*[F.max(name).alias(name) for name in ("last_seen", "valid_to")])
-        .withColumns({"valid_to": F.coalesce("valid_to", following), "is_inner": following.isNotNull() & ~is_first})
+        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(order)))
     )
