@@ -25,6 +25,10 @@ class Recording:
         metrics = (event.get("Task Metrics") for event in self.events)
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in metrics if task)
 
+    def shuffled_bytes(self) -> int:
+        metrics = (event.get("Task Metrics") for event in self.events)
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in metrics if task)
+
     def rows_read(self) -> int:
         metrics = (event.get("Task Metrics") for event in self.events)
         return sum(task["Input Metrics"]["Records Read"] for task in metrics if task)

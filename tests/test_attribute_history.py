@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from operator import itemgetter
 
 from feedscope.plans.etl.users import user_attribute_history
 from tests.event_log import recorded
@@ -20,6 +21,19 @@ def test_a_steady_day_is_shuffled_as_one_row_for_all_attributes(spark, tmp_path)
     assert_as_defined(result, folder, "user_attribute_history")
 
 
+def test_interleaved_users_shuffle_no_more_bytes_than_users_in_turn(spark, tmp_path):
+    rng, feed, shuffled = random.Random(0), [], []
+    for _ in range(1000):
+        user, age = rng.getrandbits(40), rng.randrange(18, 80)
+        feed += [action(user, START + timedelta(seconds=rng.randrange(3600)), age=age) for _ in range(15)]
+    for name, key in (("in_turn", ("user_id", "time")), ("interleaved", ("time",))):
+        folder = data_folder(tmp_path / name, sorted(feed, key=itemgetter(*key)))
+        with recorded(spark, tmp_path) as run:
+            user_attribute_history(spark, folder)
+        shuffled.append(run.shuffled_bytes())
+    assert shuffled[1] < 1.02 * shuffled[0]
+
+
 def test_nulls_ties_and_repeats_in_any_order_give_the_defined_runs(spark, tmp_path):
     rng, feed = random.Random(0), []
     # The first account has more rows on a day than Spark's window keeps in its small buffer.
