@@ -67,7 +67,7 @@ def delivery_counts(log: DataFrame) -> DataFrame:
     is_invalid = F.greatest(*faults, _bad_action() if "action" in content else F.lit(False))
     top_user = F.zeroifnull(F.max(F.when(F.col("user_id").isNotNull(), F.col("row_count")))).alias("top_user")
     return (
-        _copies(log.withColumn("load_date", utc_date("loaded_at")), ["load_date", *content])
+        _copies(log.withColumn("load_date", utc_date("loaded_at")), [*content, "load_date"])
         .groupBy("load_date", "user_id")
         .agg(
             F.sum(copies).alias("row_count"),

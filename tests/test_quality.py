@@ -5,10 +5,11 @@ from functools import partial
 
 import pytest
 
+from feedscope.grouping import one_per_key
 from feedscope.operators.quality import delivery_audit, delivery_counts
 from feedscope.sources.logs import read_feed
 from tests.event_log import recorded
-from tests.support import action, data_folder
+from tests.support import action, data_folder, rows_of
 
 
 @pytest.mark.parametrize(
@@ -24,3 +25,13 @@ def test_the_reading_task_holds_no_table_of_rows_and_still_merges_copies(spark,
     tasks = [event["Task Metrics"] for event in run.events if event.get("Task Metrics")]
     assert max(task["Peak Execution Memory"] for task in tasks if task["Input Metrics"]["Records Read"]) < 2**20
     assert run.shuffled_rows() < 15_100 * (2 if count is delivery_counts else 1)
+
+
+def test_copies_from_several_tasks_are_merged_without_a_hash_table_and_nulls_are_equal(spark, tmp_path):
+    rows = spark.range(12, numPartitions=4).selectExpr(
+        "nullif(id % 3, 0) AS key", "1L AS copies", "IF(id % 3 = 2, NULL, id) AS most"
+    )
+    with recorded(spark, tmp_path) as run:
+        merged = rows_of(one_per_key(rows, ["key"], copies="sum", most="max"))
+    assert len(merged) == 3 and set(merged) == {(None, 4, 9), (1, 4, 10), (2, 4, None)}
+    assert not any(node["nodeName"] == "HashAggregate" for node in run.nodes())
