@@ -25,7 +25,7 @@ def attribute_runs(feed: DataFrame) -> DataFrame:
     per attribute only after the last shuffle.
     """
     rows = feed.where(F.col("user_id").isNotNull()).select("user_id", event_date(), "time", *ATTRIBUTES)
-    observed = one_per_key(rows, [*_USER_DAY, "time"], _USER_DAY, sort_by="user_id", **dict.fromkeys(ATTRIBUTES, "min"))
+    observed = one_per_key(rows, [*_USER_DAY, "time"], _USER_DAY, ["user_id"], **dict.fromkeys(ATTRIBUTES, "min"))
     edges = observed.withColumns({name: _at_edges(name) for name in ATTRIBUTES}).dropna("all", subset=ATTRIBUTES)
     pieces = (
         by_dimension(spread_by_size(_daily_runs(edges), "user_id", "alone"), ATTRIBUTES)

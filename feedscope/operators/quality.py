Shuffle each visit's rows together in log_quality_alerts

Symptom: log_quality_alerts shuffled three times the size of its input.
Evidence: On 0.12 GB it wrote and read 363 MB. Rows were dealt by their whole content, which scattered each user's rows: they compressed poorly (284 MB for the feed) and left 4,083,344 partial sums per user and day to shuffle again.
Fix: Deal and order the rows by visit, that is by load day, quarter hour, user, and attributes or receiver. Repeats still meet and are compared in full, and a busy account or a mass mailing is still spread over all tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 906 -> 872 s, shuffle 4.37 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 772 -> 344 MB; at 6 GB of input CPU 4274 -> 4053 s, shuffle 28.04 -> 14.50 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 7.35 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 781 -> 797 s, shuffle 4.18 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 772 -> 344 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,8 +67,14 @@ def delivery_counts(log: DataFrame) -> DataFrame:
     faults = [F.col(name).isNull() for name in content if name.endswith("_id")]
     is_invalid = F.greatest(*faults, _bad_action() if "action" in content else F.lit(False))
     top_user = F.zeroifnull(F.max(F.when(F.col("user_id").isNotNull(), F.col("row_count")))).alias("top_user")
+    bucket = F.floor(F.unix_seconds("time") / BUCKET.total_seconds())
+    rows = log.withColumns({"load_date": utc_date("loaded_at"), "bucket": bucket})
+    # The rows of one visit or conversation compress well together, and leave one sum for their user. Cutting these
+    # by 15 minutes, attributes and receiver still spreads a busy account, or a mass mailing, over all tasks.
+    details = [name for name in content if name not in ("user_id", "post_id", "action", "time")]
+    visit = ["load_date", "bucket", *details, "user_id"]
     return (
-        _copies(log.withColumn("load_date", utc_date("loaded_at")), [*content, "load_date"])
+        _copies(rows, [*content, "load_date", "bucket"], together=visit)
         .groupBy("load_date", "user_id")
         .agg(
             F.sum(copies).alias("row_count"),
@@ -133,9 +140,13 @@ def silences(log: DataFrame, period: Period, shortest: timedelta) -> DataFrame:
     )
 
 
-def _copies(rows: DataFrame, content: list[str], **merges: str) -> DataFrame:
-    """Each distinct `content` with the number of its `copies`. These are nearly as many as the rows."""
-    return one_per_key(rows.withColumn("copies", F.lit(1).cast("long")), content, copies="sum", **merges)
+def _copies(rows: DataFrame, content: list[str], together: Sequence[str] = (), **merges: str) -> DataFrame:
+    """Each distinct `content` with the number of its `copies`. These are nearly as many as the rows.
+
+    Rows that agree in the columns `together`, which are part of the content, are shuffled side by side to one task.
+    """
+    counted = rows.withColumn("copies", F.lit(1).cast("long"))
+    return one_per_key(counted, content, shared=together, sort_by=together, copies="sum", **merges)
 
 
 def _bad_action() -> Column:

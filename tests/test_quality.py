@@ -1,15 +1,19 @@
 """Counting repeated rows needs no task that holds its whole input, or that gets all copies of a row."""
 
+import random
 from datetime import timedelta
 from functools import partial
+from operator import itemgetter
 
 import pytest
 
 from feedscope.grouping import one_per_key
 from feedscope.operators.quality import delivery_audit, delivery_counts
-from feedscope.sources.logs import read_feed
+from feedscope.sources.logs import read_feed, read_messages
 from tests.event_log import recorded
-from tests.support import action, data_folder, rows_of
+from tests.support import action, at, data_folder, day, deliver, message, rows_of
+
+NOON = at("2023-09-01 12:00")
 
 
 @pytest.mark.parametrize(
@@ -35,3 +39,43 @@ def test_copies_from_several_tasks_are_merged_without_a_hash_table_and_nulls_are
         merged = rows_of(one_per_key(rows, ["key"], copies="sum", most="max"))
     assert len(merged) == 3 and set(merged) == {(None, 4, 9), (1, 4, 10), (2, 4, None)}
     assert not any(node["nodeName"] == "HashAggregate" for node in run.nodes())
+
+
+def test_a_visit_leaves_one_sum_for_its_user_and_interleaving_costs_no_bytes(spark, tmp_path):
+    rng, feed, shuffled = random.Random(0), [], []
+    for _ in range(1000):
+        user, age = rng.getrandbits(40), rng.randrange(18, 80)
+        feed += [action(user, NOON + timedelta(seconds=second), age=age) for second in rng.sample(range(900), 15)]
+    for name, key in (("in_turn", ("user_id", "time")), ("interleaved", ("time",))):
+        log = read_feed(spark, data_folder(tmp_path / name, sorted(feed, key=itemgetter(*key))))
+        with recorded(spark, tmp_path) as run:
+            assert rows_of(delivery_counts(log)) == [(day("2023-09-01"), 15_000, 0, 0, 15)]
+        assert run.shuffled_rows() < len(feed) + 1100
+        shuffled.append(run.shuffled_bytes())
+    assert shuffled[1] < 1.02 * shuffled[0]
+
+
+@pytest.mark.parametrize("read", [read_feed, read_messages])
+def test_a_busy_account_and_a_mass_mailing_are_spread_over_the_tasks(spark, tmp_path, read):
+    feed = [action(1, NOON + timedelta(seconds=4 * step)) for step in range(10_000)]
+    messages = [message(1, receiver, NOON) for receiver in range(10_000)]
+    with recorded(spark, tmp_path) as run:
+        counts = rows_of(delivery_counts(read(spark, data_folder(tmp_path, feed, messages))))
+    assert counts == [(day("2023-09-01"), 10_000, 0, 0, 10_000)]
+    tasks = [event["Task Metrics"] for event in run.events if event.get("Task Metrics")]
+    most = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    assert most < 3 * 10_000 / min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_repeats_count_across_files_and_with_nulls_but_not_across_load_days(spark, tmp_path):
+    odd = [action(None, NOON), action(1, NOON, None), action(1, NOON, os=None), action(1, NOON, os="")]
+    times = (None, at("1969-12-31 23:59:59"), NOON - timedelta(microseconds=1), NOON)
+    odd += [action(1, NOON) | {"time": time} for time in times]
+    first, again, next_day = (
+        [row | {"loaded_at": NOON + timedelta(hours=hours)} for row in odd] for hours in (1, 2, 24)
+    )
+    folder = data_folder(tmp_path, first + next_day)
+    deliver(folder, again)
+    expected = [(day("2023-09-01"), 16, 4, 8, 14), (day("2023-09-02"), 8, 2, 0, 7)]
+    assert rows_of(delivery_counts(read_feed(spark, folder))) == expected
+    assert delivery_counts(read_messages(spark, folder)).isEmpty()
