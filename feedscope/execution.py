@@ -95,6 +95,14 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return session_overrides(spark, {key: settings[key] for key in settings if spark.conf.get(key, None) is None})
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session that starts with the same settings, but whose changes to them reach no job that runs beside it."""
+    private = spark.newSession()
+    for key, value in spark.conf.getAll.items() - private.conf.getAll.items():
+        private.conf.set(key, value)
+    return private
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Share out the groups of `keys` among all cores.
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedscope.execution import session_defaults, write_through
+from feedscope.execution import private_session, session_defaults, write_through
 from feedscope.functions.clock import utc_date
 from feedscope.operators.attribution import LIKE_WINDOW, attributed_moments, impressions, unmatched_likes
 from feedscope.sources.logs import ALL_TIME, read_feed
@@ -26,8 +26,10 @@ def like_attribution(
     `impressions` and `unmatched_likes`, laid out by day, which hold every like once. A rerun replaces both.
     """
     target = output_folder(spark, target, "impressions")
-    with session_defaults(spark, SPLIT_SETTINGS):
-        moments = write_through(attributed_moments(read_feed(spark, data_dir), window), split_by="is_view")
+    # Another job's write would fail if it were planned with these settings and run without them.
+    private = private_session(spark)
+    with session_defaults(private, SPLIT_SETTINGS):
+        moments = write_through(attributed_moments(read_feed(private, data_dir), window), split_by="is_view")
     viewed = impressions(moments)
     tables = {"impressions": (viewed, "view_time"), "unmatched_likes": (unmatched_likes(moments), "time")}
     for name, (rows, time) in tables.items():

@@ -4,11 +4,13 @@ from datetime import timedelta
 
 import pytest
 
+from feedscope.execution import write_through
 from feedscope.operators import attribution
+from feedscope.plans.etl import impressions
 from feedscope.plans.etl.impressions import like_attribution
 from feedscope.sources.tables import read_stored
 from tests.event_log import recorded
-from tests.support import action, assert_as_defined, at, data_folder, rows_of, sql
+from tests.support import action, assert_as_defined, at, configured, data_folder, rows_of, sql
 
 
 def test_a_view_is_shuffled_once_to_its_pair_and_once_to_its_day(spark, tmp_path):
@@ -60,3 +62,17 @@ def test_either_table_may_be_empty_and_rows_without_ids_are_in_neither(spark, tm
     unmatched = read_stored(spark, f"{target}/unmatched_likes", "user_id bigint, time timestamp, likes bigint")
     assert rows_of(result) == ([(1, 1, time, 1, 1, 0, None)] if kind == "view" else [])
     assert rows_of(unmatched) == ([(1, time, 2)] if kind == "like" else [])
+
+
+def test_the_job_takes_the_callers_settings_and_changes_none_of_them(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def watched(frame, **options):
+        seen.append((spark.conf.getAll, frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return write_through(frame, **options)
+
+    monkeypatch.setattr(impressions, "write_through", watched)
+    with configured(spark, {"spark.sql.shuffle.partitions": "5"}):
+        result = like_attribution(spark, data_folder(tmp_path, [action(1, "2023-09-01 12:00")]))
+        assert seen == [(spark.conf.getAll, "5")]
+    assert result.sparkSession is spark and result.count() == 1
